@@ -1,0 +1,93 @@
+"""Two Parquet layouts that make updates safe to repeat.
+
+Rows may arrive any time late and must still count, so no watermark can bound a stream's state.
+Instead each delivery is reduced to partial sums in a folder of its own, and the weeks that it
+touches are rebuilt from the partial sums of all deliveries. Both writes replace what they wrote
+before and neither reads its own output, so a run that stops anywhere can simply be run again.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from taktline.functions.workdays import week_start
+
+
+def completed_partitions(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers of the ``<path>/<column>=<number>`` folders whose own write finished, ascending."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in found)
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """Rows kept per delivery, in ``<path>/delivery=<number>``."""
+
+    spark: SparkSession
+    path: str
+
+    def deliveries(self) -> list[int]:
+        """The deliveries that were recorded completely, ascending."""
+        return completed_partitions(self.spark, self.path, "delivery")
+
+    def next_delivery(self) -> int:
+        """The number for a new delivery. That of an unfinished one is used again."""
+        return max(self.deliveries(), default=-1) + 1
+
+    def record(self, delivery: int, rows: DataFrame) -> DataFrame:
+        """Store or replace one delivery, and return it with all earlier ones."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/delivery={delivery}")
+        return self.read(rows.schema).where(f"delivery <= {delivery}")
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All stored rows, each with its ``delivery``."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path)
+
+
+@dataclass(frozen=True)
+class WeeklyTable:
+    """A table in ``<path>/week=<Monday>`` folders, which are replaced one by one."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def replace_weeks(self, rows: DataFrame) -> None:
+        """Replace the weeks that occur in ``rows``, which must hold them completely."""
+        stored = rows.withColumn("week", week_start("day")).selectExpr(*self._columns(), "week")
+        # Rebalancing gathers a small week in one file and spreads a large one over many tasks.
+        writer = stored.hint("rebalance", "week").write.partitionBy("week")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self.spark.read.schema(self.schema).parquet(self.path).drop("week")
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()
+
+
+def weeks_of(rows: DataFrame) -> set[date]:
+    """The Mondays of the weeks in which the rows' ``day`` falls."""
+    return {row.week for row in rows.select(week_start("day").alias("week")).distinct().collect()}
+
+
+def in_weeks(rows: DataFrame, weeks: Collection[date]) -> DataFrame:
+    """Keep the rows of these weeks. The outer range reaches the scan, which skips older files."""
+    if not weeks:
+        return rows.limit(0)
+    last_day = min(max(weeks), date.max - timedelta(days=6)) + timedelta(days=6)
+    in_range = rows.where(f"day BETWEEN DATE '{min(weeks)}' AND DATE '{last_day}'")
+    return in_range.where(week_start("day").isin(list(weeks)))
+
+
+def touched_by(recorded: DataFrame, delivery: int) -> DataFrame:
+    """Of a ledger's rows, those in the weeks that the given, latest delivery has rows in."""
+    if delivery == 0:
+        return recorded
+    return in_weeks(recorded, weeks_of(recorded.where(f"delivery = {delivery}")))
