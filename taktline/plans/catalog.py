@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from taktline.plans import analytics, audits, facts, history, intake, publishing, reports, streams
+from taktline.plans import analytics, audits, facts, history, intake, models, publishing, reports, steps, streams
 
-JOB_MODULES = (publishing, reports, facts, intake, history, streams, audits, analytics)
+JOB_MODULES = (publishing, reports, facts, intake, history, streams, audits, analytics, models, steps)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

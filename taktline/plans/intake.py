@@ -10,14 +10,14 @@ from taktline.operators.cleaning import grade_entries, grade_lots, grade_stops
 from taktline.operators.lots import FACT_GRAIN
 from taktline.plant import Plant
 from taktline.sinks.quarantine import TYPED_COLUMNS, read_stores, with_raw_cells, write_stores
-from taktline.sources import archive
+from taktline.sources import archive, exports
 from taktline.sources.tables import read_table
 from taktline.sources.tabs import INJECTION_LOG, LOT_MEASURES, LOTS, STOPS, TABS, Tab
 
 
 def _store_graded(graded: DataFrame, tab: Tab, output: str | None) -> DataFrame:
     spark = graded.sparkSession
-    output = output_folder(spark, output, tab.name)
+    output = f"{output_folder(spark, output, 'clean')}/{tab.name}"
     write_stores(graded, output, tab)
     return read_stores(spark, output, tab).selectExpr(*TYPED_COLUMNS[tab.name])
 
@@ -47,6 +47,13 @@ def clean_injection_log(
     return _store_graded(graded, INJECTION_LOG, output)
 
 
+def read_raw_table(spark: SparkSession, folder: str, output: str | None = None, tab: str = "injection_log") -> DataFrame:
+    """Export a tab as header-first CSV files and load them again, as text and in source order."""
+    output = f"{output_folder(spark, output, 'export')}/{tab}"
+    exports.export_csv(read_table(spark, folder, tab), TABS[tab], output)
+    return exports.read_raw_table(spark, output, TABS[tab])
+
+
 def _grids(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "sheets"), read_table(spark, folder, "sheet_lines")
 
