@@ -1,5 +1,7 @@
 """The four degrees of tidying a text cell. A null cell counts as empty text in all of them."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ WHITE_SPACE_CLASS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 
 
 def quoted(text: str) -> str:
-    """Return ``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Return ``text`` as a Spark SQL string literal, safe from ``${...}`` substitution too."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
 def whole_cell(pattern: str) -> str:

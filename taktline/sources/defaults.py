@@ -17,13 +17,14 @@ DEFAULT_ROSTER = {
 DEFAULT_ALIASES = {f"INYECTORA {number}": f"INY {number}" for number in range(1, 6)}
 
 
+def default_roster_rows() -> list[tuple[str, str, int]]:
+    """The default roster as rows of machine, family and position."""
+    machines = [(machine, family) for family, members in DEFAULT_ROSTER.items() for machine in members]
+    return [(machine, family, position) for position, (machine, family) in enumerate(machines, start=1)]
+
+
 def write_default_tables(spark: SparkSession, folder: str) -> None:
     """Give an input folder the default roster and aliases, unless it has its own."""
-    machines = [(machine, family) for family, members in DEFAULT_ROSTER.items() for machine in members]
-    tables = {
-        "roster": [(*entry, position) for position, entry in enumerate(machines, start=1)],
-        "machine_aliases": list(DEFAULT_ALIASES.items()),
-    }
-    for name, rows in tables.items():
+    for name, rows in {"roster": default_roster_rows(), "machine_aliases": list(DEFAULT_ALIASES.items())}.items():
         table = spark.createDataFrame(rows, table_schema(name))
-        table.repartition(1).write.mode("ignore").parquet(table_path(folder, name))
+        table.write.mode("ignore").parquet(table_path(folder, name))

@@ -6,11 +6,13 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from taktline.plans.sql import statement
+from taktline.sources.tables import table_schema
 from taktline.sources.tabs import TABS
 
 _TIME = pa.timestamp("us")
@@ -44,11 +46,23 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
     return pa.Table.from_pylist(numbered, SCHEMAS[name])
 
 
+def frame(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
+    """:func:`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), table_schema(name))
+
+
+def table_of(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of tuples, with space-separated column names and inferred types."""
+    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), names=columns.split()))
+
+
 def deliver(folder: Path | str, name: str, table: pa.Table) -> None:
-    """Add one file to a table."""
+    """Add one file to a table. It appears complete, since a stream may be watching the folder."""
     directory = Path(folder, f"{name}.parquet")
     directory.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, directory / f"part-{len(list(directory.iterdir())):03d}.parquet")
+    file_name = f"part-{len(list(directory.iterdir())):03d}.parquet"
+    pq.write_table(table, directory / f".{file_name}")
+    (directory / f".{file_name}").rename(directory / file_name)
 
 
 def write_plant(folder: Path, **tables: Rows | pa.Table) -> str:
@@ -68,6 +82,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated(name: str, folder: str) -> pd.DataFrame:
+    """The result of an SQL statement, or of one of the steps that statements share."""
+    return connect(folder).sql(statement(name)).df(date_as_object=True)
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, of the given columns or of all."""
     table = (df.select(*columns) if columns else df).toArrow()
@@ -75,8 +94,9 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float | int)]
-    return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float | int)]
+    labels = [repr(value) for value in row if not isinstance(value, float | int)]
+    numbers = [value for value in row if isinstance(value, float | int)]
+    return labels, [float(f"{value:.7g}") if isinstance(value, float) else value for value in numbers]
 
 
 def _same(left: object, right: object) -> bool:
