@@ -11,6 +11,8 @@ compared. There are two kinds:
 
 from pyspark.sql import DataFrame
 
+from taktline.execution import shuffle_partitions
+
 MAX_EDITS = 2
 _PIECES = MAX_EDITS + 1
 _LONGEST_SHORT_TEXT = 48
@@ -46,7 +48,7 @@ _CANDIDATE_SIGNATURES = f"""concat(
 
 def _signed(rows: DataFrame, key: str, column: str, signatures: str) -> DataFrame:
     # Signing multiplies the rows, so they are spread out first, regardless of their key.
-    spread = rows.select(key, column).repartition(key, column)
+    spread = rows.select(key, column).repartition(shuffle_partitions(rows.sparkSession), key, column)
     texts = spread.selectExpr("*", f"upper({column}) AS text").selectExpr("*", "length(text) AS size")
     return texts.selectExpr(key, column, f"explode({signatures}) AS signature")
 
@@ -60,4 +62,6 @@ def near_matches(queries: DataFrame, candidates: DataFrame, key: str, column: st
     asked = _signed(queries, key, column, _QUERY_SIGNATURES)
     offered = _signed(candidates, key, column, _CANDIDATE_SIGNATURES).withColumnRenamed(column, "candidate")
     distance = f"levenshtein(upper({column}), upper(candidate), {MAX_EDITS}) AS distance"
-    return asked.join(offered, [key, "signature"]).selectExpr(key, column, "candidate", distance).where("distance >= 0")
+    # Spark sizes both sides as they were before signing, and would broadcast one that is far larger.
+    pairs = asked.hint("merge").join(offered, ["signature", key])
+    return pairs.selectExpr(key, column, "candidate", distance).where("distance >= 0")

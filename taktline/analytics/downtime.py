@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from taktline.algorithms.ordering import sort_into_chunks, with_preceding
 from taktline.algorithms.spans import DAY_S
-from taktline.execution import fence
+from taktline.execution import fence, materialize
 from taktline.functions.dates import epoch_second
 from taktline.functions.text import folded
 
@@ -71,7 +71,8 @@ def reliability(stops: DataFrame, lots: DataFrame, min_failure_s: float = 300) -
         F.expr("max(stop_s) / 3600 AS longest_h"),
         F.expr("median(start_s - previous_s) / 3600 AS median_gap_h"),
     )
-    running = lots.groupBy("machine_key").agg(F.expr("sum(net_s) / 3600 AS running_h")).where("machine_key != ''")
+    hours = lots.groupBy("machine_key").agg(F.expr("sum(net_s) / 3600 AS running_h"))
+    running = fence(hours).where("machine_key != ''")
     return running.join(failing, "machine_key", "full").selectExpr(
         "machine_key",
         "nvl(running_h, 0D) AS net_h",
@@ -122,9 +123,9 @@ def changeover_costs(stops: DataFrame, within_s: int = 3600) -> DataFrame:
     The cost of a changeover ends early if the recipe changes again.
     """
     named = fence(on_named_machines(stops), "part_key").where("part_key != ''")
-    ordered = sort_into_chunks(
-        named.select("machine_key", "start_s", "row_seq", "part_key", "stop_s"), "machine_key", "start_s", "row_seq"
-    )
+    # Sorting reads its input twice; storing these columns is cheaper than parsing twice.
+    parsed = materialize(named.select("machine_key", "start_s", "row_seq", "part_key", "stop_s"))
+    ordered = sort_into_chunks(parsed, "machine_key", "start_s", "row_seq")
     compared = with_preceding(ordered, ["machine_key"], maxima={"previous": "struct(sort_id, part_key)"})
     change = "struct(sort_id, start_s, previous.part_key AS from_part, part_key AS to_part)"
     marked = compared.selectExpr(

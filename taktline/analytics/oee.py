@@ -7,7 +7,7 @@ has at most one row per date, so a window over a machine's days is small however
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.algorithms.ordering import ranked_quantile, sort_into_chunks, with_rank
+from taktline.algorithms.ordering import exact_quantiles, sort_into_chunks
 from taktline.functions.workdays import business_day_number, week_start
 from taktline.operators.standards import type_rates
 
@@ -62,28 +62,29 @@ def loss_waterfall(facts: DataFrame, roster: DataFrame) -> DataFrame:
 def family_week_rollup(running_days: DataFrame) -> DataFrame:
     """Roll running days up by family and week, with both subtotals and the factory total.
 
-    The medians are exact. They come from a distributed sort, because Spark's own would hold all the
-    values of the total in one task.
+    The medians are exact. One distributed sort serves all four grains; Spark's own median would hold
+    every value of the total in one task.
     """
-    cells = """array(
-        struct('family_week' AS grain, family, week_start),
-        struct('family' AS grain, family, date(NULL) AS week_start),
-        struct('week' AS grain, string(NULL) AS family, week_start),
-        struct('total' AS grain, string(NULL) AS family, date(NULL) AS week_start))"""
-    measures = ("oee", "output_qty", "net_h", "stop_h", "net_s", "process_s")
-    members = running_days.withColumn("week_start", week_start("day")).selectExpr(
-        f"explode({cells}) AS cell", "machine", "day", *measures
-    )
-    ranked = with_rank(sort_into_chunks(members, "cell", "oee", "machine", "day"), ["cell"])
-    rolled_up = ranked.groupBy("cell").agg(
+    summed = ("output_qty", "net_h", "stop_h")
+    needed = running_days.select("machine", "day", "family", "oee", "net_s", "process_s", *summed)
+    days = sort_into_chunks(needed, "oee", "machine", "day").withColumn("week_start", week_start("day"))
+    grains = """stack(4,
+        'family_week', family, week_start,
+        'family', family, NULL,
+        'week', NULL, week_start,
+        'total', NULL, NULL)"""
+    members = days.selectExpr("* EXCEPT (family, week_start)", f"{grains} AS (grain, family, week_start)")
+    totals = members.groupBy("grain", "family", "week_start").agg(
         F.count("*").alias("n_days"),
         F.count_distinct("machine").alias("n_machines"),
-        *(F.sum(name).alias(name) for name in ("output_qty", "net_h", "stop_h")),
+        *(F.sum(name).alias(name) for name in summed),
         F.expr("if(sum(process_s) > 0, sum(net_s) / sum(process_s), NULL) AS availability"),
         F.avg("oee").alias("mean_oee"),
-        ranked_quantile("oee", 0.5).alias("median_oee"),
     )
-    return rolled_up.selectExpr("cell.*", "* EXCEPT (cell)")
+    # Unlike the three columns, this key is never null.
+    cell = F.expr("concat_ws('|', grain, string(week_start), family)")
+    medians = exact_quantiles(members.withColumn("cell", cell), ["cell"], "oee", {"median_oee": 0.5})
+    return totals.withColumn("cell", cell).join(medians, "cell").select(*totals.columns, "median_oee")
 
 
 def rolling_oee(running_days: DataFrame, length: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taktline.algorithms.components import connected_components
 from taktline.algorithms.effects import fit_two_way_effects
-from taktline.algorithms.ordering import ranked_quantile, sort_into_chunks, with_rank
+from taktline.algorithms.ordering import exact_quantiles, sort_into_chunks
 from taktline.execution import fence, materialize
 from taktline.functions.text import folded
 
@@ -19,16 +19,15 @@ def review_rates(
 
     A standard is ``too_high`` or ``too_low`` if median over rated speed leaves the ``plausible`` range.
     """
-    speeds = lots.selectExpr("standard_key", "try_divide(qty, net_s / 3600) AS pieces_per_h", "row_seq")
-    ranked = with_rank(sort_into_chunks(speeds, "standard_key", "pieces_per_h", "row_seq"), ["standard_key"])
+    # Sorting reads its input twice; storing these three columns is cheaper than parsing twice.
+    speeds = materialize(lots.selectExpr("standard_key", "try_divide(qty, net_s / 3600) AS pieces_per_h", "row_seq"))
+    ordered = sort_into_chunks(speeds, "standard_key", "pieces_per_h", "row_seq")
     quartiles = {"p25_gph": 0.25, "median_gph": 0.5, "p75_gph": 0.75}
-    reached = ranked.groupBy("standard_key").agg(
-        F.count("*").alias("n_lots"), *(ranked_quantile("pieces_per_h", q).alias(name) for name, q in quartiles.items())
-    )
     return (
-        reached.where(f"n_lots >= {min_lots}")
+        exact_quantiles(ordered, ["standard_key"], "pieces_per_h", quartiles)
+        .where(f"group_size >= {min_lots}")
         .join(usable_standards, "standard_key")
-        .selectExpr("standard_key", "n_lots", "gph", *(f"{name} / mul AS {name}" for name in quartiles))
+        .selectExpr("standard_key", "group_size AS n_lots", "gph", *(f"{name} / mul AS {name}" for name in quartiles))
         .selectExpr("*", "median_gph / gph AS ratio")
         .selectExpr(
             "*",

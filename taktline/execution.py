@@ -29,6 +29,11 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return output or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for a repartitioning that must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from taktline.config import MIXED_DATE_FORMS
 from taktline.functions.text import quoted, whole_cell
 
-_FIELD_PATTERNS = {"yyyy": r"((?!0000)\d{4})", "yy": r"(\d\d)", "M": r"(\d\d?)", "d": r"(\d\d?)"}
+_FIELD_PATTERNS = {"yyyy": r"((?!0000)\d{4})", "yy": r"(\d\d)", "M": r"(1[0-2]|0?[1-9])", "d": r"(\d\d?)"}
 _OPTIONAL_TIME = r"( (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -28,11 +28,12 @@ def _in_form(cell: str, form: str, *, timed: bool) -> str:
     group = {field: f"${position}" for position, field in enumerate(fields, start=1)}
     year = group["yyyy"] if "yyyy" in group else "20" + group["yy"]
     pattern = "".join(_FIELD_PATTERNS.get(piece, re.escape(piece)) for piece in pieces)
-    iso = f"{year}-{group['M']}-{group['d']}"
+    # The year's plus sign makes every match change the text, so one pass both tests and rewrites it.
+    iso = f"+{year}-{group['M']}-{group['d']}"
     if timed:
         pattern, iso = pattern + _OPTIONAL_TIME, iso + "$4"
-    regex, target = whole_cell(pattern), "TIMESTAMP_NTZ" if timed else "DATE"
-    return f"if({cell} RLIKE {regex}, try_cast(regexp_replace({cell}, {regex}, '{iso}') AS {target}), NULL)"
+    rewritten = f"nullif(regexp_replace({cell}, {whole_cell(pattern)}, '{iso}'), {cell})"
+    return f"try_cast({rewritten} AS {'TIMESTAMP_NTZ' if timed else 'DATE'})"
 
 
 def strict_date(cell: str, form: str = "d/M/yyyy") -> Column:

@@ -42,4 +42,4 @@ def rounded_hours(seconds: str) -> Column:
     The scaled double is rounded half-even. Spark's ``round`` and ``bround`` work on the decimal
     text instead and give another last digit for some durations.
     """
-    return F.expr(f"CASE WHEN {seconds} > 0 THEN rint({seconds} / 3600 * 100) / 100 ELSE 0D END")
+    return F.expr(f"rint(greatest(0D, {seconds}) / 3600 * 100) / 100")

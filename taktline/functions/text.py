@@ -21,13 +21,20 @@ def quoted(text: str) -> str:
     return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
+def identifier(name: str) -> str:
+    """Return a column name, whatever characters it holds, as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def whole_cell(pattern: str) -> str:
     """Return the SQL literal of a regular expression that matches ``pattern`` with any padding."""
     return rf"r'^{WHITE_SPACE_CLASS}*+{pattern}{WHITE_SPACE_CLASS}*+\z'"
 
 
 def _trimmed(cell: str) -> str:
-    return f"btrim(coalesce({cell}, ''), {quoted(WHITE_SPACE)})"
+    # Trimming with a long list of characters is slow, and most cells have visible ASCII at both ends.
+    is_bare = f"{cell} >= '!' AND {cell} < '~' AND substr({cell}, -1) BETWEEN '!' AND '~'"
+    return f"coalesce(if({is_bare}, {cell}, btrim({cell}, {quoted(WHITE_SPACE)})), '')"
 
 
 def trimmed(cell: str) -> Column:

@@ -8,12 +8,13 @@ before and neither reads its own output, so a run that stops anywhere can simply
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from taktline.functions.workdays import week_start
+from taktline.operators.reports import on_days
 
 
 def completed_partitions(spark: SparkSession, path: str, column: str) -> list[int]:
@@ -78,12 +79,9 @@ def weeks_of(rows: DataFrame) -> set[date]:
 
 
 def in_weeks(rows: DataFrame, weeks: Collection[date]) -> DataFrame:
-    """Keep the rows of these weeks. The outer range reaches the scan, which skips older files."""
-    if not weeks:
-        return rows.limit(0)
-    last_day = min(max(weeks), date.max - timedelta(days=6)) + timedelta(days=6)
-    in_range = rows.where(f"day BETWEEN DATE '{min(weeks)}' AND DATE '{last_day}'")
-    return in_range.where(week_start("day").isin(list(weeks)))
+    """Keep the rows of these weeks. As a list of days the filter reaches the scan, which skips files."""
+    days = (monday.toordinal() + offset for monday in weeks for offset in range(7))
+    return on_days(rows, [date.fromordinal(day) for day in days if day <= date.max.toordinal()])
 
 
 def touched_by(recorded: DataFrame, delivery: int) -> DataFrame:

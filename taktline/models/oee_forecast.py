@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.algorithms.ordering import ranked_quantile, sort_into_chunks, with_rank
+from taktline.algorithms.ordering import exact_quantiles, sort_into_chunks
 from taktline.execution import materialize
 
 # The running days over which a machine's lasting level and its current form are taken.
@@ -20,7 +20,8 @@ _UNTRAINED_MEDIAN = 0.5
 
 def _exact_median(training: DataFrame) -> float | None:
     ordered = sort_into_chunks(training.select("is_training", "actual", "machine", "day"), "actual", "machine", "day")
-    return with_rank(ordered, ["is_training"]).agg(ranked_quantile("actual", 0.5)).first()[0]
+    found = exact_quantiles(ordered, ["is_training"], "actual", {"median": 0.5}).first()
+    return found.median if found else None
 
 
 def _blended(median: float, level_weight: str, form_weight: str) -> str:
@@ -48,7 +49,8 @@ def forecast_oee(running_days: DataFrame, split_day: date) -> DataFrame:
     """
 
     def trailing_median(days: int) -> str:
-        return f"percentile(actual, 0.5) OVER (PARTITION BY machine ORDER BY day ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+        earlier = f"PARTITION BY machine ORDER BY day ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING"
+        return f"percentile(actual, 0.5) OVER ({earlier})"
 
     cases = materialize(
         running_days.selectExpr("machine", "day", "least(greatest(oee, 0D), 1D) AS actual").selectExpr(

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.execution import materialize
+from taktline.execution import fence, materialize
 
 # Band 0 holds durations that are not positive; each later band is about 1.6 times as long.
 _BANDS = 22
@@ -42,7 +42,7 @@ def classify_reasons(stops: DataFrame, split_day: date, smoothing: float = 20) -
     Later labelled stops are returned as the subset ``test``, so that the accuracy can be measured.
     ``smoothing`` is how many stops' worth of weight the factory's mix has against a machine's own.
     """
-    cases = stops.selectExpr(
+    cases = fence(stops, "reason").selectExpr(
         "row_seq",
         "machine_key",
         f"{_BAND} AS band",

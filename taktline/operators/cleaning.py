@@ -42,8 +42,8 @@ def parse_lot_dates(df: DataFrame, column: str = "day_text") -> DataFrame:
 
 def parse_mixed_dates(df: DataFrame, column: str, forms: Sequence[str] = MIXED_DATE_FORMS) -> DataFrame:
     """Add ``started_at`` and its ``day`` from a cell whose form may change from row to row."""
-    timed = fence(df.withColumn("started_at", mixed_time(column, forms)), "started_at")
-    return timed.selectExpr("*", "date(started_at) AS day")
+    timed = df.withColumn("started_at", mixed_time(column, forms))
+    return fence(timed.selectExpr("*", "date(started_at) AS day"), "started_at", "day")
 
 
 def normalize_log_dates(

@@ -1,12 +1,13 @@
 """Stop seconds per day, machine and part, in total and by reason."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.execution import fence
+from taktline.functions.text import quoted
 from taktline.operators.cleaning import coerce_measures, filter_long_stops, trim_text_columns
 
 REASON_COLUMN_PREFIX = "parada_"
@@ -14,7 +15,7 @@ REASON_COLUMN_PREFIX = "parada_"
 
 def aggregate_downtime(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum ``stop_s`` per production key. Applied to its own results, it adds them up."""
-    return stops.groupBy(*by, "production_key").agg(F.sum("stop_s").alias("stop_s"))
+    return fence(stops, "production_key").groupBy(*by, "production_key").agg(F.sum("stop_s").alias("stop_s"))
 
 
 def _reason_totals(stops: DataFrame) -> DataFrame:
@@ -66,21 +67,24 @@ def reason_column_names(reasons: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def reason_columns(reasons: Sequence[str], cells: Iterable[Column]) -> list[Column]:
-    """Name one cell per reason, noting the reason's exact text in the column's metadata."""
-    names = reason_column_names(reasons)
+def reason_columns(reasons: Sequence[str], convert: Callable[[str], Column] = F.expr) -> list[Column]:
+    """One zero-filled column per reason from the map ``by_reason``, with ``convert`` applied.
+
+    Each column carries its reason's exact text as metadata.
+    """
     return [
-        cell.alias(names[reason], metadata={"reason": reason})
-        for reason, cell in zip(reasons, cells, strict=True)
+        convert(f"nvl(by_reason[{quoted(reason)}], 0D)").alias(name, metadata={"reason": reason})
+        for reason, name in reason_column_names(reasons).items()
     ]
 
 
-def downtime_with_reasons(stops: DataFrame, reasons: Sequence[str]) -> DataFrame:
-    """Per production key, the total ``stop_s`` and ``reason_s``: seconds in the order of ``reasons``.
+def downtime_with_reasons(stops: DataFrame) -> DataFrame:
+    """Per production key, the total ``stop_s`` and the map ``by_reason`` of the seconds behind it.
 
-    ``reasons`` comes from :func:`list_reasons`, which also bounds the entries gathered per key.
+    Most keys have few of the reasons, so the map is what gets shuffled, and columns are made last.
+    :func:`list_reasons` bounds its size.
     """
-    per_key = (
+    return (
         _reason_totals(stops)
         .groupBy("production_key")
         .agg(
@@ -88,12 +92,8 @@ def downtime_with_reasons(stops: DataFrame, reasons: Sequence[str]) -> DataFrame
             F.expr("map_from_entries(collect_list(struct(reason, reason_s))) AS by_reason"),
         )
     )
-    return per_key.withColumn("reasons", F.lit(list(reasons)).cast("array<string>")).selectExpr(
-        "production_key", "stop_s", "transform(reasons, reason -> coalesce(by_reason[reason], 0D)) AS reason_s"
-    )
 
 
 def pivot_downtime_reasons(stops: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """One row per production key, with one zero-filled column of seconds per reason."""
-    cells = (F.expr(f"reason_s[{index}]") for index in range(len(reasons)))
-    return downtime_with_reasons(stops, reasons).select("production_key", *reason_columns(reasons, cells))
+    return downtime_with_reasons(stops).select("production_key", *reason_columns(reasons))

@@ -75,9 +75,8 @@ def production_facts(
 
 
 def widen_facts(facts: DataFrame, reasons: Sequence[str]) -> DataFrame:
-    """The fact columns and one column of hours per reason, from facts that carry ``reason_s``.
+    """The fact columns and one column of hours per reason, from facts that carry ``by_reason``.
 
     Each cell is rounded by itself, so the cells need not add up to ``stop_h``.
     """
-    cells = (rounded_hours(f"reason_s[{index}]") for index in range(len(reasons)))
-    return facts.select(*FACT_COLUMNS, *reason_columns(reasons, cells))
+    return facts.select(*FACT_COLUMNS, *reason_columns(reasons, rounded_hours))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.algorithms.ordering import with_preceding
-from taktline.execution import fence
 from taktline.functions.formatting import count_text, hours_text, percent_text
 from taktline.functions.text import quoted
 from taktline.operators.calendar import ReportWindow
@@ -35,9 +34,12 @@ METRICS = {
 HEADER_LABEL = "Métrica"
 MISSING = "-"
 
-# A machine's block: its title, the header, the metrics and two blank rows.
-ROWS_ABOVE_METRICS = 2
-BLOCK_ROWS = ROWS_ABOVE_METRICS + len(METRICS) + 2
+_LABELS = ", ".join(quoted(metric.label) for metric in METRICS.values())
+
+# A machine's block: its title, the header, the metrics and two blank rows. Lines count from 0.
+BLOCK_ROWS = 13
+_HEADER_LINE = 1
+_METRIC_LINES = range(2, 11)
 
 _POSITIONS_PER_CHUNK = 65_536
 
@@ -48,26 +50,21 @@ def format_metrics(machine_days: DataFrame) -> DataFrame:
     return texts.fillna(MISSING, list(METRICS))
 
 
+def _gather_texts(machine_days: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
+    """Per key, the map ``texts`` from each of its few slots to that day's nine texts."""
+    entry = f"struct({slot}, array({', '.join(METRICS)}))"
+    return format_metrics(machine_days).groupBy(*keys).agg(F.expr(f"map_from_entries(collect_list({entry})) AS texts"))
+
+
 def metric_matrix(machine_days: DataFrame, keys: Sequence[str], slot: str, columns: Mapping[str, str]) -> DataFrame:
     """Transpose metrics to nine text rows per key, with one column per day.
 
     ``slot`` is an SQL expression that tells the few days of a key apart, and ``columns`` maps each
     new column's name to the slot, as SQL, that it shows. A day without a row shows ``-``.
     """
-    day_texts = f"struct({slot}, array({', '.join(METRICS)}))"
-    labels = ", ".join(quoted(metric.label) for metric in METRICS.values())
-    return (
-        format_metrics(machine_days)
-        .groupBy(*keys)
-        .agg(F.expr(f"map_from_entries(collect_list({day_texts})) AS texts"))
-        .selectExpr("*", f"posexplode(array({labels})) AS (metric_index, metric)")
-        .selectExpr(
-            *keys,
-            "metric_index + 1 AS metric_pos",
-            "metric",
-            *(f"nvl(texts[{shown}][metric_index], '{MISSING}') AS {name}" for name, shown in columns.items()),
-        )
-    )
+    rows = _gather_texts(machine_days, keys, slot).selectExpr("*", f"posexplode(array({_LABELS})) AS (line, metric)")
+    cells = (f"nvl(texts[{shown}][line], '{MISSING}') AS {name}" for name, shown in columns.items())
+    return rows.selectExpr(*keys, "line + 1 AS metric_pos", "metric", *cells)
 
 
 def _place_blocks(roster: DataFrame, sheet: str) -> DataFrame:
@@ -75,33 +72,27 @@ def _place_blocks(roster: DataFrame, sheet: str) -> DataFrame:
     chunked = roster.selectExpr(
         "machine", "report_pos", f"{sheet} AS sheet", f"report_pos DIV {_POSITIONS_PER_CHUNK} AS chunk"
     )
-    placed = with_preceding(chunked, ["sheet"], order="report_pos", sums={"rows_above": str(BLOCK_ROWS)})
-    return fence(placed.select("machine", "sheet", "rows_above"))
+    return with_preceding(chunked, ["sheet"], order="report_pos", sums={"rows_above": str(BLOCK_ROWS)})
 
 
 def layout_report_blocks(report: DataFrame, roster: DataFrame, window: ReportWindow, *, by_family: bool) -> DataFrame:
-    """Stack one block per machine, in roster order, into one sheet or into one sheet per family.
+    """Stack one block per roster machine, in roster order, into one sheet or one sheet per family.
 
-    ``report`` has a row for every roster machine and day of the window. The result has ``row_no``,
-    from 1 in each sheet, ``label``, and ``day_1`` onwards; cells without content are empty text.
+    The result has ``row_no``, from 1 in each sheet, ``label``, and ``day_1`` onwards. A machine-day
+    that ``report`` lacks shows ``-``, and cells without content are empty text.
     """
-    days = {f"day_{position}": f"DATE '{day}'" for position, day in enumerate(window.days, start=1)}
-    blocks = _place_blocks(roster, "family" if by_family else "''")
-    metric_rows = (
-        metric_matrix(report, ["machine"], "day", days)
-        .join(blocks, "machine")
-        .selectExpr("sheet", f"rows_above + {ROWS_ABOVE_METRICS} + metric_pos AS row_no", "metric AS label", *days)
+    labels = f"array(concat('--- ', machine, ' ---'), {quoted(HEADER_LABEL)}, {_LABELS}, '', '')"
+    cells = (
+        f"""CASE WHEN line = {_HEADER_LINE} THEN {quoted(heading)}
+                 WHEN line BETWEEN {_METRIC_LINES[0]} AND {_METRIC_LINES[-1]}
+                     THEN nvl(texts[DATE '{day}'][line - {_METRIC_LINES[0]}], '{MISSING}')
+                 ELSE '' END AS day_{position}"""
+        for position, (day, heading) in enumerate(zip(window.days, window.labels, strict=True), start=1)
     )
-
-    def row(offset: int, label: str = "''", cells: Sequence[str] = ("",) * len(days)) -> str:
-        named = (f"{quoted(cell)} AS {name}" for name, cell in zip(days, cells, strict=True))
-        return f"struct(rows_above + {offset} AS row_no, {label} AS label, {', '.join(named)})"
-
-    frame = (
-        row(1, "concat('--- ', machine, ' ---')"),
-        row(2, quoted(HEADER_LABEL), window.labels),
-        row(BLOCK_ROWS - 1),
-        row(BLOCK_ROWS),
+    rows = (
+        _place_blocks(roster, "family" if by_family else "''")
+        .join(_gather_texts(report, ["machine"], "day"), "machine", "left")
+        .selectExpr("*", f"posexplode({labels}) AS (line, label)")
+        .selectExpr("sheet AS family", "rows_above + line + 1 AS row_no", "label", *cells)
     )
-    rows = metric_rows.unionByName(blocks.selectExpr("sheet", f"inline(array({', '.join(frame)}))"))
-    return rows.withColumnRenamed("sheet", "family") if by_family else rows.drop("sheet")
+    return rows if by_family else rows.drop("family")

@@ -16,7 +16,7 @@ _IDLE_METRICS = {"oee": 0, "availability": 0, "quality": 1, "performance": 0, "r
 
 def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     """Keep the rows whose ``day`` is one of a few."""
-    return rows.where(f"day IN ({day_list(days)})")
+    return rows.where(f"day IN ({day_list(days)})" if days else "false")
 
 
 def sightings(rows: DataFrame, origin: str, *columns: str) -> DataFrame:
@@ -29,6 +29,11 @@ def machine_day_grid(roster: DataFrame, days: Sequence[date]) -> DataFrame:
     return roster.selectExpr("*", f"explode(array({day_list(days)})) AS day")
 
 
+def fill_grid(machine_days: DataFrame, grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give each row of the grid the metrics of its machine and day, or nulls if there are none."""
+    return grid.join(machine_days.drop("origin", "family", "report_pos"), [*by, "machine", "day"], "left")
+
+
 def densify_machine_days(
     machine_days: DataFrame,
     grid: DataFrame,
@@ -42,22 +47,12 @@ def densify_machine_days(
     0. One that was never seen has no metrics at all.
     """
     known = seen.distinct().selectExpr("*", "true AS is_known")
-    filled = (
-        grid.withColumn("origin", counted_origin(config))
-        .join(known, [*by, "origin", "machine"], "left")
-        .join(machine_days.drop("origin", "family", "report_pos"), [*by, "machine", "day"], "left")
-    )
-    return filled.withColumns(
+    marked = grid.withColumn("origin", counted_origin(config)).join(known, [*by, "origin", "machine"], "left")
+    return fill_grid(machine_days, marked, by).withColumns(
         {name: F.expr(f"nvl({name}, if(is_known, {value}D, NULL))") for name, value in _IDLE_METRICS.items()}
     )
 
 
-def show_running_days(machine_days: DataFrame, grid: DataFrame) -> DataFrame:
-    """Give the rows of the grid their metrics where the machine ran, and nulls everywhere else."""
-    running = machine_days.where("net_h > 0").drop("family", "report_pos")
-    return grid.join(running, ["machine", "day"], "left")
-
-
 def machine_activity(
     data_days: DataFrame, roster: DataFrame, first: date, last: date, config: PlantConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, DEFAULT_RUN_AT, PlantConfig
-from taktline.execution import fence, materialize, output_folder, run_together
+from taktline.execution import materialize, output_folder, run_together
 from taktline.functions.text import quoted
 from taktline.operators.calendar import ReportWindow, report_window
 from taktline.operators.downtime import downtime_with_reasons, list_reasons
 from taktline.operators.facts import FACT_COLUMNS, production_facts, widen_facts
 from taktline.operators.layout import BLOCK_ROWS, METRICS, MISSING, layout_report_blocks
 from taktline.operators.lots import FACT_GRAIN
-from taktline.operators.reports import densify_machine_days, machine_day_grid, show_running_days
+from taktline.operators.reports import on_days
 from taktline.plant import Plant
 from taktline.recent import RecentDays
 from taktline.sinks import sheets, snapshot
@@ -34,8 +34,7 @@ SUMMARY_TITLE = "Resumen Semanal"
 
 def _publish_facts(spark: SparkSession, plant: Plant, output: str) -> DataFrame:
     reasons = list_reasons(plant.table("stops"), plant.config)
-    downtime = downtime_with_reasons(plant.stops, reasons)
-    facts = production_facts(plant.lot_totals, downtime, plant.standards, plant.config)
+    facts = production_facts(plant.lot_totals, downtime_with_reasons(plant.stops), plant.standards, plant.config)
     snapshot.write_fact_snapshot(widen_facts(facts, reasons), f"{output}/{FACTS_FOLDER}")
     return spark.read.parquet(f"{output}/{FACTS_FOLDER}")
 
@@ -90,7 +89,7 @@ def write_weekly_summary(
     """Publish the five-day summary as one formatted sheet, with all machines in report order."""
     plant = Plant.open(spark, folder, config)
     window = report_window(spark, run_at, config.weekly_window, config)
-    report = RecentDays(plant, window.days).summary()
+    report = RecentDays(plant, window.days).running_days()
     return _publish_summary(report, plant.roster, window, output_folder(spark, output, "published"), file_format)
 
 
@@ -117,13 +116,11 @@ def scheduled_full_refresh(
 
     facts = _publish_facts(spark, plant, output).selectExpr(*FACT_COLUMNS)
     recent = RecentDays(plant, sorted({*daily.days, *weekly.days}), stored_facts=facts)
-    machine_days = materialize(recent.machine_days().select("machine", "day", *METRICS))
-    two_days = densify_machine_days(machine_days, machine_day_grid(plant.roster, daily.days), recent.seen(), config)
-    five_days = show_running_days(machine_days, machine_day_grid(plant.roster, weekly.days))
+    report = materialize(recent.daily_report().select("machine", "day", *METRICS))
     families, summary = run_together(
         spark,
-        partial(_publish_families, two_days, plant.roster, daily, output, file_format),
-        partial(_publish_summary, five_days, plant.roster, weekly, output, file_format),
+        partial(_publish_families, on_days(report, daily.days), plant.roster, daily, output, file_format),
+        partial(_publish_summary, report.where("net_h > 0"), plant.roster, weekly, output, file_format),
     )
 
     current_families = families.join(plant.roster.select("family").distinct(), "family", "semi")

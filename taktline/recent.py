@@ -12,20 +12,15 @@ from taktline.operators.facts import production_facts
 from taktline.operators.injection import total_log
 from taktline.operators.lots import FACT_GRAIN, aggregate_lots, collapse_other_days
 from taktline.operators.oee import counted_origin, rate_machine_days, rate_machine_days_compat, union_fact_sources
-from taktline.operators.reports import densify_machine_days, machine_day_grid, on_days, show_running_days, sightings
+from taktline.operators.reports import densify_machine_days, fill_grid, machine_day_grid, on_days, sightings
 from taktline.plant import Plant
 
-BOTH_ORIGINS = ("sensor", "log")
-
 
 class RecentDays:
     """A plant on a few ``days``.
 
     Dates are text, so the tabs must be scanned, but the lots and stops of other days never reach a
     shuffle. Given ``stored_facts``, those two tabs and the standards are not read at all.
-
-    Methods that take ``origins`` cover only the machines counted by ``sensor`` or from the ``log``,
-    and read only what these need.
     """
 
     def __init__(self, plant: Plant, days: Sequence[date], stored_facts: DataFrame | None = None):
@@ -34,31 +29,32 @@ class RecentDays:
         self._days = days
         self._stored_facts = stored_facts
 
-    def daily_report(self, origins: Sequence[str] = BOTH_ORIGINS) -> DataFrame:
-        """Every machine on every day, with an OEE of 0 on the idle days of machines ever seen."""
+    def daily_report(self, origins: Sequence[str] = ("sensor", "log")) -> DataFrame:
+        """Every machine on every day, with an OEE of 0 on the idle days of machines ever seen.
+
+        With only one of the ``origins``, it covers only the machines counted by ``sensor`` or from
+        the ``log``, and reads only what these need.
+        """
         roster = self._plant.roster.where(counted_origin(self._config).isin(*origins))
-        grid = machine_day_grid(roster, self._days)
-        return densify_machine_days(self.machine_days(origins), grid, self.seen(origins), self._config)
+        machine_days = self._rate(self._log if "log" in origins else None, sensors="sensor" in origins)
+        history = (sightings(self._log if origin == "log" else self._sensor_history, origin) for origin in origins)
+        seen = reduce(DataFrame.union, history)
+        return densify_machine_days(machine_days, machine_day_grid(roster, self._days), seen, self._config)
 
-    def summary(self) -> DataFrame:
-        """Every machine on every day, with metrics only where it ran."""
+    def running_days(self) -> DataFrame:
+        """The metrics of the machine-days with running time."""
         # Unless a key can span days, the log's history is of no use here and need not be grouped.
         log = self._log if self._config.log_key_date_forms else total_log(on_days(self._plant.entries, self._days))
-        return show_running_days(self._rate(log), machine_day_grid(self._plant.roster, self._days))
+        return self._rate(log).where("net_h > 0")
+
+    def summary(self) -> DataFrame:
+        """Every machine on every day, with metrics only where it ran."""
+        return fill_grid(self.running_days(), machine_day_grid(self._plant.roster, self._days))
 
     def summary_compat(self) -> DataFrame:
         """:meth:`summary` with the defects of :func:`rate_machine_days_compat`."""
         machine_days = rate_machine_days_compat(self._facts, self._plant.roster, self._config)
-        return show_running_days(machine_days, machine_day_grid(self._plant.roster, self._days))
-
-    def machine_days(self, origins: Sequence[str] = BOTH_ORIGINS) -> DataFrame:
-        """The metrics of the machine-days that have rows."""
-        return self._rate(self._log if "log" in origins else None, sensors="sensor" in origins)
-
-    def seen(self, origins: Sequence[str] = BOTH_ORIGINS) -> DataFrame:
-        """Sightings of every machine that has rows on any day of history."""
-        rows = (sightings(self._log if origin == "log" else self._sensor_history, origin) for origin in origins)
-        return reduce(DataFrame.union, rows)
+        return fill_grid(machine_days, machine_day_grid(self._plant.roster, self._days))
 
     def _rate(self, log: DataFrame | None, *, sensors: bool = True) -> DataFrame:
         recent_log = None if log is None else on_days(log, self._days)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taktline.functions.text import identifier
+
 
 def write_fact_snapshot(wide_facts: DataFrame, path: str) -> None:
     """Create or fully replace the table. Files are sorted by day, so readers can skip old days."""
@@ -15,7 +17,7 @@ def reason_cells(snapshot: DataFrame, *columns: str) -> DataFrame:
     A cell's ``reason`` is taken from its column's metadata, since names may carry a suffix.
     """
     fields = [field for field in snapshot.schema if "reason" in field.metadata]
-    cells = F.array(*("`" + field.name.replace("`", "``") + "`" for field in fields)).cast("array<double>")
+    cells = F.array(*(identifier(field.name) for field in fields)).cast("array<double>")
     reasons = F.lit([field.metadata["reason"] for field in fields]).cast("array<string>")
     return (
         snapshot.select(*columns, F.posexplode(cells).alias("position", "reason_h"))

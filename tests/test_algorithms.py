@@ -10,7 +10,7 @@ import pytest
 
 from taktline.algorithms.components import connected_components
 from taktline.algorithms.effects import fit_two_way_effects
-from taktline.algorithms.ordering import ranked_quantile, sort_into_chunks, with_preceding, with_rank
+from taktline.algorithms.ordering import exact_quantiles, sort_into_chunks, with_preceding
 from taktline.algorithms.similarity import near_matches
 from taktline.algorithms.spans import DAY_S, label_runs_across_days
 from tests.support import assert_same_rows, rows_of, table_of
@@ -35,15 +35,18 @@ def test_hot_group_is_spread_evenly_over_chunks(chunked):
     assert len(sizes) == 3 and max(sizes) < 250
 
 
-def test_rank_continues_across_chunks(chunked, groups):
-    for key, place, rank, size in rows_of(with_rank(chunked, ["key"]), "key", "place", "rank", "group_size"):
-        assert (rank, size) == (place, len(groups[key]))
+@pytest.mark.parametrize("order", [("key", "value", "place"), ("value", "key", "place")])
+def test_quantiles_are_exact(chunked, groups, order):
+    levels = [0, 0.1, 0.3331, 0.5, 0.937, 1]
+    rechunked = sort_into_chunks(chunked.select(*order), *order)
+    result = exact_quantiles(rechunked, ["key"], "value", {f"q{index}": q for index, q in enumerate(levels)})
+    expected = ((key, len(values), *np.quantile(values, levels)) for key, values in groups.items())
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_quantiles_are_exact(chunked, groups):
-    levels = [0, 0.1, 0.5, 0.937, 1]
-    result = with_rank(chunked, ["key"]).groupBy("key").agg(*(ranked_quantile("value", q) for q in levels))
-    assert_same_rows(rows_of(result), ((key, *np.quantile(values, levels)) for key, values in groups.items()))
+def test_quantile_may_lie_between_two_chunks(spark):
+    rows = table_of(spark, "key chunk value", [("a", 0, 1.0), ("a", 0, 2.0), ("a", 4, 8.0), ("a", 7, 9.0)])
+    assert rows_of(exact_quantiles(rows, ["key"], "value", {"median": 0.5})) == [("a", 4, 5.0)]
 
 
 def test_preceding_aggregates_carry_across_chunks(chunked, groups):
