@@ -113,7 +113,8 @@ def worst_machines(running_days: DataFrame, places: int = 5, min_days: int = 3)
         .where(f"n_days >= {min_days}")
     )
     # Spark applies a limit on row_number before the shuffle too, so no family lands whole in a task.
-    place = f"row_number() OVER (PARTITION BY family, week_start ORDER BY round(mean_oee, {_DECIMALS}), report_pos)"
+    order = f"round(mean_oee, {_DECIMALS}), report_pos, machine"
+    place = f"row_number() OVER (PARTITION BY family, week_start ORDER BY {order})"
     ranked = weeks.selectExpr(
         "family", "week_start", f"{place} AS place", "machine", "n_days", *(f"mean_{name}" for name in means)
     )

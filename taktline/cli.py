@@ -4,7 +4,7 @@ import argparse
 import inspect
 import tomllib
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from taktline.config import PlantConfig
@@ -24,10 +24,14 @@ def _config_file(path: str) -> PlantConfig:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _run_time(text: str) -> datetime:
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+
+
 # How each optional parameter of a job is given on the command line.
 _JOB_OPTIONS = {
     "output": {"help": "folder that the job stores its outputs in"},
-    "run_at": {"type": datetime.fromisoformat, "help": "time of the run, in UTC unless it has an offset"},
+    "run_at": {"type": _run_time, "help": "time of the run, in UTC unless it has an offset, or 'now'"},
     "since": {"type": date.fromisoformat, "help": "first day of arrival of the rows to merge"},
     "split_day": {"type": date.fromisoformat, "help": "first day that is not trained on"},
     "period": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "days to cover"},

@@ -36,10 +36,10 @@ def try_comma_number(cell: str) -> Column:
     return _parsed(f"replace({cell}, ',', '.')", "double(NULL)")
 
 
-def rounded_hours(seconds: str) -> Column:
+def rounded_hours(seconds: Column | str) -> Column:
     """Seconds as hours with two decimals; 0 unless they are positive.
 
     The scaled double is rounded half-even. Spark's ``round`` and ``bround`` work on the decimal
     text instead and give another last digit for some durations.
     """
-    return F.expr(f"rint(greatest(0D, {seconds}) / 3600 * 100) / 100")
+    return F.rint(F.greatest(F.lit(0.0), seconds) / 3600 * 100) / 100

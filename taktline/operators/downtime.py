@@ -1,13 +1,13 @@
 """Stop seconds per day, machine and part, in total and by reason."""
 
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.execution import fence
-from taktline.functions.text import quoted
 from taktline.operators.cleaning import coerce_measures, filter_long_stops, trim_text_columns
 
 REASON_COLUMN_PREFIX = "parada_"
@@ -47,13 +47,16 @@ def list_reasons(raw_stops: DataFrame, config: PlantConfig = DEFAULT_CONFIG) ->
     return sorted(row.reason for row in found)
 
 
-def reason_column_names(reasons: Iterable[str]) -> dict[str, str]:
-    """Name a column for each reason.
+def reason_column_names(reasons: Iterable[str], *, punctuation: bool = True) -> dict[str, str]:
+    """Name a column for each reason, keeping its spaces and ``punctuation`` or turning them into ``_``.
 
     Spark compares names without regard to case, so of reasons that clash the first in code-point
     order keeps the plain name and the others get ``__2``, ``__3`` and so on.
     """
-    plain = {reason: REASON_COLUMN_PREFIX + reason for reason in sorted(reasons)}
+    plain = {
+        reason: REASON_COLUMN_PREFIX + (reason if punctuation else re.sub(r"\W+", "_", reason))
+        for reason in sorted(reasons)
+    }
     owners: dict[str, str] = {}
     for reason, name in plain.items():
         owners.setdefault(name.upper().lower(), reason)
@@ -67,15 +70,24 @@ def reason_column_names(reasons: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def reason_columns(reasons: Sequence[str], convert: Callable[[str], Column] = F.expr) -> list[Column]:
-    """One zero-filled column per reason from the map ``by_reason``, with ``convert`` applied.
+def spread_reasons(
+    rows: DataFrame,
+    columns: Sequence[str],
+    names: Mapping[str, str],
+    convert: Callable[[Column], Column] = lambda seconds: seconds,
+) -> DataFrame:
+    """Select ``columns`` and one zero-filled, converted column per reason from the map ``by_reason``.
 
-    Each column carries its reason's exact text as metadata.
+    ``names`` maps each reason to its column, which carries the reason's exact text as metadata.
     """
-    return [
-        convert(f"nvl(by_reason[{quoted(reason)}], 0D)").alias(name, metadata={"reason": reason})
-        for reason, name in reason_column_names(reasons).items()
-    ]
+    # One loop fills all cells. A lookup per column generates more code than the JVM will compile.
+    listed = F.lit(list(names)).cast("array<string>")
+    cells = F.transform(listed, lambda reason: convert(F.nvl(F.col("by_reason")[reason], F.lit(0.0))))
+    spread = (
+        F.expr(f"cells[{index}]").alias(name, metadata={"reason": reason})
+        for index, (reason, name) in enumerate(names.items())
+    )
+    return rows.withColumn("cells", cells).select(*columns, *spread)
 
 
 def downtime_with_reasons(stops: DataFrame) -> DataFrame:
@@ -96,4 +108,5 @@ def downtime_with_reasons(stops: DataFrame) -> DataFrame:
 
 def pivot_downtime_reasons(stops: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """One row per production key, with one zero-filled column of seconds per reason."""
-    return downtime_with_reasons(stops).select("production_key", *reason_columns(reasons))
+    names = reason_column_names(reasons, punctuation=False)
+    return spread_reasons(downtime_with_reasons(stops), ["production_key"], names)

@@ -8,7 +8,7 @@ from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.functions.numbers import rounded_hours
 from taktline.functions.text import squeezed
 from taktline.operators.cleaning import with_lot_keys
-from taktline.operators.downtime import reason_columns
+from taktline.operators.downtime import reason_column_names, spread_reasons
 from taktline.operators.keys import with_injection_key
 from taktline.operators.lots import FACT_GRAIN, cap_process_time
 from taktline.operators.standards import STANDARD_VALUES
@@ -79,4 +79,4 @@ def widen_facts(facts: DataFrame, reasons: Sequence[str]) -> DataFrame:
 
     Each cell is rounded by itself, so the cells need not add up to ``stop_h``.
     """
-    return facts.select(*FACT_COLUMNS, *reason_columns(reasons, rounded_hours))
+    return spread_reasons(facts, FACT_COLUMNS, reason_column_names(reasons), rounded_hours)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.algorithms.ordering import with_preceding
+from taktline.algorithms.ordering import CHUNK_ROWS, with_preceding
 from taktline.functions.formatting import count_text, hours_text, percent_text
 from taktline.functions.text import quoted
 from taktline.operators.calendar import ReportWindow
@@ -41,8 +41,6 @@ BLOCK_ROWS = 13
 _HEADER_LINE = 1
 _METRIC_LINES = range(2, 11)
 
-_POSITIONS_PER_CHUNK = 65_536
-
 
 def format_metrics(machine_days: DataFrame) -> DataFrame:
     """Replace the nine metrics by their report text, with ``-`` for a missing one."""
@@ -69,10 +67,8 @@ def metric_matrix(machine_days: DataFrame, keys: Sequence[str], slot: str, colum
 
 def _place_blocks(roster: DataFrame, sheet: str) -> DataFrame:
     """Each machine's ``sheet`` and the number of ``rows_above`` its block; positions may have gaps."""
-    chunked = roster.selectExpr(
-        "machine", "report_pos", f"{sheet} AS sheet", f"report_pos DIV {_POSITIONS_PER_CHUNK} AS chunk"
-    )
-    return with_preceding(chunked, ["sheet"], order="report_pos", sums={"rows_above": str(BLOCK_ROWS)})
+    chunked = roster.selectExpr("machine", "report_pos", f"{sheet} AS sheet", f"report_pos DIV {CHUNK_ROWS} AS chunk")
+    return with_preceding(chunked, ["sheet"], order="report_pos, machine", sums={"rows_above": str(BLOCK_ROWS)})
 
 
 def layout_report_blocks(report: DataFrame, roster: DataFrame, window: ReportWindow, *, by_family: bool) -> DataFrame:

@@ -46,7 +46,7 @@ def route_lines(sheets: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("fields.cell_pos").alias("positions"),
         missing_fields("fields").alias("missing_fields"),
     )
-    routed = lines.where("line_no > 1").join(fence(layouts), "sheet_id", "left")
+    routed = fence(lines.where("line_no > 1")).join(fence(layouts), "sheet_id", "left")
     return routed.selectExpr("*", "array_size(missing_fields) <=> 0 AS accepted")
 
 
