@@ -12,6 +12,7 @@ from taktline.algorithms.spans import DAY_S
 from taktline.execution import fence, materialize
 from taktline.functions.dates import epoch_second
 from taktline.functions.text import folded
+from taktline.operators.keys import with_standard_key
 
 
 def with_family(rows: DataFrame, roster: DataFrame) -> DataFrame:
@@ -37,6 +38,7 @@ def pareto(stops: DataFrame, roster: DataFrame, vital_percent: int = 80) -> Data
         .agg(*sums)
     )
     reasons = with_family(per_machine, roster).groupBy("family", "reason_key").agg(*sums)
+    # These windows hold one row per reason, however many stops a family has.
     ranking = "PARTITION BY family ORDER BY stop_s DESC, reason_key"
     family_s = "sum(stop_s) OVER (PARTITION BY family)"
     earlier_s = f"nvl(sum(stop_s) OVER ({ranking} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
@@ -52,6 +54,29 @@ def pareto(stops: DataFrame, roster: DataFrame, vital_percent: int = 80) -> Data
     )
 
 
+def lost_output(stops: DataFrame, usable_standards: DataFrame, key_separator: str = "") -> DataFrame:
+    """The pieces that each part would have gained at rated speed without each reason's stops.
+
+    Hours on machines that have no usable standard for the part are set apart as ``unrated_h``.
+    """
+    totals = (
+        stops.where("stop_s > 0")
+        .groupBy(F.col("machine_key").alias("machine"), "part_key", F.upper("reason").alias("reason_key"))
+        .agg(F.count("*").alias("n_stops"), F.expr("sum(stop_s) / 3600 AS stop_h"))
+    )
+    return (
+        with_standard_key(totals, key_separator, "part_key")
+        .join(usable_standards, "standard_key", "left")
+        .groupBy("part_key", "reason_key")
+        .agg(
+            F.sum("n_stops").alias("n_stops"),
+            F.sum("stop_h").alias("stop_h"),
+            F.expr("sum(if(gph IS NULL, stop_h, 0D)) AS unrated_h"),
+            F.expr("sum(nvl(stop_h * gph * mul, 0D)) AS lost_pieces"),
+        )
+    )
+
+
 def reliability(stops: DataFrame, lots: DataFrame, min_failure_s: float = 300) -> DataFrame:
     """Mean time between failures and mean time to repair per machine.
 
@@ -129,7 +154,7 @@ def changeover_costs(stops: DataFrame, within_s: int = 3600) -> DataFrame:
     compared = with_preceding(ordered, ["machine_key"], maxima={"previous": "struct(sort_id, part_key)"})
     change = "struct(sort_id, start_s, previous.part_key AS from_part, part_key AS to_part)"
     marked = compared.selectExpr(
-        "machine_key", "chunk", "sort_id", "start_s", "stop_s", f"if(part_key != previous.part_key, {change}, NULL) AS own"
+        "* EXCEPT (row_seq, part_key, previous)", f"if(part_key != previous.part_key, {change}, NULL) AS own"
     )
     costs = (
         with_preceding(marked, ["machine_key"], maxima={"earlier": "own"})

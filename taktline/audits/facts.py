@@ -45,6 +45,21 @@ def orphan_downtime(stops: DataFrame, lots: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_downtime(lots: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per machine-day with lots, how much of their non-running time the stop messages account for.
+
+    Availability comes from the lots and its explanation from the stops. Where ``explained_share``
+    is far from 1, a ranking of stop reasons says little about why availability was lost.
+    """
+    both = lots.selectExpr("machine_key", "day", "greatest(process_s - net_s, 0D) AS idle_s", "0D AS reported_s").union(
+        stops.selectExpr("machine_key", "day", "NULL", "greatest(stop_s, 0D)")
+    )
+    days = both.groupBy("machine_key", "day").agg(*(F.sum(name).alias(name) for name in ("idle_s", "reported_s")))
+    return days.where("idle_s IS NOT NULL").selectExpr(
+        "*", "idle_s - reported_s AS unexplained_s", "try_divide(reported_s, idle_s) AS explained_share"
+    )
+
+
 def spelling_double_counts(lot_totals: DataFrame, downtime: DataFrame) -> DataFrame:
     """The production keys that several spellings share, each of which carries the full downtime."""
     shared = (

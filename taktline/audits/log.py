@@ -42,6 +42,20 @@ def reconcile_with_sensors(log: DataFrame, facts: DataFrame, aliases: DataFrame)
     )
 
 
+def counter_mismatches(entries: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """The log entries whose counters contradict each other, one row per broken rule.
+
+    Pieces should be shots times cavities, and good pieces should be pieces less rejects. A rule is
+    skipped if a counter that only serves to check it was left blank.
+    """
+    rules = """stack(2,
+        'shots_times_cavities', shots != 0 AND cavities != 0, shots * cavities, log_qty,
+        'pieces_less_rejects', log_qty_real != 0, log_qty - log_rejects, log_qty_real)"""
+    checked = entries.selectExpr("row_seq", "day", "machine", f"{rules} AS (rule, applies, expected, logged)")
+    broken = checked.where(f"applies AND abs(logged - expected) > {tolerance}")
+    return broken.selectExpr("* EXCEPT (applies)", "logged - expected AS difference")
+
+
 def ambiguous_dates(raw_log: DataFrame, aliases: DataFrame, facts: DataFrame) -> DataFrame:
     """The entries whose date differs when read month-first, and which reading the sensors support."""
     read = raw_log.withColumns(

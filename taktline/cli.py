@@ -19,7 +19,8 @@ from taktline.sources.tabs import TABS, MissingColumnsError
 def _config_file(path: str) -> PlantConfig:
     try:
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        return PlantConfig(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()})
+        lists = {name: tuple(value) for name, value in settings.items() if isinstance(value, list)}
+        return PlantConfig(**settings | lists)
     except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
@@ -86,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("import", help="build an input folder from exports of the four tabs")
     load.set_defaults(command=_import_exports)
     load.add_argument("exports", help="folder with lots.csv, stops.csv, standards.csv and injection_log.csv")
-    load.add_argument("folder", help="input folder to create or refresh")
+    load.add_argument("folder", help="input folder that does not have the tabs yet")
     load.add_argument("--loaded-at", type=datetime.fromisoformat, required=True, help="plant time of the export")
     load.add_argument("--file-format", choices=["csv", "parquet"], default="csv", help="format of the exports")
     return parser

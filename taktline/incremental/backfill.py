@@ -33,6 +33,11 @@ def _time_array(times: Iterable[datetime]) -> str:
     return f"array({', '.join(map(time_literal, sorted(set(times))))})"
 
 
+def _first_seen(times: str) -> Column:
+    """The first of the sorted ``times`` at which a row had arrived, or null."""
+    return F.expr(f"get(filter({times}, time -> loaded_at <= time), 0)")
+
+
 def _machines_seen(plant: Plant, times: str) -> DataFrame:
     """Which machines each ``as_of`` had seen on any day.
 
@@ -48,21 +53,22 @@ def _machines_seen(plant: Plant, times: str) -> DataFrame:
     return periods.selectExpr("origin", "machine", f"explode({within}) AS as_of")
 
 
-def _first_seen(times: str) -> Column:
-    return F.expr(f"get(filter({times}, time -> loaded_at <= time), 0)")
-
-
-def reports_as_of(plant: Plant, runs: Sequence[Run]) -> DataFrame:
-    """The reports of a batch of runs, in one pass. Runs at the same instant share their work."""
-    times = _time_array(run.plant_time for run in runs)
+def _times_of_day(runs: Sequence[Run]) -> Column:
+    """The times of the runs whose window shows a row's ``day``."""
     viewers = defaultdict(list)
     for run in runs:
         for day in run.days:
             viewers[day].append(run.plant_time)
-    times_by_day = ", ".join(f"DATE '{day}', {_time_array(viewing)}" for day, viewing in viewers.items())
+    entries = ", ".join(f"DATE '{day}', {_time_array(times)}" for day, times in viewers.items())
+    return F.expr(f"map({entries})[day]")
+
+
+def reports_as_of(plant: Plant, runs: Sequence[Run]) -> DataFrame:
+    """The reports of a batch of runs, computed together. Runs at the same instant share their work."""
+    times = _time_array(run.plant_time for run in runs)
     standards = first_rows_over_time(plant.standard_rows, "standard_key", STANDARD_VALUES, _first_seen(times))
     machine_days = machine_days_as_of(
-        plant.lots, plant.stops, plant.entries, standards, plant.roster, F.expr(f"map({times_by_day})[day]"), plant.config
+        plant.lots, plant.stops, plant.entries, standards, plant.roster, _times_of_day(runs), plant.config
     )
     cells = ", ".join(
         f"struct({run.run_id}L AS run_id, {time_literal(run.plant_time)} AS as_of, DATE '{day}' AS day)"

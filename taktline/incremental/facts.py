@@ -70,7 +70,8 @@ class FactStore:
             partial(self._record_stops, delivery, tabs["stops"]),
             partial(self._standards.record, delivery, first_standards),
         )
-        rerated = with_lot_keys(lot_sums, self._config).join(_new_firsts(all_standards, delivery), "standard_key", "semi")
+        new_keys = _new_firsts(all_standards, delivery)
+        rerated = with_lot_keys(lot_sums, self._config).join(new_keys, "standard_key", "semi")
         self._rebuild(delivery, lot_sums, stop_sums, dedupe_standards(all_standards), rerated)
         self._receipts.record(delivery, _receipts_for(tabs))
 

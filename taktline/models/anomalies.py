@@ -42,34 +42,17 @@ def unusual_days(machine_days: DataFrame, stops: DataFrame, threshold: float = 5
     ``main_signal`` names it. A machine with fewer than ``min_days`` is scored but never flagged.
     """
     machine = "OVER (PARTITION BY machine)"
-    signals = (
+    shown = ("machine", "day", "family", "performance", "availability", "output_qty")
+    offsets = (f"{value} - median({value}) {machine} AS {name}_offset" for name, (value, _) in _SIGNALS.items())
+    z_scores = (
+        f"{name}_offset / greatest({_MAD_TO_SIGMA} * median(abs({name}_offset)) {machine}, {floor}) AS {name}_z"
+        for name, (_, floor) in _SIGNALS.items()
+    )
+    scores = (
         machine_days.withColumn("machine_key", folded("machine"))
         .join(_mix_deviance(stops), ["machine_key", "day"], "left")
-        .selectExpr(
-            "machine",
-            "day",
-            "family",
-            "performance",
-            "availability",
-            "output_qty",
-            *(f"{value} AS {name}_value" for name, (value, _) in _SIGNALS.items()),
-        )
-    )
-    offsets = signals.selectExpr(
-        "*", f"count(*) {machine} AS n_days", *(f"{name}_value - median({name}_value) {machine} AS {name}_offset" for name in _SIGNALS)
-    )
-    scores = offsets.selectExpr(
-        "machine",
-        "day",
-        "family",
-        "n_days",
-        "performance",
-        "availability",
-        "output_qty",
-        *(
-            f"{name}_offset / greatest({_MAD_TO_SIGMA} * median(abs({name}_offset)) {machine}, {floor}) AS {name}_z"
-            for name, (_, floor) in _SIGNALS.items()
-        ),
+        .selectExpr(*shown, f"count(*) {machine} AS n_days", *offsets)
+        .selectExpr(*shown, "n_days", *z_scores)
     )
     strongest = "greatest(" + ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in _SIGNALS) + ")"
     return scores.selectExpr(

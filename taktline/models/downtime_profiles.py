@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.execution import cached, fence, materialize, run_together
+from taktline.execution import fence, materialize, run_together
 
 # k-means gets this many dimensions. The commonest reasons have one each; if there are more reasons,
 # the rare ones share them by hash. The distances that are reported are always over all reasons.
@@ -31,9 +31,9 @@ def _assign_clusters(shares: DataFrame, n_clusters: int) -> DataFrame:
         .selectExpr("machine_key", f"transform(sequence(0, {len(common) - 1}), i -> nvl(shares[i], 0D)) AS features")
         .withColumn("features", array_to_vector(F.col("features")))
     )
-    with cached(materialize(profiles)) as stored:
-        fits = (partial(KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit, stored) for seed in _SEEDS)
-        best = min(run_together(shares.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    stored = materialize(profiles)
+    fits = (partial(KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit, stored) for seed in _SEEDS)
+    best = min(run_together(shares.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     return best.transform(stored).select("machine_key", "cluster_no")
 
 

@@ -25,7 +25,8 @@ def _latest(count: str) -> str:
 
 
 # How failure-prone the machine is, and whether it stuttered more than usual on its previous day.
-_FEATURES = [describe(count) for count in ("int(had_long_stop)", "n_stops", "n_short") for describe in (_usual, _latest)]
+_COUNTS = ("int(had_long_stop)", "n_stops", "n_short")
+_FEATURES = ", ".join(f"{_usual(count)}, {_latest(count)}" for count in _COUNTS)
 
 
 def predict_long_stops(stops: DataFrame, split_day: date, long_stop_s: float = 3600) -> DataFrame:
@@ -42,8 +43,8 @@ def predict_long_stops(stops: DataFrame, split_day: date, long_stop_s: float = 3
             F.expr(f"count_if(stop_s < {_SHORT_STOP_S}) AS n_short"),
         )
     )
-    cases = materialize(days.selectExpr("machine_key", "day", "had_long_stop", f"array({', '.join(_FEATURES)}) AS features"))
-    cases = cases.withColumns({"features": array_to_vector(F.col("features")), "label": F.expr("double(had_long_stop)")})
+    stored = materialize(days.selectExpr("machine_key", "day", "had_long_stop", f"array({_FEATURES}) AS inputs"))
+    cases = stored.withColumns({"features": array_to_vector(F.col("inputs")), "label": F.expr("double(had_long_stop)")})
     training, scored = cases.where(f"day < DATE '{split_day}'"), cases.where(f"day >= DATE '{split_day}'")
 
     n_cases, n_long = training.selectExpr("count(*)", "count_if(had_long_stop)").first()

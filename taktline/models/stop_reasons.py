@@ -49,7 +49,8 @@ def classify_reasons(stops: DataFrame, split_day: date, smoothing: float = 20) -
         "upper(reason) AS label",
         f"reason != '' AND day < DATE '{split_day}' AS is_training",
     )
-    counts = materialize(cases.where("is_training").groupBy("machine_key", "band", "label").agg(F.count("*").alias("n")))
+    training = cases.where("is_training")
+    counts = materialize(training.groupBy("machine_key", "band", "label").agg(F.count("*").alias("n")))
     shares = materialize(_band_shares(counts))
     # One row per band, so it is safe to broadcast.
     by_band = shares.groupBy("band").agg(F.expr(f"max(struct({smoothing} * share AS score, label)) AS band_best"))

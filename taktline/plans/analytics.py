@@ -55,6 +55,12 @@ def downtime_pareto(spark: SparkSession, folder: str, config: PlantConfig = DEFA
     return downtime.pareto(plant.stops, plant.roster)
 
 
+def downtime_lost_output(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What each stop reason costs in pieces of each part, at the rated speed."""
+    plant = Plant.open(spark, folder, config)
+    return downtime.lost_output(plant.stops, plant.usable_standards, config.standard_key_separator)
+
+
 def machine_reliability(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Mean time between failures and mean time to repair of each machine."""
     plant = Plant.open(spark, folder, config)

@@ -64,6 +64,12 @@ def orphan_downtime(spark: SparkSession, folder: str, config: PlantConfig = DEFA
     return facts.orphan_downtime(plant.stops, plant.keyed_lots)
 
 
+def unexplained_downtime(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How much of each machine-day's non-running time has no stop message to explain it."""
+    plant = Plant.open(spark, folder, config)
+    return facts.unexplained_downtime(plant.keyed_lots, plant.stops)
+
+
 def spelling_double_counts(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Downtime that the facts count more than once because a name is spelled in several ways."""
     plant = Plant.open(spark, folder, config)
@@ -87,6 +93,11 @@ def log_sensor_reconciliation(spark: SparkSession, folder: str, config: PlantCon
     return log.reconcile_with_sensors(plant.log_totals, plant.facts(downtime=False), plant.table("machine_aliases"))
 
 
+def log_counter_mismatches(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Log entries whose pieces do not follow from their shots, cavities and rejects: likely typos."""
+    return log.counter_mismatches(Plant.open(spark, folder, config).entries)
+
+
 def ambiguous_log_dates(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Log entries that a month-first reading would move or drop, and the reading sensors support."""
     plant = Plant.open(spark, folder, config)

@@ -3,6 +3,7 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.execution import cached, output_folder, run_together
@@ -17,7 +18,7 @@ from taktline.sources.tabs import INJECTION_LOG, LOT_MEASURES, LOTS, STOPS, TABS
 
 def _store_graded(graded: DataFrame, tab: Tab, output: str | None) -> DataFrame:
     spark = graded.sparkSession
-    output = f"{output_folder(spark, output, 'clean')}/{tab.name}"
+    output = f"{output_folder(spark, output, 'intake')}/clean/{tab.name}"
     write_stores(graded, output, tab)
     return read_stores(spark, output, tab).selectExpr(*TYPED_COLUMNS[tab.name])
 
@@ -47,9 +48,11 @@ def clean_injection_log(
     return _store_graded(graded, INJECTION_LOG, output)
 
 
-def read_raw_table(spark: SparkSession, folder: str, output: str | None = None, tab: str = "injection_log") -> DataFrame:
-    """Export a tab as header-first CSV files and load them again, as text and in source order."""
-    output = f"{output_folder(spark, output, 'export')}/{tab}"
+def read_raw_table(
+    spark: SparkSession, folder: str, output: str | None = None, tab: str = "injection_log"
+) -> DataFrame:
+    """Export a tab to the new folder ``<output>/<tab>.csv`` and load it again, as text and in source order."""
+    output = f"{output_folder(spark, output, 'exports')}/{tab}.csv"
     exports.export_csv(read_table(spark, folder, tab), TABS[tab], output)
     return exports.read_raw_table(spark, output, TABS[tab])
 
@@ -64,12 +67,12 @@ def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_archive_sheets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Turn the archived grids into ``<output>/<tab>`` tables and ``<output>/quarantine``.
+    """Turn the archived grids into one table per tab and a quarantine, in ``<output>/archive``.
 
     A rerun replaces all five. The result has one row per stored line, with the fields of accepted
     lines joined by ``|``.
     """
-    output = output_folder(spark, output, "archive")
+    output = f"{output_folder(spark, output, 'intake')}/archive"
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("overwrite").parquet(f"{output}/{name}")
@@ -81,7 +84,7 @@ def ingest_archive_sheets(spark: SparkSession, folder: str, output: str | None =
             spark, *(partial(store, name, archive.accepted_lines(routed, tab)) for name, tab in TABS.items())
         )
     accepted = (
-        table.selectExpr("sheet_id", "line_no", f"'{tab.name}'", "true", f"concat_ws('|', {', '.join(tab.field_names)})")
+        table.select("sheet_id", "line_no", F.lit(tab.name), F.lit(True), F.concat_ws("|", *tab.field_names))
         for table, tab in zip(tables, TABS.values(), strict=True)
     )
     rejected = quarantine.selectExpr("sheet_id", "line_no", "tab", "false AS accepted", "string(NULL) AS field_values")

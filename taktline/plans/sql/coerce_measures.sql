@@ -13,10 +13,12 @@ WITH cells AS (
     FROM cells
 )
 SELECT tab, field, count(*) FILTER (WHERE kind = 'blank') AS n_blank, count(*) FILTER (WHERE kind = 'valid') AS n_valid,
-       count(*) FILTER (WHERE kind = 'comma') AS n_comma_only, count(*) FILTER (WHERE kind = 'malformed') AS n_malformed,
+       count(*) FILTER (WHERE kind = 'comma') AS n_comma_only,
+       count(*) FILTER (WHERE kind = 'malformed') AS n_malformed,
        count(*) FILTER (WHERE kind = 'valid' AND value < 0) AS n_negative,
        sum(if(kind = 'valid', value, 0)) AS total, sum(coalesce(value, 0)) AS total_with_commas
 FROM {{tab_fields}}
 LEFT JOIN classified USING (tab, field)
-WHERE field NOT IN ('day_text', 'started', 'machine', 'part_code', 'part_name', 'reason', 'operator_id', 'shift', 'notes')
+WHERE field NOT IN ('day_text', 'started', 'machine', 'part_code', 'part_name', 'reason',
+                    'operator_id', 'shift', 'notes')
 GROUP BY ALL

@@ -2,7 +2,8 @@ WITH pieces AS (
     SELECT midnight::DATE AS day, greatest(started_at, midnight) AS since,
            least(ended_at, midnight + INTERVAL 1 DAY) AS until
     FROM (
-        SELECT *, unnest(range(started_at::DATE::TIMESTAMP, ended_at, INTERVAL 1 DAY)) AS midnight FROM {{stop_episodes}}
+        SELECT *, unnest(range(started_at::DATE::TIMESTAMP, ended_at, INTERVAL 1 DAY)) AS midnight
+        FROM {{stop_episodes}}
     )
 ), levels AS (
     SELECT day, instant, (sum(sum(step)) OVER along)::BIGINT AS n_down,

@@ -10,7 +10,8 @@ FROM (
     SELECT 'stops', row_seq, loaded_at, stop_s, [started, machine, part_code, stop_s, reason] FROM stops
     UNION ALL
     SELECT 'injection_log', row_seq, loaded_at, log_qty,
-           [day_text, machine, part_name, log_rejects, shots, cavities, log_qty, log_qty_real, operator_id, shift, notes]
+           [day_text, machine, part_name, log_rejects, shots, cavities, log_qty, log_qty_real,
+            operator_id, shift, notes]
     FROM injection_log
 )
 GROUP BY tab, [@trimmed(cell) FOR cell IN cells]

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT r.machine, r.family, c.window_days, c.day, round_even(d.output_qty, 0) AS pieces,
            CASE WHEN d.machine IS NOT NULL THEN 0
-                WHEN c.window_days = 2 AND r.machine IN (SELECT machine FROM {{two_day_report}} WHERE quality = 1) THEN 4
+                WHEN c.window_days = 2
+                     AND r.machine IN (SELECT machine FROM {{two_day_report}} WHERE quality = 1) THEN 4
                 ELSE 9 END AS dashes
     FROM roster r
     JOIN {{report_calendar}} c ON c.run_id = (SELECT arg_max(run_id, run_at) FROM report_runs)

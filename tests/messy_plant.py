@@ -45,11 +45,13 @@ _CODES = ["P1"] * 6 + ["P2", "CÑ-1"] * 2 + ["p 1", "cñ-1", f"P{ZERO_WIDTH}1",
 _LONG_NAME = "Conjunto de válvula con resorte y arandela de bronce, medida 3/4"
 _NAMES = ["Tapa Roja"] * 4 + ["Codo"] * 3 + ["TapaRoja", "Piñón 😀", "P1", _LONG_NAME, "", None]
 _TYPOS = ["TAPA ROJA", "Tpa Rojo", "Cod", "Pinon 😀", "x", "Codos largos", _LONG_NAME.replace("ula", "la", 1) + "s"]
-_REASONS = ["Ajuste"] * 4 + ["Material"] * 3 + ["ajuste", "AJUSTE", "ajuste__2", 'Alarma "E.41", `eje`', "a\\b'c", "", None]
+_REASONS = ["Ajuste"] * 4 + ["Material"] * 3
+_REASONS += ["ajuste", "AJUSTE", "ajuste__2", 'Alarma "E.41", `eje`', "a\\b'c", "", None]
 _JUNK_NUMBERS = ["", None, "nan", "Infinity", "12d", "1_000", "1,5", "1.234,5", "0x10", "1e999", "٣", "1 2", ".", "-0"]
 _ODD_NUMBERS = ["+40", ".5", "7.", "1e3", "2.5E+2", "-30", "0", "000000000000000012"]
 _ODD_DATES = ["", None, "31/02/2024", "29/2/2024", "1/1/0000", "5/1/1024", "9/1/3024", "2024/01/05", "5/1/2024 "]
-_ODD_TIMES = ["5/1/2024 24:00", "5/1/2024 8:60", "5/1/2024  8:00", "5/1/2024T8:00", "10/3/2024 2:30", "31/12/1969 23:50"]
+_ODD_TIMES = ["5/1/2024 24:00", "5/1/2024 8:60", "5/1/2024  8:00", "5/1/2024T8:00"]
+_ODD_TIMES += ["10/3/2024 2:30", "31/12/1969 23:50"]
 
 
 class _Maker:
@@ -74,7 +76,8 @@ class _Maker:
 
     def mixed_date(self, day: date) -> str:
         usual = f"{day.day}/{day.month}/{day.year}"
-        return self.pick([usual] * 5 + [f"{day:{form}}" for form in ("%d/%m/%Y", "%F", "%d-%m-%Y", "%d/%m/%y", "%m/%d/%Y")])
+        others = [f"{day:{form}}" for form in ("%d/%m/%Y", "%F", "%d-%m-%Y", "%d/%m/%y", "%m/%d/%Y")]
+        return self.pick([usual] * 5 + others)
 
     def arrival(self, day: date) -> datetime:
         close = datetime(day.year, day.month, day.day, 17)
@@ -90,7 +93,8 @@ class _Maker:
 
     def stop(self) -> tuple[list, datetime]:
         day = self.day() if self.chance(0.6) else date(2024, 1, self.pick([7, 8, 9, 29]))
-        clock = f" {self.pick([0, 0, 0, 5, 9, 9, 14, 19, 23, 23, 23])}:{self.pick([0, 1, 5, 10, 30, 50, 55, 56, 59]):02d}"
+        hour = self.pick([0, 0, 0, 5, 9, 9, 14, 19, 23, 23, 23])
+        clock = f" {hour}:{self.pick([0, 1, 5, 10, 30, 50, 55, 56, 59]):02d}"
         cell = self.mixed_date(day) + self.pick([clock] * 3 + [clock + ":01", clock + ":59", ""])
         if self.chance(0.05):
             cell = self.pick(_ODD_DATES + _ODD_TIMES)
@@ -105,10 +109,12 @@ class _Maker:
     def entry(self) -> tuple[list, datetime]:
         day = self.day()
         cell = self.pick(_ODD_DATES + _ODD_TIMES) if self.chance(0.08) else self.mixed_date(day)
-        counters = [self.number(0, 3, 20, 900), self.number(100), self.number(1, 4), self.number(90, 400.5), self.number(80)]
+        counters = [self.number(0, 3, 20, 900), self.number(100), self.number(1, 4)]
+        counters += [self.number(90, 400.5), self.number(80)]
         crew = [self.pick(["op1", "op2", "OP 2", "a|b", "", None]), self.pick(["Mañana", "Tarde", "", None])]
         notes = self.pick([None, None, "", 'dijo "no", y\nparó', "c:\\tmp\\", '\\"', "#1", "nan", "\\N", "x\0y", '""'])
-        return [cell, self.pick(_LOG_MACHINES), self.pick(_NAMES * 2 + _TYPOS), *counters, *crew, notes], self.arrival(day)
+        names = [self.pick(_LOG_MACHINES), self.pick(_NAMES * 2 + _TYPOS)]
+        return [cell, *names, *counters, *crew, notes], self.arrival(day)
 
     def rows(self, tab: str, count: int) -> list[tuple[list, datetime]]:
         make = {"lots": self.lot, "stops": self.stop, "standards": self.standard, "injection_log": self.entry}[tab]

@@ -78,8 +78,9 @@ def test_runs_are_merged_across_any_number_of_days(scattered):
 def test_components_of_a_long_chain_a_hub_and_small_groups(scattered):
     chain, spokes = [f"c{n:03d}" for n in range(400)], [f"s{n}" for n in range(200)]
     edges = [*pairwise(chain), *((spoke, "") for spoke in spokes), ("ñ", "n"), ("n", "ñ"), ("ñ", "n"), ("x", "x")]
+    labels = connected_components(table_of(scattered, "source target", edges))
     members = defaultdict(set)
-    for node, component in rows_of(connected_components(table_of(scattered, "source target", edges)), "node", "component"):
+    for node, component in rows_of(labels, "node", "component"):
         members[component].add(node)
     assert sorted(members.values(), key=len) == [{"ñ", "n"}, {"", *spokes}, set(chain)]
     assert all(component in nodes for component, nodes in members.items())
@@ -113,7 +114,7 @@ def test_near_matches_are_exactly_the_pairs_within_two_edits(scattered):
         for other_key, candidate in candidates
         if key == other_key and (distance := edit_distance(query.upper(), candidate.upper())) <= 2
     }
-    found = near_matches(table_of(scattered, "key name", queries), table_of(scattered, "key name", candidates), "key", "name")
+    found = near_matches(*(table_of(scattered, "key name", rows) for rows in (queries, candidates)), "key", "name")
     assert set(rows_of(found)) == expected
 
 

@@ -21,9 +21,11 @@ def test_exports_become_an_input_folder_that_jobs_run_on(spark, tiny_plant, tmp_
     for name, tab in TABS.items():
         with open(tmp_path / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
             blanks = [""] * len(tab.fields)
-            csv.writer(file).writerows([[field.header for field in tab.fields], *([*row, *blanks[len(row) :]] for row in TABLES[name])])
+            records = ([*row, *blanks[len(row) :]] for row in TABLES[name])
+            csv.writer(file).writerows([[field.header for field in tab.fields], *records])
     main(["import", str(tmp_path), f"{tmp_path}/in", "--loaded-at", "2024-01-30T17:00"])
-    main(["run", "weekly_oee_summary", f"{tmp_path}/in", "--run-at", "2024-01-30T17:00-03:00", "--save", f"{tmp_path}/out"])
+    options = ["--run-at", "2024-01-30T17:00-03:00", "--save", f"{tmp_path}/out"]
+    main(["run", "weekly_oee_summary", f"{tmp_path}/in", *options])
     assert_matches_statement(spark.read.parquet(f"{tmp_path}/out"), "weekly_oee_summary", tiny_plant)
 
 

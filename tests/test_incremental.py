@@ -39,7 +39,7 @@ def stop_before_recording(monkeypatch):
     return arm
 
 
-def test_overlapping_and_interrupted_merges_give_the_facts_of_all_rows(spark, messy_plant, tmp_path, stop_before_recording):
+def test_overlapping_and_interrupted_merges_count_each_row_once(spark, messy_plant, tmp_path, stop_before_recording):
     tabs = [read_table(spark, messy_plant, name) for name in FACT_TABS]
     store = FactStore(spark, str(tmp_path))
     store.merge(*(tab.where("row_seq > 400000") for tab in tabs))

@@ -17,7 +17,8 @@ def check_reason_classifier(spark, folder, realistic):
     stops = stated("kept_stops", folder).assign(label=lambda rows: rows.reason.str.upper())
     is_training = (stops.label != "") & (stops.day < DEFAULT_SPLIT_DAY)
     result = models.classify_blank_stop_reasons(spark, folder).toPandas()
-    expected = [(row.row_seq, "test" if row.label else "blank", row.label or None) for row in stops[~is_training].itertuples()]
+    others = stops[~is_training].itertuples()
+    expected = [(row.row_seq, "test" if row.label else "blank", row.label or None) for row in others]
     assert_same_rows(result[["row_seq", "subset", "actual"]].itertuples(index=False), expected)
     assert result.predicted.isin(stops.label[is_training]).all() and result.confidence.between(0, 1).all()
     if realistic:
@@ -66,7 +67,8 @@ def check_downtime_clusters(spark, folder, realistic):
 
 def check_rate_estimates(spark, folder, realistic):
     n_lots = stated("kept_lots", folder).standard_key.value_counts()
-    rates = {row.standard_key: row.gph * row.mul for row in stated("dedupe_standards", folder).itertuples() if row.usable}
+    usable = stated("dedupe_standards", folder).query("usable")
+    rates = {row.standard_key: row.gph * row.mul for row in usable.itertuples()}
     result = models.estimate_missing_standards(spark, folder)
     expected = [
         (key, "test" if key in rates else "missing", count, rates.get(key))
@@ -85,7 +87,7 @@ def check_reject_rates(spark, folder, realistic):
     training = entries[entries.day < DEFAULT_SPLIT_DAY]
     result = models.reject_rate_model(spark, folder).toPandas()
     columns = ["row_seq", "log_qty", "log_rejects"]
-    assert_same_rows(result[columns].itertuples(index=False), entries.drop(training.index)[columns].itertuples(index=False))
+    assert_same_rows(result[columns].values, entries.drop(training.index)[columns].values)
     assert np.allclose(result.baseline_rate, training.log_rejects.sum() / training.log_qty.sum())
     assert result.predicted_rate.between(0, 1).all()
     if realistic:
@@ -152,12 +154,15 @@ def test_predictions_do_not_see_their_answers(spark, messy_plant, tmp_path_facto
         held_out = set(rows.row_seq[rows.day >= DEFAULT_SPLIT_DAY])
         altered = [row | {answer: "7"} if row["row_seq"] in held_out else row for row in tables[tab].to_pylist()]
         tables[tab] = pa.Table.from_pylist(altered, tables[tab].schema)
-        results = [getattr(models, name)(spark, folder) for folder in (messy_plant, write_plant(tmp_path_factory.mktemp(name), **tables))]
-        # Daily predictions may use all earlier days, so only those of the first day must stay.
-        before, after = (
-            {row[0]: row for row in rows_of(result.where(result.day == DEFAULT_SPLIT_DAY) if "day" in columns else result, *columns)}
-            for result in results
-        )
+
+        def predictions(folder):
+            result = getattr(models, name)(spark, folder)
+            # Daily predictions may use all earlier days, so only those of the first day must stay.
+            if "day" in columns:
+                result = result.where(result.day == DEFAULT_SPLIT_DAY)
+            return {row[0]: row for row in rows_of(result, *columns)}
+
+        before, after = predictions(messy_plant), predictions(write_plant(tmp_path_factory.mktemp(name), **tables))
         assert before
         assert_same_rows(before.values(), (after[key] for key in before))
 
@@ -180,8 +185,11 @@ def test_models_answer_without_training_rows(spark, tiny_plant, side_by_side, na
 def test_planted_anomalies_are_flagged_and_explained(spark, tmp_path):
     days = [day for day in (date(2024, 1, 1) + timedelta(days=step) for step in range(28)) if day.weekday() < 5]
     starved, jammed = days[4], days[11]
-    lots = [(f"{day:%d/%m/%Y}", "B 1", "P1", str(400 + day.day), "18000", "32000" if day == starved else "19000") for day in days]
-    stops = [(f"{day} 9:00", "B 1", "P1", "60", "Rotura" if day == jammed else "Ajuste") for day in days for _ in range(6)]
-    folder = write_plant(tmp_path, lots=lots, stops=stops, standards=[("B 1", "P1", "Base", "100", "1", "1")], roster=[("B 1", "B", 1)])
+    lots, stops = [], []
+    for day in days:
+        lots += [(f"{day:%d/%m/%Y}", "B 1", "P1", str(400 + day.day), "18000", "32000" if day == starved else "19000")]
+        stops += [(f"{day} 9:00", "B 1", "P1", "60", "Rotura" if day == jammed else "Ajuste")] * 6
+    standards = [("B 1", "P1", "Base", "100", "1", "1")]
+    folder = write_plant(tmp_path, lots=lots, stops=stops, standards=standards, roster=[("B 1", "B", 1)])
     flagged = models.unusual_machine_days(spark, folder).where("is_unusual")
     assert sorted(rows_of(flagged, "day", "main_signal")) == [(starved, "availability"), (jammed, "stop_mix")]

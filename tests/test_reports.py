@@ -76,7 +76,8 @@ def test_window_follows_the_plants_zone_and_closing_hour(spark):
 
 def test_first_attribute_skips_null_but_not_empty_text(spark):
     entry = {"day_text": "30/1/2024", "machine": "INY 2", "part_name": "Tapa"}
-    log = [entry | {"row_seq": 3, "shift": "Tarde", "notes": "x"}, entry | {"row_seq": 1}, entry | {"row_seq": 2, "shift": ""}]
+    cells = [{"row_seq": 3, "shift": "Tarde", "notes": "x"}, {"row_seq": 1}, {"row_seq": 2, "shift": ""}]
+    log = [entry | own for own in cells]
     assert rows_of(plant_of(spark, PlantConfig(), injection_log=log).log_totals, "shift", "notes") == [("", "x")]
 
 
@@ -122,7 +123,9 @@ def test_month_first_keys_move_or_drop_log_entries(spark, tmp_path):
 def test_pivot_has_a_zero_filled_column_for_every_reason(spark, messy_plant):
     wide = facts.pivot_downtime_reasons(spark, messy_plant)
     reasons = [field.metadata["reason"] for field in wide.schema.fields[1:]]
-    expected = stated("aggregate_downtime", messy_plant).pivot(index="production_key", columns="reason", values="reason_s")
+    long = stated("aggregate_downtime", messy_plant)
+    expected = long.pivot(index="production_key", columns="reason", values="reason_s")
     assert set(reasons) >= set(expected.columns)
+    assert all(name.isidentifier() for name in wide.columns)
     assert len({name.lower() for name in wide.columns}) == len(wide.columns)
     assert_same_rows(rows_of(wide), expected.reindex(columns=reasons).fillna(0.0).itertuples())

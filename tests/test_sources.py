@@ -62,23 +62,28 @@ def test_parquet_export_is_read_as_text_in_source_order(spark, tmp_path):
 
 def test_quarantine_keeps_the_raw_cells(spark, tiny_plant, tmp_path):
     intake.clean_lots(spark, tiny_plant, str(tmp_path))
-    quarantine = read_stores(spark, f"{tmp_path}/lots", LOTS).where("store = 'quarantine'")
+    quarantine = read_stores(spark, f"{tmp_path}/clean/lots", LOTS).where("store = 'quarantine'")
     assert_same_rows(
         rows_of(quarantine, "status", "raw.day_text", "raw.qty"),
         [("no_quantity", "29/01/2024", "0"), ("undated", "31/02/2024", "100")],
     )
-    assert spark.read.parquet(f"{tmp_path}/lots/store=kept").count() == len(TABLES["lots"]) - 2
+    assert spark.read.parquet(f"{tmp_path}/clean/lots/store=kept").count() == len(TABLES["lots"]) - 2
 
 
 def test_archive_quarantine_names_the_problem_and_a_rerun_replaces_it(spark, messy_plant, tmp_path):
     header = ["Receta", "Inicio", "Segundos", "Nombre Maquina"]
-    lines = [(1, 1, header), (1, 2, ["P1", None, "5"]), (2, 1, header[1:3]), (2, 2, ["a"]), (3, 2, ["b"]), (4, 2, ["c"])]
+    lines = [(1, 1, header), (1, 2, ["P1", None, "5"]), (2, 1, header[1:3]), (2, 2, ["a"])]
+    lines += [(3, 2, ["b"]), (4, 2, ["c"])]
     folder = write_plant(tmp_path / "in", sheets=[(1, "stops"), (2, "stops"), (3, "orders")], sheet_lines=lines)
     output = Path(tmp_path, "out")
     intake.ingest_archive_sheets(spark, messy_plant, str(output))
     assert intake.ingest_archive_sheets(spark, folder, str(output)).count() == 4
-    assert rows_of(spark.read.parquet(f"{output}/stops")) == [(1, 2, "", "", "P1", "5", "")]
+    assert rows_of(spark.read.parquet(f"{output}/archive/stops")) == [(1, 2, "", "", "P1", "5", "")]
     assert_same_rows(
-        rows_of(spark.read.parquet(f"{output}/quarantine"), "problem", "missing_fields", "cells"),
-        [("missing_fields", ["machine", "part_code"], ["a"]), ("unknown_tab", None, ["b"]), ("unknown_sheet", None, ["c"])],
+        rows_of(spark.read.parquet(f"{output}/archive/quarantine"), "problem", "missing_fields", "cells"),
+        [
+            ("missing_fields", ["machine", "part_code"], ["a"]),
+            ("unknown_tab", None, ["b"]),
+            ("unknown_sheet", None, ["c"]),
+        ],
     )
