@@ -8,13 +8,13 @@ linear system in the row effects, which preconditioned conjugate gradients solve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.execution import materialize
+from taktline.execution import lookup, materialize
 
 
 def _through_columns(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """For each pair, the ``value`` of its column: the sum over the column's pairs, shrunk."""
     columns = values.groupBy("column_key").agg(F.expr("sum(value) / (count(*) + 1) AS value"))
-    return pairs.join(columns, "column_key")
+    return lookup(pairs, columns, "column_key")
 
 
 def _with_product(pairs: DataFrame, state: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.execution import fence
+from taktline.execution import fence, lookup
 from taktline.functions.text import folded
 
 
@@ -28,7 +28,7 @@ def scorecard(entries: DataFrame) -> DataFrame:
     )
     usual = work.groupBy("part_key").agg(F.expr("sum(log_rejects) / sum(log_qty) AS usual_rate"))
     return (
-        work.join(usual, "part_key")
+        lookup(work, usual, "part_key")
         .groupBy("operator_key")
         .agg(
             F.sum("n_entries").alias("n_entries"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taktline.algorithms.components import connected_components
 from taktline.algorithms.effects import fit_two_way_effects
 from taktline.algorithms.ordering import exact_quantiles, sort_into_chunks
-from taktline.execution import fence, materialize
+from taktline.execution import fence, lookup, materialize
 from taktline.functions.text import folded
 
 
@@ -86,7 +86,7 @@ def identity_clusters(standards: DataFrame) -> DataFrame:
     named = standards.select(folded("part_code").alias("part_key"), folded("part_name").alias("name"))
     pairs = materialize(fence(named.distinct()).where("part_key != ''"))
     anchors = pairs.where("name != ''").groupBy("name").agg(F.min("part_key").alias("anchor"))
-    links = pairs.join(anchors, "name").selectExpr("part_key AS source", "anchor AS target")
+    links = lookup(pairs, anchors, "name").selectExpr("part_key AS source", "anchor AS target")
     components = connected_components(links).withColumnRenamed("node", "part_key")
 
     # A name is counted once for its cluster: at its anchor.
@@ -102,4 +102,4 @@ def identity_clusters(standards: DataFrame) -> DataFrame:
     clusters = codes.groupBy("component").agg(
         F.min("part_key").alias("cluster_key"), F.count("*").alias("n_codes"), F.sum("anchored_names").alias("n_names")
     )
-    return codes.join(clusters, "component").select("part_key", "cluster_key", "n_codes", "n_names", "own_names")
+    return lookup(codes, clusters, "component").select("part_key", "cluster_key", "n_codes", "n_names", "own_names")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.execution import fence
+from taktline.execution import fence, lookup
 from taktline.functions.text import compacted
 from taktline.operators.facts import attach_downtime, downtime_to_hours
 
@@ -27,21 +27,17 @@ def orphan_downtime(stops: DataFrame, lots: DataFrame) -> DataFrame:
     machine_days = produced.select("day", "machine_key").distinct().selectExpr("*", "true AS ran_that_day")
     machines = produced.select("machine_key").distinct().selectExpr("*", "true AS ran_ever")
     stopped = stops.groupBy(*grain, "part_key").agg(F.count("*").alias("n_stops"), F.sum("stop_s").alias("stop_s"))
-    return (
-        fence(stopped)
-        .join(produced, "production_key", "anti")
-        .join(machine_days, ["day", "machine_key"], "left")
-        .join(machines, "machine_key", "left")
-        .selectExpr(
-            "day",
-            "machine_key",
-            "part_key",
-            "n_stops",
-            "stop_s",
-            """CASE WHEN ran_that_day THEN 'other_part'
-                    WHEN ran_ever THEN 'no_production'
-                    ELSE 'unknown_machine' END AS cause""",
-        )
+    orphans = fence(stopped).join(produced, "production_key", "anti")
+    on_day = lookup(orphans, machine_days, ["day", "machine_key"], "left")
+    return lookup(on_day, machines, "machine_key", "left").selectExpr(
+        "day",
+        "machine_key",
+        "part_key",
+        "n_stops",
+        "stop_s",
+        """CASE WHEN ran_that_day THEN 'other_part'
+                WHEN ran_ever THEN 'no_production'
+                ELSE 'unknown_machine' END AS cause""",
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.algorithms.similarity import near_matches
-from taktline.execution import fence
+from taktline.execution import fence, lookup
 from taktline.functions.dates import strict_date
 from taktline.functions.text import folded, squeezed
 from taktline.operators.cleaning import canonicalize_machines
@@ -67,8 +67,7 @@ def ambiguous_dates(raw_log: DataFrame, aliases: DataFrame, facts: DataFrame) ->
     )
     sensed = facts.where("part_name IS NOT NULL").selectExpr("injection_key", "true AS is_sensed").distinct()
     return (
-        with_injection_key(readings)
-        .join(sensed, "injection_key", "left")
+        lookup(with_injection_key(readings), sensed, "injection_key", "left")
         .groupBy("row_seq", "day_first", "month_first")
         .agg(
             F.expr(
@@ -91,7 +90,7 @@ def part_name_suggestions(entries: DataFrame, standard_rows: DataFrame) -> DataF
         F.count("*").alias("n_entries")
     )
     unknown = fence(fence(typed).where("name != ''").join(known, ["machine_key", "name"], "anti"))
-    candidates = known.join(unknown, "machine_key", "semi")
+    candidates = lookup(known, unknown.select("machine_key").distinct(), "machine_key", "semi")
     nearest = (
         near_matches(unknown, candidates, "machine_key", "name")
         .groupBy("machine_key", "name")

@@ -63,6 +63,15 @@ def fence(df: DataFrame, *columns: str) -> DataFrame:
     return df.selectExpr(*others, f"inline(array(struct({', '.join(fenced)})))")
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be hot, with a table that has one row per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
+    table that was just grouped by the key would skip its shuffle; the fence hides that grouping.
+    """
+    return rows.join(fence(table), on, how)
+
+
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results; any failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:

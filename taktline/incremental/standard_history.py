@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
+from taktline.execution import lookup
 from taktline.incremental.deliveries import Ledger
 from taktline.operators.standards import key_standards, standard_revisions, standard_versions
 
@@ -32,9 +33,9 @@ class StandardHistory:
             history = standard_versions(revisions)
         else:
             touched = revisions.where(f"delivery = {delivery}").select("standard_key").distinct()
-            revised = standard_versions(revisions.join(touched, "standard_key", "semi"))
+            revised = standard_versions(lookup(revisions, touched, "standard_key", "semi"))
             previous = self._generations.read(revised.schema).where(f"delivery = {delivery - 1}").drop("delivery")
-            history = previous.join(touched, "standard_key", "anti").unionByName(revised)
+            history = lookup(previous, touched, "standard_key", "anti").unionByName(revised)
         self._generations.record(delivery, history)
 
     def read(self) -> DataFrame:

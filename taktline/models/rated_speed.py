@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.execution import materialize
+from taktline.execution import lookup, materialize
 
 # Labelled keys whose number of lots is a multiple of this are held out, to measure the error.
 _HOLD_OUT_EVERY = 5
@@ -41,14 +41,10 @@ def estimate_rates(lots: DataFrame, usable_standards: DataFrame) -> DataFrame:
     residual = f"least(greatest(gap - {usual_gap}D, -{_MAX_RESIDUAL}), {_MAX_RESIDUAL})"
     machines = training.groupBy("machine_key").agg(F.expr(f"sum({residual}) / (count(*) + {_SHRINKAGE}) AS own_gap"))
     log_rate = f"log_speed + {usual_gap}D + nvl(own_gap, 0)"
-    return (
-        keys.where("subset != 'training'")
-        .join(machines, "machine_key", "left")
-        .selectExpr(
-            "standard_key",
-            "subset",
-            "n_lots",
-            "rated_per_h",
-            f"exp(least(greatest({log_rate}, -{_MAX_LOG}), {_MAX_LOG})) AS predicted_per_h",
-        )
+    return lookup(keys.where("subset != 'training'"), machines, "machine_key", "left").selectExpr(
+        "standard_key",
+        "subset",
+        "n_lots",
+        "rated_per_h",
+        f"exp(least(greatest({log_rate}, -{_MAX_LOG}), {_MAX_LOG})) AS predicted_per_h",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.analytics.crew import plausible_entries
-from taktline.execution import materialize
+from taktline.execution import lookup, materialize
 from taktline.functions.text import folded
 
 # From the best to the least well observed; each explains only what the earlier ones leave.
@@ -35,9 +35,8 @@ def predict_reject_rates(entries: DataFrame, split_day: date, shrinkage: float =
         ratios = cells.groupBy(*factor).agg(
             F.expr(f"(sum(rejects) + {shrinkage}) / (sum(rate * pieces) + {shrinkage}) AS ratio")
         )
-        cells = materialize(
-            cells.join(ratios, list(factor)).selectExpr(*keys, "pieces", "rejects", "least(rate * ratio, 1D) AS rate")
-        )
+        scaled = lookup(cells, ratios, list(factor)).withColumn("rate", F.expr("least(rate * ratio, 1D)"))
+        cells = materialize(scaled.drop("ratio"))
     return (
         cases.where(f"NOT {is_training}")
         .join(cells, keys)

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.execution import fence, materialize
+from taktline.execution import fence, lookup, materialize
 
 # Band 0 holds durations that are not positive; each later band is about 1.6 times as long.
 _BANDS = 22
@@ -65,8 +65,7 @@ def classify_reasons(stops: DataFrame, split_day: date, smoothing: float = 20) -
         )
     )
     return (
-        cases.where("NOT is_training")
-        .join(by_machine, ["machine_key", "band"], "left")
+        lookup(cases.where("NOT is_training"), by_machine, ["machine_key", "band"], "left")
         .join(F.broadcast(by_band), "band", "left")
         .selectExpr("*", "greatest(machine_best, band_best) AS best")
         .selectExpr(

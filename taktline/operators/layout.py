@@ -67,7 +67,8 @@ def metric_matrix(machine_days: DataFrame, keys: Sequence[str], slot: str, colum
 
 def _place_blocks(roster: DataFrame, sheet: str) -> DataFrame:
     """Each machine's ``sheet`` and the number of ``rows_above`` its block; positions may have gaps."""
-    chunked = roster.selectExpr("machine", "report_pos", f"{sheet} AS sheet", f"report_pos DIV {CHUNK_ROWS} AS chunk")
+    chunk = f"report_pos DIV {CHUNK_ROWS // BLOCK_ROWS}"
+    chunked = roster.selectExpr("machine", "report_pos", f"{sheet} AS sheet", f"{chunk} AS chunk")
     return with_preceding(chunked, ["sheet"], order="report_pos, machine", sums={"rows_above": str(BLOCK_ROWS)})
 
 

@@ -7,7 +7,7 @@ sheets is therefore unlimited, and a very long sheet is never gathered in one pl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.execution import fence
+from taktline.execution import fence, lookup
 from taktline.sources.headers import field_cells, locate_fields, missing_fields
 from taktline.sources.tabs import TABS, Tab
 
@@ -46,7 +46,7 @@ def route_lines(sheets: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("fields.cell_pos").alias("positions"),
         missing_fields("fields").alias("missing_fields"),
     )
-    routed = fence(lines.where("line_no > 1")).join(fence(layouts), "sheet_id", "left")
+    routed = lookup(fence(lines.where("line_no > 1")), layouts, "sheet_id", "left")
     return routed.selectExpr("*", "array_size(missing_fields) <=> 0 AS accepted")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from taktline.algorithms.ordering import sort_into_chunks, with_preceding
 from taktline.algorithms.spans import DAY_S, label_runs
 from taktline.analytics.downtime import on_named_machines
-from taktline.execution import cached
+from taktline.execution import cached, lookup
 from taktline.functions.dates import time_at
 from taktline.incremental.deliveries import Ledger, WeeklyTable, in_weeks, touched_by, weeks_of
 from taktline.streaming.running import start, weekly_upsert
@@ -140,7 +140,7 @@ def _raise_alerts(batch: DataFrame, totals: DataFrame, batch_id: int, limit_ns:
         .where(f"carried_ns < {limit_ns} AND day_ns >= {limit_ns}")
     )
     keys = ["machine_key", "day"]
-    ordered = sort_into_chunks(batch.join(crossing, keys), *keys, "loaded_at", "row_seq")
+    ordered = sort_into_chunks(lookup(batch, crossing, keys), *keys, "loaded_at", "row_seq")
     running = with_preceding(ordered, keys, sums={"n_earlier": "1", "earlier_ns": "stop_ns"})
     before_ns = "carried_ns + earlier_ns"
     return running.where(f"{before_ns} < {limit_ns} AND {before_ns} + stop_ns >= {limit_ns}").selectExpr(

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from taktline.execution import materialize, shared_folder
+from taktline.execution import lookup, materialize, shared_folder
 from taktline.plans.catalog import JOBS
 
 # Jobs in which several branches start from the same tab.
@@ -77,6 +77,16 @@ def test_only_the_needed_tabs_and_columns_are_read(verbose, messy_plant):
     assert columns["injection_log"] == {"row_seq", "day_text", "machine", "part_name", "log_qty"}
 
 
+def test_lookup_lets_spark_split_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 20_000, numPartitions=4).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    totals = rows.groupBy("key").count()
+    assert any("skew=true" in node for node in executed_nodes(lookup(rows, totals, "key")))
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
     stored = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd()
