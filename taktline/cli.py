@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from taktline.config import PlantConfig
 from taktline.plans.catalog import JOBS
 from taktline.session import build_session
@@ -36,7 +38,7 @@ _JOB_OPTIONS = {
     "since": {"type": date.fromisoformat, "help": "first day of arrival of the rows to merge"},
     "split_day": {"type": date.fromisoformat, "help": "first day that is not trained on"},
     "period": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "days to cover"},
-    "file_format": {"choices": list(SHEET_FORMATS), "help": "format of the report sheets"},
+    "file_format": {"choices": list(SHEET_FORMATS), "help": "format of the published outputs"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
     "tab": {"choices": list(TABS), "help": "tab to export"},
     "config": {"type": _config_file, "help": "TOML file with PlantConfig settings"},
@@ -94,9 +96,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Input that lacks required columns ends it with a message and status 1."""
+    """Run one command. A missing table or column ends it with a message and status 1."""
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
     except MissingColumnsError as error:
         raise SystemExit(f"taktline: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        raise SystemExit(f"taktline: {error.getMessage()}") from error

@@ -94,9 +94,11 @@ class ReportArchive:
         self._runs_per_batch = runs_per_batch
 
     def complete(self, plant: Plant, runs: DataFrame) -> None:
-        """Build the reports of those ``runs`` (``run_id``, ``run_at``) that are not stored yet."""
+        """Build the reports of those ``runs`` (``run_id``, ``run_at``) that are not, or no longer, stored."""
         if done := self._finished.deliveries():
-            runs = runs.join(self._finished.read().where(f"delivery <= {done[-1]}"), "run_id", "anti")
+            finished = self._finished.read().where(f"delivery <= {done[-1]}")
+            still_stored = self.read().select("run_id").distinct()
+            runs = runs.join(finished.join(still_stored, "run_id"), "run_id", "anti")
         self.replace(plant, runs)
 
     def replace(self, plant: Plant, runs: DataFrame) -> None:

@@ -17,13 +17,6 @@ from taktline.functions.workdays import week_start
 from taktline.operators.reports import on_days
 
 
-def completed_partitions(spark: SparkSession, path: str, column: str) -> list[int]:
-    """The numbers of the ``<path>/<column>=<number>`` folders whose own write finished, ascending."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-    return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in found)
-
-
 @dataclass(frozen=True)
 class Ledger:
     """Rows kept per delivery, in ``<path>/delivery=<number>``."""
@@ -33,7 +26,10 @@ class Ledger:
 
     def deliveries(self) -> list[int]:
         """The deliveries that were recorded completely, ascending."""
-        return completed_partitions(self.spark, self.path, "delivery")
+        # Spark's readers hide the success markers, so they are listed through Hadoop's file system.
+        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/delivery=*/_SUCCESS")
+        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+        return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in found)
 
     def next_delivery(self) -> int:
         """The number for a new delivery. That of an unfinished one is used again."""
@@ -41,7 +37,8 @@ class Ledger:
 
     def record(self, delivery: int, rows: DataFrame) -> DataFrame:
         """Store or replace one delivery, and return it with all earlier ones."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/delivery={delivery}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(f"{self.path}/delivery={delivery}")
         return self.read(rows.schema).where(f"delivery <= {delivery}")
 
     def read(self, schema: StructType | None = None) -> DataFrame:

@@ -60,37 +60,35 @@ class FactStore:
         """
         delivery = self._receipts.next_delivery()
         tabs = {"lots": lots, "stops": stops, "standards": standards}
+        receipts = _receipts_for(tabs)
         if delivery > 0:
-            merged = self._receipts.read(_receipts_for(tabs).schema).where(f"delivery < {delivery}")
-            tabs = {name: rows.join(merged.where(f"tab = '{name}'"), "row_seq", "anti") for name, rows in tabs.items()}
+            merged = self._receipts.read(receipts.schema).where(f"delivery < {delivery}")
+            tabs = {name: _unmerged(rows, merged.where(f"tab = '{name}'")) for name, rows in tabs.items()}
         first_standards = dedupe_standards(key_standards(tabs["standards"], self._config))
         lot_sums, stop_sums, all_standards = run_together(
             self._spark,
-            partial(self._record_lots, delivery, tabs["lots"]),
-            partial(self._record_stops, delivery, tabs["stops"]),
+            partial(self._record_lots, delivery, keep_lots(tabs["lots"], self._config)),
+            partial(self._record_stops, delivery, keep_stops(tabs["stops"], self._config)),
             partial(self._standards.record, delivery, first_standards),
         )
         new_keys = _new_firsts(all_standards, delivery)
         rerated = with_lot_keys(lot_sums, self._config).join(new_keys, "standard_key", "semi")
         self._rebuild(delivery, lot_sums, stop_sums, dedupe_standards(all_standards), rerated)
-        self._receipts.record(delivery, _receipts_for(tabs))
+        self._receipts.record(delivery, receipts)
 
     def merge_batch(self, batch_id: int, lots: DataFrame, stops: DataFrame, standards: DataFrame) -> None:
-        """Merge one micro-batch of raw lots and stops, rated with fixed, deduplicated standards.
+        """Merge one micro-batch of kept lots and stops, rated with fixed, deduplicated standards.
 
         A stream never repeats a row under another batch number, so no receipts are kept. For that
         reason a store is fed either by a stream or by :meth:`merge`, not by both.
         """
-        lot_sums, stop_sums = run_together(
-            self._spark, partial(self._record_lots, batch_id, lots), partial(self._record_stops, batch_id, stops)
-        )
-        self._rebuild(batch_id, lot_sums, stop_sums, standards)
+        self._rebuild(batch_id, self._record_lots(batch_id, lots), self._record_stops(batch_id, stops), standards)
 
     def _record_lots(self, delivery: int, lots: DataFrame) -> DataFrame:
-        return self._lot_sums.record(delivery, aggregate_lots(keep_lots(lots, self._config)))
+        return self._lot_sums.record(delivery, aggregate_lots(lots))
 
     def _record_stops(self, delivery: int, stops: DataFrame) -> DataFrame:
-        return self._stop_sums.record(delivery, aggregate_downtime(keep_stops(stops, self._config), by=["day"]))
+        return self._stop_sums.record(delivery, aggregate_downtime(stops, by=["day"]))
 
     def _rebuild(
         self, delivery: int, lot_sums: DataFrame, stop_sums: DataFrame, standards: DataFrame, *also_changed: DataFrame
@@ -109,6 +107,12 @@ def _receipts_for(tabs: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS tab", "row_seq") for name, rows in tabs.items()))
 
 
+def _unmerged(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The rows without a receipt. Receipts for older stretches of the sheet stay out of the join."""
+    relevant = receipts.where(F.col("row_seq") >= rows.agg(F.min("row_seq")).scalar())
+    return rows.join(relevant, "row_seq", "anti")
+
+
 def _new_firsts(standards: DataFrame, delivery: int) -> DataFrame:
     """The standard keys whose first row came with this delivery. Mere revisions change no fact."""
     firsts = standards.groupBy("standard_key").agg(F.min_by("delivery", "row_seq").alias("first_in"))

@@ -9,8 +9,9 @@ from taktline.functions.text import folded
 # Each signal: its value, and the least spread it is measured in. Without that floor, a machine that
 # runs like clockwork would be flagged for a trifle.
 _SIGNALS = {
-    "speed": ("performance", 0.05),
-    "availability": ("availability", 0.05),
+    # A gap in the standards distorts performance without the machine being any faster or slower.
+    "speed": ("if(n_unrated = 0, performance, NULL)", 0.05),
+    "availability": ("if(process_s > 0, availability, NULL)", 0.05),
     "output": ("log1p(greatest(output_qty, 0))", 0.25),
     "stop_mix": ("sqrt(nvl(mix_deviance, 0))", 0.5),
 }
@@ -39,7 +40,8 @@ def unusual_days(machine_days: DataFrame, stops: DataFrame, threshold: float = 5
 
     Each signal becomes a robust z-score, from the median and the median absolute deviation of the
     machine's days, which a few wild days do not move. ``score`` is the largest in size, and
-    ``main_signal`` names it. A machine with fewer than ``min_days`` is scored but never flagged.
+    ``main_signal`` names it; a signal that cannot be measured on a day is 0. A machine with fewer
+    than ``min_days`` is scored but never flagged.
     """
     machine = "OVER (PARTITION BY machine)"
     shown = ("machine", "day", "family", "performance", "availability", "output_qty")
@@ -53,6 +55,9 @@ def unusual_days(machine_days: DataFrame, stops: DataFrame, threshold: float = 5
         .join(_mix_deviance(stops), ["machine_key", "day"], "left")
         .selectExpr(*shown, f"count(*) {machine} AS n_days", *offsets)
         .selectExpr(*shown, "n_days", *z_scores)
+        .fillna(0.0, [f"{name}_z" for name in _SIGNALS])
+        # A day can be far from the usual stop reasons, but not too close to them.
+        .withColumn("stop_mix_z", F.expr("greatest(stop_mix_z, 0D)"))
     )
     strongest = "greatest(" + ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in _SIGNALS) + ")"
     return scores.selectExpr(

@@ -13,7 +13,7 @@ from taktline.execution import fence, materialize, run_together
 # the rare ones share them by hash. The distances that are reported are always over all reasons.
 _DIMENSIONS = 128
 # k-means can settle in a poor optimum, so the best of several starts is taken.
-_SEEDS = (1, 2, 3)
+_SEEDS = (1, 2, 3, 4)
 
 
 def _assign_clusters(shares: DataFrame, n_clusters: int) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
+from taktline.execution import fence
 from taktline.operators.downtime import aggregate_downtime
 from taktline.operators.facts import attach_downtime, conform_fact_columns, downtime_to_hours
-from taktline.operators.injection import total_log
+from taktline.operators.injection import logged_output
 from taktline.operators.keys import with_injection_key
-from taktline.operators.lots import aggregate_lots
+from taktline.operators.lots import OEE_MEASURES, aggregate_lots
 from taktline.operators.oee import rate_machine_days, union_fact_sources
 
 
@@ -59,11 +60,14 @@ def machine_days_as_of(
     """
     by = ["as_of"]
 
-    def visible(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("as_of", F.explode(times_of_day)).where("loaded_at <= as_of")
+    def visible(rows: DataFrame, *columns: str) -> DataFrame:
+        parsed = fence(rows.select("day", "loaded_at", *columns))
+        return parsed.withColumn("as_of", F.explode(times_of_day)).where("loaded_at <= as_of")
 
-    totals = conform_fact_columns(aggregate_lots(visible(lots), by), config)
-    timed = downtime_to_hours(attach_downtime(totals, aggregate_downtime(visible(stops), by), by))
+    lot_totals = aggregate_lots(visible(lots, "machine", "part_spelling", *OEE_MEASURES), by)
+    downtime = aggregate_downtime(visible(stops, "production_key", "stop_s"), by)
+    log = logged_output(visible(entries, "row_seq", "injection_key", "machine", "log_qty"), by)
+    timed = downtime_to_hours(attach_downtime(conform_fact_columns(lot_totals, config), downtime, by))
     facts = with_injection_key(attach_version(timed, standard_versions, "standard_key", "as_of"))
-    sources = union_fact_sources(facts, total_log(visible(entries), by), by=by)
+    sources = union_fact_sources(facts, log, by=by)
     return rate_machine_days(sources, roster, config, by)

@@ -26,9 +26,7 @@ def _reason_totals(stops: DataFrame) -> DataFrame:
 
 def downtime_by_reason(stops: DataFrame) -> DataFrame:
     """Count and sum stops per production key and reason, next to the key's total, ``key_s``."""
-    reasons = fence(_reason_totals(stops))
-    keys = reasons.groupBy("production_key").agg(F.sum("reason_s").alias("key_s"))
-    return reasons.join(keys, "production_key")
+    return _reason_totals(stops).selectExpr("*", "sum(reason_s) OVER (PARTITION BY production_key) AS key_s")
 
 
 def list_reasons(raw_stops: DataFrame, config: PlantConfig = DEFAULT_CONFIG) -> list[str]:

@@ -60,9 +60,15 @@ def consolidate_log(entries: DataFrame) -> DataFrame:
     return consolidate_summaries(summarize_by_operator(entries))
 
 
-def total_log(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def total_log(entries: DataFrame) -> DataFrame:
     """:func:`consolidate_log` without the operators, which saves a shuffle."""
-    return _as_summaries(entries).groupBy(*by, "injection_key").agg(*_firsts(), *_sums())
+    return _as_summaries(entries).groupBy("injection_key").agg(*_firsts(), *_sums())
+
+
+def logged_output(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What reports need of each injection key: its ``day``, ``machine`` and summed ``log_qty``."""
+    firsts = (F.expr(f"min_by({name}, row_seq) AS {name}") for name in ("day", "machine"))
+    return entries.groupBy(*by, "injection_key").agg(*firsts, F.expr("sum(log_qty) AS log_qty"))
 
 
 def sum_log_counters(entries: DataFrame) -> DataFrame:

@@ -11,15 +11,17 @@ from taktline.functions.dates import day_list
 from taktline.sources.tabs import LOT_MEASURES
 
 FACT_GRAIN = ("day", "machine", "part_spelling")
+# The measures that enter a report. The other four are only carried into the fact table.
+OEE_MEASURES = ("qty", "net_s", "process_s")
 
 
 def _sum_lots(lots: DataFrame, count: str, by: Sequence[str]) -> DataFrame:
-    sums = (F.expr(f"sum({measure}) AS {measure}") for measure in LOT_MEASURES)
+    sums = (F.expr(f"sum({measure}) AS {measure}") for measure in lots.columns if measure in LOT_MEASURES)
     return lots.groupBy(*by, *FACT_GRAIN).agg(F.expr(f"{count} AS n_lots"), *sums)
 
 
 def aggregate_lots(lots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count kept lots and sum their measures per day, machine and part, as they are spelled."""
+    """Count kept lots and sum the measures they have, per day, machine and part as spelled."""
     return _sum_lots(lots, "count(*)", by)
 
 

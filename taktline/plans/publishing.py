@@ -1,6 +1,7 @@
 """Jobs that publish the fact table, the family reports and the five-day summary.
 
 All write below one ``output`` folder, so each can also refresh its part of a full publication.
+With ``file_format="csv"`` the sheets are CSV, and the fact table gets a CSV copy.
 """
 
 from datetime import datetime
@@ -32,11 +33,14 @@ FACTS_TITLE = "LOT_FAL"
 SUMMARY_TITLE = "Resumen Semanal"
 
 
-def _publish_facts(spark: SparkSession, plant: Plant, output: str) -> DataFrame:
+def _publish_facts(spark: SparkSession, plant: Plant, output: str, file_format: str) -> DataFrame:
     reasons = list_reasons(plant.table("stops"), plant.config)
     facts = production_facts(plant.lot_totals, downtime_with_reasons(plant.stops), plant.standards, plant.config)
     snapshot.write_fact_snapshot(widen_facts(facts, reasons), f"{output}/{FACTS_FOLDER}")
-    return spark.read.parquet(f"{output}/{FACTS_FOLDER}")
+    stored = spark.read.parquet(f"{output}/{FACTS_FOLDER}")
+    if file_format == "csv":
+        snapshot.export_fact_snapshot(stored, f"{output}/{FACTS_FOLDER}.csv")
+    return stored
 
 
 def _publish_families(
@@ -56,10 +60,15 @@ def _publish_summary(
 
 
 def write_fact_snapshot(
-    spark: SparkSession, folder: str, output: str | None = None, config: PlantConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    file_format: str = "parquet",
+    config: PlantConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Publish the fact table with one hours column per stop reason; return its positive reason cells."""
-    stored = _publish_facts(spark, Plant.open(spark, folder, config), output_folder(spark, output, "published"))
+    plant = Plant.open(spark, folder, config)
+    stored = _publish_facts(spark, plant, output_folder(spark, output, "published"), file_format)
     return snapshot.reason_cells(stored, *FACT_GRAIN, "stop_h").select(*FACT_GRAIN, "reason", "reason_h", "stop_h")
 
 
@@ -105,7 +114,7 @@ def scheduled_full_refresh(
 
     ``run_at`` defaults to the latest entry of ``report_runs``. The inputs are checked before any
     output is touched, and a failed write fails the run. Every output is replaced as a whole, so the
-    way to recover is to run again. The tabs are parsed once: reports use the stored facts.
+    way to recover is to run again. The reports are built from the stored facts.
     """
     plant = Plant.open(spark, folder, config)
     run_together(spark, *(partial(plant.table, name) for name in (*TABS, "machine_aliases", "roster")))
@@ -114,7 +123,7 @@ def scheduled_full_refresh(
     weekly = report_window(spark, run_at, config.weekly_window, config)
     output = output_folder(spark, output, "published")
 
-    facts = _publish_facts(spark, plant, output).selectExpr(*FACT_COLUMNS)
+    facts = _publish_facts(spark, plant, output, file_format).selectExpr(*FACT_COLUMNS)
     recent = RecentDays(plant, sorted({*daily.days, *weekly.days}), stored_facts=facts)
     report = materialize(recent.daily_report().select("machine", "day", *METRICS))
     families, summary = run_together(

@@ -10,7 +10,7 @@ from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.operators.cleaning import keep_entries, keep_lots, keep_stops, with_lot_keys
 from taktline.operators.downtime import aggregate_downtime
 from taktline.operators.facts import production_facts
-from taktline.operators.injection import total_log
+from taktline.operators.injection import logged_output, total_log
 from taktline.operators.lots import aggregate_lots
 from taktline.operators.oee import keep_business_days, rate_machine_days, union_fact_sources
 from taktline.operators.standards import dedupe_standards, key_standards, type_rates
@@ -90,7 +90,7 @@ class Plant:
 
     def machine_days(self, *, downtime: bool = True) -> DataFrame:
         """The metrics of every roster machine on every business day with data."""
-        sources = union_fact_sources(self.facts(downtime=downtime), self.log_totals)
+        sources = union_fact_sources(self.facts(downtime=downtime), logged_output(self.entries))
         days = rate_machine_days(keep_business_days(sources), self.roster, self.config)
         return days if downtime else days.drop("summed_stop_h", "stop_h", "remaining_h")
 

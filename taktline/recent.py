@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from taktline.execution import fence
 from taktline.operators.downtime import aggregate_downtime
 from taktline.operators.facts import production_facts
-from taktline.operators.injection import total_log
-from taktline.operators.lots import FACT_GRAIN, aggregate_lots, collapse_other_days
+from taktline.operators.injection import logged_output
+from taktline.operators.lots import FACT_GRAIN, OEE_MEASURES, aggregate_lots, collapse_other_days
 from taktline.operators.oee import counted_origin, rate_machine_days, rate_machine_days_compat, union_fact_sources
 from taktline.operators.reports import densify_machine_days, fill_grid, machine_day_grid, on_days, sightings
 from taktline.plant import Plant
@@ -44,8 +44,8 @@ class RecentDays:
     def running_days(self) -> DataFrame:
         """The metrics of the machine-days with running time."""
         # Unless a key can span days, the log's history is of no use here and need not be grouped.
-        log = self._log if self._config.log_key_date_forms else total_log(on_days(self._plant.entries, self._days))
-        return self._rate(log).where("net_h > 0")
+        entries = self._plant.entries if self._config.log_key_date_forms else on_days(self._plant.entries, self._days)
+        return self._rate(logged_output(entries)).where("net_h > 0")
 
     def summary(self) -> DataFrame:
         """Every machine on every day, with metrics only where it ran."""
@@ -63,14 +63,14 @@ class RecentDays:
 
     @cached_property
     def _log(self) -> DataFrame:
-        return fence(self._plant.log_totals.select("injection_key", "day", "machine", "log_qty"))
+        return fence(logged_output(self._plant.entries))
 
     @cached_property
     def _sensor_history(self) -> DataFrame:
         if self._stored_facts is not None:
             return self._stored_facts
-        totals = aggregate_lots(collapse_other_days(self._plant.lots, self._days))
-        return fence(totals.select(*FACT_GRAIN, "qty", "net_s", "process_s"))
+        lots = self._plant.lots.select(*FACT_GRAIN, *OEE_MEASURES)
+        return fence(aggregate_lots(collapse_other_days(lots, self._days)))
 
     @cached_property
     def _facts(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.text import identifier
+from taktline.sources.exports import CSV_DIALECT
 
 
 def write_fact_snapshot(wide_facts: DataFrame, path: str) -> None:
@@ -11,6 +12,11 @@ def write_fact_snapshot(wide_facts: DataFrame, path: str) -> None:
     wide_facts.sortWithinPartitions("day").write.mode("overwrite").parquet(path)
 
 
+def export_fact_snapshot(snapshot: DataFrame, path: str) -> None:
+    """Create or fully replace a CSV copy of the stored table, for spreadsheets."""
+    snapshot.write.mode("overwrite").options(header=True, **CSV_DIALECT).csv(path)
+
+
 def reason_cells(snapshot: DataFrame, *columns: str) -> DataFrame:
     """The positive reason cells of a stored snapshot in long form, next to the given columns.
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
-from taktline.execution import fence
+from taktline.execution import cached, fence
 from taktline.incremental.deliveries import WeeklyTable
 from taktline.incremental.facts import FactStore
-from taktline.operators.cleaning import grade_lots, keep_entries, keep_lots
+from taktline.operators.cleaning import grade_lots, keep_entries, keep_lots, keep_stops
 from taktline.operators.facts import production_facts
 from taktline.operators.injection import (
     consolidate_summaries,
@@ -16,10 +16,10 @@ from taktline.operators.injection import (
     summarize_by_operator,
     with_operator_text,
 )
-from taktline.operators.lots import FACT_GRAIN, aggregate_lots, merge_lot_totals
+from taktline.operators.lots import FACT_GRAIN, OEE_MEASURES, aggregate_lots, merge_lot_totals
 from taktline.operators.oee import keep_business_days, rate_machine_days, union_fact_sources
 from taktline.sinks.quarantine import STORE, route_by_status, with_raw_cells
-from taktline.sources.tabs import LOTS
+from taktline.sources.tabs import LOT_MEASURES, LOTS
 from taktline.streaming.running import start, weekly_upsert
 
 
@@ -49,14 +49,15 @@ def start_facts(
     The two are stacked into one query, so the store has a single writer and one sequence of batches.
     """
     store = FactStore(lots.sparkSession, output, config)
-    both = lots.selectExpr("*", "true AS is_lot").unionByName(
-        stops.selectExpr("*", "false AS is_lot"), allowMissingColumns=True
-    )
+    kept_lots = keep_lots(lots, config).selectExpr("true AS is_lot", *FACT_GRAIN, *LOT_MEASURES)
+    kept_stops = keep_stops(stops, config).selectExpr("false AS is_lot", "day", "production_key", "stop_s")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_batch(batch_id, batch.where("is_lot"), batch.where("NOT is_lot"), standards)
+        with cached(batch):
+            store.merge_batch(batch_id, batch.where("is_lot"), batch.where("NOT is_lot"), standards)
 
-    return start(both.drop("row_seq", "loaded_at").writeStream.foreachBatch(merge), output, interval)
+    both = kept_lots.unionByName(kept_stops, allowMissingColumns=True)
+    return start(both.writeStream.foreachBatch(merge), output, interval)
 
 
 def oee_board(spark: SparkSession, output: str) -> WeeklyTable:
@@ -76,19 +77,17 @@ def start_oee_board(
 ) -> StreamingQuery:
     """Keep the OEE of the sensor-counted machines current as raw lots arrive."""
 
-    def reduce(batch: DataFrame) -> DataFrame:
-        return aggregate_lots(keep_business_days(keep_lots(batch, config)))
-
     def combine(partials: DataFrame) -> DataFrame:
-        totals = fence(merge_lot_totals(partials).select(*FACT_GRAIN, "n_lots", "qty", "net_s", "process_s"))
+        totals = fence(merge_lot_totals(partials))
         counts = totals.groupBy("machine", "day").agg(
             F.sum("n_lots").alias("n_lots"), F.count("*").alias("n_spellings")
         )
         sources = union_fact_sources(production_facts(totals, None, standards, config))
         return rate_machine_days(sources, roster, config).join(counts, ["machine", "day"])
 
-    upsert = weekly_upsert(oee_board(lots.sparkSession, output), output, reduce, combine)
-    return start(lots.writeStream.foreachBatch(upsert), output, interval)
+    upsert = weekly_upsert(oee_board(lots.sparkSession, output), output, aggregate_lots, combine)
+    kept = keep_business_days(keep_lots(lots, config)).select(*FACT_GRAIN, *OEE_MEASURES)
+    return start(kept.writeStream.foreachBatch(upsert), output, interval)
 
 
 def consolidated_log(spark: SparkSession, output: str) -> WeeklyTable:

@@ -1,6 +1,7 @@
 """The command line, from spreadsheet exports to a result."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in documented] == []
+
+
 def test_exports_become_an_input_folder_that_jobs_run_on(spark, tiny_plant, tmp_path):
     for name, tab in TABS.items():
         with open(tmp_path / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
@@ -43,6 +49,11 @@ def test_unknown_setting_is_refused(tiny_plant, tmp_path, capsys):
     assert "shift_hours" in capsys.readouterr().err
 
 
+def test_missing_table_ends_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match=r"stops\.parquet"):
+        main(["run", "aggregate_downtime", str(tmp_path)])
+
+
 def test_missing_column_ends_with_a_message(spark, tmp_path):
     folder = write_plant(tmp_path, stops=arrow_table("stops", []).drop_columns("stop_s"))
     with pytest.raises(SystemExit, match="stop_s"):

@@ -43,6 +43,18 @@ def test_snapshot_replaces_all_rows_and_columns_of_the_one_before(spark, messy_p
     assert rows_of(stored.selectExpr("count(*)", "sum(parada_Ajuste)", "max(parada_Limpieza)")) == [(10, 2.5, 0)]
 
 
+def test_csv_copy_of_the_snapshot_has_the_same_columns_and_texts(spark, messy_plant, tmp_path):
+    publishing.write_fact_snapshot(spark, messy_plant, str(tmp_path), file_format="csv")
+    stored = spark.read.parquet(f"{tmp_path}/facts")
+    records = []
+    for path in Path(tmp_path, "facts.csv").glob("*.csv"):
+        with open(path, encoding="utf-8", newline="") as file:
+            header, *lines = csv.reader(file)
+        assert header == stored.columns
+        records += lines
+    assert_same_rows((record[1:3] for record in records), rows_of(stored, "machine", "part_spelling"))
+
+
 def test_family_without_machines_keeps_its_sheet(spark, tiny_plant, tmp_path):
     output = str(tmp_path / "out")
     before = rows_of(publishing.write_family_reports(spark, tiny_plant, output))
