@@ -1,67 +1,87 @@
-"""An exact join of texts that are at most two edits apart, without comparing all pairs.
+"""The nearest text within two edits, found exactly and without comparing all pairs.
 
-Both sides are given signatures such that two near texts must share one, and only texts that do are
-compared. There are two kinds:
+Take two texts that are at most two edits apart and strip their common start and end. The edits are
+then at the first and the last character of what is left. So the two become equal if each drops at
+most two characters, at places where it *forks* from another text: one reading forwards, the other
+backwards or right after the first. A text has few forks however long it is, and what remains after
+each such deletion is one of its signatures.
 
-* A short text's signatures are what is left after deleting up to two characters. These stay
-  selective even among thousands of names that differ only in a serial number.
-* A long text would have too many of those. It is cut into three pieces instead: two edits leave one
-  piece intact, shifted by at most two positions.
+Candidates that reach the same signature by the same deletion are equally near to a query along that
+route, so only the smallest is kept. Thousands of names that differ in a serial number, or share a
+long boilerplate, therefore cost no more per name than any others.
+
+The joins ask for a shuffle, since Spark would size their sides as they were before being exploded.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from taktline.execution import shuffle_partitions
+from taktline.execution import fence, lookup, materialize
 
 MAX_EDITS = 2
-_PIECES = MAX_EDITS + 1
-_LONGEST_SHORT_TEXT = 48
-
-# Deleting the character just after the end deletes nothing, which covers zero and one deletion.
-_DELETIONS = """
-    array_distinct(flatten(transform(sequence(1, size + 1), i ->
-        transform(sequence(least(i + 1, size + 1), size + 1), j ->
-            xxhash64(concat(left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1)))))))
-"""
-
 
-def _pieces(length: str, shift: str) -> str:
-    """Signatures of ``text`` where a text of this length has its pieces, moved by ``shift``."""
-    width = f"int({length} DIV {_PIECES})"
-    piece = f"substr(text, greatest(piece * {width} + 1 + {shift}, 1), {width})"
-    return f"transform(sequence(0, {_PIECES - 1}), piece -> xxhash64({length}, piece, {piece}))"
 
+def _with_text(rows: DataFrame, key: str, column: str) -> DataFrame:
+    return rows.selectExpr(key, column, f"upper({column}) AS text", f"xxhash64({key}, upper({column})) AS text_id")
 
-_QUERY_SIGNATURES = f"if(size <= {_LONGEST_SHORT_TEXT}, {_DELETIONS}, {_pieces('size', '0')})"
 
-# A candidate answers to queries of either kind, and to those of any length within reach.
-_SHIFTS = f"sequence(-{MAX_EDITS}, {MAX_EDITS})"
-_SHIFTED_PIECES = f"""
-    array_distinct(flatten(transform({_SHIFTS}, longer ->
-        flatten(transform({_SHIFTS}, shift -> {_pieces("(size + longer)", "shift")})))))
-"""
-_CANDIDATE_SIGNATURES = f"""concat(
-    if(size <= {_LONGEST_SHORT_TEXT + MAX_EDITS}, {_DELETIONS}, array()),
-    if(size > {_LONGEST_SHORT_TEXT - MAX_EDITS}, {_SHIFTED_PIECES}, array()))
-"""
+def _fork_positions(texts: DataFrame, key: str) -> DataFrame:
+    """Per ``text_id``, the positions at which it forks when read ``forwards`` and ``backwards``.
 
-
-def _signed(rows: DataFrame, key: str, column: str, signatures: str) -> DataFrame:
-    # Signing multiplies the rows, so they are spread out first, regardless of their key.
-    spread = rows.select(key, column).repartition(shuffle_partitions(rows.sparkSession), key, column)
-    texts = spread.selectExpr("*", f"upper({column}) AS text").selectExpr("*", "length(text) AS size")
-    return texts.selectExpr(key, column, f"explode({signatures}) AS signature")
-
-
-def near_matches(queries: DataFrame, candidates: DataFrame, key: str, column: str) -> DataFrame:
-    """Find, under the same ``key``, the candidates within two edits of each query, ignoring case.
+    A collision of hashes can only add positions, which is harmless.
+    """
+    steps = fence(
+        texts.selectExpr("*", "length(text) AS size", "stack(2, true, text, false, reverse(text)) AS (ahead, reading)")
+        .selectExpr("*", "explode(sequence(1, size + 1)) AS step")
+        .selectExpr(
+            "text_id",
+            "ahead",
+            "if(ahead, step, size + 1 - step) AS position",
+            f"xxhash64({key}, ahead, left(reading, step - 1)) AS stem",
+            "if(step > size, -1, ascii(substr(reading, step, 1))) AS next",
+        )
+    )
+    forks = steps.groupBy("stem").agg(F.expr("min(next) != max(next) AS is_fork")).where("is_fork")
+    return (
+        lookup(steps.hint("merge"), forks, "stem", "semi")
+        .groupBy("text_id")
+        .agg(
+            F.expr("collect_set(position) FILTER (WHERE ahead) AS forwards"),
+            F.expr("collect_set(position) FILTER (WHERE NOT ahead) AS backwards"),
+        )
+    )
+
+
+def _signatures(texts: DataFrame, forks: DataFrame, key: str, column: str) -> DataFrame:
+    """One row per text and ``deletion``. Deleting before the start or after the end deletes nothing."""
+    remainder = "concat(left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))"
+    return (
+        texts.join(forks, "text_id", "left")
+        .selectExpr("*", "explode(array_union(nvl(forwards, array()), array(0))) AS i")
+        .selectExpr("*", "explode(array_union(nvl(backwards, array()), array(i + 1, length(text) + 1))) AS j")
+        .where("i < j")
+        .selectExpr(key, column, f"xxhash64({remainder}) AS signature", "struct(length(text), i, j) AS deletion")
+    )
+
+
+def nearest_matches(queries: DataFrame, candidates: DataFrame, key: str, column: str) -> DataFrame:
+    """Find each query's nearest candidate under the same ``key``, ignoring case, if within two edits.
 
     The result has the key, the query's text in ``column``, the ``candidate`` and their Levenshtein
-    ``distance``. A pair is repeated for each signature that it shares.
+    ``distance``. Of equally near candidates the smallest wins.
     """
-    asked = _signed(queries, key, column, _QUERY_SIGNATURES)
-    offered = _signed(candidates, key, column, _CANDIDATE_SIGNATURES).withColumnRenamed(column, "candidate")
-    distance = f"levenshtein(upper({column}), upper(candidate), {MAX_EDITS}) AS distance"
-    # Spark sizes both sides as they were before signing, and would broadcast one that is far larger.
-    pairs = asked.hint("merge").join(offered, ["signature", key])
-    return pairs.selectExpr(key, column, "candidate", distance).where("distance >= 0")
+    asked, offered = _with_text(queries, key, column), _with_text(candidates, key, column)
+    forks = materialize(_fork_positions(asked.union(offered), key))
+    representatives = (
+        _signatures(offered, forks, key, column)
+        .groupBy("signature", key, "deletion")
+        .agg(F.min(column).alias("candidate"))
+    )
+    pairs = _signatures(asked, forks, key, column).hint("merge").join(representatives, ["signature", key])
+    return (
+        pairs.selectExpr("*", f"levenshtein(upper({column}), upper(candidate), {MAX_EDITS}) AS distance")
+        .where("distance >= 0")
+        .groupBy(key, column)
+        .agg(F.expr("min(struct(distance, candidate)) AS best"))
+        .select(key, column, "best.candidate", "best.distance")
+    )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.algorithms.similarity import near_matches
-from taktline.execution import fence, lookup
+from taktline.algorithms.similarity import nearest_matches
+from taktline.execution import fence, lookup, materialize
 from taktline.functions.dates import strict_date
 from taktline.functions.text import folded, squeezed
 from taktline.operators.cleaning import canonicalize_machines
@@ -83,19 +83,12 @@ def ambiguous_dates(raw_log: DataFrame, aliases: DataFrame, facts: DataFrame) ->
 
 def part_name_suggestions(entries: DataFrame, standard_rows: DataFrame) -> DataFrame:
     """For each typed part name that a machine's standards lack, its known name within two edits."""
-    known = fence(
-        standard_rows.select(folded("machine").alias("machine_key"), squeezed("part_name").alias("name")).distinct()
-    ).where("name != ''")
-    typed = entries.groupBy(folded("machine").alias("machine_key"), squeezed("part_name").alias("name")).agg(
-        F.count("*").alias("n_entries")
-    )
-    unknown = fence(fence(typed).where("name != ''").join(known, ["machine_key", "name"], "anti"))
+    names = (folded("machine").alias("machine_key"), squeezed("part_name").alias("name"))
+    known = fence(standard_rows.select(*names).distinct()).where("name != ''")
+    typed = fence(entries.groupBy(*names).agg(F.count("*").alias("n_entries"))).where("name != ''")
+    unknown = materialize(typed.join(known, ["machine_key", "name"], "anti"))
     candidates = lookup(known, unknown.select("machine_key").distinct(), "machine_key", "semi")
-    nearest = (
-        near_matches(unknown, candidates, "machine_key", "name")
-        .groupBy("machine_key", "name")
-        .agg(F.expr("min(struct(distance, candidate)) AS best"))
-    )
+    nearest = nearest_matches(unknown, candidates, "machine_key", "name")
     return unknown.join(nearest, ["machine_key", "name"], "left").selectExpr(
-        "machine_key", "name AS typed_name", "n_entries", "best.candidate AS suggested_name", "best.distance"
+        "machine_key", "name AS typed_name", "n_entries", "candidate AS suggested_name", "distance"
     )

@@ -11,7 +11,7 @@ import pytest
 from taktline.algorithms.components import connected_components
 from taktline.algorithms.effects import fit_two_way_effects
 from taktline.algorithms.ordering import exact_quantiles, sort_into_chunks, with_preceding
-from taktline.algorithms.similarity import near_matches
+from taktline.algorithms.similarity import nearest_matches
 from taktline.algorithms.spans import DAY_S, label_runs_across_days
 from tests.support import assert_same_rows, rows_of, table_of
 
@@ -96,26 +96,38 @@ def edit_distance(left, right):
     return above[-1]
 
 
-def test_near_matches_are_exactly_the_pairs_within_two_edits(scattered):
+def test_nearest_matches_agree_with_comparing_all_pairs(scattered):
     generator = random.Random(9)
 
     def mistyped(text):
         for _ in range(generator.randrange(3)):
             at = generator.choice([0, len(text), generator.randrange(len(text) + 1)])
-            text = text[:at] + generator.choice(["", "a", "Ñ", "😀"]) + text[at + generator.randrange(2) :]
+            text = text[:at] + generator.choice(["", "a", "Ñ", "😀", "\0", "ab"]) + text[at + generator.randrange(2) :]
         return text
 
-    # The lengths straddle the point at which the kind of signature changes.
-    originals = ["".join(generator.choices("abcñ😀", k=size)) for size in (1, 2, 3, 6, 20, *range(45, 53), 90)]
-    queries, candidates = ({(len(text), mistyped(text)) for text in originals for _ in range(9)} for _ in range(2))
-    expected = {
-        (key, query, candidate, distance)
-        for key, query in queries
-        for other_key, candidate in candidates
-        if key == other_key and (distance := edit_distance(query.upper(), candidate.upper())) <= 2
-    }
-    found = near_matches(*(table_of(scattered, "key name", rows) for rows in (queries, candidates)), "key", "name")
-    assert set(rows_of(found)) == expected
+    # A key with few texts has few forks; a small alphabet makes common starts and ends overlap.
+    queries, candidates, expected = [], [], []
+    for key in range(1500):
+        alphabet, size = generator.choice(["a", "ab", "abcñ😀"]), generator.choice([1, 2, 3, 5, 8, 8, 12, 40])
+        original = "".join(generator.choices(alphabet, k=size))
+        asked, offered = ({mistyped(original) for _ in range(generator.choice([1, 1, 2, 8]))} for _ in range(2))
+        queries += [(key, text) for text in asked]
+        candidates += [(key, text) for text in offered]
+        for query in asked:
+            distance, best = min((edit_distance(query.upper(), text.upper()), text) for text in offered)
+            if distance <= 2:
+                expected.append((key, query, best, distance))
+    found = nearest_matches(*(table_of(scattered, "key name", rows) for rows in (queries, candidates)), "key", "name")
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_many_long_names_with_serial_numbers_stay_tractable(spark):
+    def names(mark):
+        name = f"concat(10000 + id, '{mark}', repeat(' a pedido', 9))"
+        return spark.range(20_000).selectExpr("0 AS key", f"{name} AS name")
+
+    found = nearest_matches(names("x"), names("y"), "key", "name")
+    assert found.where("distance = 1 AND candidate = replace(name, 'x', 'y')").count() == 20_000
 
 
 def test_effects_refuse_to_return_before_they_converge(spark):

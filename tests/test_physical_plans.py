@@ -22,7 +22,6 @@ BRANCHING_JOBS = [
     "oee_with_real_quality",
     "operator_scorecard",
     "orphan_downtime",
-    "part_name_suggestions",
     "stop_episodes",
     "stop_reason_transitions",
     "unusual_machine_days",
