@@ -16,13 +16,15 @@ The joins ask for a shuffle, since Spark would size their sides as they were bef
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.execution import fence, lookup, materialize
+from taktline.execution import lookup, materialize, shuffle_partitions
 
 MAX_EDITS = 2
 
 
 def _with_text(rows: DataFrame, key: str, column: str) -> DataFrame:
-    return rows.selectExpr(key, column, f"upper({column}) AS text", f"xxhash64({key}, upper({column})) AS text_id")
+    texts = rows.selectExpr(key, column, f"upper({column}) AS text", f"xxhash64({key}, upper({column})) AS text_id")
+    # Each text is about to become dozens of rows, so the partitions must not be coalesced by size.
+    return texts.repartition(shuffle_partitions(rows.sparkSession), "text_id")
 
 
 def _fork_positions(texts: DataFrame, key: str) -> DataFrame:
@@ -30,7 +32,7 @@ def _fork_positions(texts: DataFrame, key: str) -> DataFrame:
 
     A collision of hashes can only add positions, which is harmless.
     """
-    steps = fence(
+    steps = (
         texts.selectExpr("*", "length(text) AS size", "stack(2, true, text, false, reverse(text)) AS (ahead, reading)")
         .selectExpr("*", "explode(sequence(1, size + 1)) AS step")
         .selectExpr(

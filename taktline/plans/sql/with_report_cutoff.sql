@@ -1 +1,3 @@
-SELECT DISTINCT run_id, run_at, plant_time, cutoff FROM report_runs JOIN {{report_calendar}} USING (run_id)
+SELECT row_seq, day, loaded_at,
+       loaded_at::DATE - if(hour(loaded_at) >= 17, 0, [3, 1, 1, 1, 1, 1, 2][isodow(loaded_at)]) AS cutoff
+FROM {{kept_lots}}

@@ -6,6 +6,7 @@ Each is named after its operator and shows that operator's input and output side
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, DEFAULT_RUN_AT, PlantConfig
 from taktline.operators import calendar, cleaning, facts, injection, keys, layout, lots, oee
@@ -182,14 +183,16 @@ def with_oee(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CON
 
 
 def with_report_cutoff(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each run's time at the plant and the last day that it may show."""
-    return calendar.with_report_cutoff(read_table(spark, folder, "report_runs"), config)
+    """For each lot, the last day that a report would have shown at the moment the lot arrived."""
+    arrived = F.convert_timezone(F.lit(config.time_zone), F.lit("UTC"), "loaded_at")
+    cutoffs = calendar.with_report_cutoff(Plant.open(spark, folder, config).lots.withColumn("run_at", arrived), config)
+    return cutoffs.select("row_seq", "day", "loaded_at", "cutoff")
 
 
 def expand_business_window(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The business days of each run's summary."""
-    days = calendar.expand_business_window(with_report_cutoff(spark, folder, config), config.weekly_window)
-    return days.select("run_id", "cutoff", "day_pos", "day")
+    """For each machine and day with lots, the business days of a summary cut off on that day."""
+    cutoffs = Plant.open(spark, folder, config).lots.selectExpr("machine", "day AS cutoff").distinct()
+    return calendar.expand_business_window(cutoffs, config.weekly_window).drop("window_days")
 
 
 def with_day_labels(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
