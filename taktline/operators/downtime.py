@@ -1,13 +1,14 @@
 """Stop seconds per day, machine and part, in total and by reason."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.execution import fence
+from taktline.functions.numbers import rounded_hours
 from taktline.operators.cleaning import coerce_measures, filter_long_stops, trim_text_columns
 
 REASON_COLUMN_PREFIX = "parada_"
@@ -68,43 +69,30 @@ def reason_column_names(reasons: Iterable[str], *, punctuation: bool = True) ->
     return names
 
 
-def spread_reasons(
-    rows: DataFrame,
-    columns: Sequence[str],
-    names: Mapping[str, str],
-    convert: Callable[[Column], Column] = lambda seconds: seconds,
-) -> DataFrame:
-    """Select ``columns`` and one zero-filled, converted column per reason from the map ``by_reason``.
+def reason_columns(names: Mapping[str, str]) -> list[Column]:
+    """Name and zero-fill the numbered cells of a pivot. Each carries its reason's text as metadata."""
+    return [
+        F.expr(f"coalesce(cell_{index}, 0D)").alias(name, metadata={"reason": reason})
+        for index, (reason, name) in enumerate(sorted(names.items()))
+    ]
 
-    ``names`` maps each reason to its column, which carries the reason's exact text as metadata.
-    """
-    # One loop fills all cells. A lookup per column generates more code than the JVM will compile.
-    listed = F.lit(list(names)).cast("array<string>")
-    cells = F.transform(listed, lambda reason: convert(F.nvl(F.col("by_reason")[reason], F.lit(0.0))))
-    spread = (
-        F.expr(f"cells[{index}]").alias(name, metadata={"reason": reason})
-        for index, (reason, name) in enumerate(names.items())
-    )
-    return rows.withColumn("cells", cells).select(*columns, *spread)
 
-
-def downtime_with_reasons(stops: DataFrame) -> DataFrame:
-    """Per production key, the total ``stop_s`` and the map ``by_reason`` of the seconds behind it.
-
-    Most keys have few of the reasons, so the map is what gets shuffled, and columns are made last.
-    :func:`list_reasons` bounds its size.
-    """
-    return (
-        _reason_totals(stops)
-        .groupBy("production_key")
-        .agg(
-            F.sum("reason_s").alias("stop_s"),
-            F.expr("map_from_entries(collect_list(struct(reason, reason_s))) AS by_reason"),
-        )
-    )
+def _pivot(stops: DataFrame, reasons: Sequence[str | None], cell: Column) -> DataFrame:
+    """Pivot into numbered cells, since reasons that differ only in case cannot name two columns."""
+    wide = stops.groupBy("production_key").pivot("reason", list(reasons)).agg(cell)
+    return wide.toDF("production_key", *(f"cell_{index}" for index in range(len(reasons))))
 
 
 def pivot_downtime_reasons(stops: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """One row per production key, with one zero-filled column of seconds per reason."""
     names = reason_column_names(reasons, punctuation=False)
-    return spread_reasons(downtime_with_reasons(stops), ["production_key"], names)
+    return _pivot(stops, sorted(reasons), F.sum("stop_s")).select("production_key", *reason_columns(names))
+
+
+def pivot_downtime_hours(stops: DataFrame, reasons: Sequence[str]) -> DataFrame:
+    """Per production key, ``stop_h`` and the rounded hours of each reason, for :func:`reason_columns`."""
+    # Each stop also counts under a null reason, which gives the total in the same aggregation.
+    parsed = fence(stops.select("production_key", "reason", "stop_s"))
+    with_total = parsed.withColumn("reason", F.expr("explode(array(reason, NULL))"))
+    hours = _pivot(with_total, [*sorted(reasons), None], rounded_hours(F.sum("stop_s")))
+    return hours.withColumnRenamed(f"cell_{len(reasons)}", "stop_h")

@@ -8,7 +8,7 @@ from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.functions.numbers import rounded_hours
 from taktline.functions.text import squeezed
 from taktline.operators.cleaning import with_lot_keys
-from taktline.operators.downtime import reason_column_names, spread_reasons
+from taktline.operators.downtime import pivot_downtime_hours, reason_column_names, reason_columns
 from taktline.operators.keys import with_injection_key
 from taktline.operators.lots import FACT_GRAIN, cap_process_time
 from taktline.operators.standards import STANDARD_VALUES
@@ -74,9 +74,10 @@ def production_facts(
     return with_injection_key(attach_standards(facts, standards))
 
 
-def widen_facts(facts: DataFrame, reasons: Sequence[str]) -> DataFrame:
-    """The fact columns and one column of hours per reason, from facts that carry ``by_reason``.
+def widen_facts(facts: DataFrame, stops: DataFrame, reasons: Sequence[str]) -> DataFrame:
+    """Complete facts that lack downtime with ``stop_h`` and one column of hours per reason.
 
     Each cell is rounded by itself, so the cells need not add up to ``stop_h``.
     """
-    return spread_reasons(facts, FACT_COLUMNS, reason_column_names(reasons), rounded_hours)
+    timed = facts.join(pivot_downtime_hours(stops, reasons), "production_key", "left").fillna(0.0, ["stop_h"])
+    return timed.select(*FACT_COLUMNS, *reason_columns(reason_column_names(reasons)))

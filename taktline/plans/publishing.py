@@ -14,8 +14,8 @@ from taktline.config import DEFAULT_CONFIG, DEFAULT_RUN_AT, PlantConfig
 from taktline.execution import materialize, output_folder, run_together
 from taktline.functions.text import quoted
 from taktline.operators.calendar import ReportWindow, report_window
-from taktline.operators.downtime import downtime_with_reasons, list_reasons
-from taktline.operators.facts import FACT_COLUMNS, production_facts, widen_facts
+from taktline.operators.downtime import list_reasons
+from taktline.operators.facts import FACT_COLUMNS, widen_facts
 from taktline.operators.layout import BLOCK_ROWS, METRICS, MISSING, layout_report_blocks
 from taktline.operators.lots import FACT_GRAIN
 from taktline.operators.reports import on_days
@@ -35,8 +35,8 @@ SUMMARY_TITLE = "Resumen Semanal"
 
 def _publish_facts(spark: SparkSession, plant: Plant, output: str, file_format: str) -> DataFrame:
     reasons = list_reasons(plant.table("stops"), plant.config)
-    facts = production_facts(plant.lot_totals, downtime_with_reasons(plant.stops), plant.standards, plant.config)
-    snapshot.write_fact_snapshot(widen_facts(facts, reasons), f"{output}/{FACTS_FOLDER}")
+    wide_facts = widen_facts(plant.facts(downtime=False), plant.stops, reasons)
+    snapshot.write_fact_snapshot(wide_facts, f"{output}/{FACTS_FOLDER}")
     stored = spark.read.parquet(f"{output}/{FACTS_FOLDER}")
     if file_format == "csv":
         snapshot.export_fact_snapshot(stored, f"{output}/{FACTS_FOLDER}.csv")
