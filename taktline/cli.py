@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
-from taktline.config import PlantConfig
+from taktline.config import DEFAULT_RUN_AT, PlantConfig
 from taktline.plans.catalog import JOBS
 from taktline.session import build_session
 from taktline.sinks.sheets import SHEET_FORMATS
@@ -31,13 +31,15 @@ def _run_time(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
 
 
-# How each optional parameter of a job is given on the command line.
+_REQUIRED_DAY = {"type": date.fromisoformat, "required": True}
+
+# How each further parameter of a job is given. The jobs' fixed default dates never apply here.
 _JOB_OPTIONS = {
     "output": {"help": "folder that the job stores its outputs in"},
     "run_at": {"type": _run_time, "help": "time of the run, in UTC unless it has an offset, or 'now'"},
-    "since": {"type": date.fromisoformat, "help": "first day of arrival of the rows to merge"},
-    "split_day": {"type": date.fromisoformat, "help": "first day that is not trained on"},
-    "period": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "days to cover"},
+    "since": {**_REQUIRED_DAY, "help": "first day of arrival of the rows to merge"},
+    "split_day": {**_REQUIRED_DAY, "help": "first day that is not trained on"},
+    "period": {**_REQUIRED_DAY, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "days to cover"},
     "file_format": {"choices": list(SHEET_FORMATS), "help": "format of the published outputs"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
     "tab": {"choices": list(TABS), "help": "tab to export"},
@@ -83,8 +85,9 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument("folder", help="input folder")
         run.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         run.add_argument("--show", type=int, default=20, help="rows to show")
-        for option in list(inspect.signature(job).parameters)[2:]:
-            run.add_argument("--" + option.replace("_", "-"), **_JOB_OPTIONS[option])
+        for option in list(inspect.signature(job).parameters.values())[2:]:
+            default = "now" if option.default is DEFAULT_RUN_AT else None
+            run.add_argument("--" + option.name.replace("_", "-"), default=default, **_JOB_OPTIONS[option.name])
 
     load = commands.add_parser("import", help="build an input folder from exports of the four tabs")
     load.set_defaults(command=_import_exports)

@@ -8,13 +8,12 @@ before and neither reads its own output, so a run that stops anywhere can simply
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taktline.functions.workdays import week_start
-from taktline.operators.reports import on_days
 
 
 @dataclass(frozen=True)
@@ -70,15 +69,15 @@ class WeeklyTable:
         return StructType.fromDDL(self.schema).fieldNames()
 
 
-def weeks_of(rows: DataFrame) -> set[date]:
-    """The Mondays of the weeks in which the rows' ``day`` falls."""
-    return {row.week for row in rows.select(week_start("day").alias("week")).distinct().collect()}
+def weeks_of(rows: DataFrame) -> set[int]:
+    """The weeks in which the rows' ``day`` falls, each as its Monday in days since 1970."""
+    return {monday for (monday,) in rows.select(F.unix_date(week_start("day"))).distinct().collect()}
 
 
-def in_weeks(rows: DataFrame, weeks: Collection[date]) -> DataFrame:
+def in_weeks(rows: DataFrame, weeks: Collection[int]) -> DataFrame:
     """Keep the rows of these weeks. As a list of days the filter reaches the scan, which skips files."""
-    days = (monday.toordinal() + offset for monday in weeks for offset in range(7))
-    return on_days(rows, [date.fromordinal(day) for day in days if day <= date.max.toordinal()])
+    days = ", ".join(f"date_from_unix_date({monday + offset})" for monday in weeks for offset in range(7))
+    return rows.where(f"day IN ({days})" if days else "false")
 
 
 def touched_by(recorded: DataFrame, delivery: int) -> DataFrame:

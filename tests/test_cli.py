@@ -1,6 +1,7 @@
 """The command line, from spreadsheet exports to a result."""
 
 import csv
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from taktline.cli import main
 from taktline.plans.catalog import JOBS
 from taktline.sources.tabs import TABS
-from tests.support import arrow_table, assert_matches_statement, write_plant
+from tests.support import arrow_table, assert_matches_statement, rows_of, write_plant
 from tests.tiny_plant import TABLES
 
 
@@ -35,6 +36,12 @@ def test_exports_become_an_input_folder_that_jobs_run_on(spark, tiny_plant, tmp_
     assert_matches_statement(spark.read.parquet(f"{tmp_path}/out"), "weekly_oee_summary", tiny_plant)
 
 
+def test_reports_default_to_the_present(spark, tiny_plant, tmp_path):
+    main(["run", "weekly_oee_summary_compat", tiny_plant, "--save", f"{tmp_path}/out"])
+    days = rows_of(spark.read.parquet(f"{tmp_path}/out"), "day")
+    assert days and all(abs((date.today() - day).days) < 10 for (day,) in days)
+
+
 def test_settings_come_from_a_file(spark, tiny_plant, tmp_path, capsys):
     (tmp_path / "plant.toml").write_text('max_stop_s = 500\ndate_forms = ["d/M/yyyy"]\n')
     main(["run", "aggregate_downtime", tiny_plant, "--config", str(tmp_path / "plant.toml")])

@@ -1,4 +1,4 @@
-"""Reading tables, exports and archived grids."""
+"""Reading tables, exports and archived grids. The files and their defects are made up."""
 
 from pathlib import Path
 

@@ -1,4 +1,4 @@
-"""A plant small enough to work out by hand. The run is at 17:00 on Tuesday, 30 January 2024."""
+"""A made-up plant small enough to work out by hand. The run is at 17:00 on Tuesday, 30 January 2024."""
 
 from datetime import datetime
 
