@@ -29,8 +29,8 @@ class PlantConfig:
         daily_window: Business days in the family reports.
         weekly_window: Business days in the summary.
         logged_family: The family whose output is counted from the log instead of by sensors.
-        standard_key_separator: Text between machine and part code in a standard's key. Without
-            one, ``AC 1`` + ``05`` and ``AC 10`` + ``5`` share a key.
+        standard_key_separator: A visible mark between machine and part code in a standard's key.
+            Without one, ``AC 1`` + ``05`` and ``AC 10`` + ``5`` share a key.
         date_forms: Accepted forms of the dates in stops and in the log.
         log_key_date_forms: Forms in which the log's date is read for matching it with sensor
             facts. ``None`` uses the entry's own day; ``("M/d/yyyy",)`` matches month-first.

@@ -1,5 +1,6 @@
 """Column expressions for spreadsheet cells, the business calendar and report text.
 
-Each function takes the name of a column (or any SQL expression) and returns a ``Column`` made of
-Spark's built-in functions. None depends on the session's time zone or ANSI mode.
+They take the name of a column (or any SQL expression) and return a ``Column`` made of Spark's
+built-in functions. None depends on the session's time zone or ANSI mode. A few helpers next to them
+turn Python values into SQL literals.
 """

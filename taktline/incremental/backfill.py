@@ -107,10 +107,7 @@ class ReportArchive:
         waiting = windows.groupBy("run_id", "plant_time").agg(F.collect_list("day").alias("days"))
         batch = self._next_batch(waiting)
         while batch:
-            writer = reports_as_of(plant, batch).hint("rebalance", "run_id").write.partitionBy("run_id")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._reports)
-            finished = self._spark.sql(f"VALUES {', '.join(f'({run.run_id}L)' for run in batch)} AS runs(run_id)")
-            self._finished.record(self._finished.next_delivery(), finished.coalesce(1))
+            self._store(reports_as_of(plant, batch), batch)
             if len(batch) < self._runs_per_batch:
                 break
             batch = self._next_batch(waiting.where(f"run_id > {batch[-1].run_id}"))
@@ -121,5 +118,11 @@ class ReportArchive:
             return self._spark.createDataFrame([], _REPORT_SCHEMA)
         return self._spark.read.schema(_REPORT_SCHEMA).parquet(self._reports).selectExpr(*_REPORT_COLUMNS)
 
+    def _store(self, reports: DataFrame, runs: Sequence[Run]) -> None:
+        writer = reports.hint("rebalance", "run_id").write.partitionBy("run_id")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._reports)
+        run_ids = ", ".join(f"({run.run_id}L)" for run in runs)
+        self._finished.record(self._finished.next_delivery(), self._spark.sql(f"VALUES {run_ids} AS runs(run_id)"))
+
     def _next_batch(self, waiting: DataFrame) -> list[Run]:
         return [Run(*row) for row in waiting.orderBy("run_id").take(self._runs_per_batch)]

@@ -17,6 +17,7 @@ from taktline.operators.injection import logged_output
 from taktline.operators.keys import with_injection_key
 from taktline.operators.lots import OEE_MEASURES, aggregate_lots
 from taktline.operators.oee import rate_machine_days, union_fact_sources
+from taktline.operators.standards import type_rates
 
 
 def first_rows_over_time(rows: DataFrame, key: str, values: Sequence[str], first_seen: Column) -> DataFrame:
@@ -48,7 +49,7 @@ def machine_days_as_of(
     lots: DataFrame,
     stops: DataFrame,
     entries: DataFrame,
-    standard_versions: DataFrame,
+    versions: DataFrame,
     roster: DataFrame,
     times_of_day: Column,
     config: PlantConfig = DEFAULT_CONFIG,
@@ -56,7 +57,7 @@ def machine_days_as_of(
     """Machine-day metrics per ``as_of``.
 
     ``times_of_day`` is the array of times at which a row's ``day`` is to be looked at, and
-    ``standard_versions`` comes from :func:`first_rows_over_time`.
+    ``versions`` are those of the standards, from :func:`first_rows_over_time`.
     """
     by = ["as_of"]
 
@@ -67,7 +68,7 @@ def machine_days_as_of(
     lot_totals = aggregate_lots(visible(lots, "machine", "part_spelling", *OEE_MEASURES), by)
     downtime = aggregate_downtime(visible(stops, "production_key", "stop_s"), by)
     log = logged_output(visible(entries, "row_seq", "injection_key", "machine", "log_qty"), by)
-    timed = downtime_to_hours(attach_downtime(conform_fact_columns(lot_totals, config), downtime, by))
-    facts = with_injection_key(attach_version(timed, standard_versions, "standard_key", "as_of"))
+    rated = attach_version(conform_fact_columns(lot_totals, config), type_rates(versions), "standard_key", "as_of")
+    facts = downtime_to_hours(attach_downtime(with_injection_key(rated), downtime, by))
     sources = union_fact_sources(facts, log, by=by)
     return rate_machine_days(sources, roster, config, by)

@@ -58,8 +58,6 @@ def report_window(
     """The window of a single run, as values that filters can use. A naive ``run_at`` is in UTC."""
     in_utc = run_at.astimezone(UTC) if run_at.tzinfo else run_at
     run = spark.sql(f"VALUES ({time_literal(in_utc)}) AS run(run_at)")
-    cutoff = with_report_cutoff(run, config).first().cutoff
-    # Inline rows are evaluated without starting a job.
-    steps = spark.sql(f"VALUES {', '.join(f'({step})' for step in reversed(range(length)))} AS steps(back)")
-    rows = with_day_labels(steps.withColumn("day", business_days_back(f"DATE '{cutoff}'", "back"))).collect()
+    window = with_day_labels(expand_business_window(with_report_cutoff(run, config), length))
+    rows = sorted(window.select("day", "day_label").collect())
     return ReportWindow([row.day for row in rows], [row.day_label for row in rows])

@@ -50,7 +50,7 @@ def downtime_to_hours(facts: DataFrame) -> DataFrame:
 
 
 def attach_standards(facts: DataFrame, standards: DataFrame) -> DataFrame:
-    """Look up the rates and the part's name, as text; they are null without a standard.
+    """Look up the rates and the part's name; they are null without a standard.
 
     The standards grow with the plant, so it is left to Spark to broadcast them if they are small.
     """
@@ -68,10 +68,8 @@ def production_facts(
     Downtime enters no ratio. Without ``downtime`` the facts have no ``stop_h``, and the stops, the
     largest tab, need not be read.
     """
-    facts = conform_fact_columns(lot_totals, config)
-    if downtime is not None:
-        facts = downtime_to_hours(attach_downtime(facts, downtime))
-    return with_injection_key(attach_standards(facts, standards))
+    facts = with_injection_key(attach_standards(conform_fact_columns(lot_totals, config), standards))
+    return facts if downtime is None else downtime_to_hours(attach_downtime(facts, downtime))
 
 
 def widen_facts(facts: DataFrame, stops: DataFrame, reasons: Sequence[str]) -> DataFrame:

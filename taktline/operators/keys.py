@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.functions.text import compacted, folded, squeezed
+from taktline.functions.text import compacted, folded, quoted, squeezed
 
 
 def with_production_key(df: DataFrame, part: str = "part_code") -> DataFrame:
@@ -17,7 +17,8 @@ def with_production_key(df: DataFrame, part: str = "part_code") -> DataFrame:
 
 def with_standard_key(df: DataFrame, separator: str = "", part: str = "part_code") -> DataFrame:
     """Add the key that links a machine and part to its standard, blind to case and invisible spaces."""
-    return df.withColumn("standard_key", F.concat_ws(separator, compacted("machine"), compacted(part)))
+    names = f"concat(coalesce(machine, ''), {quoted(separator)}, coalesce({part}, ''))"
+    return df.withColumn("standard_key", compacted(names))
 
 
 def with_injection_key(df: DataFrame, day: str = "day") -> DataFrame:

@@ -22,9 +22,10 @@ _SOURCE_MEASURES = ("qty", "log_qty", "net_s", "process_s", "stop_h", "gph", "mu
 
 
 def _rated(facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The fact columns that OEE needs, with numeric rates."""
-    needed = [name for name in facts.columns if name in (*by, *_SOURCE_LABELS, *_SOURCE_MEASURES)]
-    return coerce_decimal_comma(facts.selectExpr(*needed), ["gph", "mul"])
+    """The fact columns that OEE needs, with the rates as numbers if they are still text."""
+    types = dict(facts.dtypes)
+    needed = facts.selectExpr(*(name for name in types if name in (*by, *_SOURCE_LABELS, *_SOURCE_MEASURES)))
+    return coerce_decimal_comma(needed, ["gph", "mul"]) if types["gph"] == "string" else needed
 
 
 def _source_rows(rows: DataFrame, origin: str, by: Sequence[str]) -> DataFrame:

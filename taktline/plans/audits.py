@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from taktline.audits import arrivals, cells, facts, log, standards
 from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.operators.cleaning import with_lot_keys
-from taktline.operators.downtime import aggregate_downtime
 from taktline.plant import Plant
 from taktline.sources.tables import read_table
 
@@ -73,7 +72,7 @@ def unexplained_downtime(spark: SparkSession, folder: str, config: PlantConfig =
 def spelling_double_counts(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Downtime that the facts count more than once because a name is spelled in several ways."""
     plant = Plant.open(spark, folder, config)
-    return facts.spelling_double_counts(with_lot_keys(plant.lot_totals, config), aggregate_downtime(plant.stops))
+    return facts.spelling_double_counts(with_lot_keys(plant.lot_totals, config), plant.stop_totals)
 
 
 def off_roster_machines(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -6,7 +6,6 @@ from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.operators import downtime, injection, oee
 from taktline.operators.facts import FACT_COLUMNS, conform_fact_columns
 from taktline.operators.lots import FACT_GRAIN
-from taktline.operators.standards import type_rates
 from taktline.plant import Plant
 from taktline.sources.tabs import LOG_COUNTERS, LOT_MEASURES, STANDARD_RATES, STANDARDS
 
@@ -32,7 +31,7 @@ def pivot_downtime_reasons(spark: SparkSession, folder: str, config: PlantConfig
 
 def dedupe_standards(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """One typed standard per machine and part: the first in sheet order."""
-    typed = type_rates(Plant.open(spark, folder, config).standards)
+    typed = Plant.open(spark, folder, config).typed_standards
     return typed.selectExpr("standard_key", "row_seq", *STANDARDS.field_names, "usable", "n_rows")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, DEFAULT_RUN_AT, PlantConfig
 from taktline.operators import calendar, cleaning, facts, injection, keys, layout, lots, oee
-from taktline.operators.downtime import aggregate_downtime
 from taktline.operators.lots import FACT_GRAIN
 from taktline.operators.standards import STANDARD_VALUES
 from taktline.plant import Plant
@@ -101,7 +100,7 @@ def conform_fact_columns(spark: SparkSession, folder: str, config: PlantConfig =
 
 def attach_downtime(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stop seconds that each fact receives."""
-    downtime = aggregate_downtime(Plant.open(spark, folder, config).stops)
+    downtime = Plant.open(spark, folder, config).stop_totals
     timed = facts.attach_downtime(conform_fact_columns(spark, folder, config), downtime)
     return timed.select(*FACT_GRAIN, "production_key", "stop_s")
 

@@ -68,10 +68,15 @@ class Plant:
         """The first row of each standard key, as text."""
         return dedupe_standards(self.standard_rows)
 
+    @cached_property
+    def typed_standards(self) -> DataFrame:
+        """:attr:`standards` with the rates as numbers."""
+        return type_rates(self.standards)
+
     @cached_property
     def usable_standards(self) -> DataFrame:
         """``gph`` and ``mul``, as numbers, of the keys for which both are positive."""
-        return type_rates(self.standards).where("usable").select("standard_key", "gph", "mul")
+        return self.typed_standards.where("usable").select("standard_key", "gph", "mul")
 
     @cached_property
     def lot_totals(self) -> DataFrame:
@@ -83,14 +88,20 @@ class Plant:
         """The log's first attributes and sums per injection key."""
         return total_log(self.entries)
 
+    @cached_property
+    def stop_totals(self) -> DataFrame:
+        """Stop seconds per production key."""
+        return aggregate_downtime(self.stops)
+
     def facts(self, *, downtime: bool = True) -> DataFrame:
         """The fact table. With ``downtime=False`` it lacks ``stop_h`` and the stops are not read."""
-        stop_totals = aggregate_downtime(self.stops) if downtime else None
-        return production_facts(self.lot_totals, stop_totals, self.standards, self.config)
+        return production_facts(self.lot_totals, self.stop_totals if downtime else None, self.standards, self.config)
 
     def machine_days(self, *, downtime: bool = True) -> DataFrame:
         """The metrics of every roster machine on every business day with data."""
-        sources = union_fact_sources(self.facts(downtime=downtime), logged_output(self.entries))
+        stop_totals = self.stop_totals if downtime else None
+        facts = production_facts(self.lot_totals, stop_totals, self.typed_standards, self.config)
+        sources = union_fact_sources(facts, logged_output(self.entries))
         days = rate_machine_days(keep_business_days(sources), self.roster, self.config)
         return days if downtime else days.drop("summed_stop_h", "stop_h", "remaining_h")
 

@@ -193,3 +193,9 @@ def test_planted_anomalies_are_flagged_and_explained(spark, tmp_path):
     folder = write_plant(tmp_path, lots=lots, stops=stops, standards=standards, roster=[("B 1", "B", 1)])
     flagged = models.unusual_machine_days(spark, folder).where("is_unusual")
     assert sorted(rows_of(flagged, "day", "main_signal")) == [(starved, "availability"), (jammed, "stop_mix")]
+
+
+def test_equal_profiles_share_a_cluster_even_if_there_is_only_one(spark, tmp_path):
+    stops = [("5/1/2024", machine, "P1", "60", "Ajuste") for machine in ["B 1"] * 20 + ["B 2"] * 31 + ["B 3"] * 19]
+    result = models.cluster_downtime_profiles(spark, write_plant(tmp_path, stops=stops))
+    assert_same_rows(rows_of(result), [("B1", 20, "AJUSTE", 0, 0), ("B2", 31, "AJUSTE", 0, 0)])
