@@ -1,5 +1,6 @@
 """The plant's rules: thresholds, shift length, calendar and key conventions."""
 
+import math
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -50,5 +51,19 @@ class PlantConfig:
     date_forms: tuple[str, ...] = MIXED_DATE_FORMS
     log_key_date_forms: tuple[str, ...] | None = None
 
+    def __post_init__(self) -> None:
+        limits = (self.min_net_s, self.max_stop_s, self.process_cap_s, self.shift_h, self.seconds_above_h or 0)
+        if not all(isinstance(limit, int | float) and 0 <= limit < math.inf for limit in limits):
+            raise ValueError("Limits in seconds and hours must be finite numbers and not negative.")
+        if not all(isinstance(days, int) and days > 0 for days in (self.daily_window, self.weekly_window)):
+            raise ValueError("A report window must have at least one day.")
+        if not (isinstance(self.close_hour, int) and 0 <= self.close_hour <= 24):
+            raise ValueError("close_hour must be a whole hour from 0 to 24.")
+
+    def require_same_day_log_keys(self) -> None:
+        """Refuse ``log_key_date_forms``, for work that handles each day apart from the others."""
+        if self.log_key_date_forms:
+            raise ValueError("This job cannot match log entries across days; unset log_key_date_forms.")
+
 
 DEFAULT_CONFIG = PlantConfig()

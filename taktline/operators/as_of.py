@@ -59,6 +59,7 @@ def machine_days_as_of(
     ``times_of_day`` is the array of times at which a row's ``day`` is to be looked at, and
     ``versions`` are those of the standards, from :func:`first_rows_over_time`.
     """
+    config.require_same_day_log_keys()
     by = ["as_of"]
 
     def visible(rows: DataFrame, *columns: str) -> DataFrame:

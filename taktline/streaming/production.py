@@ -102,6 +102,7 @@ def start_log_consolidation(
     log: DataFrame, aliases: DataFrame, output: str, interval: str | None = None, config: PlantConfig = DEFAULT_CONFIG
 ) -> StreamingQuery:
     """Consolidate raw log entries as they are typed, by sheet order whatever the order of arrival."""
+    config.require_same_day_log_keys()
 
     def reduce(batch: DataFrame) -> DataFrame:
         return summarize_by_operator(keep_entries(batch, aliases, config))

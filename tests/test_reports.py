@@ -8,7 +8,7 @@ import pytest
 from taktline import Plant, PlantConfig
 from taktline.operators.calendar import report_window
 from taktline.operators.layout import METRICS, format_metrics
-from taktline.plans import facts, reports
+from taktline.plans import audits, facts, reports
 from tests.support import assert_same_rows, frame, rows_of, stated, write_plant
 from tests.tiny_plant import TABLES, TWO_DAY_REPORT, UNKNOWN
 
@@ -120,6 +120,20 @@ def test_month_first_keys_move_or_drop_log_entries(spark, tmp_path):
     assert rows_of(summary.where("net_h > 0"), "machine", "day", "net_h") == [("INY 2", date(2024, 1, 5), 2.0)]
 
 
+def test_day_by_day_jobs_refuse_month_first_keys(spark, tiny_plant):
+    with pytest.raises(ValueError, match="log_key_date_forms"):
+        audits.late_data_restatements(spark, tiny_plant, PlantConfig(log_key_date_forms=("M/d/yyyy",)))
+
+
+@pytest.mark.parametrize(
+    "setting",
+    [{"shift_h": "9"}, {"max_stop_s": float("inf")}, {"min_net_s": -1}, {"daily_window": 0}, {"close_hour": 25}],
+)
+def test_senseless_settings_are_refused(setting):
+    with pytest.raises(ValueError, match="must"):
+        PlantConfig(**setting)
+
+
 def test_pivot_has_a_zero_filled_column_for_every_reason(spark, messy_plant):
     wide = facts.pivot_downtime_reasons(spark, messy_plant)
     reasons = [field.metadata["reason"] for field in wide.schema.fields[1:]]
