@@ -8,6 +8,7 @@ import pytest
 
 from taktline.execution import lookup, materialize, shared_folder
 from taktline.plans.catalog import JOBS
+from tests.support import assert_matches_statement
 
 # Jobs in which several branches start from the same tab.
 BRANCHING_JOBS = [
@@ -86,6 +87,23 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert any("skew=true" in node for node in executed_nodes(lookup(rows, totals, "key")))
 
 
+def lose_executor_data(spark):
+    """Forget every shuffle output and cached block, as when the executors that held them are lost."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().removeRdd(rdd_id)
+
+
+@pytest.mark.parametrize("name", ["changeover_downtime", "part_identity_clusters", "read_raw_table"])
+def test_results_that_rest_on_sampled_or_numbered_rows_survive_losing_executors(scattered, messy_plant, name):
+    result = JOBS[name](scattered, messy_plant)
+    result.collect()
+    lose_executor_data(scattered)
+    assert_matches_statement(result, name, messy_plant)
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
     stored = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd()
