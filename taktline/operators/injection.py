@@ -76,9 +76,10 @@ def sum_log_counters(entries: DataFrame) -> DataFrame:
     return total_log(entries).select("injection_key", "n_entries", *LOG_COUNTERS)
 
 
-def first_log_attributes(entries: DataFrame) -> DataFrame:
-    """The first non-null value of each descriptive column per injection key."""
-    return total_log(entries).select("injection_key", *_IDENTITY, *_ATTRIBUTES)
+def first_log_attributes(entries: DataFrame, columns: Sequence[str] = _IDENTITY + _ATTRIBUTES) -> DataFrame:
+    """The first non-null value of each of ``columns`` per injection key, each chosen by itself."""
+    firsts = (F.min_by(name, F.when(F.col(name).isNotNull(), F.col("row_seq"))).alias(name) for name in columns)
+    return entries.groupBy("injection_key").agg(*firsts)
 
 
 def collect_operators(entries: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def upsert_production_facts(
 ) -> DataFrame:
     """Merge the rows that arrived ``since`` a day into a stored fact table, and show what changed.
 
-    A table that does not exist yet is first built from the rows that arrived earlier.
+    A table that does not exist yet is first built from the rows that arrived earlier. For one that
+    does, ``since`` must reach back to its last merge; reaching further does no harm.
     """
     tabs = [read_table(spark, folder, name) for name in ("lots", "stops", "standards")]
     store = FactStore(spark, output_folder(spark, output, "fact-store"), config)
