@@ -35,6 +35,8 @@ class PlantConfig:
         date_forms: Accepted forms of the dates in stops and in the log.
         log_key_date_forms: Forms in which the log's date is read for matching it with sensor
             facts. ``None`` uses the entry's own day; ``("M/d/yyyy",)`` matches month-first.
+        cleaned_in: The ``output`` folder of ``clean_lots`` and ``clean_stops``. If it is set, jobs
+            take the kept lots and stops from there, as of that run, instead of parsing the tabs.
     """
 
     min_net_s: float = 0
@@ -50,6 +52,7 @@ class PlantConfig:
     standard_key_separator: str = ""
     date_forms: tuple[str, ...] = MIXED_DATE_FORMS
     log_key_date_forms: tuple[str, ...] | None = None
+    cleaned_in: str | None = None
 
     def __post_init__(self) -> None:
         limits = (self.min_net_s, self.max_stop_s, self.process_cap_s, self.shift_h, self.seconds_above_h or 0)

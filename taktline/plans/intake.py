@@ -10,7 +10,7 @@ from taktline.execution import cached, output_folder, run_together
 from taktline.operators.cleaning import grade_entries, grade_lots, grade_stops
 from taktline.operators.lots import FACT_GRAIN
 from taktline.plant import Plant
-from taktline.sinks.quarantine import TYPED_COLUMNS, read_stores, with_raw_cells, write_stores
+from taktline.sinks.quarantine import TYPED_COLUMNS, read_stores, stores_folder, with_raw_cells, write_stores
 from taktline.sources import archive, exports
 from taktline.sources.tables import read_table
 from taktline.sources.tabs import INJECTION_LOG, LOT_MEASURES, LOTS, STOPS, TABS, Tab
@@ -18,7 +18,7 @@ from taktline.sources.tabs import INJECTION_LOG, LOT_MEASURES, LOTS, STOPS, TABS
 
 def _store_graded(graded: DataFrame, tab: Tab, output: str | None) -> DataFrame:
     spark = graded.sparkSession
-    output = f"{output_folder(spark, output, 'intake')}/clean/{tab.name}"
+    output = stores_folder(output_folder(spark, output, "intake"), tab)
     write_stores(graded, output, tab)
     return read_stores(spark, output, tab).selectExpr(*TYPED_COLUMNS[tab.name])
 

@@ -14,24 +14,34 @@ from taktline.operators.injection import logged_output, total_log
 from taktline.operators.lots import aggregate_lots
 from taktline.operators.oee import keep_business_days, rate_machine_days, union_fact_sources
 from taktline.operators.standards import dedupe_standards, key_standards, type_rates
+from taktline.sinks.quarantine import read_kept
 from taktline.sources.tables import read_table
+from taktline.sources.tabs import LOTS, STOPS, Tab
 
 
 class Plant:
     """Wires the operators together. Every dataset is a lazy DataFrame.
 
     A table is opened only when something needs it. ``table`` maps a table's name to its raw rows, so
-    ``Plant(spark.table)`` works on a catalog as :meth:`open` does on a folder.
+    ``Plant(spark.table)`` works on a catalog as :meth:`open` does on a folder. ``cleaned``, if given,
+    supplies the kept lots and stops already typed.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame], config: PlantConfig = DEFAULT_CONFIG):
+    def __init__(
+        self,
+        table: Callable[[str], DataFrame],
+        config: PlantConfig = DEFAULT_CONFIG,
+        cleaned: Callable[[Tab], DataFrame] | None = None,
+    ):
         self.table = cache(table)
         self.config = config
+        self._cleaned = cleaned
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> Self:
         """The plant whose tables lie in ``folder`` as ``<name>.parquet``."""
-        return cls(partial(read_table, spark, folder), config)
+        cleaned = partial(read_kept, spark, config.cleaned_in) if config.cleaned_in else None
+        return cls(partial(read_table, spark, folder), config, cleaned)
 
     @property
     def roster(self) -> DataFrame:
@@ -41,7 +51,7 @@ class Plant:
     @cached_property
     def lots(self) -> DataFrame:
         """The dated, productive lots, typed."""
-        return keep_lots(self.table("lots"), self.config)
+        return self._cleaned(LOTS) if self._cleaned else keep_lots(self.table("lots"), self.config)
 
     @cached_property
     def keyed_lots(self) -> DataFrame:
@@ -51,7 +61,7 @@ class Plant:
     @cached_property
     def stops(self) -> DataFrame:
         """The dated stops that are short enough to be downtime, typed and keyed."""
-        return keep_stops(self.table("stops"), self.config)
+        return self._cleaned(STOPS) if self._cleaned else keep_stops(self.table("stops"), self.config)
 
     @cached_property
     def entries(self) -> DataFrame:

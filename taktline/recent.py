@@ -19,8 +19,8 @@ from taktline.plant import Plant
 class RecentDays:
     """A plant on a few ``days``.
 
-    Dates are text, so the tabs must be scanned, but the lots and stops of other days never reach a
-    shuffle. Given ``stored_facts``, those two tabs and the standards are not read at all.
+    Raw dates are text, so raw tabs must be scanned, but the lots and stops of other days never reach
+    a shuffle. Given ``stored_facts``, those two tabs and the standards are not read at all.
     """
 
     def __init__(self, plant: Plant, days: Sequence[date], stored_facts: DataFrame | None = None):
@@ -36,7 +36,10 @@ class RecentDays:
         the ``log``, and reads only what these need.
         """
         roster = self._plant.roster.where(counted_origin(self._config).isin(*origins))
-        machine_days = self._rate(self._log if "log" in origins else None, sensors="sensor" in origins)
+        log = self._log if "log" in origins else None
+        # Telling which machines the sensors ever saw takes all lots, so the days' totals come from that scan.
+        totals = on_days(self._sensor_history, self._days) if "sensor" in origins else None
+        machine_days = self._rate(self._facts(totals), log, sensors="sensor" in origins)
         history = (sightings(self._log if origin == "log" else self._sensor_history, origin) for origin in origins)
         seen = reduce(DataFrame.union, history)
         return densify_machine_days(machine_days, machine_day_grid(roster, self._days), seen, self._config)
@@ -45,7 +48,7 @@ class RecentDays:
         """The metrics of the machine-days with running time."""
         # Unless a key can span days, the log's history is of no use here and need not be grouped.
         entries = self._plant.entries if self._config.log_key_date_forms else on_days(self._plant.entries, self._days)
-        return self._rate(logged_output(entries)).where("net_h > 0")
+        return self._rate(self._facts(), logged_output(entries)).where("net_h > 0")
 
     def summary(self) -> DataFrame:
         """Every machine on every day, with metrics only where it ran."""
@@ -53,12 +56,12 @@ class RecentDays:
 
     def summary_compat(self) -> DataFrame:
         """:meth:`summary` with the defects of :func:`rate_machine_days_compat`."""
-        machine_days = rate_machine_days_compat(self._facts, self._plant.roster, self._config)
+        machine_days = rate_machine_days_compat(self._facts(), self._plant.roster, self._config)
         return fill_grid(machine_days, machine_day_grid(self._plant.roster, self._days))
 
-    def _rate(self, log: DataFrame | None, *, sensors: bool = True) -> DataFrame:
+    def _rate(self, facts: DataFrame, log: DataFrame | None, *, sensors: bool = True) -> DataFrame:
         recent_log = None if log is None else on_days(log, self._days)
-        sources = on_days(union_fact_sources(self._facts, recent_log, sensors=sensors), self._days)
+        sources = on_days(union_fact_sources(facts, recent_log, sensors=sensors), self._days)
         return rate_machine_days(sources, self._plant.roster, self._config)
 
     @cached_property
@@ -72,13 +75,14 @@ class RecentDays:
         lots = self._plant.lots.select(*FACT_GRAIN, *OEE_MEASURES)
         return fence(aggregate_lots(collapse_other_days(lots, self._days)))
 
-    @cached_property
-    def _facts(self) -> DataFrame:
-        # A log key that reads dates its own way can point at the facts of any day.
-        if self._config.log_key_date_forms:
-            return self._plant.facts() if self._stored_facts is None else self._stored_facts
-        recent = on_days(self._sensor_history, self._days)
+    def _facts(self, lot_totals: DataFrame | None = None) -> DataFrame:
+        """The facts of the days; of all days if log keys read dates their own way and can point at any."""
+        plant, any_day = self._plant, self._config.log_key_date_forms
         if self._stored_facts is not None:
-            return recent
-        downtime = aggregate_downtime(on_days(self._plant.stops, self._days))
-        return production_facts(recent, downtime, self._plant.standards, self._config)
+            return self._stored_facts if any_day else on_days(self._stored_facts, self._days)
+        if any_day:
+            return plant.facts()
+        if lot_totals is None:
+            lot_totals = aggregate_lots(on_days(plant.lots, self._days))
+        downtime = aggregate_downtime(on_days(plant.stops, self._days))
+        return production_facts(lot_totals, downtime, plant.standards, self._config)

@@ -45,6 +45,11 @@ TYPED_COLUMNS = {
 }
 
 
+def stores_folder(output: str, tab: Tab) -> str:
+    """Where the cleaning jobs put a tab's two stores."""
+    return f"{output}/clean/{tab.name}"
+
+
 def with_raw_cells(table: DataFrame, tab: Tab) -> DataFrame:
     """Copy a raw table's cells into ``raw``, which typing leaves alone."""
     return table.selectExpr("*", f"struct({', '.join(tab.field_names)}) AS raw")
@@ -71,3 +76,8 @@ def read_stores(spark: SparkSession, folder: str, tab: Tab) -> DataFrame:
     raw = f"struct<{', '.join(f'{name}: string' for name in tab.field_names)}>"
     columns = {**TYPED_COLUMNS[tab.name], "loaded_at": "timestamp_ntz", "raw": raw, STORE: "string"}
     return spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items())).parquet(folder)
+
+
+def read_kept(spark: SparkSession, output: str, tab: Tab) -> DataFrame:
+    """The typed table that a cleaning job left in its ``output``."""
+    return read_stores(spark, stores_folder(output, tab), tab).where(f"{STORE} = 'kept'").drop("raw", "status", STORE)

@@ -7,7 +7,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from taktline import build_session
+from taktline import PlantConfig, build_session
+from taktline.plans import intake
 from tests.messy_plant import messy_tables
 from tests.support import write_plant
 from tests.tiny_plant import TABLES
@@ -57,6 +58,15 @@ def messy_plant(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_plant(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
+@pytest.fixture(scope="session")
+def cleaned_config(spark: SparkSession, messy_plant: str, tmp_path_factory: pytest.TempPathFactory) -> PlantConfig:
+    """Settings under which the messy plant's lots and stops come from their typed tables."""
+    output = str(tmp_path_factory.mktemp("cleaned"))
+    intake.clean_lots(spark, messy_plant, output)
+    intake.clean_stops(spark, messy_plant, output)
+    return PlantConfig(cleaned_in=output)
+
+
 @pytest.fixture(scope="session")
 def tiny_plant(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_plant(tmp_path_factory.mktemp("tiny"), **TABLES)

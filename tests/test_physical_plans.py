@@ -77,6 +77,20 @@ def test_only_the_needed_tabs_and_columns_are_read(verbose, messy_plant):
     assert columns["injection_log"] == {"row_seq", "day_text", "machine", "part_name", "log_qty"}
 
 
+def test_report_days_reach_the_scans_of_cleaned_tables(verbose, messy_plant, cleaned_config):
+    report = JOBS["weekly_oee_summary"](verbose, messy_plant, config=cleaned_config)
+    nodes = executed_nodes(report)
+    typed_scans = [node for node in nodes if node.startswith("FileScan") and "/clean/" in node]
+    assert len(typed_scans) == 2 and all(re.search(r"PushedFilters: .*In\(day", scan) for scan in typed_scans)
+    assert not {"lots", "stops"} & dict(scans(nodes)).keys()
+    assert_matches_statement(report, "weekly_oee_summary", messy_plant)
+
+
+@pytest.mark.parametrize("name", ["best_machines_per_part", "worst_machines_per_family"])
+def test_rankings_are_cut_before_the_shuffle(verbose, messy_plant, name):
+    assert any(re.match("WindowGroupLimit.*Partial", node) for node in executed_nodes(JOBS[name](verbose, messy_plant)))
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -34,6 +34,17 @@ def test_job_matches_its_statement_on_a_factory(spark, small_factory, side_by_si
     side_by_side(check)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["scheduled_full_refresh", "production_facts", "backfill_reports", "orphan_downtime", "changeover_downtime"],
+)
+def test_job_gives_the_same_from_cleaned_tables(spark, messy_plant, cleaned_config, side_by_side, name):
+    def check(name):
+        assert_matches_statement(JOBS[name](spark, messy_plant, config=cleaned_config), name, messy_plant)
+
+    side_by_side(check)
+
+
 @pytest.mark.parametrize("name", MAIN_JOBS)
 def test_job_copes_with_empty_tabs(spark, idle_plant, side_by_side, name):
     def check(name):
