@@ -7,54 +7,52 @@ long chain shrinks by a constant factor each time (Bögeholz, Brand and Todor, "
 component analysis", 2020). No component has to fit in one task.
 """
 
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.execution import materialize
 
-type _Batches = Iterator[pa.RecordBatch]
-
-
-def _local_contraction() -> Callable[[_Batches], _Batches]:
-    """The task function, built as a closure so that executors need not import this package."""
-
-    def contract(batches):
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
-        edges = pa.Table.from_batches(batches)
-        ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks).dictionary_encode()
-        end_ids = ends.indices.to_numpy()
-        hashes = np.empty(len(ends.dictionary), np.int64)
-        hashes[end_ids] = np.concatenate([edges["source_hash"].to_numpy(), edges["target_hash"].to_numpy()])
-
-        # Number the nodes by hash, hang each root under its lowest neighbour, flatten, and repeat.
-        by_hash = np.argsort(hashes, kind="stable")
-        source, target = np.argsort(by_hash)[end_ids].reshape(2, -1)
-        root = np.arange(len(hashes))
-        while (apart := root[source] != root[target]).any():
-            source, target = root[source[apart]], root[target[apart]]
-            np.minimum.at(root, np.maximum(source, target), np.minimum(source, target))
-            while (root != root[root]).any():
-                root = root[root]
-        nodes = ends.dictionary.take(by_hash)
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root), "root_hash": hashes[by_hash][root]})
-
-    return contract
-
-
-def _representatives(edges: DataFrame, step: int) -> DataFrame:
+# Task functions travel with their code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def merge_roots(root: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Given the lowest node that each node is connected with, return the same after adding these edges."""
+    root = root.copy()
+    while (apart := root[source] != root[target]).any():
+        source, target = root[source[apart]], root[target[apart]]
+        np.minimum.at(root, np.maximum(source, target), np.minimum(source, target))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node of a share of the edges the node with the lowest hash that this share connects it with."""
+    if not (filled := [batch for batch in batches if batch.num_rows]):
+        return
+    edges = pa.Table.from_batches(filled)
+    ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks).dictionary_encode()
+    end_ids = ends.indices.to_numpy()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[end_ids] = np.concatenate([edges["source_hash"].to_numpy(), edges["target_hash"].to_numpy()])
+    by_hash = np.argsort(hashes, kind="stable")
+    root = merge_roots(np.arange(len(hashes)), *np.argsort(by_hash)[end_ids].reshape(2, -1))
+    nodes = ends.dictionary.take(by_hash)
+    yield pa.record_batch({"node": nodes, "root": nodes.take(root), "root_hash": hashes[by_hash][root]})
+
+
+def _representatives(shares: DataFrame, step: int) -> DataFrame:
     """Map each ``node`` that has an edge to a ``component``: a node that it is connected with."""
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    # Rebalancing keeps a node's edges together, unless they are too many for one task.
-    shares = both_ways.hint("rebalance", "source").selectExpr(
-        "*", f"xxhash64({step}, source) AS source_hash", f"xxhash64({step}, target) AS target_hash"
-    )
-    offers = shares.mapInArrow(_local_contraction(), "node string, root string, root_hash bigint")
+    kind = shares.schema["source"].dataType.simpleString()
+    hashed = shares.selectExpr("*", *(f"xxhash64({step}, {end}) AS {end}_hash" for end in ("source", "target")))
+    offers = hashed.mapInArrow(_contract, f"node {kind}, root {kind}, root_hash bigint")
     return offers.groupBy("node").agg(F.min_by("root", "root_hash").alias("component"))
 
 
@@ -63,21 +61,24 @@ def _relabel(rows: DataFrame, column: str, representatives: DataFrame) -> DataFr
     return rows.join(moves, column, "left").withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph, given as text columns ``source`` and ``target``.
+def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
+    """Label the nodes of an undirected graph, given as text or integer columns ``source`` and ``target``.
 
     Returns ``node`` and ``component``, which is the same member for all nodes that are connected.
-    A node that is linked only to itself is left out.
+    A node that is linked only to itself is left out. The edges are counted before each step, and a
+    graph that has shrunk to ``edges_per_task`` is one share, which ends the contraction.
     """
     steps: list[DataFrame] = []
-    remaining = edges.where("source != target")
-    while not steps or not remaining.isEmpty():
-        steps.append(materialize(_representatives(remaining, len(steps))))
+    remaining = materialize(edges.select("source", "target").where("source != target"))
+    while remaining.count() > edges_per_task:
+        both_ways = remaining.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+        # Rebalancing keeps a node's edges together, unless they are too many for one task.
+        steps.append(materialize(_representatives(both_ways.hint("rebalance", "source"), len(steps))))
         contracted = _relabel(_relabel(remaining, "source", steps[-1]), "target", steps[-1])
         remaining = materialize(contracted.where("source != target").distinct())
 
     # Going backwards, each join is only as large as the graph of its step.
-    labels = steps.pop()
+    labels = materialize(_representatives(remaining.coalesce(1), len(steps)))
     while steps:
         labels = _relabel(steps.pop(), "component", labels)
     return labels
