@@ -21,9 +21,9 @@ BROADCAST_ENTRIES = 500_000
 Columns = Mapping[str, Any]
 
 
-def text_column() -> Column:
-    """The column ``text`` as valid UTF-8, with null as empty."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
+def text_column(source: Column | str = "text") -> Column:
+    """A column of texts as valid UTF-8, with null as empty."""
+    return F.coalesce(F.make_valid_utf8(source), F.lit("")).alias("text")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -37,7 +37,11 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def text_fields(
-    function: Callable[..., Columns], ddl: str, *more: Column, portion_bytes: int = PORTION_BYTES
+    function: Callable[..., Columns],
+    ddl: str,
+    *more: Column,
+    source: Column | str = "text",
+    portion_bytes: int = PORTION_BYTES,
 ) -> dict[str, Column]:
     """The columns ``ddl``, as ``function(texts, *more)`` computes them from Arrow arrays, one value per text."""
     schema = arrow_schema(ddl)
@@ -49,18 +53,22 @@ def text_fields(
         ]
         return pa.concat_arrays(results or [pa.array([], pa.struct(schema))])
 
-    result = F.arrow_udf(by_portions, ddl)(text_column(), *more)
+    result = F.arrow_udf(by_portions, ddl)(text_column(source), *more)
     return {name: result[name] for name in schema.names}
 
 
+def text_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows, about ``PORTION_BYTES`` of ``text`` at a time."""
+    for batch in batches:
+        yield from (batch[part] for part in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES))
+
+
 def flat_map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
     """Any number of rows ``ddl`` for each portion of ``rows``, whose ``text`` is never null."""
     schema = arrow_schema(ddl)
 
     def by_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
-                yield pa.RecordBatch.from_pydict(function(batch[part]), schema)
+        return (pa.RecordBatch.from_pydict(function(portion), schema) for portion in text_portions(batches))
 
     return rows.mapInArrow(by_portions, ddl)
 

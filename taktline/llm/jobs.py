@@ -8,10 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.execution import fence, materialize
-from taktline.llm import bpe, decontamination, language, near_duplicates, quality_rules, repeated_passages
+from taktline.llm import (
+    bpe,
+    decontamination,
+    language,
+    licenses,
+    lm_scoring,
+    near_duplicates,
+    quality_model,
+    quality_rules,
+    repeated_passages,
+)
+from taktline.llm.license_signatures import BASE_SIGNATURES
 from taktline.llm.text_statistics import STATISTICS, with_text_statistics
 from taktline.sources.tables import table_path
 
+TOXIC, POOR, GOOD = 0, 1, 2
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -28,6 +41,17 @@ def corpus_language_network(docs: DataFrame) -> language.ByteNetwork:
     return language.fit_language_network(docs.where(~held_out(4)))
 
 
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade on the scale toxic, poor, good. It is kept if it is more likely good than not.
+
+    The labels give the ratings; a label whose nulls leave the grade open gives none.
+    """
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    grade = f"CASE WHEN toxic > 0 THEN {TOXIC} WHEN toxic = 0 THEN decode(quality > 0, true, {GOOD}, false, {POOR}) END"
+    model = quality_model.fit_quality_model(docs, labels.selectExpr("doc_id", f"{grade} AS grade"))
+    return quality_model.with_grades(docs, model, GOOD).select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles with a Jaccard similarity of 0.8 or more."""
     return near_duplicates.near_duplicate_groups(read_corpus_table(spark, folder, "documents")).drop("n_rows")
@@ -57,6 +81,29 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("doc_id", *STATISTICS[:5], "base_failed", "kept", "rejected_by")
 
 
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence labels, and how often and where it has one of the four plain licence names."""
+    scanned = licenses.with_licenses(read_corpus_table(spark, folder, "documents"))
+    base = F.filter("detections", lambda detection: detection["signature"] < len(BASE_SIGNATURES))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base["label"], "licenses")), ",").alias("labels"),
+        "score",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the corpus, and under their unigrams."""
+    docs = read_corpus_table(spark, folder, "documents")
+    scored = lm_scoring.score_documents(docs, lm_scoring.fit_language_model(docs.where(~held_out(7))))
+    return scored.select("doc_id", held_out(7).alias("held_out"), *scored.columns[1:])
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. The held-out quarter shows how far to trust the predictions."""
     docs = read_corpus_table(spark, folder, "documents")

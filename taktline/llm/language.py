@@ -133,7 +133,7 @@ def fit_language_network(
         starts = offsets[rows] + random.integers(lengths[rows] - sizes + 1)
         return network.gradients(_windows(data, starts, sizes), labels[rows])
 
-    adam(network.parameters, minibatch_gradients, steps, rate=0.02)
+    adam(network.parameters, minibatch_gradients, steps, rates=[0.02] * len(network.parameters))
     return network
 
 

@@ -29,7 +29,7 @@ from taktline.llm.words import split_words
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text in rising order, end to end, and how many each text has."""
-    words = split_words(texts, lower=True)
+    words = split_words(texts).lower()
     counts = np.minimum(words.counts, np.maximum(words.counts - width + 1, 1))
     # Blanks after each text make the whole of a short one its only shingle.
     firsts = words.bounds[:-1] + (width - 1) * np.arange(len(texts))

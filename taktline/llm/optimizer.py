@@ -6,17 +6,17 @@ import numpy as np
 
 
 def adam(
-    parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float
+    parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rates: Sequence[float]
 ) -> None:
-    """Minimize a loss by changing ``parameters`` in place, at a rate that falls linearly to zero.
+    """Minimize a loss by changing ``parameters`` in place, each at its own rate, which falls linearly to zero.
 
     ``gradients`` returns one array per parameter, for their current values (Kingma and Ba, "Adam", 2015).
     """
     means = [np.zeros_like(parameter) for parameter in parameters]
     squares = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(1, steps + 1):
-        size = rate * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for parameter, gradient, mean, square in zip(parameters, gradients(), means, squares, strict=True):
+        size = (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        for parameter, gradient, mean, square, rate in zip(parameters, gradients(), means, squares, rates, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
-            parameter -= size * mean / (np.sqrt(square) + 1e-8)
+            parameter -= rate * size * mean / (np.sqrt(square) + 1e-8)

@@ -1,6 +1,7 @@
 """The words of many texts at once. A word is a run of anything but ASCII white space."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -24,6 +25,10 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.bounds)
 
+    def lower(self) -> Self:
+        """The same words with A-Z, and no other letters, in lower case."""
+        return replace(self, data=self.data + (self.data - ord("A") < 26) * np.uint8(32))
+
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of all bytes of each word, which are read eight at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
@@ -38,11 +43,9 @@ class Words:
         return hashes + lengths.view(np.uint64)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of texts; ``lower`` first turns A-Z, and no other letters, into lower case."""
+def split_words(texts: pa.Array) -> Words:
+    """Find the words of an array of texts without nulls."""
     data, offsets = from_binary(texts)
-    if lower:
-        data = data + (data - ord("A") < 26) * np.uint8(32)
     inside = (data != ord(" ")) & (data - ord("\t") > 4)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
