@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType
 from taktline.llm.frames import Columns, text_fields
 
 _CANONICAL = "fingerprint string, layout string, turns array<struct<role: string, text: string>>"
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def _values(node: Any, path: str) -> list[Any]:
@@ -154,7 +155,7 @@ def with_canonical_turns(records: DataFrame, column: str = "record", layouts: Se
     fingerprint, so that such records can be counted by schema, but has a null layout and null turns. All
     three are null for a record that is null or no JSON.
     """
-    source = F.col(column) if records.schema[column].dataType == StringType() else F.to_json(column)
+    source = F.col(column) if records.schema[column].dataType == StringType() else F.to_json(column, _WITH_NULLS)
     chosen: dict[str, Layout | None] = {}
     return records.withColumns(text_fields(lambda texts: _convert(texts, layouts, chosen), _CANONICAL, source=source))
 
