@@ -1,7 +1,8 @@
 """Figures and days as the published sheets show them. Null stays null.
 
 ``format_number`` with a pattern rounds the exact binary value half-even, which ``format_string``
-does not. Adding zero first removes the sign of a negative zero.
+does not. But it knows only about 17 digits, so larger figures are expanded here. Adding zero first
+removes the sign of a negative zero.
 """
 
 from pyspark.sql import Column
@@ -9,21 +10,44 @@ from pyspark.sql import functions as F
 
 # The Spanish initials of Monday to Friday.
 _WEEKDAY_INITIALS = "LMXJV"
+_LIMB = 1_000_000_000
+
+
+def _whole_digits(whole: str) -> str:
+    """SQL for all digits of a large whole double: its mantissa, in limbs of nine digits, doubled again and again."""
+    doublings = f"greatest(int(log2({whole})) - 55, 0)"
+    limbs = f"concat(array(bigint({whole} / pow(2, {doublings}))), array_repeat(0L, 35))"
+    # The first step only spreads the mantissa over the limbs.
+    scaled = "limb * if(step = 0, 1, 2) + done.carry"
+    doubled = f"""aggregate(limbs, (array_repeat(0L, 0) AS low, 0L AS carry),
+        (done, limb) -> (array_append(done.low, ({scaled}) % {_LIMB}) AS low, ({scaled}) DIV {_LIMB} AS carry)).low"""
+    expanded = f"reverse(aggregate(sequence(0, {doublings}), {limbs}, (limbs, step) -> {doubled}))"
+    return f"ltrim('0', array_join(transform({expanded}, limb -> lpad(limb, 9, '0')), ''))"
+
+
+def _digits(value: str, decimals: bool) -> str:
+    """SQL for a double with two decimals or none. From 10^12 on it has so few bits of fraction that cents are exact."""
+    size = f"abs({value})"
+    cents = f"int(rint({size} % 1 * 100))"
+    fraction = f"'.', lpad({cents} % 100, 2, '0')" if decimals else "''"
+    large = f"concat(if({value} < 0, '-', ''), {_whole_digits(f'({size} - {size} % 1 + {cents} DIV 100)')}, {fraction})"
+    small = f"format_number({value} + 0D, '{'0.00' if decimals else '0'}')"
+    return f"if({size} >= 1e12 AND {size} < double('inf'), {large}, {small})"
 
 
 def percent_text(ratio: str) -> Column:
     """A fraction as a percentage with two decimals: ``67.50%``."""
-    return F.expr(f"concat(format_number({ratio} * 100 + 0D, '0.00'), '%')")
+    return F.expr(f"concat({_digits(f'{ratio} * 100', decimals=True)}, '%')")
 
 
 def hours_text(hours: str) -> Column:
     """Hours with two decimals and no thousands separator: ``1234.50``."""
-    return F.expr(f"format_number({hours} + 0D, '0.00')")
+    return F.expr(_digits(hours, decimals=True))
 
 
 def count_text(count: str) -> Column:
     """A quantity as a whole number."""
-    return F.expr(f"format_number(rint({count}) + 0D, '0')")
+    return F.expr(_digits(f"rint({count})", decimals=False))
 
 
 def day_label(day: str) -> Column:

@@ -123,6 +123,8 @@ def test_business_calendar_agrees_with_numpy(evaluate):
 def test_report_text_has_pythons_digits(evaluate):
     generator = random.Random(1)
     values = [step / 1000 for step in range(-3000, 30_000)] + [generator.uniform(-1e7, 1e7) for _ in range(2000)]
+    values += [generator.uniform(-10, 10) * 10.0**power for power in [*range(10, 20)] * 30 + [*range(20, 305)]]
+    values += [1e23, 2.0**53, 2.0**63, 1e15 + 0.125, 1e12 + 0.999, 1e12 - 0.001]
     assert evaluate(hours_text("x"), values) == [f"{value:.2f}" for value in values]
     assert evaluate(percent_text("x"), values) == [f"{value * 100:.2f}%" for value in values]
     assert evaluate(count_text("x"), values) == [str(round(value)) for value in values]
