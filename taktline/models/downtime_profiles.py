@@ -3,37 +3,34 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from taktline.algorithms.ordering import sort_into_chunks, with_preceding
 from taktline.execution import fence, materialize, run_together
 
-# k-means gets this many dimensions. The commonest reasons have one each; if there are more reasons,
-# the rare ones share them by hash. The distances that are reported are always over all reasons.
-_DIMENSIONS = 128
 # k-means can settle in a poor optimum, so the best of several starts is taken.
 _SEEDS = (1, 2, 3, 4)
 
 
 def _assign_clusters(shares: DataFrame, n_clusters: int) -> DataFrame:
-    weights = shares.groupBy("reason").agg(F.sum("n").alias("n"))
-    common = [row.reason for row in weights.orderBy(F.desc("n"), "reason").take(_DIMENSIONS)]
-    if not common:
+    """Every reason has a dimension of its own, and a machine's sparse vector holds only the reasons that it has."""
+    reasons = sort_into_chunks(shares.select("reason").distinct(), "reason").withColumn("whole", F.lit(True))
+    if not (n_reasons := reasons.count()):
         return shares.selectExpr("machine_key", "0 AS cluster_no")
-    dimension = f"int(nvl(nullif(array_position(common, reason), 0) - 1, pmod(xxhash64(reason), {len(common)})))"
-    profiles = (
-        shares.withColumn("common", F.lit(common))
-        .groupBy("machine_key", F.expr(f"{dimension} AS dimension"))
-        .agg(F.expr("sum(n) / max(n_stops) AS share"))
-        .groupBy("machine_key")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS shares"))
-        .selectExpr("machine_key", f"transform(sequence(0, {len(common) - 1}), i -> nvl(shares[i], 0D)) AS features")
-        .withColumn("features", array_to_vector(F.col("features")))
-    )
-    stored = materialize(profiles)
-    fits = (partial(KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit, stored) for seed in _SEEDS)
-    best = min(run_together(shares.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    dimensions = with_preceding(reasons, ["whole"], sums={"dimension": "1"}).select("reason", "dimension")
+    entries = F.expr("sort_array(collect_list(struct(dimension, share))) AS entries")
+    # Spark has no function that makes a sparse vector, but it reads one from JSON.
+    vector = F.expr(f"to_json((0 AS type, {n_reasons} AS size, entries.dimension AS indices, entries.share AS values))")
+    features = F.from_json(F.concat(F.lit("["), vector, F.lit("]")), ArrayType(VectorUDT()))[0].alias("features")
+    profiles = shares.join(dimensions, "reason").groupBy("machine_key").agg(entries)
+    stored = materialize(profiles.select("machine_key", features))
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    starts = (KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no", solver="row") for seed in _SEEDS)
+    fits = run_together(shares.sparkSession, *(partial(start.fit, stored) for start in starts))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(stored).select("machine_key", "cluster_no")
 
 

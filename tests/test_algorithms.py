@@ -75,10 +75,11 @@ def test_runs_are_merged_across_any_number_of_days(scattered):
     assert_same_rows(rows_of(result, "key", "start_s", "run_start_s"), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_small_groups(scattered):
+@pytest.mark.parametrize("edges_per_task", [5, 1000])
+def test_components_of_a_long_chain_a_hub_and_small_groups(scattered, edges_per_task):
     chain, spokes = [f"c{n:03d}" for n in range(400)], [f"s{n}" for n in range(200)]
     edges = [*pairwise(chain), *((spoke, "") for spoke in spokes), ("ñ", "n"), ("n", "ñ"), ("ñ", "n"), ("x", "x")]
-    labels = connected_components(table_of(scattered, "source target", edges))
+    labels = connected_components(table_of(scattered, "source target", edges), edges_per_task)
     members = defaultdict(set)
     for node, component in rows_of(labels, "node", "component"):
         members[component].add(node)

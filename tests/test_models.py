@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from taktline.config import DEFAULT_SPLIT_DAY
@@ -199,3 +200,29 @@ def test_equal_profiles_share_a_cluster_even_if_there_is_only_one(spark, tmp_pat
     stops = [("5/1/2024", machine, "P1", "60", "Ajuste") for machine in ["B 1"] * 20 + ["B 2"] * 31 + ["B 3"] * 19]
     result = models.cluster_downtime_profiles(spark, write_plant(tmp_path, stops=stops))
     assert_same_rows(rows_of(result), [("B1", 20, "AJUSTE", 0, 0), ("B2", 31, "AJUSTE", 0, 0)])
+
+
+@pytest.mark.parametrize(("n_profiles", "n_shared"), [(2, 30), (3, 6), (3, 200)])
+def test_few_profiles_that_differ_only_in_rare_reasons_are_told_apart(spark, tmp_path, n_profiles, n_shared):
+    stops = [
+        ("5/1/2024", f"M{profile}-{copy}", "P1", "60", reason)
+        for profile in range(n_profiles)
+        for copy in range(5)
+        for reason in [*(f"Common {n}" for n in range(n_shared)), f"Rare {profile}"] * 4
+    ]
+    rows = rows_of(models.cluster_downtime_profiles(spark, write_plant(tmp_path, stops=stops)))
+    groups = {(machine[:2], cluster_no) for machine, _, _, cluster_no, _ in rows}
+    assert len(groups) == len({cluster_no for _, cluster_no in groups}) == n_profiles
+    assert max(distance for *_, distance in rows) < 1e-6
+
+
+def test_rate_estimates_do_not_see_the_standards_of_their_own_keys(spark, small_factory, tmp_path):
+    before = models.estimate_missing_standards(spark, small_factory)
+    hidden = {key for (key,) in rows_of(before, "standard_key")}
+    rows = stated("typed_standards", small_factory)
+    doubled = {row.row_seq: str(2 * row.gph) for row in rows.itertuples() if row.standard_key in hidden}
+    lots, standards = (pq.read_table(f"{small_factory}/{name}.parquet") for name in ("lots", "standards"))
+    altered = [row | {"gph": doubled.get(row["row_seq"], row["gph"])} for row in standards.to_pylist()]
+    after = models.estimate_missing_standards(spark, write_plant(tmp_path, lots=lots, standards=altered))
+    assert set(rows_of(before, "rated_per_h")) != set(rows_of(after, "rated_per_h"))
+    assert_same_rows(*(rows_of(result, "standard_key", "predicted_per_h") for result in (before, after)))
