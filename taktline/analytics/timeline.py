@@ -48,6 +48,15 @@ def episodes(stops: DataFrame) -> DataFrame:
     )
 
 
+def covered_seconds(stops: DataFrame) -> DataFrame:
+    """Per machine and day, the seconds that at least one stop covers. A stop past midnight covers both days."""
+    pieces = split_spans(_as_spans(stops.withColumn("start_s", epoch_second("started_at"))), DAY_S)
+    day = F.expr(f"date_from_unix_date(int(period_start_s DIV {DAY_S})) AS day")
+    starts = pieces.groupBy("machine_key", day, F.col("from_s").alias("start_s")).agg(F.max("to_s").alias("end_s"))
+    not_yet_covered = F.expr("sum(greatest(end_s - greatest(start_s, reach_s), 0)) AS covered_s")
+    return label_runs(starts, ["machine_key", "day"]).groupBy("machine_key", "day").agg(not_yet_covered)
+
+
 def downtime_by_hour(stops: DataFrame, roster: DataFrame) -> DataFrame:
     """Spread every stop over the clock hours that it covers, and total them per family."""
     per_machine = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taktline.analytics.timeline import covered_seconds
 from taktline.execution import fence, lookup
 from taktline.functions.text import compacted
 from taktline.operators.facts import attach_downtime, downtime_to_hours
@@ -44,15 +45,17 @@ def orphan_downtime(stops: DataFrame, lots: DataFrame) -> DataFrame:
 def unexplained_downtime(lots: DataFrame, stops: DataFrame) -> DataFrame:
     """Per machine-day with lots, how much of their non-running time the stop messages account for.
 
-    Availability comes from the lots and its explanation from the stops. Where ``explained_share``
-    is far from 1, a ranking of stop reasons says little about why availability was lost.
+    ``covered_s`` counts each second once, however many messages repeat or overlap on it. What they
+    cover beyond the idle time is ``excess_s``. Where ``explained_share`` is far below 1, a ranking of
+    stop reasons says little about why availability was lost.
     """
-    both = lots.selectExpr("machine_key", "day", "greatest(process_s - net_s, 0D) AS idle_s", "0D AS reported_s").union(
-        stops.selectExpr("machine_key", "day", "NULL", "greatest(stop_s, 0D)")
-    )
-    days = both.groupBy("machine_key", "day").agg(*(F.sum(name).alias(name) for name in ("idle_s", "reported_s")))
-    return days.where("idle_s IS NOT NULL").selectExpr(
-        "*", "idle_s - reported_s AS unexplained_s", "try_divide(reported_s, idle_s) AS explained_share"
+    idle = lots.groupBy("machine_key", "day").agg(F.expr("sum(greatest(process_s - net_s, 0D)) AS idle_s"))
+    days = idle.join(covered_seconds(stops), ["machine_key", "day"], "left").fillna(0, ["covered_s"])
+    return days.selectExpr(
+        "*",
+        "greatest(idle_s - covered_s, 0D) AS unexplained_s",
+        "greatest(covered_s - idle_s, 0D) AS excess_s",
+        "try_divide(least(covered_s, idle_s), idle_s) AS explained_share",
     )
 
 
