@@ -10,11 +10,11 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 
 from taktline.config import DEFAULT_RUN_AT, PlantConfig
+from taktline.incremental.imports import import_exports
 from taktline.plans.catalog import JOBS
 from taktline.session import build_session
 from taktline.sinks.sheets import SHEET_FORMATS
 from taktline.sources.defaults import write_default_tables
-from taktline.sources.exports import import_export
 from taktline.sources.tabs import TABS, MissingColumnsError
 
 
@@ -67,9 +67,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _import_exports(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    for name, tab in TABS.items():
-        path = f"{arguments.exports}/{name}.{arguments.file_format}"
-        import_export(spark, path, tab, arguments.folder, arguments.loaded_at, arguments.file_format)
+    import_exports(spark, arguments.exports, arguments.folder, arguments.loaded_at, arguments.file_format)
     write_default_tables(spark, arguments.folder)
 
 
@@ -89,10 +87,10 @@ def _parser() -> argparse.ArgumentParser:
             default = "now" if option.default is DEFAULT_RUN_AT else None
             run.add_argument("--" + option.name.replace("_", "-"), default=default, **_JOB_OPTIONS[option.name])
 
-    load = commands.add_parser("import", help="build an input folder from exports of the four tabs")
+    load = commands.add_parser("import", help="build or update an input folder from exports of the four tabs")
     load.set_defaults(command=_import_exports)
     load.add_argument("exports", help="folder with lots.csv, stops.csv, standards.csv and injection_log.csv")
-    load.add_argument("folder", help="input folder that does not have the tabs yet")
+    load.add_argument("folder", help="input folder; the tabs that it has are replaced")
     load.add_argument("--loaded-at", type=datetime.fromisoformat, required=True, help="plant time of the export")
     load.add_argument("--file-format", choices=["csv", "parquet"], default="csv", help="format of the exports")
     return parser

@@ -37,6 +37,9 @@ class PlantConfig:
             facts. ``None`` uses the entry's own day; ``("M/d/yyyy",)`` matches month-first.
         cleaned_in: The ``output`` folder of ``clean_lots`` and ``clean_stops``. If it is set, jobs
             take the kept lots and stops from there, as of that run, instead of parsing the tabs.
+        store_period_days: Days in one partition of a new stored table that merges or streams update.
+        store_buckets: Partitions into which such a table hashes the keys of each period. An update
+            rewrites the partitions that it touches, so a large plant wants one day and many buckets.
     """
 
     min_net_s: float = 0
@@ -53,6 +56,8 @@ class PlantConfig:
     date_forms: tuple[str, ...] = MIXED_DATE_FORMS
     log_key_date_forms: tuple[str, ...] | None = None
     cleaned_in: str | None = None
+    store_period_days: int = 7
+    store_buckets: int = 8
 
     def __post_init__(self) -> None:
         limits = (self.min_net_s, self.max_stop_s, self.process_cap_s, self.shift_h, self.seconds_above_h or 0)
@@ -60,6 +65,8 @@ class PlantConfig:
             raise ValueError("Limits in seconds and hours must be finite numbers and not negative.")
         if not all(isinstance(days, int) and days > 0 for days in (self.daily_window, self.weekly_window)):
             raise ValueError("A report window must have at least one day.")
+        if not all(isinstance(size, int) and size > 0 for size in (self.store_period_days, self.store_buckets)):
+            raise ValueError("store_period_days and store_buckets must be whole numbers above 0.")
         if not (isinstance(self.close_hour, int) and 0 <= self.close_hour <= 24):
             raise ValueError("close_hour must be a whole hour from 0 to 24.")
 

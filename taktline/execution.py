@@ -5,10 +5,16 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from taktline import files
+from taktline.functions.text import identifier
+
+_SCRATCH: ContextVar[list[DataFrame]] = ContextVar("scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which all executors share.
@@ -37,7 +43,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _SCRATCH.get([]).append(stored)
+    return stored
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove, when a ``with`` block ends, what was materialized in it, so that a long job leaves nothing behind."""
+    made: list[DataFrame] = []
+    outer = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        for stored in made:
+            files.discard(stored.sparkSession, stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
 
 
 @contextmanager
@@ -57,8 +78,8 @@ def fence(df: DataFrame, *columns: str) -> DataFrame:
     on a parsed cell no longer repeats the parsing, and branches that start from the same frame keep
     identical plans, so Spark scans and shuffles their input once.
     """
-    names = df.columns
-    fenced = columns or names
+    names = [identifier(name) for name in df.columns]
+    fenced = [identifier(name) for name in columns] or names
     others = [name for name in names if name not in fenced]
     return df.selectExpr(*others, f"inline(array(struct({', '.join(fenced)})))")
 
@@ -75,5 +96,5 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results; any failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -3,22 +3,27 @@
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taktline import files
+from taktline.execution import materialize, run_together, scratch
 from taktline.functions.dates import time_literal
-from taktline.incremental.deliveries import Ledger
 from taktline.operators.as_of import first_rows_over_time, machine_days_as_of
 from taktline.operators.calendar import expand_business_window, with_report_cutoff
+from taktline.operators.downtime import aggregate_downtime
 from taktline.operators.layout import METRICS
+from taktline.operators.lots import FACT_GRAIN, OEE_MEASURES, aggregate_lots
 from taktline.operators.reports import densify_machine_days, sightings
 from taktline.operators.standards import STANDARD_VALUES
 from taktline.plant import Plant
 
 _REPORT_SCHEMA = "run_id bigint, machine string, day date, " + ", ".join(f"{name} double" for name in METRICS)
 _REPORT_COLUMNS = ("run_id", "machine", "day", *METRICS)
+_BROADCAST_RUNS = 1_000_000
 
 
 class Run(NamedTuple):
@@ -29,6 +34,39 @@ class Run(NamedTuple):
     days: Sequence[date]
 
 
+class Arrivals(NamedTuple):
+    """The tabs, summed per key and stretch of time between two runs. Every run sees a sum whole or not at all."""
+
+    lots: DataFrame
+    stops: DataFrame
+    entries: DataFrame
+    standards: DataFrame
+
+
+def sum_arrivals(plant: Plant, run_times: DataFrame) -> Arrivals:
+    """Scan each tab once. ``loaded_at`` moves on to the next ``plant_time`` of its day, or else to midnight."""
+    by_date = run_times.groupBy(F.expr("date(plant_time) AS arrived")).agg(F.expr("collect_set(plant_time) AS times"))
+    by_date = materialize(by_date)
+    # There is at most one entry per run.
+    by_date = F.broadcast(by_date) if run_times.count() <= _BROADCAST_RUNS else by_date
+    next_look = F.expr("nvl(array_min(filter(times, time -> loaded_at <= time)), CAST(arrived + 1 AS TIMESTAMP_NTZ))")
+
+    def coarsened(rows: DataFrame, *columns: str) -> DataFrame:
+        timed = rows.withColumn("arrived", F.to_date("loaded_at")).join(by_date, "arrived", "left")
+        return timed.select(next_look.alias("loaded_at"), *columns)
+
+    entries = coarsened(plant.entries, "day", "injection_key", "row_seq", "machine", "log_qty")
+    sums = (
+        aggregate_lots(coarsened(plant.lots, *FACT_GRAIN, *OEE_MEASURES), by=["loaded_at"]),
+        aggregate_downtime(coarsened(plant.stops, "day", "production_key", "stop_s"), by=["loaded_at", "day"]),
+        entries.groupBy("loaded_at", "day", "injection_key").agg(
+            *map(F.expr, ("min(row_seq) AS row_seq", "min_by(machine, row_seq) AS machine", "sum(log_qty) AS log_qty"))
+        ),
+        plant.standard_rows,
+    )
+    return Arrivals(*run_together(run_times.sparkSession, *(partial(materialize, rows) for rows in sums)))
+
+
 def _time_array(times: Iterable[datetime]) -> str:
     return f"array({', '.join(map(time_literal, sorted(set(times))))})"
 
@@ -38,14 +76,14 @@ def _first_seen(times: str) -> Column:
     return F.expr(f"get(filter({times}, time -> loaded_at <= time), 0)")
 
 
-def _machines_seen(plant: Plant, times: str) -> DataFrame:
+def _machines_seen(sums: Arrivals, times: str) -> DataFrame:
     """Which machines each ``as_of`` had seen on any day.
 
     A name in the log can also vanish again: a late entry that stands higher in the sheet replaces
     the spelling of its key.
     """
-    first_lots = plant.lots.groupBy("machine").agg(F.min("loaded_at").alias("valid_from"))
-    spellings = first_rows_over_time(plant.entries, "injection_key", ["machine"], _first_seen(times))
+    first_lots = sums.lots.groupBy("machine").agg(F.min("loaded_at").alias("valid_from"))
+    spellings = first_rows_over_time(sums.entries, "injection_key", ["machine"], _first_seen(times))
     periods = sightings(first_lots, "sensor", "valid_from", "NULL AS valid_to").union(
         sightings(spellings, "log", "valid_from", "valid_to").distinct()
     )
@@ -63,12 +101,12 @@ def _times_of_day(runs: Sequence[Run]) -> Column:
     return F.expr(f"map({entries})[day]")
 
 
-def reports_as_of(plant: Plant, runs: Sequence[Run]) -> DataFrame:
+def reports_as_of(plant: Plant, sums: Arrivals, runs: Sequence[Run]) -> DataFrame:
     """The reports of a batch of runs, computed together. Runs at the same instant share their work."""
     times = _time_array(run.plant_time for run in runs)
-    standards = first_rows_over_time(plant.standard_rows, "standard_key", STANDARD_VALUES, _first_seen(times))
+    standards = first_rows_over_time(sums.standards, "standard_key", STANDARD_VALUES, _first_seen(times))
     machine_days = machine_days_as_of(
-        plant.lots, plant.stops, plant.entries, standards, plant.roster, _times_of_day(runs), plant.config
+        sums.lots, sums.stops, sums.entries, standards, plant.roster, _times_of_day(runs), plant.config
     )
     cells = ", ".join(
         f"struct({run.run_id}L AS run_id, {time_literal(run.plant_time)} AS as_of, DATE '{day}' AS day)"
@@ -76,7 +114,7 @@ def reports_as_of(plant: Plant, runs: Sequence[Run]) -> DataFrame:
         for day in run.days
     )
     grid = plant.roster.selectExpr("*", f"inline(array({cells}))")
-    reports = densify_machine_days(machine_days, grid, _machines_seen(plant, times), plant.config, by=["as_of"])
+    reports = densify_machine_days(machine_days, grid, _machines_seen(sums, times), plant.config, by=["as_of"])
     return reports.selectExpr(*_REPORT_COLUMNS)
 
 
@@ -90,13 +128,13 @@ class ReportArchive:
     def __init__(self, spark: SparkSession, folder: str, runs_per_batch: int = 128):
         self._spark = spark
         self._reports = f"{folder}/reports"
-        self._finished = Ledger(spark, f"{folder}/finished_runs")
+        self._finished = f"{folder}/finished_runs"
         self._runs_per_batch = runs_per_batch
 
     def complete(self, plant: Plant, runs: DataFrame) -> None:
         """Build the reports of those ``runs`` (``run_id``, ``run_at``) that are not, or no longer, stored."""
-        if done := self._finished.deliveries():
-            finished = self._finished.read().where(f"delivery <= {done[-1]}")
+        if self._has_reports():
+            finished = self._spark.read.parquet(self._finished)
             still_stored = self.read().select("run_id").distinct()
             runs = runs.join(finished.join(still_stored, "run_id"), "run_id", "anti")
         self.replace(plant, runs)
@@ -105,16 +143,17 @@ class ReportArchive:
         """Build the reports of ``runs`` anew, leaving those of all other runs as they are."""
         windows = expand_business_window(with_report_cutoff(runs, plant.config), plant.config.daily_window)
         waiting = windows.groupBy("run_id", "plant_time").agg(F.collect_list("day").alias("days"))
-        batch = self._next_batch(waiting)
-        while batch:
-            self._store(reports_as_of(plant, batch), batch)
-            if len(batch) < self._runs_per_batch:
-                break
-            batch = self._next_batch(waiting.where(f"run_id > {batch[-1].run_id}"))
+        if not (batch := self._next_batch(waiting)):
+            return
+        with scratch():
+            sums = sum_arrivals(plant, waiting)
+            while batch:
+                self._store(reports_as_of(plant, sums, batch), batch)
+                batch = self._next_batch(waiting.where(f"run_id > {batch[-1].run_id}"))
 
     def read(self) -> DataFrame:
         """All stored reports."""
-        if not self._finished.deliveries():
+        if not self._has_reports():
             return self._spark.createDataFrame([], _REPORT_SCHEMA)
         return self._spark.read.schema(_REPORT_SCHEMA).parquet(self._reports).selectExpr(*_REPORT_COLUMNS)
 
@@ -122,7 +161,10 @@ class ReportArchive:
         writer = reports.hint("rebalance", "run_id").write.partitionBy("run_id")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._reports)
         run_ids = ", ".join(f"({run.run_id}L)" for run in runs)
-        self._finished.record(self._finished.next_delivery(), self._spark.sql(f"VALUES {run_ids} AS runs(run_id)"))
+        self._spark.sql(f"VALUES {run_ids} AS runs(run_id)").coalesce(1).write.mode("append").parquet(self._finished)
+
+    def _has_reports(self) -> bool:
+        return bool(files.find(self._spark, f"{self._finished}/*.parquet"))
 
     def _next_batch(self, waiting: DataFrame) -> list[Run]:
         return [Run(*row) for row in waiting.orderBy("run_id").take(self._runs_per_batch)]

@@ -6,75 +6,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
-from taktline.execution import run_together
-from taktline.incremental.deliveries import Ledger, WeeklyTable, in_weeks, weeks_of
+from taktline.execution import materialize, run_together, scratch
+from taktline.functions.text import quoted
+from taktline.incremental.tables import MergedTable
 from taktline.operators.cleaning import keep_lots, keep_stops, with_lot_keys
 from taktline.operators.downtime import aggregate_downtime
-from taktline.operators.facts import production_facts
+from taktline.operators.facts import FACT_COLUMNS, downtime_to_hours, production_facts
 from taktline.operators.lots import FACT_GRAIN, aggregate_lots, merge_lot_totals
 from taktline.operators.standards import dedupe_standards, key_standards
+from taktline.sources.tabs import LOT_MEASURES
 
-_FACT_SCHEMA = """
+_STORED_SCHEMA = """
     day date, machine string, part_spelling string, part_code string, production_key string,
     qty double, net_s double, process_s double, planned_stops double, unplanned_stops double,
     short_stops double, setup double, stop_h double, standard_key string,
-    gph string, mul string, divisor string, part_name string, injection_key string
+    gph string, mul string, divisor string, part_name string, injection_key string,
+    n_lots bigint, uncapped_process_s double, stop_s double, change string, delivery bigint
 """
 
 # The columns by which a fact is judged to have changed.
 _COMPARED_MEASURES = ("qty", "net_s", "process_s", "stop_h")
 _COMPARED_LABELS = ("gph", "mul", "part_name")
-COMPARED_COLUMNS = (*FACT_GRAIN, *_COMPARED_MEASURES, *_COMPARED_LABELS)
+_TOLERANCE = 1e-6
 
 
 class FactStore:
-    """The fact table in ``<folder>/facts``, next to the partial sums that it is built from.
+    """The fact table in ``<folder>/facts``.
 
-    The sums are neither capped nor rounded, and include stops that still wait for their lot. Facts
-    are thus the same as from one run over all rows, however these were cut into deliveries. Only
-    one process may write to a store at a time.
+    Beside its figures a fact keeps its sums, neither capped nor rounded, and a row without a machine keeps the
+    stops that still wait for their lot. Facts are thus the same as from one run over all rows, however these were
+    cut into deliveries. They are bucketed by the letters and digits of machine and part, on which the production
+    key and the standard key agree, so a new standard touches a single bucket.
     """
 
     def __init__(self, spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG):
-        self._spark = spark
-        self._config = config
-        self._facts = WeeklyTable(spark, f"{folder}/facts", _FACT_SCHEMA)
-        self._lot_sums = Ledger(spark, f"{folder}/lot_sums")
-        self._stop_sums = Ledger(spark, f"{folder}/stop_sums")
-        self._standards = Ledger(spark, f"{folder}/standards")
-        self._receipts = Ledger(spark, f"{folder}/receipts")
+        self._spark, self._folder, self._config = spark, folder, config
+        names = f"translate(substr(production_key, 12), upper({quoted(config.standard_key_separator)}), '')"
+        key = f"regexp_replace({names}, '[^A-Z0-9]', '')"
+        self._facts = MergedTable(spark, f"{folder}/facts", _STORED_SCHEMA, key, config=config)
 
     def is_empty(self) -> bool:
-        """Whether no :meth:`merge` has been completed yet."""
-        return not self._receipts.deliveries()
+        """Whether nothing has been merged yet."""
+        return self._facts.journal.last_delivery() < 0
 
     def read(self) -> DataFrame:
         """The stored facts."""
-        return self._facts.read()
+        return self._facts.read().where("machine IS NOT NULL").select(*FACT_COLUMNS)
+
+    def changes(self) -> DataFrame:
+        """The stored facts, each marked as ``inserted``, ``updated`` or ``unchanged`` by the latest merge."""
+        change = f"if(delivery = {self._facts.journal.last_delivery()}, change, 'unchanged') AS change"
+        facts = self._facts.read().where("machine IS NOT NULL")
+        return facts.selectExpr(*FACT_GRAIN, *_COMPARED_MEASURES, *_COMPARED_LABELS, change)
 
     def merge(self, lots: DataFrame, stops: DataFrame, standards: DataFrame) -> None:
         """Merge raw rows into the table, skipping any whose ``row_seq`` was merged before.
 
-        The receipts for the rows are written last. A merge that stopped before that has left none,
-        so repeating it does all its work again, in the same folders.
+        The receipts for the rows, one bit each, and the first standards alternate between two folders. Those of a
+        merge count only once its facts are committed, so a merge that stopped earlier has left no trace.
         """
-        delivery = self._receipts.next_delivery()
-        tabs = {"lots": lots, "stops": stops, "standards": standards}
-        receipts = _receipts_for(tabs)
+        delivery, config = self._facts.journal.finish() + 1, self._config
+        receipts, firsts = _receipts(lots=lots, stops=stops), dedupe_standards(key_standards(standards, config))
         if delivery > 0:
-            merged = self._receipts.read(receipts.schema).where(f"delivery < {delivery}")
-            tabs = {name: _unmerged(rows, merged.where(f"tab = '{name}'")) for name, rows in tabs.items()}
-        first_standards = dedupe_standards(key_standards(tabs["standards"], self._config))
-        lot_sums, stop_sums, all_standards = run_together(
-            self._spark,
-            partial(self._record_lots, delivery, keep_lots(tabs["lots"], self._config)),
-            partial(self._record_stops, delivery, keep_stops(tabs["stops"], self._config)),
-            partial(self._standards.record, delivery, first_standards),
-        )
-        new_keys = _new_firsts(all_standards, delivery)
-        rerated = with_lot_keys(lot_sums, self._config).join(new_keys, "standard_key", "semi")
-        self._rebuild(delivery, lot_sums, stop_sums, dedupe_standards(all_standards), rerated)
-        self._receipts.record(delivery, receipts)
+            known = self._kept("receipts", delivery - 1, receipts)
+            earlier = self._kept("standards", delivery - 1, firsts)
+            lots, stops = _unmerged(lots, known.where("tab = 'lots'")), _unmerged(stops, known.where("tab = 'stops'"))
+            receipts, firsts = receipts.union(known), dedupe_standards(firsts.union(earlier))
+        receipts = receipts.groupBy("tab", "block").agg(F.bit_or("bits").alias("bits"))
+        sums = _sums(keep_lots(lots, config), keep_stops(stops, config), config)
+        with scratch():
+            touched, firsts, _ = run_together(
+                self._spark,
+                partial(materialize, sums),
+                partial(self._keep, "standards", delivery, firsts),
+                partial(self._keep, "receipts", delivery, receipts),
+            )
+            combine = partial(self._combine, touched, firsts, delivery)
+            if delivery > 0:
+                new_firsts = firsts.join(earlier, ["standard_key", "row_seq"], "anti")
+                touched = touched.select("day", "production_key").union(self._rated_by(new_firsts))
+            self._facts.merge(touched, combine, delivery)
 
     def merge_batch(self, batch_id: int, lots: DataFrame, stops: DataFrame, standards: DataFrame) -> None:
         """Merge one micro-batch of kept lots and stops, rated with fixed, deduplicated standards.
@@ -82,50 +93,55 @@ class FactStore:
         A stream never repeats a row under another batch number, so no receipts are kept. For that
         reason a store is fed either by a stream or by :meth:`merge`, not by both.
         """
-        self._rebuild(batch_id, self._record_lots(batch_id, lots), self._record_stops(batch_id, stops), standards)
+        with scratch():
+            sums = materialize(_sums(lots, stops, self._config))
+            self._facts.merge(sums, partial(self._combine, sums, standards, batch_id), batch_id)
 
-    def _record_lots(self, delivery: int, lots: DataFrame) -> DataFrame:
-        return self._lot_sums.record(delivery, aggregate_lots(lots))
+    def _keep(self, name: str, delivery: int, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{self._folder}/{name}_{delivery % 2}")
+        return self._kept(name, delivery, rows)
 
-    def _record_stops(self, delivery: int, stops: DataFrame) -> DataFrame:
-        return self._stop_sums.record(delivery, aggregate_downtime(stops, by=["day"]))
+    def _kept(self, name: str, delivery: int, like: DataFrame) -> DataFrame:
+        return self._spark.read.schema(like.schema).parquet(f"{self._folder}/{name}_{delivery % 2}")
 
-    def _rebuild(
-        self, delivery: int, lot_sums: DataFrame, stop_sums: DataFrame, standards: DataFrame, *also_changed: DataFrame
-    ) -> None:
-        """Rewrite the weeks in which this delivery, or any of ``also_changed``, has a day."""
-        if delivery > 0:
-            arrived = (sums.where(f"delivery = {delivery}") for sums in (lot_sums, stop_sums))
-            weeks = weeks_of(reduce(DataFrame.union, (rows.select("day") for rows in (*arrived, *also_changed))))
-            lot_sums = merge_lot_totals(in_weeks(lot_sums, weeks))
-            stop_sums = aggregate_downtime(in_weeks(stop_sums, weeks))
-        downtime = stop_sums.select("production_key", "stop_s")
-        self._facts.replace_weeks(production_facts(lot_sums, downtime, standards, self._config))
+    def _rated_by(self, standards: DataFrame) -> DataFrame:
+        """The day and key of the stored facts that have one of these standards."""
+        undated = standards.selectExpr("concat('0000-00-00_', standard_key) AS production_key")
+        rated = self._facts.in_buckets_of(undated).join(standards, "standard_key", "semi")
+        return rated.select("day", "production_key")
 
+    def _combine(self, sums: DataFrame, standards: DataFrame, delivery: int, stored: DataFrame) -> DataFrame:
+        """The new rows of some partitions, from their ``stored`` rows and the new ``sums``."""
+        both = sums.unionByName(stored.withColumn("process_s", F.col("uncapped_process_s")).select(*sums.columns))
+        facts = production_facts(merge_lot_totals(both.where("machine IS NOT NULL")), None, standards, self._config)
+        # Every spelling of a key has stored the key's whole downtime.
+        waited = stored.groupBy("day", "production_key").agg(F.max("stop_s").alias("stop_s"))
+        downtime = aggregate_downtime(waited.union(sums.select(*waited.columns)).dropna(), by=["day"])
+        rows = downtime_to_hours(facts.join(downtime, ["day", "production_key"], "full"))
+        return _with_change(rows, stored).withColumn("delivery", F.lit(delivery).cast("long"))
 
-def _receipts_for(tabs: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS tab", "row_seq") for name, rows in tabs.items()))
 
+def _sums(lots: DataFrame, stops: DataFrame, config: PlantConfig) -> DataFrame:
+    """The totals of kept lots, stacked on those of kept stops, which have no machine."""
+    totals = with_lot_keys(aggregate_lots(lots), config).select(*FACT_GRAIN, "production_key", "n_lots", *LOT_MEASURES)
+    return totals.unionByName(aggregate_downtime(stops, by=["day"]), allowMissingColumns=True)
 
-def _unmerged(rows: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The rows without a receipt. Receipts for older stretches of the sheet stay out of the join."""
-    relevant = receipts.where(F.col("row_seq") >= rows.agg(F.min("row_seq")).scalar())
-    return rows.join(relevant, "row_seq", "anti")
 
+def _receipts(**tabs: DataFrame) -> DataFrame:
+    bits = ("shiftright(row_seq, 6) AS block", "shiftleft(1L, int(row_seq & 63)) AS bits")
+    return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS tab", *bits) for name, rows in tabs.items()))
 
-def _new_firsts(standards: DataFrame, delivery: int) -> DataFrame:
-    """The standard keys whose first row came with this delivery. Mere revisions change no fact."""
-    firsts = standards.groupBy("standard_key").agg(F.min_by("delivery", "row_seq").alias("first_in"))
-    return firsts.where(f"first_in = {delivery}")
+
+def _unmerged(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+    return rows.join(receipts, F.expr("block = shiftright(row_seq, 6) AND getbit(bits, int(row_seq & 63)) = 1"), "anti")
 
 
-def classify_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Mark each fact of ``after`` as ``inserted``, ``updated`` or ``unchanged`` against ``before``."""
+def _with_change(after: DataFrame, before: DataFrame) -> DataFrame:
     old = before.selectExpr(*FACT_GRAIN, f"struct({', '.join(_COMPARED_MEASURES + _COMPARED_LABELS)}) AS old")
-    moved = [f"abs({name} - old.{name}) > {tolerance}" for name in _COMPARED_MEASURES]
+    moved = [f"abs({name} - old.{name}) > {_TOLERANCE}" for name in _COMPARED_MEASURES]
     relabelled = [f"{name} IS DISTINCT FROM old.{name}" for name in _COMPARED_LABELS]
     return after.join(old, list(FACT_GRAIN), "left").selectExpr(
-        *COMPARED_COLUMNS,
+        "*",
         f"""CASE WHEN old IS NULL THEN 'inserted'
                  WHEN {" OR ".join(moved + relabelled)} THEN 'updated'
                  ELSE 'unchanged' END AS change""",

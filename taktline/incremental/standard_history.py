@@ -3,42 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
-from taktline.execution import lookup
-from taktline.incremental.deliveries import Ledger
+from taktline.incremental.tables import PartitionedTable
 from taktline.operators.standards import key_standards, standard_revisions, standard_versions
 
+_ANY_DAY = "DATE '1970-01-05'"
+_VALUES = "row_seq bigint, part_name string, gph double, mul double, divisor double"
+_REVISIONS = f"standard_key string, loaded_at timestamp_ntz, {_VALUES}"
+_VERSIONS = f"""standard_key string, version_no int, {_VALUES},
+                valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"""
+
 
 class StandardHistory:
     """The history in ``<folder>/history``, next to all revisions received.
 
-    Each merge writes a new generation of the history and leaves the one it read untouched, so a
-    merge that fails loses nothing. Because the revisions are kept, deliveries may be repeated, may
-    overlap and may come in any order.
+    Because the revisions are kept, deliveries may be repeated, may overlap and may come in any order. A key's
+    revisions belong together whatever their dates, so both tables have a single period.
     """
 
     def __init__(self, spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG):
         self._config = config
-        self._revisions = Ledger(spark, f"{folder}/revisions")
-        self._generations = Ledger(spark, f"{folder}/history")
+        self._history = PartitionedTable(spark, f"{folder}/history", _VERSIONS, "standard_key", _ANY_DAY, config)
+        self._revisions = self._history.backed_by(_REVISIONS, standard_versions)
 
     def is_empty(self) -> bool:
-        """Whether no merge has been completed yet."""
-        return not self._generations.deliveries()
+        """Whether nothing has been merged yet."""
+        return self._revisions.journal.last_delivery() < 0
 
     def merge(self, standards: DataFrame) -> None:
-        """Merge a delivery of raw standards. Only the keys in it are versioned anew."""
-        delivery = self._generations.next_delivery()
-        revisions = self._revisions.record(delivery, standard_revisions(key_standards(standards, self._config)))
-        if delivery == 0:
-            history = standard_versions(revisions)
-        else:
-            touched = revisions.where(f"delivery = {delivery}").select("standard_key").distinct()
-            revised = standard_versions(lookup(revisions, touched, "standard_key", "semi"))
-            previous = self._generations.read(revised.schema).where(f"delivery = {delivery - 1}").drop("delivery")
-            history = lookup(previous, touched, "standard_key", "anti").unionByName(revised)
-        self._generations.record(delivery, history)
+        """Merge a delivery of raw standards. Only the buckets with a new revision are versioned anew."""
+        revisions = standard_revisions(key_standards(standards, self._config))
+        new = self._revisions.unstored(revisions, ["standard_key", "loaded_at", "row_seq"])
+        self._revisions.merge(new, new.unionByName)
 
     def read(self) -> DataFrame:
-        """The history after the latest completed merge."""
-        latest = self._generations.next_delivery() - 1
-        return self._generations.read().where(f"delivery = {latest}").drop("delivery")
+        """The stored history."""
+        return self._history.read()

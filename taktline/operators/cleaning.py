@@ -13,7 +13,7 @@ from taktline.config import DEFAULT_CONFIG, MIXED_DATE_FORMS, PlantConfig
 from taktline.execution import fence
 from taktline.functions.dates import mixed_date, mixed_time, strict_date
 from taktline.functions.numbers import comma_number, number
-from taktline.functions.text import trimmed
+from taktline.functions.text import identifier, trimmed
 from taktline.operators.keys import with_injection_key, with_production_key, with_standard_key
 from taktline.sources.tabs import LOG_COUNTERS, LOT_MEASURES
 
@@ -22,27 +22,27 @@ def trim_text_columns(df: DataFrame, columns: Iterable[str] | None = None) -> Da
     """Strip white space from both ends of the given text columns, or of all. Null becomes empty."""
     if columns is None:
         columns = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: trimmed(name) for name in columns})
+    return df.withColumns({name: trimmed(identifier(name)) for name in columns})
 
 
 def coerce_measures(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn text columns into doubles; a blank or malformed cell, ``1,5`` included, becomes 0."""
-    return df.withColumns({name: number(name) for name in columns})
+    return df.withColumns({name: number(identifier(name)) for name in columns})
 
 
 def coerce_decimal_comma(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Like :func:`coerce_measures`, for columns in which ``1,5`` means one and a half."""
-    return df.withColumns({name: comma_number(name) for name in columns})
+    return df.withColumns({name: comma_number(identifier(name)) for name in columns})
 
 
 def parse_lot_dates(df: DataFrame, column: str = "day_text") -> DataFrame:
     """Add ``day`` from a strict day/month/year cell; null for anything else."""
-    return df.withColumn("day", strict_date(column))
+    return df.withColumn("day", strict_date(identifier(column)))
 
 
 def parse_mixed_dates(df: DataFrame, column: str, forms: Sequence[str] = MIXED_DATE_FORMS) -> DataFrame:
     """Add ``started_at`` and its ``day`` from a cell whose form may change from row to row."""
-    timed = df.withColumn("started_at", mixed_time(column, forms))
+    timed = df.withColumn("started_at", mixed_time(identifier(column), forms))
     return fence(timed.selectExpr("*", "date(started_at) AS day"), "started_at", "day")
 
 
@@ -80,7 +80,7 @@ def filter_long_stops(stops: DataFrame, max_stop_s: float = DEFAULT_CONFIG.max_s
 
 def drop_undated(df: DataFrame, column: str = "day") -> DataFrame:
     """Drop the rows whose date could not be read."""
-    return df.where(f"{column} IS NOT NULL")
+    return df.where(f"{identifier(column)} IS NOT NULL")
 
 
 def type_lots(lots: DataFrame) -> DataFrame:

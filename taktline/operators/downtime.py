@@ -6,40 +6,52 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.execution import fence
-from taktline.functions.numbers import rounded_hours
-from taktline.operators.cleaning import coerce_measures, filter_long_stops, trim_text_columns
+from taktline.functions.numbers import number, rounded_hours
 
 REASON_COLUMN_PREFIX = "parada_"
 
 
+class TooManyReasonsError(ValueError):
+    """There are more stop reasons than a table may have columns."""
+
+
 def aggregate_downtime(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum ``stop_s`` per production key. Applied to its own results, it adds them up."""
     return fence(stops, "production_key").groupBy(*by, "production_key").agg(F.sum("stop_s").alias("stop_s"))
 
 
-def _reason_totals(stops: DataFrame) -> DataFrame:
-    return stops.groupBy("production_key", "reason").agg(
-        F.count("*").alias("n_stops"), F.sum("stop_s").alias("reason_s")
-    )
-
-
 def downtime_by_reason(stops: DataFrame) -> DataFrame:
     """Count and sum stops per production key and reason, next to the key's total, ``key_s``."""
-    return _reason_totals(stops).selectExpr("*", "sum(reason_s) OVER (PARTITION BY production_key) AS key_s")
+    by_reason = stops.groupBy("production_key", "reason")
+    totals = by_reason.agg(F.count("*").alias("n_stops"), F.sum("stop_s").alias("reason_s"))
+    return totals.selectExpr("*", "sum(reason_s) OVER (PARTITION BY production_key) AS key_s")
+
 
+def reason_totals(stops: DataFrame) -> DataFrame:
+    """Per production key and reason, the seconds of that reason, ``reason_s``, and of its stops, ``stop_s``.
 
-def list_reasons(raw_stops: DataFrame, config: PlantConfig = DEFAULT_CONFIG) -> list[str]:
-    """The reasons of all stops that are short enough to count, dated or not, in code-point order.
+    The two differ where a sheet has ready-made columns: a ``further`` cell under ``parada_<reason>`` adds to the
+    reason but is no stop. A stop whose sheet has no reason column (``has_reason``) gets a null reason, not a blank
+    one. Undated stops stay, under a null key, since their reasons have columns too.
+    """
+    own = "(if(has_reason, reason, NULL) AS reason, stop_s, string(NULL) AS cell)"
+    ready_made = f"""transform(filter(further, c -> startswith(c.header, '{REASON_COLUMN_PREFIX}')),
+        c -> (substr(c.header, {len(REASON_COLUMN_PREFIX) + 1}) AS reason, 0D AS stop_s, c.cell AS cell))"""
+    shares = stops.selectExpr("production_key", f"inline(concat(array({own}), {ready_made}))")
+    reason_s = F.sum(F.col("stop_s") + number("cell")).alias("reason_s")
+    return shares.groupBy("production_key", "reason").agg(reason_s, F.sum("stop_s").alias("stop_s"))
+
+
+def list_reasons(totals: DataFrame) -> list[str]:
+    """The reasons in :func:`reason_totals`, in code-point order.
 
     They are to become columns, so more than ``spark.sql.pivotMaxValues`` of them are refused.
     """
-    limit = int(raw_stops.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    counted = filter_long_stops(coerce_measures(raw_stops, ["stop_s"]), config.max_stop_s)
-    found = trim_text_columns(counted.select("reason")).distinct().take(limit + 1)
+    limit = int(totals.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = totals.select("reason").dropna().distinct().take(limit + 1)
     if len(found) > limit:
-        raise ValueError(
+        raise TooManyReasonsError(
             f"More than {limit} stop reasons cannot each have a column. "
             "Raise spark.sql.pivotMaxValues, or use the long form of aggregate_downtime."
         )
@@ -77,22 +89,26 @@ def reason_columns(names: Mapping[str, str]) -> list[Column]:
     ]
 
 
-def _pivot(stops: DataFrame, reasons: Sequence[str | None], cell: Column) -> DataFrame:
+def with_key_totals(totals: DataFrame) -> DataFrame:
+    """The dated :func:`reason_totals` as ``seconds``, where those of the null reason add up to the key's total."""
+    both = "stack(2, true, reason, reason_s, false, NULL, stop_s) AS (by_reason, reason, seconds)"
+    stacked = totals.where("production_key IS NOT NULL").selectExpr("production_key", both)
+    return stacked.where("by_reason = (reason IS NOT NULL)").drop("by_reason")
+
+
+def _pivot(seconds: DataFrame, reasons: Sequence[str | None], cell: Column) -> DataFrame:
     """Pivot into numbered cells, since reasons that differ only in case cannot name two columns."""
-    wide = stops.groupBy("production_key").pivot("reason", list(reasons)).agg(cell)
+    wide = seconds.groupBy("production_key").pivot("reason", list(reasons)).agg(cell)
     return wide.toDF("production_key", *(f"cell_{index}" for index in range(len(reasons))))
 
 
-def pivot_downtime_reasons(stops: DataFrame, reasons: Sequence[str]) -> DataFrame:
-    """One row per production key, with one zero-filled column of seconds per reason."""
-    names = reason_column_names(reasons, punctuation=False)
-    return _pivot(stops, sorted(reasons), F.sum("stop_s")).select("production_key", *reason_columns(names))
+def pivot_downtime_reasons(totals: DataFrame, reasons: Sequence[str]) -> DataFrame:
+    """From :func:`reason_totals`, one row per production key, with one zero-filled column of seconds per reason."""
+    wide = _pivot(totals.where("production_key IS NOT NULL"), sorted(reasons), F.sum("reason_s"))
+    return wide.select("production_key", *reason_columns(reason_column_names(reasons, punctuation=False)))
 
 
-def pivot_downtime_hours(stops: DataFrame, reasons: Sequence[str]) -> DataFrame:
+def pivot_downtime_hours(totals: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """Per production key, ``stop_h`` and the rounded hours of each reason, for :func:`reason_columns`."""
-    # Each stop also counts under a null reason, which gives the total in the same aggregation.
-    parsed = fence(stops.select("production_key", "reason", "stop_s"))
-    with_total = parsed.withColumn("reason", F.expr("explode(array(reason, NULL))"))
-    hours = _pivot(with_total, [*sorted(reasons), None], rounded_hours(F.sum("stop_s")))
+    hours = _pivot(with_key_totals(totals), [*sorted(reasons), None], rounded_hours(F.sum("seconds")))
     return hours.withColumnRenamed(f"cell_{len(reasons)}", "stop_h")

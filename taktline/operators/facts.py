@@ -72,10 +72,10 @@ def production_facts(
     return facts if downtime is None else downtime_to_hours(attach_downtime(facts, downtime))
 
 
-def widen_facts(facts: DataFrame, stops: DataFrame, reasons: Sequence[str]) -> DataFrame:
+def widen_facts(facts: DataFrame, reason_totals: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """Complete facts that lack downtime with ``stop_h`` and one column of hours per reason.
 
     Each cell is rounded by itself, so the cells need not add up to ``stop_h``.
     """
-    timed = facts.join(pivot_downtime_hours(stops, reasons), "production_key", "left").fillna(0.0, ["stop_h"])
-    return timed.select(*FACT_COLUMNS, *reason_columns(reason_column_names(reasons)))
+    timed = facts.join(pivot_downtime_hours(reason_totals, reasons), "production_key", "left")
+    return timed.fillna(0.0, ["stop_h"]).select(*FACT_COLUMNS, *reason_columns(reason_column_names(reasons)))

@@ -82,6 +82,13 @@ def first_log_attributes(entries: DataFrame, columns: Sequence[str] = _IDENTITY
     return entries.groupBy("injection_key").agg(*firsts)
 
 
+def further_log_attributes(entries: DataFrame) -> DataFrame:
+    """Per injection key with ``further`` cells, a map ``attributes`` from each header to its first non-null cell."""
+    cells = entries.selectExpr("injection_key", "row_seq", "inline(further)").groupBy("injection_key", "header")
+    firsts = cells.agg(F.expr("min_by(cell, if(cell IS NULL, NULL, row_seq)) AS cell")).groupBy("injection_key")
+    return firsts.agg(F.expr("map_from_entries(sort_array(collect_list(struct(header, cell)))) AS attributes"))
+
+
 def collect_operators(entries: DataFrame) -> DataFrame:
     """The distinct operators of each injection key, untrimmed, in order of first appearance."""
     return consolidate_log(entries).select("injection_key", "operator_ids")

@@ -4,15 +4,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.audits import arrivals, cells, facts, log, standards
+from taktline.audits import arrivals, cells, facts, lineage, log, standards
 from taktline.config import DEFAULT_CONFIG, PlantConfig
 from taktline.operators.cleaning import with_lot_keys
 from taktline.plant import Plant
 from taktline.sources.tables import read_table
 
 
-def _raw_tabs(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in names}
+def _raw_tabs(spark: SparkSession, folder: str, names: Iterable[str], timed: bool = False) -> dict[str, DataFrame]:
+    return {name: read_table(spark, folder, name, timed) for name in names}
 
 
 def coerce_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,17 +27,18 @@ def parse_mixed_dates(spark: SparkSession, folder: str, config: PlantConfig = DE
 
 def repeated_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that were sent more than once, and how much they inflate the sums."""
-    return cells.repeated_rows(_raw_tabs(spark, folder, cells.MAIN_MEASURE))
+    return cells.repeated_rows(_raw_tabs(spark, folder, cells.MAIN_MEASURE, timed=True))
 
 
 def arrival_lag_profile(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """How many days late rows arrive in each tab, to choose how far back a refresh must reach."""
-    return arrivals.arrival_lags(*_raw_tabs(spark, folder, ["lots", "stops", "injection_log"]).values(), config)
+    tabs = _raw_tabs(spark, folder, ["lots", "stops", "injection_log"], timed=True)
+    return arrivals.arrival_lags(*tabs.values(), config)
 
 
 def late_data_restatements(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Machine-days whose figures changed after the day's close because rows arrived later."""
-    return arrivals.restatements(Plant.open(spark, folder, config))
+    return arrivals.restatements(Plant.open(spark, folder, config, timed=True))
 
 
 def missing_standards(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -53,7 +54,7 @@ def standard_conflicts(spark: SparkSession, folder: str, config: PlantConfig = D
 
 def facts_with_standard_in_force(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each fact rated against the standard in force on its day, next to the one that reports use."""
-    plant = Plant.open(spark, folder, config)
+    plant = Plant.open(spark, folder, config, timed=True)
     return standards.standards_in_force(with_lot_keys(plant.lot_totals, config), plant.standard_rows)
 
 
@@ -108,3 +109,8 @@ def part_name_suggestions(spark: SparkSession, folder: str, config: PlantConfig
     """The part probably meant by each name in the log that the machine's standards do not know."""
     plant = Plant.open(spark, folder, config)
     return log.part_name_suggestions(plant.entries, plant.table("standards"))
+
+
+def trace_report_lineage(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The raw rows behind every reported machine-day, and for every other raw row why no report counts it."""
+    return lineage.report_lineage(Plant.open(spark, folder, config))

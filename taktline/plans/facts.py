@@ -1,12 +1,16 @@
 """Jobs that reduce the tabs and join them into facts, over all history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
+from taktline.execution import materialize
 from taktline.operators import downtime, injection, oee
+from taktline.operators.cleaning import keep_entries
 from taktline.operators.facts import FACT_COLUMNS, conform_fact_columns
 from taktline.operators.lots import FACT_GRAIN
 from taktline.plant import Plant
+from taktline.sources.tables import further_headers
 from taktline.sources.tabs import LOG_COUNTERS, LOT_MEASURES, STANDARD_RATES, STANDARDS
 
 _LOG_IDENTITY = ("injection_key", "day", "machine", "part_name", "shift")
@@ -25,8 +29,8 @@ def aggregate_downtime(spark: SparkSession, folder: str, config: PlantConfig = D
 
 def pivot_downtime_reasons(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Downtime as a wide table: one row per production key, one column of seconds per reason."""
-    plant = Plant.open(spark, folder, config)
-    return downtime.pivot_downtime_reasons(plant.stops, downtime.list_reasons(plant.table("stops"), config))
+    totals = materialize(Plant.open(spark, folder, config).reason_totals)
+    return downtime.pivot_downtime_reasons(totals, downtime.list_reasons(totals))
 
 
 def dedupe_standards(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -35,10 +39,27 @@ def dedupe_standards(spark: SparkSession, folder: str, config: PlantConfig = DEF
     return typed.selectExpr("standard_key", "row_seq", *STANDARDS.field_names, "usable", "n_rows")
 
 
+def _with_further_columns(plant: Plant, log: DataFrame, *columns: str) -> DataFrame:
+    """Select ``columns``, then the first cell of each column that the log has beyond its schema.
+
+    Such a column gets the suffix ``_log`` if its name is taken.
+    """
+    if headers := further_headers(plant.stored("injection_log"), "injection_log"):
+        entries = keep_entries(plant.table("injection_log", further=True), plant.table("machine_aliases"), plant.config)
+        log = log.join(injection.further_log_attributes(entries), "injection_key", "left")
+
+    def first_cell(header: str) -> Column:
+        return F.col("attributes")[header].alias(f"{header}_log" if header.lower() in columns else header)
+
+    return log.select(*columns, *map(first_cell, headers))
+
+
 def consolidate_log(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """The injection log as one row per day, machine and part name, with its sums and operators."""
-    log = injection.with_operator_text(injection.consolidate_log(Plant.open(spark, folder, config).entries))
-    return log.selectExpr(*_LOG_IDENTITY, "notes", "n_entries", *LOG_COUNTERS, "operator_ids", "n_operators")
+    plant = Plant.open(spark, folder, config)
+    log = injection.with_operator_text(injection.consolidate_log(plant.entries))
+    columns = (*_LOG_IDENTITY, "notes", "n_entries", *LOG_COUNTERS, "operator_ids", "n_operators")
+    return _with_further_columns(plant, log, *columns)
 
 
 def production_facts(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -52,7 +73,8 @@ def injection_facts(spark: SparkSession, folder: str, config: PlantConfig = DEFA
     log = injection.with_operator_text(injection.consolidate_log(plant.entries))
     from_facts = ("machine_lot", "part_spelling", "part_name_lot", "qty", "net_s", "process_s", "stop_h")
     paired = injection.attach_sensor_facts(log, plant.facts())
-    return paired.selectExpr(*_LOG_IDENTITY, *LOG_COUNTERS, "operator_ids", *from_facts, *STANDARD_RATES)
+    columns = (*_LOG_IDENTITY, *LOG_COUNTERS, "operator_ids", *from_facts, *STANDARD_RATES)
+    return _with_further_columns(plant, paired, *columns)
 
 
 def union_fact_sources(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:

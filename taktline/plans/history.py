@@ -1,16 +1,21 @@
 """Jobs that follow the tabs through time: merges of new arrivals, and figures as they once stood."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, DEFAULT_SPLIT_DAY, PlantConfig
-from taktline.execution import materialize, output_folder
+from taktline.execution import output_folder, run_together
 from taktline.incremental.backfill import ReportArchive
-from taktline.incremental.facts import COMPARED_COLUMNS, FactStore, classify_changes
+from taktline.incremental.compaction import CleanedRows
+from taktline.incremental.facts import FactStore
 from taktline.incremental.standard_history import StandardHistory
+from taktline.operators.cleaning import grade_entries, grade_lots, grade_stops
 from taktline.plant import Plant
 from taktline.sources.tables import read_table
+from taktline.sources.tabs import INJECTION_LOG, LOTS, STOPS, Tab
 
 
 def _arrived_since(since: date) -> str:
@@ -29,13 +34,13 @@ def upsert_production_facts(
     A table that does not exist yet is first built from the rows that arrived earlier. For one that
     does, ``since`` must reach back to its last merge; reaching further does no harm.
     """
-    tabs = [read_table(spark, folder, name) for name in ("lots", "stops", "standards")]
+    readers = (partial(read_table, spark, folder, name, timed=True) for name in ("lots", "stops", "standards"))
+    tabs = run_together(spark, *readers)
     store = FactStore(spark, output_folder(spark, output, "fact-store"), config)
     if store.is_empty():
         store.merge(*(tab.where(f"NOT {_arrived_since(since)}") for tab in tabs))
-    before = materialize(store.read().selectExpr(*COMPARED_COLUMNS))
     store.merge(*(tab.where(_arrived_since(since)) for tab in tabs))
-    return classify_changes(before, store.read())
+    return store.changes()
 
 
 def merge_standard_history(
@@ -49,7 +54,7 @@ def merge_standard_history(
 
     A history that does not exist yet is first built from the rows that arrived earlier.
     """
-    standards = read_table(spark, folder, "standards")
+    standards = read_table(spark, folder, "standards", timed=True)
     history = StandardHistory(spark, output_folder(spark, output, "standard-history"), config)
     if history.is_empty():
         history.merge(standards.where(f"NOT {_arrived_since(since)}"))
@@ -64,7 +69,46 @@ def backfill_reports(
 
     Runs that ``output`` already holds are skipped, so a stopped backfill can be started again.
     """
-    plant = Plant.open(spark, folder, config)
+    plant = Plant.open(spark, folder, config, timed=True)
     archive = ReportArchive(spark, output_folder(spark, output, "report-archive"))
     archive.complete(plant, plant.table("report_runs"))
     return archive.read()
+
+
+def compact_deliveries(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    since: date = DEFAULT_SPLIT_DAY,
+    config: PlantConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Fold the cleaned rows that arrived ``since`` a day into tables by production day, and describe each day.
+
+    Tables that do not exist yet are first built from the rows that arrived earlier. A day is ``untouched``, ``new``
+    or ``extended``, according to whether none, all or some of its rows arrived since that day.
+    """
+    plant, output = Plant.open(spark, folder, config, timed=True), output_folder(spark, output, "compacted")
+    late = _arrived_since(since)
+
+    def compact(tab: Tab, graded: DataFrame, measure: str) -> DataFrame:
+        store = CleanedRows(spark, output, tab)
+        for arrived in [f"NOT {late}", late] if store.is_empty() else [late]:
+            store.deliver(graded.where(arrived))
+            store.compact()
+        return store.read().groupBy(F.lit(tab.name).alias("tab"), "day").agg(
+            F.count("*").alias("n_rows"),
+            F.expr("count(DISTINCT date(loaded_at)) AS n_deliveries"),
+            F.sum(measure).alias("total"),
+            F.min("row_seq").alias("first_seq"),
+            F.max("row_seq").alias("last_seq"),
+            F.expr(f"if(every({late}), 'new', if(any({late}), 'extended', 'untouched')) AS change"),
+        )
+
+    entries = grade_entries(plant.table("injection_log"), plant.table("machine_aliases"), config)
+    days = run_together(
+        spark,
+        partial(compact, LOTS, grade_lots(plant.table("lots"), config), "qty"),
+        partial(compact, STOPS, grade_stops(plant.table("stops"), config), "stop_s"),
+        partial(compact, INJECTION_LOG, entries, "log_qty"),
+    )
+    return reduce(DataFrame.union, days)

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
-from taktline.execution import cached, output_folder, run_together
-from taktline.operators.cleaning import grade_entries, grade_lots, grade_stops
+from taktline.execution import cached, materialize, output_folder, run_together
+from taktline.functions.numbers import rounded_hours
+from taktline.operators import downtime, injection
+from taktline.operators.cleaning import grade_entries, grade_lots, grade_stops, keep_entries, keep_stops
 from taktline.operators.lots import FACT_GRAIN
 from taktline.plant import Plant
 from taktline.sinks.quarantine import TYPED_COLUMNS, read_stores, stores_folder, with_raw_cells, write_stores
 from taktline.sources import archive, exports
 from taktline.sources.tables import read_table
-from taktline.sources.tabs import INJECTION_LOG, LOT_MEASURES, LOTS, STOPS, TABS, Tab
+from taktline.sources.tabs import INJECTION_LOG, LOG_COUNTERS, LOT_MEASURES, LOTS, STOPS, TABS, Tab
 
 
 def _store_graded(graded: DataFrame, tab: Tab, output: str | None) -> DataFrame:
@@ -93,6 +95,48 @@ def ingest_archive_sheets(spark: SparkSession, folder: str, output: str | None =
 
 def archive_production_facts(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build the fact table straight from the archived grids, for the days before the live tabs."""
-    routed = archive.route_lines(*_grids(spark, folder))
+    routed = archive.route_lines(*_grids(spark, folder)).where("accepted AND tab != 'injection_log'")
+    routed = materialize(routed.drop("headed", "missing_fields"))
     archived = Plant(lambda name: archive.archived_tab(routed, TABS[name]), config)
     return archived.facts().selectExpr(*FACT_GRAIN, *LOT_MEASURES, "stop_h", "gph", "mul", "part_name")
+
+
+def archive_log_attributes(
+    spark: SparkSession, folder: str, output: str | None = None, config: PlantConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Consolidate the archived injection log with every column that its sheets carry, named by a schema or not.
+
+    The log is stored in ``<output>/archive/consolidated_log``, with its attributes in a map, where headers can hold
+    any characters. The result has one row per injection key and attribute, and one for a key that has none.
+    """
+    path = f"{output_folder(spark, output, 'intake')}/archive/consolidated_log"
+    no_attributes = ("day_text", "machine", "part_name", "operator_id", *LOG_COUNTERS)
+    further = archive.further_cells(INJECTION_LOG, but=no_attributes)
+    lines = archive.archived_tab(archive.route_lines(*_grids(spark, folder)), INJECTION_LOG, further)
+    with cached(keep_entries(lines, read_table(spark, folder, "machine_aliases"), config)) as entries:
+        log = injection.consolidate_log(entries).drop("shift", "notes")
+        log = log.join(injection.further_log_attributes(entries), "injection_key", "left")
+        log.write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(log.schema).parquet(path)
+    attributes = F.explode_outer("attributes").alias("header", "first_cell")
+    return stored.select("injection_key", attributes, "n_entries", "log_qty")
+
+
+def archive_downtime_reasons(
+    spark: SparkSession, folder: str, output: str | None = None, config: PlantConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Downtime by reason from archived stop sheets, with a reason column, ready-made ``parada_`` columns or neither.
+
+    The hours are stored as a wide table in ``<output>/archive/downtime``. The result has the same in long form: per
+    production key, the ``total`` and each ``parada_<reason>`` that a line adds to.
+    """
+    more = archive.further_cells(STOPS), archive.has_field(STOPS, "reason").alias("has_reason")
+    stops = keep_stops(archive.archived_tab(archive.route_lines(*_grids(spark, folder)), STOPS, *more), config)
+    totals = materialize(downtime.reason_totals(stops))
+    reasons = downtime.list_reasons(totals)
+    columns = downtime.reason_columns(downtime.reason_column_names(reasons))
+    wide = downtime.pivot_downtime_hours(totals, reasons).select("production_key", F.expr("stop_h AS total"), *columns)
+    wide.write.mode("overwrite").parquet(f"{output_folder(spark, output, 'intake')}/archive/downtime")
+    measure = F.expr(f"nvl(concat('{downtime.REASON_COLUMN_PREFIX}', reason), 'total') AS measure")
+    sums = downtime.with_key_totals(totals).groupBy("production_key", measure).agg(F.sum("seconds").alias("seconds"))
+    return sums.withColumn("hours", rounded_hours("seconds"))

@@ -14,7 +14,7 @@ from taktline.config import DEFAULT_CONFIG, DEFAULT_RUN_AT, PlantConfig
 from taktline.execution import materialize, output_folder, run_together
 from taktline.functions.text import quoted
 from taktline.operators.calendar import ReportWindow, report_window
-from taktline.operators.downtime import list_reasons
+from taktline.operators.downtime import TooManyReasonsError, list_reasons
 from taktline.operators.facts import FACT_COLUMNS, widen_facts
 from taktline.operators.layout import BLOCK_ROWS, METRICS, MISSING, layout_report_blocks
 from taktline.operators.lots import FACT_GRAIN
@@ -34,8 +34,8 @@ SUMMARY_TITLE = "Resumen Semanal"
 
 
 def _publish_facts(spark: SparkSession, plant: Plant, output: str, file_format: str) -> DataFrame:
-    reasons = list_reasons(plant.table("stops"), plant.config)
-    wide_facts = widen_facts(plant.facts(downtime=False), plant.stops, reasons)
+    totals = materialize(plant.reason_totals)
+    wide_facts = widen_facts(plant.facts(downtime=False), totals, list_reasons(totals))
     snapshot.write_fact_snapshot(wide_facts, f"{output}/{FACTS_FOLDER}")
     stored = spark.read.parquet(f"{output}/{FACTS_FOLDER}")
     if file_format == "csv":
@@ -114,7 +114,8 @@ def scheduled_full_refresh(
 
     ``run_at`` defaults to the latest entry of ``report_runs``. The inputs are checked before any
     output is touched, and a failed write fails the run. Every output is replaced as a whole, so the
-    way to recover is to run again. The reports are built from the stored facts.
+    way to recover is to run again. The reports are built from the stored facts. They use no stop
+    reason, so if there are too many for the fact table, they are published before the run fails.
     """
     plant = Plant.open(spark, folder, config)
     run_together(spark, *(partial(plant.table, name) for name in (*TABS, "machine_aliases", "roster")))
@@ -123,14 +124,22 @@ def scheduled_full_refresh(
     weekly = report_window(spark, run_at, config.weekly_window, config)
     output = output_folder(spark, output, "published")
 
-    facts = _publish_facts(spark, plant, output, file_format).selectExpr(*FACT_COLUMNS)
-    recent = RecentDays(plant, sorted({*daily.days, *weekly.days}), stored_facts=facts)
-    report = materialize(recent.daily_report().select("machine", "day", *METRICS))
-    families, summary = run_together(
-        spark,
-        partial(_publish_families, on_days(report, daily.days), plant.roster, daily, output, file_format),
-        partial(_publish_summary, report.where("net_h > 0"), plant.roster, weekly, output, file_format),
-    )
+    def publish_reports(stored_facts: DataFrame | None) -> list[DataFrame]:
+        recent = RecentDays(plant, sorted({*daily.days, *weekly.days}), stored_facts)
+        report = materialize(recent.daily_report().select("machine", "day", *METRICS))
+        return run_together(
+            spark,
+            partial(_publish_families, on_days(report, daily.days), plant.roster, daily, output, file_format),
+            partial(_publish_summary, report.where("net_h > 0"), plant.roster, weekly, output, file_format),
+        )
+
+    try:
+        facts = _publish_facts(spark, plant, output, file_format).selectExpr(*FACT_COLUMNS)
+    except TooManyReasonsError as error:
+        publish_reports(None)
+        error.add_note("Both reports were published; the fact table was left as it was.")
+        raise
+    families, summary = publish_reports(facts)
 
     current_families = families.join(plant.roster.select("family").distinct(), "family", "semi")
     return (

@@ -184,7 +184,8 @@ def with_oee(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CON
 def with_report_cutoff(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """For each lot, the last day that a report would have shown at the moment the lot arrived."""
     arrived = F.convert_timezone(F.lit(config.time_zone), F.lit("UTC"), "loaded_at")
-    cutoffs = calendar.with_report_cutoff(Plant.open(spark, folder, config).lots.withColumn("run_at", arrived), config)
+    lots = Plant.open(spark, folder, config, timed=True).lots
+    cutoffs = calendar.with_report_cutoff(lots.withColumn("run_at", arrived), config)
     return cutoffs.select("row_seq", "day", "loaded_at", "cutoff")
 
 

@@ -91,10 +91,6 @@ def stream_log_consolidation(
     return production.consolidated_log(spark, output).read().drop("notes")
 
 
-def _kept_stops(spark: SparkSession, folder: str, files_per_batch: int | None, config: PlantConfig) -> DataFrame:
-    return keep_stops(stream_table(spark, folder, "stops", files_per_batch), config)
-
-
 def stream_dedupe_stops(
     spark: SparkSession,
     folder: str,
@@ -104,8 +100,9 @@ def stream_dedupe_stops(
 ) -> DataFrame:
     """Pass each stop message on once, however often and however late the sensor sends it again."""
     output = output_folder(spark, output, "stop-messages")
-    stops.start_deduplication(_kept_stops(spark, folder, files_per_batch, config), output).awaitTermination()
-    return stops.distinct_messages(spark, output).read().select(*stops.MESSAGE_COLUMNS)
+    kept = keep_stops(stream_table(spark, folder, "stops", files_per_batch), config)
+    stops.start_deduplication(kept, output, config=config).awaitTermination()
+    return stops.distinct_messages(spark, output).read()
 
 
 def stream_downtime_windows(
@@ -117,7 +114,8 @@ def stream_downtime_windows(
 ) -> DataFrame:
     """Factory-wide downtime per reason in one-hour windows that slide every 15 minutes."""
     output = output_folder(spark, output, "downtime-windows")
-    stops.start_windows(_kept_stops(spark, folder, files_per_batch, config), output).awaitTermination()
+    kept = keep_stops(stream_table(spark, folder, "stops", files_per_batch), config)
+    stops.start_windows(kept, output, config=config).awaitTermination()
     return stops.downtime_windows(spark, output).read()
 
 
@@ -130,7 +128,8 @@ def stream_stop_bursts(
 ) -> DataFrame:
     """Bursts of stop messages on a machine, the sign of a jam or a chattering sensor."""
     output = output_folder(spark, output, "stop-bursts")
-    stops.start_bursts(_kept_stops(spark, folder, files_per_batch, config), output).awaitTermination()
+    kept = keep_stops(stream_table(spark, folder, "stops", files_per_batch), config)
+    stops.start_bursts(kept, output, config=config).awaitTermination()
     return stops.read_bursts(spark, output)
 
 
@@ -143,5 +142,6 @@ def stream_downtime_alerts(
 ) -> DataFrame:
     """Raise one alert when a machine's downtime for a day reaches two hours."""
     output = output_folder(spark, output, "downtime-alerts")
-    stops.start_alerts(_kept_stops(spark, folder, files_per_batch, config), output).awaitTermination()
-    return stops.downtime_alerts(spark, output).read().drop("delivery")
+    kept = keep_stops(stream_table(spark, folder, "stops", files_per_batch, timed=True), config)
+    stops.start_alerts(kept, output, config=config).awaitTermination()
+    return stops.read_alerts(spark, output)

@@ -5,43 +5,54 @@ from functools import cache, cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
-from taktline.operators.cleaning import keep_entries, keep_lots, keep_stops, with_lot_keys
-from taktline.operators.downtime import aggregate_downtime
+from taktline.operators.cleaning import (
+    filter_long_stops,
+    keep_entries,
+    keep_lots,
+    keep_stops,
+    type_stops,
+    with_lot_keys,
+)
+from taktline.operators.downtime import aggregate_downtime, reason_totals
 from taktline.operators.facts import production_facts
 from taktline.operators.injection import logged_output, total_log
 from taktline.operators.lots import aggregate_lots
 from taktline.operators.oee import keep_business_days, rate_machine_days, union_fact_sources
 from taktline.operators.standards import dedupe_standards, key_standards, type_rates
 from taktline.sinks.quarantine import read_kept
-from taktline.sources.tables import read_table
+from taktline.sources.tables import conform_table, read_stored
 from taktline.sources.tabs import LOTS, STOPS, Tab
 
 
 class Plant:
     """Wires the operators together. Every dataset is a lazy DataFrame.
 
-    A table is opened only when something needs it. ``table`` maps a table's name to its raw rows, so
-    ``Plant(spark.table)`` works on a catalog as :meth:`open` does on a folder. ``cleaned``, if given,
-    supplies the kept lots and stops already typed.
+    A table is opened and checked only when something needs it. ``stored`` maps a table's name to its
+    raw rows, so ``Plant(spark.table)`` works on a catalog as :meth:`open` does on a folder. ``cleaned``,
+    if given, supplies the kept lots and stops already typed. A ``timed`` plant is for jobs that go by
+    the time of arrival, and refuses a tab without ``loaded_at``.
     """
 
     def __init__(
         self,
-        table: Callable[[str], DataFrame],
+        stored: Callable[[str], DataFrame],
         config: PlantConfig = DEFAULT_CONFIG,
         cleaned: Callable[[Tab], DataFrame] | None = None,
+        timed: bool = False,
     ):
-        self.table = cache(table)
+        self.stored = cache(stored)
+        self.table = cache(lambda name, further=False: conform_table(self.stored(name), name, timed, further))
         self.config = config
         self._cleaned = cleaned
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> Self:
+    def open(cls, spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG, timed: bool = False) -> Self:
         """The plant whose tables lie in ``folder`` as ``<name>.parquet``."""
         cleaned = partial(read_kept, spark, config.cleaned_in) if config.cleaned_in else None
-        return cls(partial(read_table, spark, folder), config, cleaned)
+        return cls(partial(read_stored, spark, folder, timed=timed), config, cleaned, timed)
 
     @property
     def roster(self) -> DataFrame:
@@ -103,6 +114,12 @@ class Plant:
         """Stop seconds per production key."""
         return aggregate_downtime(self.stops)
 
+    @cached_property
+    def reason_totals(self) -> DataFrame:
+        """Stop seconds per production key and reason, from the raw tab with its ready-made reason columns."""
+        stops = filter_long_stops(type_stops(self.table("stops", further=True), self.config), self.config.max_stop_s)
+        return reason_totals(stops.withColumn("has_reason", F.lit("reason" in self.stored("stops").columns)))
+
     def facts(self, *, downtime: bool = True) -> DataFrame:
         """The fact table. With ``downtime=False`` it lacks ``stop_h`` and the stops are not read."""
         return production_facts(self.lot_totals, self.stop_totals if downtime else None, self.standards, self.config)

@@ -66,8 +66,9 @@ def route_by_status(graded: DataFrame, tab: Tab) -> DataFrame:
 
 
 def write_stores(graded: DataFrame, folder: str, tab: Tab) -> None:
-    """Create or replace both stores."""
-    writer = route_by_status(graded, tab).write.partitionBy(STORE)
+    """Create or replace both stores. Rows lie together by day, so a short report can skip the other days."""
+    by_day = route_by_status(graded, tab).hint("rebalance", "day").sortWithinPartitions(STORE, "day")
+    writer = by_day.write.partitionBy(STORE)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 

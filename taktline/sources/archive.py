@@ -4,7 +4,9 @@ Headers are resolved once per sheet, as data, and the result is joined to the li
 sheets is therefore unlimited, and a very long sheet is never gathered in one place.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.execution import fence, lookup
@@ -37,14 +39,17 @@ def resolve_columns(sheets: DataFrame, lines: DataFrame) -> DataFrame:
 def route_lines(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     """Give each data line its sheet's ``tab``, field ``positions`` and ``missing_fields``.
 
+    ``headed`` lists the sheet's non-empty headers with their positions; of equal ones, only the leftmost.
     A line is ``accepted`` if its sheet is known, belongs to one of the four tabs and has every
     required field.
     """
+    named = "filter(array_distinct(headers), header -> header != '')"
     layouts = _located_sheets(sheets, lines).select(
         "sheet_id",
         "tab",
         F.col("fields.cell_pos").alias("positions"),
         missing_fields("fields").alias("missing_fields"),
+        F.expr(f"transform({named}, header -> (header, int(array_position(headers, header)) AS pos)) AS headed"),
     )
     routed = lookup(fence(lines.where("line_no > 1")), layouts, "sheet_id", "left")
     return routed.selectExpr("*", "array_size(missing_fields) <=> 0 AS accepted")
@@ -70,6 +75,23 @@ def rejected_lines(routed: DataFrame) -> DataFrame:
     )
 
 
-def archived_tab(routed: DataFrame, tab: Tab) -> DataFrame:
+def archived_tab(routed: DataFrame, tab: Tab, *more: Column) -> DataFrame:
     """All readable sheets of a tab as one table, whose ``row_seq`` sorts by sheet, then by line."""
-    return accepted_lines(routed, tab).selectExpr("struct(sheet_id, line_no) AS row_seq", *tab.field_names)
+    of_tab = routed.where(F.col("accepted") & (F.col("tab") == tab.name))
+    row_seq = F.struct("sheet_id", "line_no").alias("row_seq")
+    return of_tab.select(row_seq, *field_cells(tab, "cells", "positions"), *more)
+
+
+def has_field(tab: Tab, field: str) -> Column:
+    """Whether the sheet of a routed line has a column for one of the tab's fields."""
+    return F.get("positions", tab.field_names.index(field)).isNotNull()
+
+
+def further_cells(tab: Tab, but: Sequence[str] = ()) -> Column:
+    """The array ``further`` of a routed line: each ``header`` and its ``cell``, except those of the fields ``but``.
+
+    A null cell stays null, while one beyond the end of the line is empty.
+    """
+    free = " AND ".join(["true", *(f"NOT c.pos <=> positions[{tab.field_names.index(field)}]" for field in but)])
+    cell = "if(c.pos <= size(cells), element_at(cells, c.pos), '')"
+    return F.expr(f"transform(filter(headed, c -> {free}), c -> (c.header AS header, {cell} AS cell)) AS further")

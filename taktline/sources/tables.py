@@ -1,7 +1,12 @@
 """The Parquet tables of an input folder, read in one go or as a stream of arriving files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from taktline.functions.text import identifier, quoted
 from taktline.sources.tabs import TABS, MissingColumnsError
 
 _COLUMN_TYPES = {
@@ -16,6 +21,14 @@ _COLUMN_TYPES = {
     "sheet_lines": {"sheet_id": "bigint", "line_no": "bigint", "cells": "array<string>"},
 }
 
+# Values that no real cell has. Spark's reader is told to fill them in for a column that a file lacks.
+_ABSENT = {
+    "string": r"'\U0010FFFF absent'",
+    "bigint": "-9223372036854775807L",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999998'",
+    "array<string>": r"array('\U0010FFFF absent')",
+}
+
 
 def table_schema(name: str) -> str:
     """The declared schema of a table, as DDL."""
@@ -27,26 +40,91 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def check_columns(spark: SparkSession, folder: str, name: str) -> None:
-    """Raise :class:`MissingColumnsError` if the stored table lacks a required column."""
-    path = table_path(folder, name)
-    required = ["row_seq", *TABS[name].required_names] if name in TABS else _COLUMN_TYPES[name]
-    present = spark.read.parquet(path).columns
+def _required(name: str, timed: bool) -> list[str]:
+    return ["row_seq", *TABS[name].required_names, *["loaded_at"] * timed] if name in TABS else [*_COLUMN_TYPES[name]]
+
+
+def _require(source: str, required: list[str], present: Iterable[str]) -> None:
     if missing := [column for column in required if column not in present]:
-        raise MissingColumnsError(f"Table {name} ({path})", missing)
+        raise MissingColumnsError(source, missing)
+
+
+def _marking_schema(name: str, required: list[str]) -> StructType:
+    """The declared schema, under which a required column that a file lacks reads as its ``_ABSENT`` value."""
+    marks = {column: {"EXISTS_DEFAULT": _ABSENT[_COLUMN_TYPES[name][column]]} for column in required}
+    fields = StructType.fromDDL(table_schema(name))
+    return StructType([StructField(field.name, field.dataType, metadata=marks.get(field.name)) for field in fields])
+
+
+def _absence(name: str, required: list[str]) -> tuple[Column, Column]:
+    """Under :func:`_marking_schema`, whether a row's file lacks a required column, and which ones."""
+    tests = {column: f"{column} = {_ABSENT[_COLUMN_TYPES[name][column]]}" for column in required}
+    names = ", ".join(f"if({test}, '{column}', NULL)" for column, test in tests.items())
+    return F.expr(" OR ".join(tests.values())), F.expr(f"array_compact(array({names}))")
+
+
+def read_stored(spark: SparkSession, folder: str, name: str, timed: bool = False) -> DataFrame:
+    """Read a table with all the columns that any of its files has, declared or not.
+
+    Raises :class:`MissingColumnsError`, with the file's name, if any file lacks a required column. For a ``timed``
+    job that includes a tab's ``loaded_at``. The executors check the files, and Parquet's statistics let them skip
+    the rows of sound ones.
+    """
+    path, required = table_path(folder, name), _required(name, timed)
+    found = spark.read.option("mergeSchema", True).parquet(path)
+    _require(f"Table {name} ({path})", required, found.columns)
+    if len(found.inputFiles()) > 1:
+        marked = spark.read.schema(_marking_schema(name, required)).parquet(path)
+        skippable = [column for column in required if _COLUMN_TYPES[name][column] in ("string", "bigint")]
+        for columns in filter(None, (skippable, [column for column in required if column not in skippable])):
+            lacks_any, lacking = _absence(name, columns)
+            bad = marked.where(lacks_any).agg(F.min(F.struct("_metadata.file_path", lacking))).first()[0]
+            if bad:
+                raise MissingColumnsError(f"Table {name} ({bad[0]})", bad[1])
+    declared = {field.name: field for field in StructType.fromDDL(table_schema(name))}
+    return spark.read.schema(StructType([declared.get(field.name, field) for field in found.schema])).parquet(path)
+
+
+def conform_table(stored: DataFrame, name: str, timed: bool = False, further: bool = False) -> DataFrame:
+    """Check a table's columns and keep the declared ones. An absent optional column comes back as nulls.
+
+    With ``further``, the other columns come along as text, in an array ``further`` of ``header`` and ``cell``.
+    """
+    present, declared = stored.columns, _COLUMN_TYPES[name]
+    _require(f"Table {name}", _required(name, timed), present)
+    columns = [known if known in present else f"CAST(NULL AS {kind}) AS {known}" for known, kind in declared.items()]
+    if further:
+        cells = ", ".join(f"({quoted(other)}, string({identifier(other)}))" for other in further_headers(stored, name))
+        columns.append(f"CAST(array({cells}) AS array<struct<header: string, cell: string>>) AS further")
+    return stored.selectExpr(*columns)
+
+
+def further_headers(stored: DataFrame, name: str) -> list[str]:
+    """The columns of a stored table that its schema does not declare."""
+    return [column for column in stored.columns if column not in _COLUMN_TYPES[name]]
+
 
+def read_table(spark: SparkSession, folder: str, name: str, timed: bool = False) -> DataFrame:
+    """Read a table with its declared schema, after the checks of :func:`read_stored`."""
+    return conform_table(read_stored(spark, folder, name, timed), name)
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. An absent optional column comes back as nulls."""
-    check_columns(spark, folder, name)
-    return spark.read.schema(table_schema(name)).parquet(table_path(folder, name))
 
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, timed: bool = False
+) -> DataFrame:
+    """Read a table's files as they arrive, oldest first, with the table's declared schema.
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files as they arrive, oldest first, with the table's declared schema."""
-    check_columns(spark, folder, name)
-    reader = spark.readStream.schema(table_schema(name))
+    No file is too old to be read. One that lacks a required column fails the stream, by its name.
+    """
+    path, required = table_path(folder, name), _required(name, timed)
+    _require(f"Table {name} ({path})", required, spark.read.parquet(path).columns)
+    # By default Spark skips a file that is a week older than the newest one, and copies often keep their dates.
+    reader = spark.readStream.schema(_marking_schema(name, required)).option("maxFileAge", "365000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a plain path to a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    rows = reader.option("recursiveFileLookup", True).parquet(table_path(folder, "{" + name + "}"))
+    lacks_any, lacking = _absence(name, required)
+    complaint = F.concat("_metadata.file_path", F.lit(" lacks the required column(s): "), F.array_join(lacking, ", "))
+    sound = rows.where(F.when(lacks_any, F.raise_error(complaint)).otherwise(True))
+    return sound.select(*(F.col(column).alias(column, metadata={"checked": True}) for column in _COLUMN_TYPES[name]))

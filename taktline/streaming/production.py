@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
-from taktline.execution import cached, fence
-from taktline.incremental.deliveries import WeeklyTable
+from taktline.execution import cached, materialize
 from taktline.incremental.facts import FactStore
+from taktline.incremental.tables import PartitionedTable
 from taktline.operators.cleaning import grade_lots, keep_entries, keep_lots, keep_stops
 from taktline.operators.facts import production_facts
 from taktline.operators.injection import (
@@ -20,7 +20,7 @@ from taktline.operators.lots import FACT_GRAIN, OEE_MEASURES, aggregate_lots, me
 from taktline.operators.oee import keep_business_days, rate_machine_days, union_fact_sources
 from taktline.sinks.quarantine import STORE, route_by_status, with_raw_cells
 from taktline.sources.tabs import LOT_MEASURES, LOTS
-from taktline.streaming.running import start, weekly_upsert
+from taktline.streaming.running import merge_into, start
 
 
 def start_lot_intake(
@@ -48,7 +48,7 @@ def start_facts(
 
     The two are stacked into one query, so the store has a single writer and one sequence of batches.
     """
-    store = FactStore(lots.sparkSession, output, config)
+    store, standards = FactStore(lots.sparkSession, output, config), materialize(standards)
     kept_lots = keep_lots(lots, config).selectExpr("true AS is_lot", *FACT_GRAIN, *LOT_MEASURES)
     kept_stops = keep_stops(stops, config).selectExpr("false AS is_lot", "day", "production_key", "stop_s")
 
@@ -60,11 +60,11 @@ def start_facts(
     return start(both.writeStream.foreachBatch(merge), output, interval)
 
 
-def oee_board(spark: SparkSession, output: str) -> WeeklyTable:
+def oee_board(spark: SparkSession, output: str, config: PlantConfig = DEFAULT_CONFIG) -> PartitionedTable:
     """The table that :func:`start_oee_board` maintains."""
     schema = """machine string, day date, n_lots bigint, n_spellings bigint, output_qty double,
                 net_h double, availability double, performance double, oee double"""
-    return WeeklyTable(spark, f"{output}/board", schema)
+    return PartitionedTable(spark, f"{output}/board", schema, "machine", config=config)
 
 
 def start_oee_board(
@@ -76,26 +76,26 @@ def start_oee_board(
     config: PlantConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
     """Keep the OEE of the sensor-counted machines current as raw lots arrive."""
+    standards = materialize(standards)
 
-    def combine(partials: DataFrame) -> DataFrame:
-        totals = fence(merge_lot_totals(partials))
+    def rate(totals: DataFrame) -> DataFrame:
         counts = totals.groupBy("machine", "day").agg(
             F.sum("n_lots").alias("n_lots"), F.count("*").alias("n_spellings")
         )
         sources = union_fact_sources(production_facts(totals, None, standards, config))
         return rate_machine_days(sources, roster, config).join(counts, ["machine", "day"])
 
-    upsert = weekly_upsert(oee_board(lots.sparkSession, output), output, aggregate_lots, combine)
     kept = keep_business_days(keep_lots(lots, config)).select(*FACT_GRAIN, *OEE_MEASURES)
-    return start(kept.writeStream.foreachBatch(upsert), output, interval)
+    sums = oee_board(lots.sparkSession, output, config).backed_by(aggregate_lots(kept).schema.toDDL(), rate)
+    return start(kept.writeStream.foreachBatch(merge_into(sums, aggregate_lots, merge_lot_totals)), output, interval)
 
 
-def consolidated_log(spark: SparkSession, output: str) -> WeeklyTable:
+def consolidated_log(spark: SparkSession, output: str, config: PlantConfig = DEFAULT_CONFIG) -> PartitionedTable:
     """The table that :func:`start_log_consolidation` maintains."""
     schema = """injection_key string, day date, machine string, part_name string, shift string,
                 notes string, n_entries bigint, log_rejects double, shots double, cavities double,
                 log_qty double, log_qty_real double, operator_ids string"""
-    return WeeklyTable(spark, f"{output}/log", schema)
+    return PartitionedTable(spark, f"{output}/log", schema, "injection_key", config=config)
 
 
 def start_log_consolidation(
@@ -107,8 +107,8 @@ def start_log_consolidation(
     def reduce(batch: DataFrame) -> DataFrame:
         return summarize_by_operator(keep_entries(batch, aliases, config))
 
-    def combine(partials: DataFrame) -> DataFrame:
-        return with_operator_text(consolidate_summaries(merge_operator_summaries(partials)))
+    def consolidate(summaries: DataFrame) -> DataFrame:
+        return with_operator_text(consolidate_summaries(summaries))
 
-    upsert = weekly_upsert(consolidated_log(log.sparkSession, output), output, reduce, combine)
-    return start(log.writeStream.foreachBatch(upsert), output, interval)
+    sums = consolidated_log(log.sparkSession, output, config).backed_by(reduce(log).schema.toDDL(), consolidate)
+    return start(log.writeStream.foreachBatch(merge_into(sums, reduce, merge_operator_summaries)), output, interval)

@@ -5,7 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from taktline.incremental.deliveries import Ledger, WeeklyTable, touched_by
+from taktline.execution import cached
+from taktline.incremental.tables import MergedTable
+
+type Step = Callable[[DataFrame], DataFrame]
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -14,22 +17,14 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
-def weekly_upsert(
-    table: WeeklyTable,
-    output: str,
-    reduce: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that keeps ``table`` equal to ``combine`` of all reduced batches.
+def merge_into(table: MergedTable, reduce: Step, combine: Step) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps ``table`` equal to the combined results of all batches.
 
-    ``reduce`` turns a batch into partial results, which are kept in ``<output>/partials``.
-    ``combine`` gets those of all batches, but only for the weeks that the new one touches. Both must
-    return a ``day``. Replaying a batch replaces what it wrote before.
+    ``reduce`` turns a batch into rows like the table's, and ``combine`` merges such rows where they belong together.
     """
-    partials = Ledger(table.spark, f"{output}/partials")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        recorded = partials.record(batch_id, reduce(batch))
-        table.replace_weeks(combine(touched_by(recorded, batch_id)))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with cached(reduce(batch)) as new:
+            table.merge(new, lambda stored: combine(stored.union(new.select(*stored.columns))), batch_id)
 
-    return upsert
+    return merge

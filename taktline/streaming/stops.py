@@ -1,5 +1,7 @@
 """Streams of stop messages: deduplication, sliding windows, bursts and alerts. All take kept stops."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,76 +9,77 @@ from pyspark.sql.streaming import StreamingQuery
 from taktline.algorithms.ordering import sort_into_chunks, with_preceding
 from taktline.algorithms.spans import DAY_S, label_runs
 from taktline.analytics.downtime import on_named_machines
-from taktline.execution import cached, lookup
+from taktline.config import DEFAULT_CONFIG, PlantConfig
+from taktline.execution import cached, lookup, materialize, scratch
 from taktline.functions.dates import time_at
-from taktline.incremental.deliveries import Ledger, WeeklyTable, in_weeks, touched_by, weeks_of
-from taktline.streaming.running import start, weekly_upsert
+from taktline.incremental.tables import MergedTable
+from taktline.streaming.running import merge_into, start
 
 MESSAGE_COLUMNS = ("machine_key", "part_key", "started_at", "stop_s", "reason")
 
 _BURST_SUMS = ("n_stops", "n_short", "stop_s")
+_MACHINE_DAY = ["machine_key", "day"]
 _NANOSECONDS = 1_000_000_000
 
 
-def distinct_messages(spark: SparkSession, output: str) -> Ledger:
-    """The table that :func:`start_deduplication` appends to."""
-    return Ledger(spark, f"{output}/messages")
+def distinct_messages(spark: SparkSession, output: str, config: PlantConfig = DEFAULT_CONFIG) -> MergedTable:
+    """The table that :func:`start_deduplication` adds to."""
+    schema = "machine_key string, part_key string, started_at timestamp_ntz, stop_s double, reason string"
+    return MergedTable(spark, f"{output}/messages", schema, "machine_key", "date(started_at)", config)
 
 
-def start_deduplication(stops: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append each message once, however often and however late it is sent again.
+def start_deduplication(
+    stops: DataFrame, output: str, interval: str | None = None, config: PlantConfig = DEFAULT_CONFIG
+) -> StreamingQuery:
+    """Add each message once, however often and however late it is sent again.
 
     A copy may come at any time, so ``dropDuplicates`` would hold every message ever seen in its
-    state store. The stored table already knows them, and only the weeks of a batch are looked up.
+    state store. The stored table already knows them, and only the partitions of a batch are looked up.
     """
-    table = distinct_messages(stops.sparkSession, output)
+    table = distinct_messages(stops.sparkSession, output, config)
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.distinct()
-        if batch_id == 0:
-            table.record(batch_id, messages)
-            return
-        with cached(messages):
-            earlier = in_weeks(table.read(messages.schema).where(f"delivery < {batch_id}"), weeks_of(messages))
-            table.record(batch_id, messages.join(earlier, list(MESSAGE_COLUMNS), "anti"))
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as messages, scratch():
+            new = materialize(table.unstored(messages, list(MESSAGE_COLUMNS)))
+            table.merge(new, new.unionByName, batch_id)
 
-    return start(stops.select(*MESSAGE_COLUMNS, "day").writeStream.foreachBatch(append_new), output, interval)
+    return start(stops.select(*MESSAGE_COLUMNS).writeStream.foreachBatch(add_new), output, interval)
 
 
-def downtime_windows(spark: SparkSession, output: str) -> WeeklyTable:
-    """The table that :func:`start_windows` maintains."""
+def downtime_windows(spark: SparkSession, output: str, config: PlantConfig = DEFAULT_CONFIG) -> MergedTable:
+    """The table that :func:`start_windows` maintains. It grows with the calendar, not the plant, and has one bucket."""
     schema = """window_start timestamp_ntz, reason string, window_end timestamp_ntz,
                 n_stops bigint, stop_s double, max_stop_s double"""
-    return WeeklyTable(spark, f"{output}/windows", schema)
+    return MergedTable(spark, f"{output}/windows", schema, "0", "date(window_start)", config)
 
 
 def start_windows(
-    stops: DataFrame, output: str, interval: str | None = None, length: str = "1 hour", slide: str = "15 minutes"
+    stops: DataFrame,
+    output: str,
+    interval: str | None = None,
+    length: str = "1 hour",
+    slide: str = "15 minutes",
+    config: PlantConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
-    """Total the factory's downtime per reason in sliding windows.
+    """Total the factory's downtime per reason in sliding windows. No state is held beyond the stored totals."""
 
-    The state has one row per window and reason. It grows with the calendar and not with the number
-    of stops, so it is left to Spark's state store, and each batch stores the windows that changed.
-    """
-    changed = (
-        stops.groupBy(F.window("started_at", length, slide), "reason")
-        .agg(F.count("*").alias("n_stops"), F.sum("stop_s").alias("stop_s"), F.max("stop_s").alias("max_stop_s"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "date(window.start) AS day", "*")
-        .drop("window")
-    )
-
-    def latest(updates: DataFrame) -> DataFrame:
-        return updates.groupBy("day", "window_start", "window_end", "reason").agg(
-            *(F.max_by(name, "delivery").alias(name) for name in ("n_stops", "stop_s", "max_stop_s"))
+    def add_up(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("window_start", "window_end", "reason").agg(
+            F.sum("n_stops").alias("n_stops"), F.sum("stop_s").alias("stop_s"), F.max("max_stop_s").alias("max_stop_s")
         )
 
-    upsert = weekly_upsert(downtime_windows(stops.sparkSession, output), output, lambda batch: batch, latest)
-    return start(changed.writeStream.outputMode("update").foreachBatch(upsert), output, interval)
+    def per_window(batch: DataFrame) -> DataFrame:
+        spread = batch.select(F.window("started_at", length, slide), "reason", "stop_s")
+        bounds = ("window.start AS window_start", "window.end AS window_end")
+        return add_up(spread.selectExpr(*bounds, "reason", "1L AS n_stops", "stop_s", "stop_s AS max_stop_s"))
+
+    merge = merge_into(downtime_windows(stops.sparkSession, output, config), per_window, add_up)
+    return start(stops.select("started_at", "reason", "stop_s").writeStream.foreachBatch(merge), output, interval)
 
 
-def _daily_bursts(spark: SparkSession, output: str) -> WeeklyTable:
-    schema = "machine_key string, start_s bigint, end_s bigint, n_stops bigint, n_short bigint, stop_s double"
-    return WeeklyTable(spark, f"{output}/daily_bursts", schema)
+def _daily_bursts(spark: SparkSession, output: str, config: PlantConfig = DEFAULT_CONFIG) -> MergedTable:
+    schema = "machine_key string, day date, start_s bigint, end_s bigint, n_stops bigint, n_short bigint, stop_s double"
+    return MergedTable(spark, f"{output}/daily_bursts", schema, "machine_key", config=config)
 
 
 def _merge_bursts(pieces: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
@@ -88,32 +91,37 @@ def _merge_bursts(pieces: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
 
 
 def start_bursts(
-    stops: DataFrame, output: str, interval: str | None = None, gap_s: int = 300, short_s: float = 30
+    stops: DataFrame,
+    output: str,
+    interval: str | None = None,
+    gap_s: int = 300,
+    short_s: float = 30,
+    config: PlantConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
     """Group a machine's stops into bursts while each starts at most ``gap_s`` after the one before.
 
     ``session_window`` needs a watermark and sorts each machine in one task. Here bursts are stored
-    day by day, so a late stop rewrites only its own week; :func:`read_bursts` joins them at midnight.
+    day by day, so a late stop touches only its own day; :func:`read_bursts` joins them at midnight.
     """
 
     def per_second(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("machine_key", "day", "start_s").agg(
+        return batch.groupBy("machine_key", "day", "start_s", F.col("start_s").alias("end_s")).agg(
             F.count("*").alias("n_stops"),
             F.expr(f"count_if(stop_s < {short_s}) AS n_short"),
             F.sum("stop_s").alias("stop_s"),
         )
 
-    def per_day(seconds: DataFrame) -> DataFrame:
-        return _merge_bursts(seconds.selectExpr("*", "start_s AS end_s"), ["machine_key", "day"], gap_s)
+    def per_day(pieces: DataFrame) -> DataFrame:
+        return _merge_bursts(pieces, ["machine_key", "day"], gap_s)
 
-    upsert = weekly_upsert(_daily_bursts(stops.sparkSession, output), output, per_second, per_day)
+    merge = merge_into(_daily_bursts(stops.sparkSession, output, config), per_second, per_day)
     starts = on_named_machines(stops).select("machine_key", "day", "start_s", "stop_s")
-    return start(starts.writeStream.foreachBatch(upsert), output, interval)
+    return start(starts.writeStream.foreachBatch(merge), output, interval)
 
 
 def read_bursts(spark: SparkSession, output: str, gap_s: int = 300, min_stops: int = 3) -> DataFrame:
     """The bursts of at least ``min_stops`` that :func:`start_bursts` found with the same ``gap_s``."""
-    pieces = _daily_bursts(spark, output).read()
+    pieces = _daily_bursts(spark, output).read().drop("day")
     # At most the first and the last burst of a machine's day can go on into another day.
     near_midnight = f"(pmod(start_s, {DAY_S}) < {gap_s} OR pmod(end_s, {DAY_S}) >= {DAY_S - gap_s})"
     joined = _merge_bursts(pieces.where(near_midnight), ["machine_key"], gap_s)
@@ -123,54 +131,61 @@ def read_bursts(spark: SparkSession, output: str, gap_s: int = 300, min_stops: i
     )
 
 
-def downtime_alerts(spark: SparkSession, output: str) -> Ledger:
-    """The table that :func:`start_alerts` appends to."""
-    return Ledger(spark, f"{output}/alerts")
+def _day_totals(spark: SparkSession, output: str, config: PlantConfig = DEFAULT_CONFIG) -> MergedTable:
+    schema = """machine_key string, day date, n_carried bigint, carried_ns double,
+                alert struct<row_seq bigint, reason string, alerted_at timestamp_ntz, n_stops bigint, total_s double>"""
+    return MergedTable(spark, f"{output}/alerts", schema, "machine_key", config=config)
 
 
-def _raise_alerts(batch: DataFrame, totals: DataFrame, batch_id: int, limit_ns: float) -> DataFrame:
-    """The stops of a batch that bring a machine's day to the limit. Only such days are sorted."""
-    crossing = (
-        totals.groupBy("machine_key", "day")
-        .agg(
-            F.expr(f"sum(if(delivery < {batch_id}, n_stops, 0)) AS n_carried"),
-            F.expr(f"sum(if(delivery < {batch_id}, stop_ns, 0)) AS carried_ns"),
-            F.sum("stop_ns").alias("day_ns"),
-        )
-        .where(f"carried_ns < {limit_ns} AND day_ns >= {limit_ns}")
-    )
-    keys = ["machine_key", "day"]
-    ordered = sort_into_chunks(lookup(batch, crossing, keys), *keys, "loaded_at", "row_seq")
-    running = with_preceding(ordered, keys, sums={"n_earlier": "1", "earlier_ns": "stop_ns"})
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that :func:`start_alerts` has raised."""
+    return _day_totals(spark, output).read().where("alert IS NOT NULL").select(*_MACHINE_DAY, "alert.*")
+
+
+def _raise_alerts(batch: DataFrame, crossing: DataFrame, limit_ns: float) -> DataFrame:
+    """The stops of a batch that bring the ``crossing`` machine-days to the limit. Only such days are sorted."""
+    ordered = sort_into_chunks(lookup(batch, crossing, _MACHINE_DAY), *_MACHINE_DAY, "loaded_at", "row_seq")
+    running = with_preceding(ordered, _MACHINE_DAY, sums={"n_earlier": "1", "earlier_ns": "stop_ns"})
     before_ns = "carried_ns + earlier_ns"
     return running.where(f"{before_ns} < {limit_ns} AND {before_ns} + stop_ns >= {limit_ns}").selectExpr(
-        *keys,
-        "row_seq",
-        "reason",
-        "loaded_at AS alerted_at",
-        "n_carried + n_earlier + 1 AS n_stops",
-        f"({before_ns} + stop_ns) / {_NANOSECONDS} AS total_s",
+        *_MACHINE_DAY,
+        f"""struct(row_seq, reason, loaded_at AS alerted_at, n_carried + n_earlier + 1 AS n_stops,
+                   ({before_ns} + stop_ns) / {_NANOSECONDS} AS total_s) AS raised""",
     )
 
 
-def start_alerts(stops: DataFrame, output: str, interval: str | None = None, limit_s: float = 7200) -> StreamingQuery:
+def _carry_on(batch: DataFrame, limit_ns: float, stored: DataFrame) -> DataFrame:
+    """Add a batch to the stored totals, which hold each day's alert, so that the two are committed together."""
+    sums = batch.groupBy(*_MACHINE_DAY).agg(F.count("*").alias("n_new"), F.sum("stop_ns").alias("new_ns"))
+    days = stored.join(sums, _MACHINE_DAY, "full").fillna(0)
+    crossing = days.where(f"carried_ns < {limit_ns} AND carried_ns + new_ns >= {limit_ns}").drop("alert")
+    return days.join(_raise_alerts(batch, crossing, limit_ns), _MACHINE_DAY, "left").selectExpr(
+        *_MACHINE_DAY,
+        "n_carried + n_new AS n_carried",
+        "carried_ns + new_ns AS carried_ns",
+        "nvl(alert, raised) AS alert",
+    )
+
+
+def start_alerts(
+    stops: DataFrame,
+    output: str,
+    interval: str | None = None,
+    limit_s: float = 7200,
+    config: PlantConfig = DEFAULT_CONFIG,
+) -> StreamingQuery:
     """Raise one alert when a machine's downtime for a day reaches ``limit_s``.
 
     Within a batch, stops count in the order of ``loaded_at``, then ``row_seq``. They are added up
     in whole nanoseconds, which is exact, so that batch cuts cannot move, repeat or lose an alert.
     """
-    day_totals = Ledger(stops.sparkSession, f"{output}/totals")
-    alerts = downtime_alerts(stops.sparkSession, output)
+    table = _day_totals(stops.sparkSession, output, config)
 
-    def append_alerts(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            sums = batch.groupBy("machine_key", "day").agg(
-                F.count("*").alias("n_stops"), F.sum("stop_ns").alias("stop_ns")
-            )
-            totals = touched_by(day_totals.record(batch_id, sums), batch_id)
-            alerts.record(batch_id, _raise_alerts(batch, totals, batch_id, limit_s * _NANOSECONDS))
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), scratch():
+            table.merge(batch, partial(_carry_on, batch, limit_s * _NANOSECONDS), batch_id)
 
     counted = on_named_machines(stops.where("stop_s > 0")).selectExpr(
-        "machine_key", "day", "loaded_at", "row_seq", "reason", f"rint(stop_s * {_NANOSECONDS}) AS stop_ns"
+        *_MACHINE_DAY, "loaded_at", "row_seq", "reason", f"rint(stop_s * {_NANOSECONDS}) AS stop_ns"
     )
-    return start(counted.writeStream.foreachBatch(append_alerts), output, interval)
+    return start(counted.writeStream.foreachBatch(add_batch), output, interval)

@@ -142,8 +142,10 @@ class _Maker:
             spoiled = self.random.randrange(len(headers))
             headers[spoiled] = self.pick([None, "", headers[spoiled] + " ", headers[spoiled].lower()])
         headers.append(self.pick(["Cantidad de avisos", "MÁQUINA", "Pieza", None]))
-        order = self.random.sample(range(len(headers)), len(headers))
-        grid = [headers] + [[*cells, "4"] for cells, _ in self.rows(tab, 25)]
+        headers.append(["parada_Ajuste", "parada_", "TURNO"][sheet_id % 3])
+        headers.append(["parada_Ajuste", "N.º lote"][sheet_id // 4 % 2])
+        order = [*self.random.sample(range(len(headers) - 2), len(headers) - 2), -2, -1]
+        grid = [headers] + [[*cells, "4", cells[-2], cells[-1]] for cells, _ in self.rows(tab, 25)]
         lines = [[line[index] for index in order] for line in grid]
         lines += [[], lines[1][:3], lines[2]]
         return [(sheet_id, line_no, cells) for line_no, cells in enumerate(lines, start=1)]

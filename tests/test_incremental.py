@@ -2,16 +2,22 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from taktline import Plant
+from taktline import Plant, PlantConfig
+from taktline.execution import shared_folder
 from taktline.incremental.backfill import ReportArchive
-from taktline.incremental.deliveries import Ledger
+from taktline.incremental.compaction import CleanedRows
 from taktline.incremental.facts import FactStore
+from taktline.incremental.journal import Journal
 from taktline.incremental.standard_history import StandardHistory
+from taktline.incremental.tables import MergedTable, PartitionedTable
+from taktline.operators.cleaning import grade_lots
 from taktline.plans import history
 from taktline.sources.tables import read_table
+from taktline.sources.tabs import LOTS
 from tests.support import assert_matches_statement, frame, rows_of
 
 FACT_TABS = ("lots", "stops", "standards")
@@ -21,35 +27,81 @@ def data_files(folder):
     return set(Path(folder).rglob("*.parquet"))
 
 
-@pytest.fixture
-def stop_before_recording(monkeypatch):
-    """Make the next write of one delivery to one ledger fail, as if the application had been killed."""
+def stop(*_):
+    """Fail as if the application had been killed."""
+    raise InterruptedError
 
-    def arm(ledger_name, failing_delivery):
-        record = Ledger.record
 
-        def fail_once(ledger, delivery, rows):
-            if ledger.path.endswith(ledger_name) and delivery == failing_delivery:
-                monkeypatch.undo()
-                raise InterruptedError
-            return record(ledger, delivery, rows)
+def stop_halfway(table, rows):
+    """Fail after the old partitions were replaced by only some of their new rows."""
+    PartitionedTable.replace(table, rows.limit(3))
+    raise InterruptedError
 
-        monkeypatch.setattr(Ledger, "record", fail_once)
 
-    return arm
+@pytest.fixture(params=[(Journal, "commit", stop), (MergedTable, "_apply", stop_halfway)], ids=["early", "halfway"])
+def interrupted(request, monkeypatch):
+    """Run an action whose merge is stopped, before it is staged or while it is written."""
 
+    def run(action):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(*request.param)
+            action()
 
-def test_overlapping_and_interrupted_merges_count_each_row_once(spark, messy_plant, tmp_path, stop_before_recording):
+    return run
+
+
+def test_overlapping_and_interrupted_merges_count_each_row_once(spark, messy_plant, tmp_path, interrupted):
     tabs = [read_table(spark, messy_plant, name) for name in FACT_TABS]
     store = FactStore(spark, str(tmp_path))
     store.merge(*(tab.where("row_seq > 400000") for tab in tabs))
-    stop_before_recording("receipts", 1)
-    with pytest.raises(InterruptedError):
-        store.merge(*(tab.where("row_seq < 600000") for tab in tabs))
+    interrupted(lambda: store.merge(*(tab.where("row_seq < 200000") for tab in tabs)))
     store.merge(*(tab.where("row_seq < 600000") for tab in tabs))
     assert_matches_statement(store.read(), "production_facts", messy_plant)
 
 
+def test_three_lots_or_one_standard_rewrite_only_their_partitions(spark, tmp_path):
+    def rewritten_by(**rows):
+        before = data_files(tmp_path / "facts")
+        store.merge(*(frame(spark, name, rows.get(name, [])) for name in FACT_TABS))
+        return {file.parent for file in data_files(tmp_path / "facts") - before}
+
+    def lot(row_seq, day, machine):
+        cells = (f"{day}/1/2024", f"B {machine}", "P1", "5", "60")
+        return {"row_seq": row_seq, **dict(zip(LOTS.field_names, cells, strict=False))}
+
+    store = FactStore(spark, str(tmp_path), PlantConfig(store_period_days=1, standard_key_separator="X"))
+    assert len(rewritten_by(lots=[lot(5 * m + d, d + 1, m) for m in range(200) for d in range(5)])) == 5 * 8
+    store = FactStore(spark, str(tmp_path), PlantConfig(store_buckets=3, standard_key_separator="X"))
+    assert len(rewritten_by(lots=[lot(9000 + day, day, 7) for day in (1, 2, 9)])) == 3
+    assert dict(rows_of(store.changes().groupBy("change").count())) == {"inserted": 1, "updated": 2, "unchanged": 998}
+    assert len(rewritten_by(standards=[("b9", "p 1", "Eje", "20", "1", "1")])) == 5
+    assert rows_of(store.changes().where("change != 'unchanged'"), "machine", "gph") == [("B 9", "20")] * 5
+
+
+def test_a_table_stays_the_same_size_over_fifty_deliveries_and_ignores_a_replay(spark, tmp_path):
+    table, sizes = MergedTable(spark, f"{tmp_path}/sums", "day date, n bigint", "day"), set()
+    new = spark.sql("SELECT DATE '2024-01-02' AS day, 1L AS n")
+    for delivery in [*range(50), 49]:
+        table.merge(new, lambda stored: stored.union(new).groupBy("day").sum().toDF("day", "n"), delivery)
+        sizes.add(sum(path.is_dir() or path.suffix == ".parquet" for path in tmp_path.rglob("*")))
+    assert rows_of(table.read(), "n") == [(50,)] and len(sizes) == 1
+
+
+def test_compaction_spares_other_days_and_leaves_no_delivery(spark, tmp_path, interrupted):
+    lots = grade_lots(frame(spark, "lots", [(f"{day}/1/2024", "B 1", "P1", "5", "60") for day in (1, 2, 2, 2, 3, 32)]))
+    store = CleanedRows(spark, str(tmp_path), LOTS)
+    store.deliver(lots.where("row_seq <= 3"))
+    store.compact()
+    spared = data_files(tmp_path / "lots" / "period=2024-01-01")
+    for _ in range(2):
+        store.deliver(lots)
+    interrupted(store.compact)
+    for _ in range(2):
+        store.compact()
+        assert sorted(rows_of(store.read(), "row_seq")) == [(1,), (2,), (3,), (4,), (5,)]
+        assert len(data_files(tmp_path)) == 3 and spared and spared < data_files(tmp_path)
+
+
 def test_merge_rewrites_only_the_weeks_that_change(spark, tmp_path):
     def merge(**rows):
         store.merge(*(frame(spark, name, rows.get(name, [])) for name in FACT_TABS))
@@ -60,7 +112,7 @@ def test_merge_rewrites_only_the_weeks_that_change(spark, tmp_path):
         stops=[("16/1/2024 8:00", "b1", "P3", "1800")],
         standards=[("B 1", "P2", "Eje", "20", "1", "1")],
     )
-    untouched = data_files(tmp_path / "facts" / "week=2024-01-08")
+    untouched = data_files(tmp_path / "facts" / "period=2024-01-08")
     merge(
         lots=[{"row_seq": 9, "day_text": "16/1/2024", "machine": "B 1", "part_code": "P3", "qty": "5", "net_s": "60"}],
         standards=[
@@ -70,7 +122,7 @@ def test_merge_rewrites_only_the_weeks_that_change(spark, tmp_path):
     )
     expected = [(date(2024, 1, 2), 0, "10"), (date(2024, 1, 9), 0, "20"), (date(2024, 1, 16), 0.5, None)]
     assert sorted(rows_of(store.read(), "day", "stop_h", "gph")) == expected
-    assert untouched and data_files(tmp_path / "facts" / "week=2024-01-08") == untouched
+    assert untouched and data_files(tmp_path / "facts" / "period=2024-01-08") == untouched
 
 
 def test_repeated_upsert_changes_nothing(spark, messy_plant, tmp_path):
@@ -81,19 +133,18 @@ def test_repeated_upsert_changes_nothing(spark, messy_plant, tmp_path):
     assert data_files(tmp_path / "facts") == files
 
 
-def test_history_does_not_depend_on_the_cut_or_order_of_deliveries(spark, messy_plant, tmp_path, stop_before_recording):
-    standards = read_table(spark, messy_plant, "standards")
-    stored = StandardHistory(spark, str(tmp_path))
+def test_history_does_not_depend_on_the_cut_or_order_of_deliveries(spark, messy_plant, tmp_path, interrupted):
+    standards, shared = read_table(spark, messy_plant, "standards"), Path(urlparse(shared_folder(spark)).path)
+    stored, checkpoints = StandardHistory(spark, str(tmp_path)), set(shared.iterdir())
     stored.merge(standards.where("row_seq > 300000"))
-    stop_before_recording("history", 1)
-    with pytest.raises(InterruptedError):
-        stored.merge(standards.where("row_seq < 400000"))
+    interrupted(lambda: stored.merge(standards.where("row_seq < 400000")))
     for _ in range(2):
         stored.merge(standards.where("row_seq < 400000"))
         assert_matches_statement(stored.read(), "merge_standard_history", messy_plant)
+    assert set(shared.iterdir()) <= checkpoints
 
 
-def test_backfill_resumes_and_replaces_one_run_alone(spark, messy_plant, tmp_path, stop_before_recording):
+def test_backfill_resumes_and_replaces_one_run_alone(spark, messy_plant, tmp_path, monkeypatch):
     plant = Plant.open(spark, messy_plant)
     runs = plant.table("report_runs")
     archive = ReportArchive(spark, str(tmp_path), runs_per_batch=4)
@@ -102,8 +153,9 @@ def test_backfill_resumes_and_replaces_one_run_alone(spark, messy_plant, tmp_pat
     def files_of(*run_ids):
         return [data_files(tmp_path / "reports" / f"run_id={run_id}") for run_id in run_ids]
 
-    stop_before_recording("finished_runs", 1)
-    with pytest.raises(InterruptedError):
+    store, outcomes = ReportArchive._store, iter([ReportArchive._store, stop])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ReportArchive, "_store", lambda *arguments: next(outcomes, store)(*arguments))
         archive.complete(plant, runs)
     finished = files_of(earliest)
     archive.complete(plant, runs)
@@ -113,3 +165,15 @@ def test_backfill_resumes_and_replaces_one_run_alone(spark, messy_plant, tmp_pat
     archive.replace(plant, runs.where(f"run_id = {earliest}"))
     assert files_of(earliest) != finished and files_of(*later) == others
     assert_matches_statement(archive.read(), "backfill_reports", messy_plant)
+
+
+def test_backfill_scans_each_tab_once_however_many_batches_it_takes(spark, messy_plant, tmp_path):
+    def counting(name):
+        rows, read[name] = read_table(spark, messy_plant, name), spark.sparkContext.accumulator(0)
+        total = read[name]
+        return rows.mapInArrow(lambda batches: (total.add(len(batch)) or batch for batch in batches), rows.schema)
+
+    read = {}
+    ReportArchive(spark, str(tmp_path), 4).complete(Plant(counting), read_table(spark, messy_plant, "report_runs"))
+    for name in (*FACT_TABS, "injection_log"):
+        assert read[name].value == read_table(spark, messy_plant, name).count()

@@ -70,6 +70,10 @@ def test_large_tabs_are_scanned_once_and_stay_in_the_jvm(verbose, messy_plant, s
     side_by_side(check)
 
 
+def test_archived_lines_are_routed_once_before_the_tabs_branch_off(verbose, messy_plant):
+    assert scans(executed_nodes(JOBS["archive_production_facts"](verbose, messy_plant))) == []
+
+
 def test_only_the_needed_tabs_and_columns_are_read(verbose, messy_plant):
     columns = dict(scans(executed_nodes(JOBS["low_oee_streaks"](verbose, messy_plant))))
     assert "stops" not in columns

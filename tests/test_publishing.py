@@ -7,12 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from taktline.operators.downtime import list_reasons, reason_column_names
+from taktline.operators.downtime import TooManyReasonsError, reason_column_names
 from taktline.operators.facts import FACT_COLUMNS
-from taktline.plans import publishing
+from taktline.plans import facts, publishing
 from taktline.sinks import sheets
 from taktline.sources.tabs import MissingColumnsError
-from tests.support import arrow_table, assert_same_rows, frame, rows_of, write_plant
+from tests.support import arrow_table, assert_same_rows, deliver, rows_of, write_plant
 from tests.tiny_plant import TABLES, TWO_DAY_REPORT
 
 
@@ -27,11 +27,31 @@ def test_clashing_reason_columns_get_repeatable_names():
     }
 
 
-def test_more_reasons_than_columns_are_refused_rather_than_cut(spark):
+def test_more_reasons_than_columns_fail_the_refresh_after_both_reports_are_published(spark, tiny_plant, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.pivotMaxValues", "3")
-    with pytest.raises(ValueError, match="pivotMaxValues"):
-        list_reasons(frame(session, "stops", TABLES["stops"]))
+    with pytest.raises(TooManyReasonsError, match="pivotMaxValues"):
+        publishing.scheduled_full_refresh(session, tiny_plant, f"{tmp_path}/limited")
+    publishing.scheduled_full_refresh(spark, tiny_plant, f"{tmp_path}/whole")
+    assert not (tmp_path / "limited" / "facts").exists()
+    for report in ("family_reports", "weekly_summary"):
+        assert_same_rows(*(rows_of(spark.read.parquet(f"{tmp_path}/{run}/{report}")) for run in ("limited", "whole")))
+
+
+def test_stops_without_a_reason_column_give_no_reason_columns(spark, tmp_path):
+    folder = write_plant(tmp_path, **TABLES | {"stops": arrow_table("stops", TABLES["stops"]).drop_columns("reason")})
+    assert publishing.write_fact_snapshot(spark, folder, f"{tmp_path}/out").collect() == []
+    stored = spark.read.parquet(f"{tmp_path}/out/facts")
+    assert stored.columns == list(FACT_COLUMNS) and not stored.where("stop_h > 0").isEmpty()
+    assert facts.pivot_downtime_reasons(spark, folder).columns == ["production_key"]
+
+
+def test_ready_made_reason_columns_add_to_their_reason_but_not_to_the_total(spark, tmp_path):
+    stops = arrow_table("stops", [("2/1/2024", "B 1", "P1", "3600", reason) for reason in ("Molde", "Ajuste")])
+    stops = stops.append_column("parada_Molde", [["900", "x"]]).append_column("parada_Sin luz.", [[None, 1800]])
+    folder = write_plant(tmp_path, lots=[("2/1/2024", "B 1", "P1", "5", "60")], stops=stops)
+    cells = rows_of(publishing.write_fact_snapshot(spark, folder), "reason", "reason_h", "stop_h")
+    assert sorted(cells) == [("Ajuste", 1, 2), ("Molde", 1.25, 2), ("Sin luz.", 0.5, 2)]
 
 
 def test_snapshot_replaces_all_rows_and_columns_of_the_one_before(spark, messy_plant, tiny_plant, tmp_path):
@@ -89,6 +109,14 @@ def test_refresh_checks_every_tab_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_refresh_checks_every_file_before_it_writes(spark, tmp_path):
+    folder = write_plant(tmp_path / "in", **TABLES)
+    deliver(folder, "lots", arrow_table("lots", TABLES["lots"]).rename_columns({"qty": "pieces"}))
+    with pytest.raises(MissingColumnsError, match=r"part-001\.parquet.* qty$"):
+        publishing.scheduled_full_refresh(spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_refresh_needs_a_run_time(spark, tmp_path):
     with pytest.raises(ValueError, match="run_at"):
         publishing.scheduled_full_refresh(spark, write_plant(tmp_path))

@@ -6,12 +6,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from taktline import Plant
+from taktline.operators.cleaning import coerce_measures, keep_lots, trim_text_columns
 from taktline.plans import facts, intake
+from taktline.plans.catalog import JOBS
 from taktline.sinks.quarantine import read_stores
 from taktline.sources.exports import read_raw_table
 from taktline.sources.tables import read_table, stream_table
 from taktline.sources.tabs import LOTS, STOPS, MissingColumnsError
-from tests.support import arrow_table, assert_same_rows, rows_of, write_plant
+from tests.support import arrow_table, assert_same_rows, deliver, rows_of, write_plant
 from tests.tiny_plant import TABLES
 
 
@@ -29,6 +32,65 @@ def test_optional_columns_may_be_absent(spark, tmp_path):
     assert rows_of(result, "qty", "process_s", "setup", "stop_h", "gph") == [(600, 0, 0, 0.75, None)]
 
 
+def test_one_file_without_its_cells_is_named(spark, tmp_path):
+    lines = arrow_table("sheet_lines", [(1, 1, ["a"]), (1, 2, None)])
+    folder = write_plant(tmp_path, sheet_lines=lines)
+    deliver(folder, "sheet_lines", lines)
+    assert read_table(spark, folder, "sheet_lines").count() == 4
+    deliver(folder, "sheet_lines", lines.drop_columns("cells"))
+    with pytest.raises(MissingColumnsError, match=r"part-002\.parquet.* cells$"):
+        read_table(spark, folder, "sheet_lines")
+
+
+@pytest.mark.parametrize(
+    "name",
+    """upsert_production_facts merge_standard_history backfill_reports compact_deliveries late_data_restatements
+    arrival_lag_profile repeated_rows_audit facts_with_standard_in_force with_report_cutoff""".split(),
+)
+def test_jobs_that_go_by_arrival_need_it_in_every_file(spark, tmp_path_factory, side_by_side, name):
+    def check(name):
+        folder = write_plant(tmp_path_factory.mktemp(name), **TABLES)
+        for tab in ("lots", "standards"):
+            deliver(folder, tab, arrow_table(tab, TABLES[tab]).drop_columns("loaded_at"))
+        with pytest.raises(MissingColumnsError, match=r"part-001\.parquet.* loaded_at$"):
+            JOBS[name](spark, folder)
+
+    side_by_side(check)
+
+
+def test_a_plant_conforms_and_checks_tables_from_anywhere(spark):
+    table = arrow_table("lots", TABLES["lots"][:1])
+    lots = spark.createDataFrame(table.drop_columns("setup").append_column("day", [["x"]]))
+    assert rows_of(Plant(lambda _: lots).lot_totals, "qty", "setup") == [(600, 0)]
+    with pytest.raises(MissingColumnsError, match="net_s"):
+        Plant(lambda _: lots.drop("net_s")).table("lots")
+
+
+def test_column_names_may_hold_any_characters(spark):
+    sheet = spark.createDataFrame([(" 5/1/2024 ", "4")], ["Fecha Inicio", "CANT. BOCAS"])
+    assert rows_of(coerce_measures(trim_text_columns(sheet), ["CANT. BOCAS"])) == [("5/1/2024", 4)]
+    lots = spark.createDataFrame(arrow_table("lots", TABLES["lots"][:1]).append_column("N.º `lote`", [["7"]]))
+    assert keep_lots(lots).first()["N.º `lote`"] == "7"
+
+
+def test_further_log_columns_survive_consolidation(spark, tmp_path):
+    log = arrow_table("injection_log", [("5/1/2024", "INY 2", "Codo")] * 3)
+    log = log.append_column("N.º lote", [[None, " 7", "8"]]).append_column("Day", [["", "a", "b"]])
+    for job in (facts.consolidate_log, facts.injection_facts):
+        (row,) = job(spark, write_plant(tmp_path / job.__name__, injection_log=log)).collect()
+        assert (row["N.º lote"], row["Day_log"]) == (" 7", "")
+
+
+def test_archived_downtime_is_stored_with_a_column_for_each_measure(spark, tmp_path):
+    header, stop = ["Inicio", "Nombre Maquina", "Receta", "Segundos"], ["2/1/2024", "B 1", "P1", "1800"]
+    lines = [(1, 1, header), (1, 2, stop), (2, 1, [*header, "parada_luz", "parada_LUZ"]), (2, 2, [*stop, "900"])]
+    folder = write_plant(tmp_path, sheets=[(1, "stops"), (2, "stops")], sheet_lines=lines)
+    result = intake.archive_downtime_reasons(spark, folder, f"{tmp_path}/out")
+    assert sorted(rows_of(result, "measure", "seconds")) == [("parada_LUZ", 0), ("parada_luz", 900), ("total", 3600)]
+    stored = spark.read.parquet(f"{tmp_path}/out/archive/downtime").drop("production_key")
+    assert stored.first().asDict() == {"total": 1, "parada_LUZ": 0, "parada_luz__2": 0.25}
+
+
 def test_csv_files_are_read_in_name_order_each_by_its_own_header(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes(b'Receta,Inicio,Nombre Maquina,receta,SEGUNDOS\nP3,3/1/2024,"H1\n",x,30\n')
     (tmp_path / "a.csv").write_bytes(

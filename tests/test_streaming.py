@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from taktline.operators.cleaning import keep_stops
 from taktline.plans import streams
@@ -15,6 +16,7 @@ from tests.support import arrow_table, assert_matches_statement, deliver, rows_o
 
 STREAM_JOBS = [name for name, job in JOBS.items() if job.__module__ == streams.__name__]
 STREAMED_TABS = ("lots", "stops", "injection_log")
+YEAR_S = 365 * 86_400
 
 
 def forget_last_commit(output):
@@ -26,7 +28,7 @@ def forget_last_commit(output):
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_stream_survives_batch_cuts_a_restart_and_a_replay(spark, tmp_path_factory, side_by_side, name):
+def test_stream_survives_batch_cuts_a_replay_and_a_year_old_file(spark, tmp_path_factory, side_by_side, name):
     def check(name):
         root = tmp_path_factory.mktemp(name)
         tables = messy_tables(seed=11)
@@ -48,6 +50,7 @@ def test_stream_survives_batch_cuts_a_restart_and_a_replay(spark, tmp_path_facto
         forget_last_commit(output)
         for tab, parts in thirds.items():
             deliver(folder, tab, parts[2])
+            os.utime(Path(folder, f"{tab}.parquet", "part-002.parquet"), (0, os.path.getmtime(folder) - YEAR_S))
         result = JOBS[name](spark, folder, output, files_per_batch=1)
         assert Path(output, "checkpoint", "commits", "2").exists()
         assert assert_matches_statement(result, name, folder) > 0
@@ -70,3 +73,13 @@ def test_late_stop_joins_two_bursts_across_weeks_while_the_stream_runs(spark, tm
         assert rows_of(stops.read_bursts(spark, output), "n_stops", "stop_s") == [(5, 25)]
     finally:
         query.stop()
+
+
+def test_an_arriving_file_without_a_required_column_fails_the_stream_by_name(spark, tmp_path):
+    lots = arrow_table("lots", [("2/1/2024", "B 1", "P1", "5", "60")])
+    folder, output = write_plant(tmp_path / "in", lots=lots), str(tmp_path / "out")
+    stored = streams.stream_production_facts(spark, folder, output)
+    deliver(folder, "lots", lots.rename_columns({"qty": "pieces"}))
+    with pytest.raises(StreamingQueryException, match=r"part-001\.parquet lacks the required column\(s\): qty"):
+        streams.stream_production_facts(spark, folder, output)
+    assert rows_of(stored, "qty") == [(5,)]
