@@ -160,15 +160,18 @@ def with_canonical_turns(records: DataFrame, column: str = "record", layouts: Se
     return records.withColumns(text_fields(lambda texts: _convert(texts, layouts, chosen), _CANONICAL, source=source))
 
 
-def gather_turns(rows: DataFrame, turns_per_part: int = 1024) -> DataFrame:
-    """Gather rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``part`` and ``turns``.
+def gather_turns(rows: DataFrame, part_turns: int = 1024, part_bytes: int = 8 << 20) -> DataFrame:
+    """Gather rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, a sortable ``part`` and ``turns``.
 
     Turns are ordered by number, then by role and text, and those without a number come last. Repeated rows
-    stay, a null role or text is empty, and a null ``conv_id`` is an id like any other. A part holds a range
-    of ``turns_per_part`` numbers, so that an endless conversation is never one row.
+    stay, a null role or text is empty, and a null ``conv_id`` is an id like any other. A part lies within a range
+    of ``part_turns`` numbers and holds about ``part_bytes`` at most, so an endless conversation is never one row.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    turn = F.struct(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")))
-    parts = rows.groupBy("conv_id", F.floor(number / turns_per_part).alias("part"))
-    ordered = F.sort_array(F.collect_list(F.struct(number.alias("number"), turn.alias("turn"))))
-    return parts.agg(ordered["turn"].alias("turns"))
+    ordered = rows.selectExpr(
+        "conv_id", f"nvl(bigint(turn), {2**63 - 1}) AS number", "nvl(role, '') AS role", "nvl(text, '') AS text"
+    ).selectExpr("*", f"number DIV {part_turns} AS stretch")
+    in_order = "PARTITION BY conv_id, stretch ORDER BY number, role, text ROWS UNBOUNDED PRECEDING"
+    filled = F.expr(f"sum(octet_length(role) + octet_length(text) + 32) OVER ({in_order}) DIV {part_bytes}")
+    parts = ordered.withColumn("filled", filled).groupBy("conv_id", "stretch", "filled")
+    turns = F.expr("sort_array(collect_list((number, (role, text) AS turn))).turn AS turns")
+    return parts.agg(turns).selectExpr("conv_id", "(stretch, filled) AS part", "turns")

@@ -1,7 +1,8 @@
 """Each operator as a job over the Parquet tables of an input folder, with its production settings.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic: both 0 or 1) and
-``benchmark`` (item_id, text). Where an operator's output is bulky, its job reports a digest of it.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic: both 0 or 1),
+``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text). Where an operator's output is
+as large as the corpus, its job reports a digest of it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from taktline.llm import (
     quality_rules,
     repeated_passages,
 )
+from taktline.llm.chat_layouts import gather_turns
+from taktline.llm.chat_template import with_formatted_chat
 from taktline.llm.license_signatures import BASE_SIGNATURES
 from taktline.llm.text_statistics import STATISTICS, with_text_statistics
 from taktline.sources.tables import table_path
@@ -97,6 +100,11 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with the spans of the assistant's words as its loss mask."""
+    return with_formatted_chat(gather_turns(read_corpus_table(spark, folder, "conversations"))).drop("turns")
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a model of six sevenths of the corpus, and under their unigrams."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -121,3 +129,17 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+JOBS = (
+    quality_grades,
+    near_duplicate_groups,
+    benchmark_contamination,
+    repeated_passage_removal,
+    quality_rule_verdicts,
+    license_findings,
+    formatted_conversations,
+    language_model_scores,
+    document_languages,
+    token_round_trip,
+)

@@ -27,6 +27,7 @@ _EMBEDDING = 8
 _SPAN = max(FILTER_WIDTHS)
 _PADDING = 256
 _BATCH = 64
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def fit_language_network(
     ``sample_size`` distinct texts. Without any usable row the network knows no language.
     """
     usable = labelled.select(F.col("lang").cast("string").alias("lang"), text_column())
-    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
     last_draw = usable.select("draw").distinct().orderBy("draw").limit(sample_size).agg(F.max("draw")).first()[0]
     random = np.random.default_rng(seed)
@@ -141,7 +142,7 @@ def _predict(texts: pa.Array, network: ByteNetwork) -> Columns:
     if not network.languages:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
     data, offsets = from_binary(texts)
-    lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
     stride = WINDOW - _SPAN + 1
     n_windows = -(-np.diff(offsets) // stride) * lettered
     text = owners(n_windows)
@@ -168,6 +169,11 @@ def with_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, network: ByteNetwork, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, for which some language has a probability of at least ``min_score``."""
+    """The rows, unchanged, for which some language has a probability of at least ``min_score``.
+
+    A network that knows no language has no grounds to reject more than the texts without a letter.
+    """
+    if not network.languages:
+        return docs.where(text_column().rlike(_LETTER))
     found = text_fields(lambda texts: _predict(texts, network), "lang_pred string, score double")
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

@@ -1,7 +1,7 @@
 """Train the language model of :mod:`taktline.llm.maxent` on a whole corpus, and score documents with it.
 
-The token counts grow with the corpus and stay a table. Only two things of fixed size reach the driver and
-are broadcast: the weights, and the counts of the commonest tokens. Rarer tokens get theirs by a join.
+The token counts grow with the corpus and stay a table. Only two things of fixed size are collected and
+broadcast: the weights, and the counts of the commonest tokens. Rarer tokens get theirs by a join.
 """
 
 import math
@@ -102,13 +102,15 @@ def fit_language_model(
     by_class = counts.groupBy(F.pmod("token", F.lit(RARE_CLASSES))).agg(F.sum("count"), F.count("*")).collect()
     classes, n_tokens, n_distinct = np.array(by_class, np.int64).reshape(-1, 3).T
     all_mass = np.bincount(classes, n_tokens + n_distinct, RARE_CLASSES)
-    frequent_mass = np.bincount(tokens[:FREQUENT_TOKENS] % RARE_CLASSES, token_counts[:FREQUENT_TOKENS] + 1, RARE_CLASSES)
+    frequent = slice(FREQUENT_TOKENS)
+    frequent_mass = np.bincount(tokens[frequent] % RARE_CLASSES, token_counts[frequent] + 1, RARE_CLASSES)
     # Each rare class keeps one share for the tokens that were never seen.
     lexicon = Lexicon(pd.Index(tokens), token_counts, all_mass - frequent_mass + 1)
 
     weights = np.zeros((weight_rows, WIDTH), np.float32)
     for share in range(updates):
-        weights += _mean_change(texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == share), lexicon, weights, rate)
+        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == share)
+        weights += _mean_change(dealt, lexicon, weights, rate)
     return LanguageModel(counts, int(n_tokens.sum()), int(n_distinct.sum()), lexicon, weights)
 
 
@@ -142,7 +144,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
 
     found = lookup(partial.select("row", F.explode("unlisted").alias("token")), model.counts, "token")
-    found = found.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("log_found"))
+    found = found.groupBy("row").agg(F.expr("count(*) AS n_found"), F.expr("sum(log10(count + 1)) AS log_found"))
     scored = partial.withColumn("n_listed", F.col("n_tokens") - F.size("unlisted")).join(found, "row", "left")
     log_found, log_mass = F.coalesce("log_found", F.lit(0.0)), math.log10(model.n_tokens + model.n_distinct + 1)
     return scored.select(

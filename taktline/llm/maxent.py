@@ -37,7 +37,8 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     The remainder of a hash by ``RARE_CLASSES`` is the class that the token has if it is rare.
     """
     words = split_words(texts).lower()
-    initials = words.data[words.starts].astype(np.uint64) << 8 | words.data[np.minimum(words.starts + 1, words.ends - 1)]
+    first, second = words.data[words.starts], words.data[np.minimum(words.starts + 1, words.ends - 1)]
+    initials = first.astype(np.uint64) << 8 | second
     hashes = (words.hashes() * RARE_CLASSES + (mix(initials) & RARE_CLASSES - 1)).view(np.int64)
     ends = words.bounds[1:]
     return np.insert(hashes, ends, _END), np.insert(words.data[words.ends - 1], ends, 0), words.counts + 1

@@ -45,7 +45,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _sets(texts: DataFrame, width: int, with_elements: bool = False) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> Columns:
         shingles, counts = shingle_sets(batch["text"], width)
-        digests = [hashlib.blake2b(part, digest_size=16).digest() for part in np.split(shingles, np.cumsum(counts)[:-1])]
+        digests = [hashlib.blake2b(own, digest_size=16).digest() for own in np.split(shingles, np.cumsum(counts)[:-1])]
         return {"doc_id": batch["doc_id"], "digest": digests, "size": counts, "elements": to_lists(shingles, counts)}
 
     ddl = "doc_id bigint, digest binary, size bigint" + (", elements array<bigint>" if with_elements else "")
@@ -83,7 +83,8 @@ def _islands(points: DataFrame, settings: JoinSettings) -> DataFrame:
     """
     postings = points.select("id", "size", F.explode("elements").alias("shingle"))
     kinds = postings.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("id").alias("holder"))
-    held = lookup(postings, kinds.where("frequency > 1"), "shingle").groupBy("id", "size", "frequency", "holder").count()
+    held = lookup(postings, kinds.where("frequency > 1"), "shingle")
+    held = held.groupBy("id", "size", "frequency", "holder").count()
     from_here_on = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("frequency"), F.desc("holder")))
     rarest = held.withColumn("n_before", F.col("size") - from_here_on)
     rarest = rarest.where(F.col("n_before") <= _spare(F.col("size"), settings))
@@ -109,14 +110,16 @@ def near_duplicate_groups(
     documents = _sets(texts, shingle_words).groupBy("doc_id")
     documents = documents.agg(F.min(F.struct("digest", "size")).alias("set"), F.count("*").alias("n_rows"))
     documents = materialize(documents.select("doc_id", "set.*", "n_rows"))
-    copies = documents.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("weight"))
+    copies = documents.where("size > 0").groupBy("digest")
+    copies = copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("weight"))
     documents = documents.join(join_side(copies.where("weight > 1")), "digest", "left")
     documents = documents.withColumns({"id": F.coalesce("id", "doc_id"), "weight": F.coalesce("weight", F.lit(1))})
 
     distinct_texts = texts.join(join_side(documents.where("id != doc_id").select("doc_id")), "doc_id", "left_anti")
     suspects = documents.where("id = doc_id AND size > 0")
     suspects = suspects.join(_own_shingles(distinct_texts, shingle_words, settings), "doc_id", "left")
-    suspects = suspects.where(F.coalesce("n_own", F.lit(0)) <= _spare(F.col("size"), settings))
+    # The own shingles of an id with several rows may be those of a text that does not count.
+    suspects = suspects.where(F.expr("if(n_rows = 1, nvl(n_own, 0), 0)") <= _spare(F.col("size"), settings))
     suspects = join_side(suspects.select("doc_id", "digest", "weight"))
     points = _sets(texts.join(suspects, "doc_id", "left_semi"), shingle_words, with_elements=True)
     points = points.join(suspects, ["doc_id", "digest"]).dropDuplicates(["doc_id"])

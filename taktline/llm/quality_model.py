@@ -42,7 +42,8 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     slots = (np.stack([whole, stem, mix(shape)]) >> 64 - FEATURE_BITS).view(np.int64)
     keys, counts = tally((text << FEATURE_BITS | slots).ravel())
     values = np.sqrt(counts / words.counts[keys >> FEATURE_BITS]).astype(np.float32)
-    return (keys % (1 << FEATURE_BITS)).astype(np.int32), values, np.bincount(keys >> FEATURE_BITS, minlength=len(texts))
+    n_features = np.bincount(keys >> FEATURE_BITS, minlength=len(texts))
+    return (keys % (1 << FEATURE_BITS)).astype(np.int32), values, n_features
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

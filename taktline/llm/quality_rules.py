@@ -134,4 +134,5 @@ def with_verdicts(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``base_failed``, ``kept`` and ``rejected_by`` to text statistics. A null or empty text is too short."""
     rejected_by = decision_list(rules)
     base_failed = F.expr(" OR ".join(BASE_RULES.values()))
-    return statistics.withColumns({"base_failed": base_failed, "kept": rejected_by.isNull(), "rejected_by": rejected_by})
+    verdicts = {"base_failed": base_failed, "kept": rejected_by.isNull(), "rejected_by": rejected_by}
+    return statistics.withColumns(verdicts)

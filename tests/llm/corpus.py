@@ -36,7 +36,8 @@ def prose(count: int, seed: int, vocabulary: int = 100_000) -> str:
 def documents(spark: SparkSession, texts: Mapping[int, str | None] | Iterable[tuple]) -> DataFrame:
     """``doc_id`` and ``text``, from a mapping or from pairs, over a few partitions."""
     rows = list(texts.items() if isinstance(texts, Mapping) else texts)
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], "str")}
+    ids, cells = [row[0] for row in rows], [row[1] for row in rows]
+    columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(cells, pa.string())}
     return spark.createDataFrame(pa.table(columns)).coalesce(3)
 
 

@@ -89,20 +89,22 @@ def test_markers_that_a_text_could_complete_are_refused():
 
 
 def test_null_turns_format_as_nothing(spark):
-    chats = spark.createDataFrame([(None,), ([],), ([None, (None, None)],)], "turns array<struct<role: string, text: string>>")
+    rows = [(None,), ([],), ([None, (None, None)],)]
+    chats = spark.createDataFrame(rows, "turns array<struct<role: string, text: string>>")
     found = rows_of(with_formatted_chat(with_clashes(chats, "formatted")), "formatted", "loss_spans")
     assert found == [("", []), ("", []), ("[INST][/INST]</s>", [])]
 
 
-@pytest.mark.parametrize("turns_per_part", [2, 1024])
-def test_digests_do_not_depend_on_how_a_conversation_is_parted(scattered, turns_per_part):
+@pytest.mark.parametrize(("part_turns", "part_bytes", "most_turns"), [(9, 200, 5), (1024, 1 << 20, 1024)])
+def test_digests_do_not_depend_on_how_a_conversation_is_parted(scattered, part_turns, part_bytes, most_turns):
     conversations = {
-        1: [(-1, "user", "</s>"), (0, "assistant", "b😀\\"), (0, "assistant", "b😀\\"), (0, "user", None), (None, None, "z")],
+        1: [(-1, "user", "</s>"), *[(0, "assistant", "b😀\\")] * 500, (0, "user", None), (None, None, "z")],
         2: [(turn, "assistant", str(turn)) for turn in range(3000)],
         None: [(0, "user", "no id")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]
-    gathered = gather_turns(with_clashes(scattered.createDataFrame(rows, TURN_ROWS), "part"), turns_per_part)
+    gathered = gather_turns(with_clashes(scattered.createDataFrame(rows, TURN_ROWS), "part"), part_turns, part_bytes)
+    assert rows_of(gathered.selectExpr("max(size(turns))")) == [(most_turns,)]
     found = rows_of(conversation_digests(with_formatted_chat(gathered)))
 
     def figures(numbered):

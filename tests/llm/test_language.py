@@ -16,7 +16,7 @@ def greek(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def network(spark):
-    rows = [(prose(40, seed), "latin") for seed in range(20)] + [(greek(prose(40, seed)), "greek") for seed in range(20)]
+    rows = [row for seed in range(20) for row in ((prose(40, seed), "latin"), (greek(prose(40, seed)), "greek"))]
     rows += [("no label", None), (None, "void"), ("123", "void")]
     return language.fit_language_network(spark.createDataFrame(rows * 2, "text string, lang string"), steps=60)
 
@@ -31,7 +31,8 @@ def test_gradients_match_finite_differences():
         return -np.log(network.probabilities(windows)[np.arange(6), labels]).mean()
 
     for parameter, gradient in zip(network.parameters, network.gradients(windows, labels), strict=True):
-        direction = 1e-7 * random.standard_normal(parameter.shape) * (parameter is not network.filters or parameter != 0)
+        trainable = parameter is not network.filters or parameter != 0
+        direction = 1e-7 * random.standard_normal(parameter.shape) * trainable
         before = loss()
         parameter += direction
         assert loss() - before == pytest.approx((gradient * direction).sum(), rel=1e-3)
@@ -73,4 +74,5 @@ def test_a_mixed_text_is_dropped_below_the_least_score(spark, network):
 def test_nothing_to_learn_from(spark, network):
     ignorant = language.fit_language_network(spark.createDataFrame([], "text string, lang string"))
     assert rows_of(language.with_language(documents(spark, {1: "text"}), ignorant), "lang_pred") == [("und",)]
+    assert rows_of(language.keep_identified(documents(spark, {1: "text", 2: "42"}), ignorant), "doc_id") == [(1,)]
     assert language.with_language(documents(spark, {}), network).collect() == []

@@ -36,7 +36,7 @@ def test_odd_rows_and_tokens_that_are_not_broadcast(scattered):
 
 def test_word_order_and_skipped_words_matter(spark):
     fillers = invented_words(4000, 1, 3000)
-    texts = {i: " ".join(f"open{j % 2} {word} close{j % 2}" for j, word in enumerate(fillers[i::100])) for i in range(100)}
+    texts = {i: " ".join(f"open{j % 2} {w} close{j % 2}" for j, w in enumerate(fillers[i::100])) for i in range(100)}
     model = fit_language_model(documents(spark, texts), weight_rows=1 << 14)
     probes = {1: "open0 new close0", 2: "open0 new close1", 3: "close0 new open0"}
     score = by_id(score_documents(documents(spark, {i: f"{p} new" for i, p in probes.items()}), model), "score")

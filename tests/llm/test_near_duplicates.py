@@ -34,7 +34,7 @@ def heap_of_sets(seed: int, count: int = 90) -> dict[int, set]:
     """Variants of one set, some close to it and some not, which no pivots can part."""
     draw = random.Random(seed)
     changed = (draw.sample(range(100), draw.choice([1, 1, 2, 8, 10, 14])) for _ in range(count))
-    return {1000 + i: set(range(100)) - set(gone) | {1000 * (i + 1) + g for g in gone} for i, gone in enumerate(changed)}
+    return {i: set(range(100)) - set(gone) | {1000 * i + g for g in gone} for i, gone in enumerate(changed, 1000)}
 
 
 def members_of(sets: dict[int, set]) -> pa.Table:
@@ -111,5 +111,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(rows_of(kept, "doc_id", "text"), key=str) == [(1, "A b"), (3, None), (4, ""), (5, "c"), (None, "a b")]
 
 
+def test_an_id_with_two_texts_links_by_the_one_that_counts(spark):
+    both = [(doc_id, prose(80, 2 * doc_id + which)) for doc_id in range(20) for which in range(2)]
+    sized = [(doc_id, text + " longer" * (place % 2)) for place, (doc_id, text) in enumerate(both)]
+    twins = [(100 + doc_id, f"{text} twin") for doc_id, text in both[::2]]
+    found = by_id(near_duplicate_groups(documents(spark, sized + twins)).where("doc_id < 100"), "n_shingles", "n_links")
+    assert set(found.values()) == {(76, 1), (77, 0)}
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, {})).collect() == []

@@ -36,7 +36,8 @@ def test_gradients_match_finite_differences():
 
 def test_five_grades_are_learned_in_order(spark):
     draw, grades = random.Random(0), {doc_id: 1 + doc_id % 5 for doc_id in range(700)}
-    texts = {i: " ".join([*draw.choices(["fine", "poor"], [g - 1, 5 - g], k=80), prose(20, i)]) for i, g in grades.items()}
+    marks = {doc_id: draw.choices(["fine", "poor"], [grade - 1, 5 - grade], k=80) for doc_id, grade in grades.items()}
+    texts = {doc_id: " ".join([*words, prose(20, doc_id)]) for doc_id, words in marks.items()}
     docs = documents(spark, texts)
     model = fit_quality_model(docs, ratings_of(spark, grades.items()).where("doc_id < 600"), sample_size=500)
     found = by_id(with_grades(docs.where("doc_id >= 600"), model, min_grade=4), *RESULT)
@@ -52,7 +53,8 @@ def test_job_drops_held_out_junk_and_toxic_documents(spark, corpus_folder, tmp_p
     kept = by_id(jobs.quality_grades(spark, str(tmp_path)), "kept")
 
     def share_kept(condition):
-        return np.mean([kept[doc_id] for (doc_id,) in rows_of(labels.where(f"doc_id % 5 = 0 AND {condition}"), "doc_id")])
+        held_out = rows_of(labels.where(f"doc_id % 5 = 0 AND {condition}"), "doc_id")
+        return np.mean([kept[doc_id] for (doc_id,) in held_out])
 
     assert kept.keys() == stored_column(corpus_folder, "documents", "lang").keys()
     assert share_kept("quality = 1 AND toxic = 0") > 0.95

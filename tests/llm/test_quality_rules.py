@@ -63,7 +63,8 @@ def test_nothing_to_learn_from(spark):
 
 
 def test_job_keeps_good_documents_and_drops_junk(spark, corpus_folder):
-    texts, quality = stored_column(corpus_folder, "documents", "text"), stored_column(corpus_folder, "labels", "quality")
+    texts = stored_column(corpus_folder, "documents", "text")
+    quality = stored_column(corpus_folder, "labels", "quality")
     found = by_id(jobs.quality_rule_verdicts(spark, corpus_folder), "base_failed", "kept", *STATISTICS[:5])
     expected = {doc_id: tuple(brute_force.text_statistics(text).values())[:5] for doc_id, text in texts.items()}
     assert {doc_id: values[2:] for doc_id, values in found.items()} == expected

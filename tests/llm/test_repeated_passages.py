@@ -30,7 +30,8 @@ def test_matching_statistics_see_only_earlier_documents(seed):
 
     def longest(doc_id, words):
         earlier = [other for other_id, other in pieces[:8] if other_id < doc_id]
-        return sum(any(tuple(words[-n:]) in windows_of(other, n) for other in earlier) for n in range(1, len(words) + 1))
+        endings = (tuple(words[start:]) for start in range(len(words)))
+        return sum(any(ending in windows_of(other, len(ending)) for other in earlier) for ending in endings)
 
     pieces.append((9, [0, 7, 1, 1]))
     doc_ids, words = zip(*pieces)
