@@ -22,7 +22,7 @@ from taktline.llm.repeated_passages import remove_repeated_passages
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents without a letter, and those for which no language of the corpus has half the probability.
 
-    The languages are learned from the documents' own ``lang``; if no document has one, none stays.
+    The languages are learned from the documents' own ``lang``; if no document has one, all with a letter stay.
     """
     return keep_identified(docs, corpus_language_network(docs))
 
