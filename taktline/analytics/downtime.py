@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from taktline.algorithms.ordering import sort_into_chunks, with_preceding
 from taktline.algorithms.spans import DAY_S
-from taktline.execution import fence, materialize
+from taktline.execution import fence, lookup, materialize
 from taktline.functions.dates import epoch_second
 from taktline.functions.text import folded
 from taktline.operators.keys import with_standard_key
@@ -38,19 +38,18 @@ def pareto(stops: DataFrame, roster: DataFrame, vital_percent: int = 80) -> Data
         .agg(*sums)
     )
     reasons = with_family(per_machine, roster).groupBy("family", "reason_key").agg(*sums)
-    # These windows hold one row per reason, however many stops a family has.
-    ranking = "PARTITION BY family ORDER BY stop_s DESC, reason_key"
-    family_s = "sum(stop_s) OVER (PARTITION BY family)"
-    earlier_s = f"nvl(sum(stop_s) OVER ({ranking} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    return reasons.selectExpr(
+    # Reasons are free text, so even one family may have very many.
+    ranked = sort_into_chunks(reasons.selectExpr("*", "-stop_s AS falling"), "family", "falling", "reason_key")
+    running = with_preceding(ranked, ["family"], sums={"n_earlier": "1", "earlier_s": "stop_s"})
+    return lookup(running, ranked.groupBy("family").agg(F.sum("stop_s").alias("family_s")), "family").selectExpr(
         "family",
         "reason_key",
         "n_stops",
         "stop_s / 3600 AS stop_h",
-        f"row_number() OVER ({ranking}) AS place",
-        f"stop_s / {family_s} AS share",
-        f"({earlier_s} + stop_s) / {family_s} AS cumulative_share",
-        f"100 * {earlier_s} < {vital_percent} * {family_s} AS is_vital",
+        "int(n_earlier + 1) AS place",
+        "stop_s / family_s AS share",
+        "(earlier_s + stop_s) / family_s AS cumulative_share",
+        f"100 * earlier_s < {vital_percent} * family_s AS is_vital",
     )
 
 
@@ -134,11 +133,11 @@ def reason_transitions(stops: DataFrame, within_s: int = 1800) -> DataFrame:
             F.avg("gap_s").alias("mean_gap_s"),
         )
     )
-    shares = pairs.withColumn("n_all", pairs.agg(F.sum("n_transitions")).scalar()).selectExpr(
-        *pairs.columns,
-        "n_transitions / sum(n_transitions) OVER (PARTITION BY from_reason) AS probability",
-        "sum(n_transitions) OVER (PARTITION BY to_reason) / n_all AS usual_share",
-    )
+    totalled = pairs.withColumn("n_all", pairs.agg(F.sum("n_transitions")).scalar())
+    for end in ("from", "to"):
+        totals = pairs.groupBy(f"{end}_reason").agg(F.sum("n_transitions").alias(f"n_{end}"))
+        totalled = lookup(totalled, totals, f"{end}_reason")
+    shares = totalled.selectExpr(*pairs.columns, "n_transitions / n_from AS probability", "n_to / n_all AS usual_share")
     return shares.selectExpr(*pairs.columns, "probability", "probability / usual_share AS lift")
 
 

@@ -49,6 +49,7 @@ def classify_reasons(stops: DataFrame, split_day: date, smoothing: float = 20) -
         "upper(reason) AS label",
         f"reason != '' AND day < DATE '{split_day}' AS is_training",
     )
+    cases = materialize(cases)
     training = cases.where("is_training")
     counts = materialize(training.groupBy("machine_key", "band", "label").agg(F.count("*").alias("n")))
     shares = materialize(_band_shares(counts))

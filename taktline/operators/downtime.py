@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.execution import fence
+from taktline.execution import fence, lookup
 from taktline.functions.numbers import number, rounded_hours
 
 REASON_COLUMN_PREFIX = "parada_"
@@ -24,8 +24,8 @@ def aggregate_downtime(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def downtime_by_reason(stops: DataFrame) -> DataFrame:
     """Count and sum stops per production key and reason, next to the key's total, ``key_s``."""
     by_reason = stops.groupBy("production_key", "reason")
-    totals = by_reason.agg(F.count("*").alias("n_stops"), F.sum("stop_s").alias("reason_s"))
-    return totals.selectExpr("*", "sum(reason_s) OVER (PARTITION BY production_key) AS key_s")
+    totals = fence(by_reason.agg(F.count("*").alias("n_stops"), F.sum("stop_s").alias("reason_s")))
+    return lookup(totals, totals.groupBy("production_key").agg(F.sum("reason_s").alias("key_s")), "production_key")
 
 
 def reason_totals(stops: DataFrame) -> DataFrame:
