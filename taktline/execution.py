@@ -1,5 +1,7 @@
 """Helpers that decide how often, and where, intermediate results are computed and kept."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -19,14 +21,17 @@ _SCRATCH: ContextVar[list[DataFrame]] = ContextVar("scratch")
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which all executors share.
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
+    Only a local session may leave the setting unset; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="taktline-"))
+        if not configured:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            configured = tempfile.mkdtemp(prefix="taktline-")
+            atexit.register(shutil.rmtree, configured, ignore_errors=True)
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 

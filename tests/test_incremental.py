@@ -38,7 +38,7 @@ def stop_halfway(table, rows):
     raise InterruptedError
 
 
-@pytest.fixture(params=[(Journal, "commit", stop), (MergedTable, "_apply", stop_halfway)], ids=["early", "halfway"])
+@pytest.fixture(params=[(Journal, "commit", stop), (MergedTable, "replace", stop_halfway)], ids=["early", "halfway"])
 def interrupted(request, monkeypatch):
     """Run an action whose merge is stopped, before it is staged or while it is written."""
 
