@@ -4,7 +4,7 @@ A region that is too large for one task is split around pivots by all executors
 level; one that fits is split further within its task (Silva and Reed, "Exploiting MapReduce-based
 similarity joins", 2012). The geometry is in :mod:`taktline.llm.metric_space`.
 
-No pivots can split a great heap of near copies. There, the sets close to the central pivot form a
+No pivots can split a great heap of near copies. There, the sets close to its centre form a
 *core* that the triangle inequality links without any comparison, and the others are compared in tiles
 of bounded size. Pairs never leave a task: it returns one row per set.
 """
@@ -16,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from taktline.execution import lookup, materialize, shuffle_partitions
@@ -24,9 +24,11 @@ from taktline.llm.frames import join_side
 from taktline.llm.metric_space import (
     MAX_LEVELS,
     PAIRS_LEFT,
+    ROUNDING,
     SET_LOAD,
     JoinSettings,
     choose_pivots,
+    consensus,
     distances,
     leaves,
     place,
@@ -38,7 +40,7 @@ _MEMBER = ("region", "id", "weight", "windows", "elements")
 _SUMMARY = "id bigint, root bigint, n_links bigint"
 
 
-def _by_task(rows: DataFrame, *keys: str):
+def _by_task(rows: DataFrame, *keys: str) -> GroupedData:
     """Group without letting Spark pack the groups by their bytes, which say little about their work."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
@@ -56,8 +58,12 @@ def _join_small(members: DataFrame, level: int, settings: JoinSettings) -> DataF
     return _by_task(members, "region").applyInArrow(join, _SUMMARY)
 
 
-def _placements(members: DataFrame, level: int, settings: JoinSettings) -> DataFrame:
-    """The cells of each set of the large regions, and its distance from the central pivot."""
+def _placements(members: DataFrame, level: int, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """The cells of each set of the large regions, and whether it lies in its region's ``core``.
+
+    Sets within half the radius of any one point all link with each other. If links are not counted, it is enough
+    that they all link with the central pivot.
+    """
     drawn = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("id", F.lit(level)), "id"))
     candidates = members.withColumn("drawn", drawn).where(F.col("drawn") <= settings.pivots)
     candidates = candidates.selectExpr(*_MEMBER, "drawn", "explode(sequence(0L, n_slices - 1)) AS slice")
@@ -65,13 +71,15 @@ def _placements(members: DataFrame, level: int, settings: JoinSettings) -> DataF
 
     def assign(table: pa.Table) -> pa.Table:
         table = table.sort_by("drawn")
-        pivots = choose_pivots(region_of(table.filter(pc.field("drawn") > 0)))
-        to_pivots = distances(region_of(table), pivots)
-        member, cell, window = place(to_pivots, settings.radius)
+        sets, sample = region_of(table), region_of(table.filter(pc.field("drawn") > 0))
+        pivots = choose_pivots(sample)
+        member, cell, window = place(distances(sets, pivots), settings.radius)
+        centre = consensus(sample, pivots[:1]) if count_links else pivots[:1]
+        core = distances(sets, centre)[member, 0] < settings.radius / (2 if count_links else 1) - ROUNDING
         known = {name: table[name].take(member) for name in ("region", "id", "drawn")}
-        return pa.table(known | {"cell": cell, "in_window": window, "to_centre": to_pivots[member, 0]})
+        return pa.table(known | {"cell": cell, "in_window": window, "core": core})
 
-    schema = "region bigint, id bigint, drawn int, cell bigint, in_window bigint, to_centre double"
+    schema = "region bigint, id bigint, drawn int, cell bigint, in_window bigint, core boolean"
     return _by_task(sliced.union(candidates), "region", "slice").applyInArrow(assign, schema).where("drawn = 0")
 
 
@@ -103,7 +111,7 @@ def _join_dense(members: DataFrame, settings: JoinSettings) -> DataFrame:
     return within_core.union(_by_task(tiled, "region", "low", "high").applyInArrow(join, _SUMMARY))
 
 
-def _summaries(members: DataFrame, settings: JoinSettings, core_radius: float) -> Iterator[DataFrame]:
+def _summaries(members: DataFrame, settings: JoinSettings, count_links: bool) -> Iterator[DataFrame]:
     for level in itertools.count():
         sizes = members.groupBy("region").agg(F.count("*").alias("n_sets"), F.expr(_slices(settings)).alias("n_slices"))
         large = join_side(sizes.where("n_slices > 1 AND n_sets > 2"))
@@ -113,16 +121,16 @@ def _summaries(members: DataFrame, settings: JoinSettings, core_radius: float) -
         yield _join_small(members.join(large, "region", "left_anti"), level, settings)
 
         members = members.join(large, "region")
-        placed = materialize(_placements(members, level, settings))
+        placed = materialize(_placements(members, level, settings, count_links))
         cells = placed.groupBy("region", "cell").count().groupBy("region")
         outcome = cells.agg(F.sum("count").alias("n_placed"), F.sum(F.pow("count", 2)).alias("n_pairs"))
         pays = F.expr(f"n_placed <= 2 * n_sets AND n_pairs <= {PAIRS_LEFT} * pow(n_sets, 2) AND {level < MAX_LEVELS}")
         placed = lookup(placed, outcome, "region").join(large, "region").where(pays | (F.col("in_window") == 0))
-        placed = placed.select("region", "id", "cell", "in_window", "to_centre", pays.alias("split"))
+        placed = placed.select("region", "id", "cell", "in_window", "core", pays.alias("split"))
         members = materialize(members.select(*_MEMBER).join(placed, ["region", "id"]))
 
         if not (dense := members.where("NOT split")).isEmpty():
-            yield _join_dense(dense.withColumn("core", F.col("to_centre") < core_radius - 1e-9), settings)
+            yield _join_dense(dense, settings)
         members = members.where("split").withColumns(
             {"region": F.xxhash64("region", "cell"), "windows": F.expr(f"windows | shiftleft(in_window, {level})")}
         )
@@ -138,9 +146,8 @@ def metric_join(sets: DataFrame, settings: JoinSettings = JoinSettings(), count_
     linked set: ``id``, a ``root`` that it is connected with, and ``n_links``. The edges from id to root have
     the same components as the links, and an id's ``n_links`` sum to the weight of its partners.
 
-    Without ``count_links`` that last column is left out. A core can then be twice as wide, since its sets need
-    only link with the pivot and not with each other.
+    Without ``count_links`` that last column is left out, and a heap of near copies takes fewer comparisons.
     """
     members = sets.withColumn("windows", F.lit(0).cast("long")).select(*_MEMBER)
-    summaries = reduce(DataFrame.union, _summaries(members, settings, settings.radius / (2 if count_links else 1)))
+    summaries = reduce(DataFrame.union, _summaries(members, settings, count_links))
     return materialize(summaries if count_links else summaries.drop("n_links"))

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 from taktline.algorithms.components import merge_roots
-from taktline.llm.arrays import from_lists, mix, offsets_of, owners, portions, ranges
+from taktline.llm.arrays import from_lists, mix, offsets_of, owners, portions, ranges, tally, to_lists
 
 # A set weighs this much on top of its elements, so that a bound on the load also bounds the number of sets.
 SET_LOAD = 256
@@ -25,9 +25,10 @@ SET_LOAD = 256
 PAIRS_LEFT = 0.9
 # Each level of splitting takes one bit of ``windows``.
 MAX_LEVELS = 48
+# Bounds on distances get this much slack, on the side that costs only work.
+ROUNDING = 1e-9
 
 _OUTER_DISTANCE = 0.5
-_ROUNDING = 1e-9
 _BLOCK_LOAD = 1 << 18
 
 
@@ -120,11 +121,22 @@ def choose_pivots(candidates: Region) -> pa.ListArray:
     return candidates.elements.take(chosen)
 
 
+def consensus(candidates: Region, pivot: pa.ListArray) -> pa.ListArray:
+    """The elements that most candidates near a pivot have, or else the pivot.
+
+    For a heap of near copies this is their original, which is half as far from each as they are from one another.
+    """
+    near = candidates.elements.filter(distances(candidates, pivot)[:, 0] <= _OUTER_DISTANCE)
+    elements, counts = tally(from_lists(near)[0])
+    common = elements[2 * counts > len(near)]
+    return to_lists(common, np.array([len(common)])) if len(common) else pivot
+
+
 def place(to_pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One entry for each set and cell that it goes to: the set, the cell, and 1 if it is only in the window."""
     to_cells = np.column_stack([to_pivots, np.full(len(to_pivots), _OUTER_DISTANCE)])
     home = to_cells.argmin(axis=1)
-    reach = np.minimum(to_cells.min(axis=1) + 2 * radius, _OUTER_DISTANCE + radius) + _ROUNDING
+    reach = np.minimum(to_cells.min(axis=1) + 2 * radius, _OUTER_DISTANCE + radius) + ROUNDING
     member, cell = np.nonzero((to_cells <= reach[:, None]) & (np.arange(to_cells.shape[1]) <= home[:, None]))
     return member, cell, (cell != home[member]).astype(np.int64)
 

@@ -128,12 +128,11 @@ def near_duplicate_groups(
     links = metric_join(points.join(join_side(_islands(points, settings)), "id"), settings, count_links)
     labels = connected_components(links.selectExpr("id AS source", "root AS target")).toDF("id", "label")
     labels = lookup(labels, labels.groupBy("label").agg(F.min("id").alias("smallest")), "label")
-    result = documents.join(labels, "id", "left")
     columns = ["doc_id", "size AS n_shingles", "coalesce(smallest, id) AS component_id", "n_rows"]
     if count_links:
-        result = lookup(result, links.groupBy("id").agg(F.sum("n_links").alias("n_others")), "id", "left")
+        labels = labels.join(links.groupBy("id").agg(F.sum("n_links").alias("n_others")), "id")
         columns.append("coalesce(n_others, 0) + weight - 1 AS n_links")
-    return result.selectExpr(*columns)
+    return lookup(documents, labels, "id", "left").selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, settings: JoinSettings = JoinSettings()) -> DataFrame:

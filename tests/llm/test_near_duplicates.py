@@ -83,6 +83,13 @@ def test_regions_too_large_for_a_task_are_split_or_tiled(scattered, side_by_side
     side_by_side(check)
 
 
+def test_a_heap_of_close_variants_is_linked_without_comparing_any_two(scattered):
+    sets = {i: set(range(146)) - set(range(i, i + 5)) | set(range(-5 * i - 5, -5 * i)) for i in range(140)}
+    links = metric_join(scattered.createDataFrame(members_of(sets)), JoinSettings(task_load=9000))
+    # A set that had been in a tile would have a row for each tile.
+    assert sorted(rows_of(links)) == [(i, 0, 139) for i in sets]
+
+
 def test_groups_match_all_pairs_without_any_broadcast(scattered, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ENTRIES", -1)
     base, long = invented_words(104, 1), invented_words(30_000, 2)
