@@ -27,8 +27,11 @@ from taktline.llm.arrays import (
     changes,
     from_lists,
     mix,
+    offsets_of,
     owners,
+    portions,
     ranges,
+    tally,
     to_binary,
     to_lists,
     window_hashes,
@@ -44,7 +47,7 @@ from taktline.llm.frames import (
     unused_name,
 )
 from taktline.llm.suffix_automaton import AUTOMATON_COLUMNS, SuffixAutomaton
-from taktline.llm.words import Words, split_words
+from taktline.llm.words import split_words
 
 _SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 _CLEANED = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
@@ -76,6 +79,13 @@ def _window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     return owners(n_windows), ranges(bounds[:-1], n_windows)
 
 
+def _merge_spans(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge the spans of each owner that overlap or touch. They are sorted, and count on from owner to owner."""
+    opens = changes(owner)
+    opens[1:] |= start[1:] > np.maximum.accumulate(end)[:-1]
+    return owner[opens], start[opens], np.maximum.reduceat(end, np.flatnonzero(opens))
+
+
 def _suspect_pieces(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The ``pieces`` of each document that may share a window with another document.
 
@@ -113,36 +123,52 @@ def _pieces(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     return materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
 
 
+def _route_batch(pieces: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
+    """Route the repeats within a batch at once, and pass on only the first holder of each window, without a source."""
+    pieces = pieces.sort_by("doc_id")
+    (words, counts), piece_ids, doc_ids = from_lists(pieces["words"]), pieces["piece_id"], pieces["doc_id"].to_numpy()
+    holder, start = _window_starts(offsets_of(counts), min_words)
+    windows = pa.array(window_hashes(words.view(np.uint64), min_words)[start].view(np.int64)).dictionary_encode()
+    numbers = windows.indices.to_numpy()
+    # Windows are numbered as they first appear.
+    first = holder[changes(np.maximum.accumulate(numbers))]
+    pairs, _ = tally((holder * len(pieces) + first[numbers])[doc_ids[holder] > doc_ids[first[numbers]]])
+    later, earlier = np.divmod(pairs, len(pieces))
+    for piece, key, source in (
+        (first, windows.dictionary, pa.nulls(len(first), pa.int64())),
+        (later, piece_ids.take(later), piece_ids.take(earlier)),
+    ):
+        holders = {"piece_id": piece_ids.take(piece), "doc_id": doc_ids[piece]}
+        yield pa.record_batch({"key": key, **holders, "source": source})
+
+
 def _routes(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Pairs of a ``piece_id`` and a ``source`` piece, in an earlier document, where one of its windows first occurs."""
+    """For every window of a ``piece_id`` that an earlier document has, a ``source`` piece of such a document.
+
+    A window enters the shuffle once per batch of pieces, however many of them have it.
+    """
 
-    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pa.table(batch).to_batches(1024):
-                words, counts = from_lists(part["words"])
-                piece, start = _window_starts(np.append(0, np.cumsum(counts)), settings.min_words)
-                hashes = window_hashes(words.view(np.uint64), settings.min_words)[start].view(np.int64)
-                yield part.drop_columns("words").take(piece).append_column("window", pa.array(hashes))
-
-    windows = pieces.select("piece_id", "doc_id", "words")
-    windows = windows.mapInArrow(windows_of, "piece_id bigint, doc_id bigint, window bigint")
-    firsts = windows.groupBy("window").agg(
-        F.min("doc_id").alias("first_doc"),
-        F.max("doc_id").alias("last_doc"),
-        F.min_by("piece_id", "doc_id").alias("source"),
-    )
-    repeats = lookup(windows, firsts.where("first_doc < last_doc").drop("last_doc"), "window")
-    return repeats.where("doc_id > first_doc").select("piece_id", "source").distinct()
+            for part in portions(batch["words"].value_lengths().to_numpy(), 1 << 20):
+                yield from _route_batch(batch[part], settings.min_words)
+
+    ddl = "key bigint, piece_id bigint, doc_id bigint, source bigint"
+    holders = pieces.select("piece_id", "doc_id", "words").mapInArrow(route, ddl)
+    so_far = "OVER (PARTITION BY key ORDER BY doc_id ROWS UNBOUNDED PRECEDING)"
+    source = f"coalesce(source, if(doc_id > first(doc_id) {so_far}, first(piece_id) {so_far}, NULL)) AS source"
+    return holders.selectExpr("piece_id", source).dropna().distinct()
 
 
 def _maximal_spans(automaton: SuffixAutomaton, visitors: pa.Table, min_words: int) -> pa.Table:
-    """Stream pieces through an automaton, and return the long matches that the next word does not extend."""
+    """Stream pieces through an automaton, and return the maximal spans that their long matches cover."""
     words, counts = from_lists(visitors["words"])
     lengths = automaton.matching_statistics(words, counts, visitors["doc_id"].to_numpy())
-    last = np.flatnonzero((lengths >= min_words) & (np.diff(lengths, append=0) <= 0))
-    end = ranges(visitors["start"].to_numpy() + 1, counts)[last]
-    spans = {name: visitors[name].to_numpy()[owners(counts)[last]] for name in ("doc_id", "text_hash")}
-    return pa.table(spans | {"start": end - lengths[last], "end": end})
+    long = np.flatnonzero(lengths >= min_words)
+    piece, start, end = _merge_spans(owners(counts)[long], long + 1 - lengths[long], long + 1)
+    shift = (visitors["start"].to_numpy() - offsets_of(counts)[:-1])[piece]
+    spans = {name: visitors[name].to_numpy()[piece] for name in ("doc_id", "text_hash")}
+    return pa.table(spans | {"start": start + shift, "end": end + shift})
 
 
 def _match_broadcast(references: DataFrame, visitors: DataFrame, min_words: int) -> DataFrame:
@@ -205,19 +231,10 @@ def repeated_spans(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     return spans.union(_match_shuffled(far.where("NOT visits"), far.where("visits"), settings.min_words))
 
 
-def _removed_runs(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge each text's sorted spans where they overlap or touch: text, first word and end of each run."""
-    text = pc.list_parent_indices(spans).to_numpy()
-    start, end = (field.to_numpy() + words.bounds[text] for field in spans.flatten().flatten())
-    opens = changes(text)
-    opens[1:] |= start[1:] > np.maximum.accumulate(end)[:-1]
-    return text[opens], start[opens], np.maximum.reduceat(end, np.flatnonzero(opens))
-
-
 def _cut_out(texts: pa.Array, spans: pa.ListArray) -> Columns:
     words = split_words(texts)
-    text, first, end = _removed_runs(words, spans)
-    offsets = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+    text, offsets = pc.list_parent_indices(spans).to_numpy(), offsets_of(pc.binary_length(texts).to_numpy())
+    text, first, end = _merge_spans(text, *(edge.to_numpy() + words.bounds[text] for edge in spans.flatten().flatten()))
     resumes = np.where(end < words.bounds[text + 1], np.append(words.starts, 0)[end], offsets[text + 1])
     gone = ranges(words.starts[first], resumes - words.starts[first])
     runs = pa.record_batch({"start": first - words.bounds[text], "end": end - words.bounds[text]})
