@@ -5,7 +5,7 @@ instead, as sums that a delivery is merged into. However many deliveries there w
 """
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from taktline.incremental.journal import Journal
 PARTITION = ("period", "bucket")
 
 
+@dataclass
 class PartitionedTable:
     """A table in ``<path>/period=<first day>/bucket=<number>`` folders, which are replaced one by one.
 
@@ -27,18 +28,12 @@ class PartitionedTable:
     sizes come from ``config`` when the table is made, and stay with it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: str,
-        day: str = "day",
-        config: PlantConfig = DEFAULT_CONFIG,
-    ):
-        self.spark, self.path = spark, path
-        self._schema = StructType.fromDDL(schema)
-        self._key, self._day, self._config = key, day, config
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    day: str = "day"
+    config: PlantConfig = DEFAULT_CONFIG
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -74,22 +69,26 @@ class PartitionedTable:
                 self.replace(derive(rows))
 
         days, buckets = self._layout
-        config = replace(self._config, store_period_days=days, store_buckets=buckets)
-        return MergedTable(self.spark, f"{self.path}_basis", schema, self._key, self._day, config, publish=publish)
+        config = replace(self.config, store_period_days=days, store_buckets=buckets)
+        return MergedTable(self.spark, f"{self.path}_basis", schema, self.key, self.day, config, publish=publish)
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
     @cached_property
     def _layout(self) -> tuple[int, int]:
         for marker in files.find(self.spark, f"{self.path}/_layout.*"):
             _, days, buckets = marker.rsplit(".", 2)
             return int(days), int(buckets)
-        return self._config.store_period_days, self._config.store_buckets
+        return self.config.store_period_days, self.config.store_buckets
 
     def _bucket(self) -> str:
-        return f"int(pmod(xxhash64({self._key}), {self._layout[1]}))"
+        return f"int(pmod(xxhash64({self.key}), {self._layout[1]}))"
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         # Periods are counted from a Monday.
-        period = f"date_sub({self._day}, pmod(unix_date({self._day}) + 3, {self._layout[0]}))"
+        period = f"date_sub({self.day}, pmod(unix_date({self.day}) + 3, {self._layout[0]}))"
         return rows.selectExpr("*", f"{period} AS period", f"{self._bucket()} AS bucket")
 
     def _scan(self, *folders: str) -> DataFrame:
@@ -100,6 +99,7 @@ class PartitionedTable:
         return self.spark.createDataFrame([], self._schema).limit(0)
 
 
+@dataclass
 class MergedTable(PartitionedTable):
     """A partitioned table into which each delivery is merged exactly once.
 
@@ -107,10 +107,12 @@ class MergedTable(PartitionedTable):
     called again if the merge was interrupted.
     """
 
-    def __init__(self, *table, publish: Callable[[DataFrame], None] = lambda rows: None, **options):
-        super().__init__(*table, **options)
-        self._publish = publish
-        self.journal = Journal(self.spark, f"{self.path}_journal", self._apply)
+    publish: Callable[[DataFrame], None] | None = None
+
+    @property
+    def journal(self) -> Journal:
+        """How far the deliveries have come."""
+        return Journal(self.spark, f"{self.path}_journal", self._apply)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: int | None = None) -> None:
         """Replace the partitions that ``rows`` fall in by ``combine`` of what they hold now.
@@ -121,7 +123,8 @@ class MergedTable(PartitionedTable):
         delivery = last + 1 if delivery is None else delivery
         if last < 0:
             self.replace(combine(self._nothing()), everything=True)
-            self._publish(self.read())
+            if self.publish:
+                self.publish(self.read())
             self.journal.begin(delivery)
         elif delivery > last:
             self.journal.commit(delivery, combine(self.holding(rows)).select(*self._schema.names))
@@ -132,4 +135,5 @@ class MergedTable(PartitionedTable):
 
     def _apply(self, rows: DataFrame) -> None:
         self.replace(rows)
-        self._publish(rows)
+        if self.publish:
+            self.publish(rows)
