@@ -62,7 +62,7 @@ def _placements(members: DataFrame, level: int, settings: JoinSettings, count_li
     """The cells of each set of the large regions, and whether it lies in its region's ``core``.
 
     Sets within half the radius of any one point all link with each other. If links are not counted, it is enough
-    that they all link with the central pivot.
+    that they all link with the central pivot. Window copies stay out, as their links count elsewhere.
     """
     drawn = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("id", F.lit(level)), "id"))
     candidates = members.withColumn("drawn", drawn).where(F.col("drawn") <= settings.pivots)
@@ -77,7 +77,7 @@ def _placements(members: DataFrame, level: int, settings: JoinSettings, count_li
         centre = consensus(sample, pivots[:1]) if count_links else pivots[:1]
         core = distances(sets, centre)[member, 0] < settings.radius / (2 if count_links else 1) - ROUNDING
         known = {name: table[name].take(member) for name in ("region", "id", "drawn")}
-        return pa.table(known | {"cell": cell, "in_window": window, "core": core})
+        return pa.table(known | {"cell": cell, "in_window": window, "core": core & (sets.windows[member] == 0)})
 
     schema = "region bigint, id bigint, drawn int, cell bigint, in_window bigint, core boolean"
     return _by_task(sliced.union(candidates), "region", "slice").applyInArrow(assign, schema).where("drawn = 0")
@@ -106,7 +106,7 @@ def _join_dense(members: DataFrame, settings: JoinSettings) -> DataFrame:
         table = table.sort_by("id")
         tile, on_left = region_of(table), table["slice"].to_numpy() == table["low"].to_numpy()
         sides = tile.take(np.flatnonzero(on_left)), tile.take(np.flatnonzero(~on_left))
-        return summarize_links(table, iter([(tile, tile) if table["low"][0] == table["high"][0] else sides]), settings)
+        return summarize_links(table, [(tile, tile) if table["low"][0] == table["high"][0] else sides], settings)
 
     return within_core.union(_by_task(tiled, "region", "low", "high").applyInArrow(join, _SUMMARY))
 

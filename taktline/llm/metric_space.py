@@ -9,7 +9,7 @@ Sets that are far from all pivots would be in every window. They get a last, ima
 half a unit from everything; as no distance exceeds 1, the triangle inequality still holds with it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -172,7 +172,7 @@ def links_between(left: Region, right: Region) -> Iterator[tuple[np.ndarray, np.
                 yield one.rows, other.rows, 100 * shared * counted // union
 
 
-def summarize_links(members: pa.Table, pairs: Iterator[tuple[Region, Region]], settings: JoinSettings) -> pa.Table:
+def summarize_links(members: pa.Table, pairs: Iterable[tuple[Region, Region]], settings: JoinSettings) -> pa.Table:
     """Join pairs of regions, and return one row per linked member, however many links there are.
 
     ``root`` is a member that it is connected with, and ``n_links`` sums the ``weight`` of its partners.

@@ -78,8 +78,9 @@ def _own_shingles(texts: DataFrame, width: int, settings: JoinSettings) -> DataF
 def _islands(points: DataFrame, settings: JoinSettings) -> DataFrame:
     """A ``region`` for each ``id`` that may have a link; linked points get the same.
 
-    With shingles ordered from rare to frequent, linked sets share one of their first ``spare + 1``. Shingles
-    with the same frequency and first holder count as one kind, which keeps the graph small.
+    With shingles ordered from rare to frequent, linked sets share one of their first ``spare + 1``, and the
+    smaller of the two has it earlier still (Xiao and others, "Efficient similarity joins", 2008). Shingles with
+    the same frequency and first holder count as one kind, which keeps the graph small.
     """
     postings = points.select("id", "size", F.explode("elements").alias("shingle"))
     kinds = postings.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("id").alias("holder"))
@@ -88,8 +89,9 @@ def _islands(points: DataFrame, settings: JoinSettings) -> DataFrame:
     from_here_on = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("frequency"), F.desc("holder")))
     rarest = held.withColumn("n_before", F.col("size") - from_here_on)
     rarest = rarest.where(F.col("n_before") <= _spare(F.col("size"), settings))
-    rarest = materialize(rarest.select("id", F.xxhash64("frequency", "holder").alias("kind")))
-    edges = lookup(rarest, rarest.groupBy("kind").agg(F.min("id").alias("target")), "kind")
+    early = F.expr(f"n_before * {100 + settings.min_percent} <= size * {100 - settings.min_percent} AS early")
+    rarest = materialize(rarest.select("id", F.xxhash64("frequency", "holder").alias("kind"), early))
+    edges = lookup(rarest, rarest.where("early").groupBy("kind").agg(F.min("id").alias("target")), "kind")
     return connected_components(edges.selectExpr("id AS source", "target").distinct()).toDF("id", "region")
 
 

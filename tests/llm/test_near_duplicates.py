@@ -5,9 +5,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from taktline.llm import frames, jobs
-from taktline.llm.metric_join import metric_join
+from taktline.llm import frames, jobs, metric_space
+from taktline.llm.metric_join import _summaries, metric_join
 from taktline.llm.metric_space import JoinSettings, leaves, overlaps, region_of, summarize_links
 from taktline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
@@ -62,7 +63,8 @@ def test_overlaps_count_rare_and_frequent_elements():
 
 @pytest.mark.parametrize(("pivots", "min_percent"), [(1, 80), (3, 80), (32, 80), (4, 90), (4, 50), (4, 100)])
 @pytest.mark.parametrize("seed", range(3))
-def test_recursive_regions_hold_every_link_exactly_once(seed, pivots, min_percent):
+def test_recursive_regions_hold_every_link_exactly_once(monkeypatch, seed, pivots, min_percent):
+    monkeypatch.setattr(metric_space, "_BLOCK_LOAD", 5000)
     sets, settings = drifting_sets(seed), JoinSettings(min_percent, pivots, leaf_size=4)
     members = members_of(sets)
     parts = list(leaves(region_of(members), 0, settings))
@@ -90,6 +92,11 @@ def test_a_heap_of_close_variants_is_linked_without_comparing_any_two(scattered)
     assert sorted(rows_of(links)) == [(i, 0, 139) for i in sets]
 
 
+def test_window_copies_never_link_with_each_other_even_in_a_core(spark):
+    copies = spark.createDataFrame(members_of(heap_of_sets(5))).withColumn("windows", F.lit(1 << 40))
+    assert not any(part.collect() for part in _summaries(copies, JoinSettings(task_load=9000), count_links=True))
+
+
 def test_groups_match_all_pairs_without_any_broadcast(scattered, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ENTRIES", -1)
     base, long = invented_words(104, 1), invented_words(30_000, 2)
@@ -98,6 +105,8 @@ def test_groups_match_all_pairs_without_any_broadcast(scattered, monkeypatch):
     texts += [" ".join(long), " ".join(long[2000:]), "One two", "one\tTWO", "one two three", "É", "é"]
     texts += [*ODD_TEXTS, *ODD_TEXTS, *[prose(50, 3)] * 40]
     texts += [f"{prose(60, 4)} {prose(count, count)}" for count in range(1, 40)]
+    # Two sets of 90 with 80 in common link at exactly 0.8 too.
+    texts += [f"{prose(84, 5)} {prose(10, seed)}" for seed in (98, 99)]
     texts += [prose(70, seed, vocabulary=2) for seed in range(40)]
     random.Random(0).shuffle(texts)
     texts = dict(enumerate(texts, -20))
