@@ -11,6 +11,7 @@ import json
 import os
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +33,7 @@ from taktline.llm.arrays import (
     to_binary,
     to_lists,
 )
-from taktline.llm.frames import text_fields
+from taktline.llm.frames import Columns, text_fields
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 # What the pre-tokenizer keeps together with an apostrophe before it.
@@ -52,6 +53,11 @@ class Vocabulary:
     joinable: np.ndarray
     added: dict[bytes, int]
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """The place of a single pair in the order of merges."""
+        return {pair: rank for rank, pair in enumerate(self.merge_pairs)}
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The place of each pair in the order of merges; the number of merges if there is none for it."""
         found = self.merge_pairs.get_indexer(left * len(self.tokens) + right)
@@ -171,13 +177,13 @@ def _merge_short(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabul
 
 def _merge_long(ids: np.ndarray, vocabulary: Vocabulary) -> None:
     """The same for one fragment of any length, in O(n log n)."""
-    symbols, pairs, size = [*ids.tolist(), -1], vocabulary.merge_pairs, len(vocabulary.tokens)
+    symbols, pairs, size = [*ids.tolist(), -1], vocabulary.rank_of, len(vocabulary.tokens)
     after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
     queue: list[tuple[int, int, int, int]] = []
 
     def offer(place: int) -> None:
         if place >= 0 and (right := symbols[after[place]]) >= 0 and (pair := symbols[place] * size + right) in pairs:
-            heapq.heappush(queue, (pairs.get_loc(pair), place, symbols[place], right))
+            heapq.heappush(queue, (pairs[pair], place, symbols[place], right))
 
     for place in range(len(ids)):
         offer(place)
@@ -216,15 +222,32 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, offsets)), encoded.values)
 
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. A null or empty text has no tokens.
+def decode_ids(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The text of each list of token ids."""
+    spellings = pa.concat_arrays([vocabulary.tokens, pa.array([b""], pa.large_binary())])
+    counts, texts = lists.value_lengths().fill_null(0).to_numpy(), []
+    for part in portions(counts, 1 << 20):
+        ids = lists[part].flatten().fill_null(-1).to_numpy()
+        data, offsets = from_binary(spellings.take(np.minimum(ids.astype(np.uint64), len(spellings) - 1)))
+        bounds = offsets[offsets_of(counts[part])]
+        texts += [str(data[start:end].data, "utf-8", "replace") for start, end in zip(bounds, bounds[1:])]
+    return pa.array(texts, pa.string())
+
 
-    Nothing is truncated, padded or appended; an added token that is spelled out in a text gets its own id.
+def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens``; for a ``round_trip`` also ``decoded``, the text that the ids spell.
+
+    A null or empty text has no tokens. Nothing is truncated, padded or appended, and an added token that is
+    spelled out in a text gets its own id.
     """
-    fields = text_fields(
-        lambda texts: {"ids": encode_texts(texts, vocabulary)}, "ids array<int>", portion_bytes=2 << 20
-    )
-    return docs.withColumns({"token_ids": fields["ids"], "n_tokens": F.size(fields["ids"]).cast("long")})
+
+    def encode(texts: pa.Array) -> Columns:
+        ids = encode_texts(texts, vocabulary)
+        columns = {"token_ids": ids, "n_tokens": ids.value_lengths()}
+        return columns | {"decoded": decode_ids(ids, vocabulary)} if round_trip else columns
+
+    ddl = "token_ids array<int>, n_tokens bigint" + (", decoded string" if round_trip else "")
+    return docs.withColumns(text_fields(encode, ddl, portion_bytes=2 << 20))
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -232,15 +255,4 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     A null list gives an empty text, null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
-    spellings = pa.concat_arrays([vocabulary.tokens, pa.array([b""], pa.large_binary())])
-
-    def decode(lists: pa.Array) -> pa.Array:
-        counts, texts = lists.value_lengths().fill_null(0).to_numpy(), []
-        for part in portions(counts, 1 << 20):
-            ids = lists[part].flatten().fill_null(-1).to_numpy()
-            data, offsets = from_binary(spellings.take(np.minimum(ids.astype(np.uint64), len(spellings) - 1)))
-            bounds = offsets[offsets_of(counts[part])]
-            texts += [str(data[start:end].data, "utf-8", "replace") for start, end in zip(bounds, bounds[1:])]
-        return pa.array(texts, pa.string())
-
-    return F.arrow_udf(decode, "string")(token_ids)
+    return F.arrow_udf(lambda lists: decode_ids(lists, vocabulary), "string")(token_ids)

@@ -46,12 +46,11 @@ def text_fields(
     """The columns ``ddl``, as ``function(texts, *more)`` computes them from Arrow arrays, one value per text."""
     schema = arrow_schema(ddl)
 
-    def by_portions(*arrays: pa.Array) -> pa.Array:
-        results = [
-            pa.RecordBatch.from_pydict(function(*(array[part] for array in arrays)), schema).to_struct_array()
-            for part in portions(pc.binary_length(arrays[0]).to_numpy(), portion_bytes)
-        ]
-        return pa.concat_arrays(results or [pa.array([], pa.struct(schema))])
+    def by_portions(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in portions(pc.binary_length(arrays[0]).to_numpy(), portion_bytes):
+                yield pa.RecordBatch.from_pydict(function(*(array[part] for array in arrays)), schema).to_struct_array()
 
     result = F.arrow_udf(by_portions, ddl)(text_column(source), *more)
     return {name: result[name] for name in schema.names}

@@ -8,7 +8,7 @@ as large as the corpus, its job reports a digest of it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.execution import fence, materialize
+from taktline.execution import materialize
 from taktline.llm import (
     bpe,
     decontamination,
@@ -121,13 +121,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = bpe.load_vocabulary(tokenizer)
-    encoded = bpe.with_token_ids(read_corpus_table(spark, folder, "documents"), vocabulary)
-    return fence(encoded.select("doc_id", "n_tokens", "token_ids")).select(
+    docs = read_corpus_table(spark, folder, "documents")
+    return bpe.with_token_ids(docs, bpe.load_vocabulary(tokenizer), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
