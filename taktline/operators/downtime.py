@@ -35,10 +35,13 @@ def reason_totals(stops: DataFrame) -> DataFrame:
     reason but is no stop. A stop whose sheet has no reason column (``has_reason``) gets a null reason, not a blank
     one. Undated stops stay, under a null key, since their reasons have columns too.
     """
-    own = "(if(has_reason, reason, NULL) AS reason, stop_s, string(NULL) AS cell)"
-    ready_made = f"""transform(filter(further, c -> startswith(c.header, '{REASON_COLUMN_PREFIX}')),
-        c -> (substr(c.header, {len(REASON_COLUMN_PREFIX) + 1}) AS reason, 0D AS stop_s, c.cell AS cell))"""
-    shares = stops.selectExpr("production_key", f"inline(concat(array({own}), {ready_made}))")
+    own = ("if(has_reason, reason, NULL) AS reason", "stop_s", "string(NULL) AS cell")
+    if "further" in stops.columns:
+        ready_made = f"""transform(filter(further, c -> startswith(c.header, '{REASON_COLUMN_PREFIX}')),
+            c -> (substr(c.header, {len(REASON_COLUMN_PREFIX) + 1}) AS reason, 0D AS stop_s, c.cell AS cell))"""
+        shares = stops.selectExpr("production_key", f"inline(concat(array(struct({', '.join(own)})), {ready_made}))")
+    else:
+        shares = stops.selectExpr("production_key", *own)
     reason_s = F.sum(F.col("stop_s") + number("cell")).alias("reason_s")
     return shares.groupBy("production_key", "reason").agg(reason_s, F.sum("stop_s").alias("stop_s"))
 

@@ -34,8 +34,10 @@ SUMMARY_TITLE = "Resumen Semanal"
 
 
 def _publish_facts(spark: SparkSession, plant: Plant, output: str, file_format: str) -> DataFrame:
-    totals = materialize(plant.reason_totals)
-    wide_facts = widen_facts(plant.facts(downtime=False), totals, list_reasons(totals))
+    # The reasons must be known before the join is planned. The lots need not wait for that.
+    sides = plant.reason_totals, plant.facts(downtime=False)
+    totals, facts = run_together(spark, *(partial(materialize, side) for side in sides))
+    wide_facts = widen_facts(facts, totals, list_reasons(totals))
     snapshot.write_fact_snapshot(wide_facts, f"{output}/{FACTS_FOLDER}")
     stored = spark.read.parquet(f"{output}/{FACTS_FOLDER}")
     if file_format == "csv":

@@ -23,7 +23,7 @@ from taktline.operators.lots import aggregate_lots
 from taktline.operators.oee import keep_business_days, rate_machine_days, union_fact_sources
 from taktline.operators.standards import dedupe_standards, key_standards, type_rates
 from taktline.sinks.quarantine import read_kept
-from taktline.sources.tables import conform_table, read_stored
+from taktline.sources.tables import conform_table, further_headers, read_stored
 from taktline.sources.tabs import LOTS, STOPS, Tab
 
 
@@ -117,8 +117,10 @@ class Plant:
     @cached_property
     def reason_totals(self) -> DataFrame:
         """Stop seconds per production key and reason, from the raw tab with its ready-made reason columns."""
-        stops = filter_long_stops(type_stops(self.table("stops", further=True), self.config), self.config.max_stop_s)
-        return reason_totals(stops.withColumn("has_reason", F.lit("reason" in self.stored("stops").columns)))
+        stored = self.stored("stops")
+        raw = self.table("stops", further=bool(further_headers(stored, "stops")))
+        stops = filter_long_stops(type_stops(raw, self.config), self.config.max_stop_s)
+        return reason_totals(stops.withColumn("has_reason", F.lit("reason" in stored.columns)))
 
     def facts(self, *, downtime: bool = True) -> DataFrame:
         """The fact table. With ``downtime=False`` it lacks ``stop_h`` and the stops are not read."""
