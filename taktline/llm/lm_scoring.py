@@ -52,6 +52,21 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
 
 
+def _lexicon(counts: DataFrame, census: np.ndarray, size: int) -> Lexicon:
+    """List the ``size`` commonest tokens. A row of ``census`` is a rare class and log2 count, with its two totals.
+
+    The census tells how common a listed token must be, so that not every partition offers ``size`` of its own.
+    """
+    classes, magnitudes, n_tokens, n_distinct = census.T
+    least = max((magnitude for magnitude in magnitudes if n_distinct[magnitudes >= magnitude].sum() >= size), default=0)
+    listed = counts.where(F.col("count") >= 2 ** int(least)).orderBy(F.desc("count"), "token").limit(size).toArrow()
+    tokens, token_counts, frequent = listed["token"].to_numpy(), listed["count"].to_numpy(), slice(FREQUENT_TOKENS)
+    all_mass = np.bincount(classes, n_tokens + n_distinct, RARE_CLASSES)
+    frequent_mass = np.bincount(tokens[frequent] % RARE_CLASSES, token_counts[frequent] + 1, RARE_CLASSES)
+    # Each rare class keeps one share for the tokens that were never seen.
+    return Lexicon(pd.Index(tokens), token_counts, all_mass - frequent_mass + 1)
+
+
 def _mean_change(texts: DataFrame, lexicon: Lexicon, weights: np.ndarray, rate: float) -> np.ndarray:
     """Let each task descend from ``weights`` on its own texts, and average the changes by their tokens.
 
@@ -97,21 +112,14 @@ def fit_language_model(
     """
     texts = docs.select(text_column())
     counts = _count_tokens(texts)
-    listed = counts.orderBy(F.desc("count"), "token").limit(max(listed_tokens, FREQUENT_TOKENS)).toArrow()
-    tokens, token_counts = listed["token"].to_numpy(), listed["count"].to_numpy()
-    by_class = counts.groupBy(F.pmod("token", F.lit(RARE_CLASSES))).agg(F.sum("count"), F.count("*")).collect()
-    classes, n_tokens, n_distinct = np.array(by_class, np.int64).reshape(-1, 3).T
-    all_mass = np.bincount(classes, n_tokens + n_distinct, RARE_CLASSES)
-    frequent = slice(FREQUENT_TOKENS)
-    frequent_mass = np.bincount(tokens[frequent] % RARE_CLASSES, token_counts[frequent] + 1, RARE_CLASSES)
-    # Each rare class keeps one share for the tokens that were never seen.
-    lexicon = Lexicon(pd.Index(tokens), token_counts, all_mass - frequent_mass + 1)
-
+    census = counts.groupBy(F.pmod("token", F.lit(RARE_CLASSES)), F.floor(F.log2("count")))
+    census = np.array(census.agg(F.sum("count"), F.count("*")).collect(), np.int64).reshape(-1, 4)
+    lexicon = _lexicon(counts, census, max(listed_tokens, FREQUENT_TOKENS))
     weights = np.zeros((weight_rows, WIDTH), np.float32)
     for share in range(updates):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == share)
         weights += _mean_change(dealt, lexicon, weights, rate)
-    return LanguageModel(counts, int(n_tokens.sum()), int(n_distinct.sum()), lexicon, weights)
+    return LanguageModel(counts, *census[:, 2:].sum(axis=0).tolist(), lexicon, weights)
 
 
 def _partial_scores(texts: pa.Array, lexicon: Lexicon, weights: np.ndarray) -> Columns:
