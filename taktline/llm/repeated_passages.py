@@ -150,7 +150,7 @@ def _routes(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch["words"].value_lengths().to_numpy(), 1 << 20):
+            for part in portions(batch["words"].value_lengths().to_numpy(), 1 << 18):
                 yield from _route_batch(batch[part], settings.min_words)
 
     ddl = "key bigint, piece_id bigint, doc_id bigint, source bigint"
