@@ -103,39 +103,53 @@ def _windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return np.where(columns < sizes[:, None], data.take(starts[:, None] + columns, mode="clip"), np.intp(_PADDING))
 
 
+def train_network(excerpts: pa.Array, names: np.ndarray, steps: int, seed: int, balance: float) -> ByteNetwork:
+    """Descend on random windows of non-empty ``excerpts``, whose languages are ``names``.
+
+    A language with ``n`` excerpts is drawn in proportion to ``n ** (1 - balance)``: as often as it occurs for a
+    ``balance`` of 0, and as often as any other for 1. Without it, a rare language is taken for a common relative.
+    """
+    languages, labels, counts = np.unique(names, return_inverse=True, return_counts=True)
+    (data, offsets), random = from_binary(excerpts), np.random.default_rng(seed)
+    lengths, network = np.diff(offsets), untrained_network(tuple(languages), random)
+    chances = np.cumsum(1 / counts[labels] ** balance)
+
+    def minibatch_gradients() -> list[np.ndarray]:
+        rows = np.searchsorted(chances, random.random(_BATCH) * chances[-1])
+        # Half of the windows are cut short, as those of short texts and at the end of a text are.
+        sizes = np.minimum(random.integers(8, 2 * WINDOW, _BATCH), np.minimum(lengths[rows], WINDOW))
+        starts = offsets[rows] + random.integers(lengths[rows] - sizes + 1)
+        return network.gradients(_windows(data, starts, sizes), labels[rows])
+
+    adam(network.parameters, minibatch_gradients, steps, rates=[0.02] * len(network.parameters))
+    return network
+
+
 def fit_language_network(
-    labelled: DataFrame, sample_size: int = 20_000, excerpt_bytes: int = 512, steps: int = 1200, seed: int = 0
+    labelled: DataFrame,
+    sample_size: int = 20_000,
+    excerpt_bytes: int = 512,
+    steps: int = 1200,
+    seed: int = 0,
+    balance: float = 0.5,
 ) -> ByteNetwork:
     """Train on ``text`` and ``lang``, leaving out rows without a language or without a letter.
 
     The sample is one excerpt, from a place that a hash of the text picks, of each of at most
-    ``sample_size`` distinct texts. Without any usable row the network knows no language.
+    ``sample_size`` distinct texts; :func:`train_network` explains ``balance``. Without any usable row the
+    network knows no language.
     """
     usable = labelled.select(F.col("lang").cast("string").alias("lang"), text_column())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
     last_draw = usable.select("draw").distinct().orderBy("draw").limit(sample_size).agg(F.max("draw")).first()[0]
-    random = np.random.default_rng(seed)
     if last_draw is None:
-        return untrained_network((), random)
+        return untrained_network((), np.random.default_rng(seed))
     start = F.pmod("draw", F.greatest(F.octet_length("text") - excerpt_bytes + 1, F.lit(1))).cast("int") + 1
     excerpt = F.col("text").cast("binary").substr(start, F.lit(excerpt_bytes)).alias("excerpt")
     sample = usable.where(F.col("draw") <= last_draw).select("draw", "lang", excerpt).distinct().toArrow()
     sample = sample.sort_by("draw")
-
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    data, offsets = from_binary(sample["excerpt"].combine_chunks())
-    lengths, network = np.diff(offsets), untrained_network(tuple(languages), random)
-
-    def minibatch_gradients() -> list[np.ndarray]:
-        rows = random.integers(len(labels), size=_BATCH)
-        # Half of the windows are cut short, as those of short texts and at the end of a text are.
-        sizes = np.minimum(random.integers(8, 2 * WINDOW, _BATCH), np.minimum(lengths[rows], WINDOW))
-        starts = offsets[rows] + random.integers(lengths[rows] - sizes + 1)
-        return network.gradients(_windows(data, starts, sizes), labels[rows])
-
-    adam(network.parameters, minibatch_gradients, steps, rates=[0.02] * len(network.parameters))
-    return network
+    return train_network(sample["excerpt"].combine_chunks(), sample["lang"].to_numpy(), steps, seed, balance)
 
 
 def _predict(texts: pa.Array, network: ByteNetwork) -> Columns:

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from taktline.llm import jobs, language
@@ -47,6 +48,17 @@ def test_held_out_documents_get_their_language(spark, corpus_folder):
     assert all(0 <= score <= 1 for _, _, score in found.values())
 
 
+def test_a_language_with_few_examples_is_still_learned(spark, corpus_folder):
+    texts, truth = (stored_column(corpus_folder, "documents", column) for column in ("text", "lang"))
+    long, rare = [doc_id for doc_id, text in texts.items() if len(text) >= 512], max(truth.values())
+    few = [doc_id for doc_id in long if truth[doc_id] == rare]
+    shown = few[:10] + 20 * [doc_id for doc_id in long if truth[doc_id] != rare]
+    excerpts, names = pa.array([texts[i][:512] for i in shown]), np.array([truth[i] for i in shown])
+    network = language.train_network(excerpts, names, steps=1200, seed=0, balance=0.5)
+    found = by_id(language.with_language(documents(spark, {i: texts[i] for i in few[10:]}), network), "lang_pred")
+    assert np.mean([predicted == rare for predicted in found.values()]) > 0.9
+
+
 def test_held_out_labels_are_never_learned(spark):
     docs = documents(spark, {doc_id: prose(5, doc_id) for doc_id in range(20)})
     assert jobs.corpus_language_network(docs.withColumn("lang", jobs.held_out(4))).languages == ("false",)
