@@ -32,7 +32,8 @@ from taktline.llm.arrays import (
     to_lists,
     window_hashes,
 )
-from taktline.llm.frames import Columns, join_side, text_column, text_fields, unused_name
+from taktline.llm.findings import join_side
+from taktline.llm.frames import Columns, text_column, text_fields, unused_name
 
 _MATCHES = "matches array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 _HITS_AT_ONCE = 1 << 20
@@ -233,7 +234,9 @@ def with_benchmark_matches(
     The benchmark is measured first and indexed in shards of about ``shard_chars`` characters, so that no
     more than one shard is ever broadcast. Each shard takes one pass over the documents.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_column()).distinct()
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_column())
+    # Items that are too short to match would add rows to a shard without adding to its measured size.
+    items = items.where(F.length("text") >= rule.min_chars).distinct()
     n_shards = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / shard_chars)
     if n_shards == 1:
         return docs.withColumn(column, F.sort_array(_shard_matches(items, rule)))

@@ -1,4 +1,4 @@
-"""How the operators hand texts to NumPy, and how their findings get back to the documents."""
+"""How the operators hand texts to NumPy, a bounded portion at a time."""
 
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from taktline.execution import materialize
 from taktline.llm.arrays import portions
 
 # Texts are handled this many bytes at a time, which bounds the working arrays of a task.
 PORTION_BYTES = 1 << 20
-# No table is broadcast that has more entries than this, at some tens of bytes each.
-BROADCAST_ENTRIES = 500_000
 
 Columns = Mapping[str, Any]
 
@@ -72,16 +69,6 @@ def flat_map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns
     return rows.mapInArrow(by_portions, ddl)
 
 
-def join_side(table: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Store ``table`` and measure it, so that a join broadcasts it if it is small and shuffles it if not.
-
-    ``entries`` says for how many entries a row counts, if it holds arrays.
-    """
-    stored = materialize(table)
-    size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_ENTRIES else stored
-
-
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``df`` has."""
     taken = {column.lower() for column in df.columns}

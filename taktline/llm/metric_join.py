@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from taktline.execution import lookup, materialize, shuffle_partitions
-from taktline.llm.frames import join_side
+from taktline.llm.findings import join_side
 from taktline.llm.metric_space import (
     MAX_LEVELS,
     PAIRS_LEFT,

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from taktline.algorithms.components import connected_components
 from taktline.execution import lookup, materialize
 from taktline.llm.arrays import changes, mix, offsets_of, owners, ranges, to_lists, window_hashes
-from taktline.llm.frames import Columns, flat_map_texts, identified_texts, join_side, unused_name
+from taktline.llm.findings import Findings, join_side
+from taktline.llm.frames import Columns, flat_map_texts, identified_texts, unused_name
 from taktline.llm.metric_join import metric_join
 from taktline.llm.metric_space import JoinSettings
 from taktline.llm.words import split_words
@@ -117,14 +118,14 @@ def near_duplicate_groups(
     documents = documents.join(join_side(copies.where("weight > 1")), "digest", "left")
     documents = documents.withColumns({"id": F.coalesce("id", "doc_id"), "weight": F.coalesce("weight", F.lit(1))})
 
-    distinct_texts = texts.join(join_side(documents.where("id != doc_id").select("doc_id")), "doc_id", "left_anti")
+    distinct_texts = Findings(documents.where("id != doc_id").select("doc_id")).meet(texts, how="left_anti")
     suspects = documents.where("id = doc_id AND size > 0")
     suspects = suspects.join(_own_shingles(distinct_texts, shingle_words, settings), "doc_id", "left")
     # The own shingles of an id with several rows may be those of a text that does not count.
     suspects = suspects.where(F.expr("if(n_rows = 1, nvl(n_own, 0), 0)") <= _spare(F.col("size"), settings))
-    suspects = join_side(suspects.select("doc_id", "digest", "weight"))
-    points = _sets(texts.join(suspects, "doc_id", "left_semi"), shingle_words, with_elements=True)
-    points = points.join(suspects, ["doc_id", "digest"]).dropDuplicates(["doc_id"])
+    suspects = Findings(suspects.select("doc_id", "digest", "weight"))
+    points = _sets(suspects.meet(texts, how="left_semi"), shingle_words, with_elements=True)
+    points = points.join(suspects.table, ["doc_id", "digest"]).dropDuplicates(["doc_id"])
     points = materialize(points.selectExpr("doc_id AS id", "weight", "size", "elements"))
 
     links = metric_join(points.join(join_side(_islands(points, settings)), "id"), settings, count_links)
@@ -145,10 +146,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, settings: Join
     groups = near_duplicate_groups(docs, shingle_words, settings, count_links=False)
     key, stays = unused_name(docs, "listed_id"), unused_name(docs, "stays")
     listed = groups.where("doc_id != component_id OR n_rows > 1")
-    listed = join_side(listed.selectExpr(f"doc_id AS {key}", f"doc_id = component_id AS {stays}"))
-    single = docs.join(listed, F.col("doc_id") == F.col(key), "left_anti")
-    if listed.where(stays).isEmpty():
+    listed = Findings(listed.selectExpr(f"doc_id AS {key}", f"doc_id = component_id AS {stays}"), key)
+    single = listed.meet(docs, F.col("doc_id") == F.col(key), "left_anti")
+    if listed.table.where(stays).isEmpty():
         return single
-    repeated = docs.join(listed.where(stays), F.col("doc_id") == F.col(key), "left_semi")
+    repeated = Findings(listed.table.where(stays), key).meet(docs, F.col("doc_id") == F.col(key), "left_semi")
     repeated = repeated.withColumn(key, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
     return single.union(repeated.where(F.col(key) == 1).drop(key))

@@ -37,15 +37,8 @@ from taktline.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from taktline.llm.frames import (
-    Columns,
-    flat_map_texts,
-    identified_texts,
-    join_side,
-    text_column,
-    text_fields,
-    unused_name,
-)
+from taktline.llm.findings import Findings, join_side
+from taktline.llm.frames import Columns, flat_map_texts, identified_texts, text_column, text_fields, unused_name
 from taktline.llm.suffix_automaton import AUTOMATON_COLUMNS, SuffixAutomaton
 from taktline.llm.words import split_words
 
@@ -117,7 +110,7 @@ def _pieces(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
         hashes = to_lists(words.hashes().view(np.int64)[ranges(words.bounds[text] + start, sizes)], sizes)
         return {name: batch[name].take(text) for name in ("doc_id", "text_hash")} | {"start": start, "words": hashes}
 
-    suspects = texts.join(join_side(_suspect_pieces(texts, settings), F.size("pieces") + 1), "doc_id")
+    suspects = Findings(_suspect_pieces(texts, settings), entries=F.size("pieces") + 1).meet(texts)
     ddl = "doc_id bigint, text_hash bigint, start bigint, words array<bigint>"
     pieces = flat_map_texts(suspects.withColumn("text_hash", F.xxhash64("text")), cut, ddl)
     return materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
@@ -262,7 +255,7 @@ def remove_repeated_passages(
     spans = repeated_spans(docs, settings).groupBy(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash))
     spans = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(listed))
     same_text = (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64(text_column()) == F.col(text_hash))
-    marked = docs.join(join_side(spans, F.size(listed) + 1), same_text, "left")
+    marked = Findings(spans, doc_id, F.size(listed) + 1).meet(docs, same_text, "left")
     cleaned = text_fields(_cut_out, _CLEANED, F.col(listed))
     text = {"text": F.when(F.col("text").isNotNull(), cleaned["text"])}
     return marked.withColumns(cleaned | text if report else text).drop(doc_id, text_hash, listed)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from taktline.llm import frames, jobs, metric_space
+from taktline.llm import findings, jobs, metric_space
 from taktline.llm.metric_join import _summaries, metric_join
 from taktline.llm.metric_space import JoinSettings, leaves, overlaps, region_of, summarize_links
 from taktline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -98,7 +98,7 @@ def test_window_copies_never_link_with_each_other_even_in_a_core(spark):
 
 
 def test_groups_match_all_pairs_without_any_broadcast(scattered, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_ENTRIES", -1)
+    monkeypatch.setattr(findings, "BROADCAST_ENTRIES", -1)
     base, long = invented_words(104, 1), invented_words(30_000, 2)
     # 100, 80, 79 and 64 shingles: the second links with the first and the last at exactly 0.8.
     texts = [" ".join(base[:count]) for count in (104, 84, 83, 68)]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from taktline.llm import frames, jobs
+from taktline.llm import findings, jobs
 from taktline.llm.repeated_passages import RepeatSettings, remove_repeated_passages
 from taktline.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.brute_force import windows_of, words_of, words_without_repeats
@@ -50,7 +50,7 @@ def test_broadcast_and_shuffled_shards_remove_the_same(scattered, side_by_side,
 
 
 def test_boundaries_hot_passages_and_long_texts_without_any_broadcast_join(scattered, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_ENTRIES", -1)
+    monkeypatch.setattr(findings, "BROADCAST_ENTRIES", -1)
     source, long = invented_words(200, 1), prose(40_000, 2)
     texts = [" ".join(source), " ".join(source[:49]), " ".join(source[:50]), " ".join(source[60:160]).upper()]
     texts += [f"{prose(60, 3)} {prose(60, 3)}", "same " * 300, "same " * 60, long, f"new {long} end"]
