@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint every step; let Spark drop the steps that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs, micro-batches and iterations repeat the same stages. Equal code is then compiled, and warmed up, once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No job adds a jar. With a class loader per session, compiling asks over the network for every unknown name.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
