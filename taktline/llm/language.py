@@ -107,7 +107,8 @@ def train_network(excerpts: pa.Array, names: np.ndarray, steps: int, seed: int,
     """Descend on random windows of non-empty ``excerpts``, whose languages are ``names``.
 
     A language with ``n`` excerpts is drawn in proportion to ``n ** (1 - balance)``: as often as it occurs for a
-    ``balance`` of 0, and as often as any other for 1. Without it, a rare language is taken for a common relative.
+    ``balance`` of 0, and as often as any other for 1. Give 0.5 if a language is so rare that it would be taken for
+    a common one; texts that mix languages may then score lower.
     """
     languages, labels, counts = np.unique(names, return_inverse=True, return_counts=True)
     (data, offsets), random = from_binary(excerpts), np.random.default_rng(seed)
@@ -131,7 +132,7 @@ def fit_language_network(
     excerpt_bytes: int = 512,
     steps: int = 1200,
     seed: int = 0,
-    balance: float = 0.5,
+    balance: float = 0.0,
 ) -> ByteNetwork:
     """Train on ``text`` and ``lang``, leaving out rows without a language or without a letter.
 
