@@ -117,18 +117,24 @@ def _pieces(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
 
 
 def _route_batch(pieces: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
-    """Route the repeats within a batch at once, and pass on only the first holder of each window, without a source."""
+    """Route the repeats within a batch at once, and pass on the other holders of each window, without a source.
+
+    These are the pieces of the window's earliest document here. Each needs a route if another batch has an earlier one.
+    """
     pieces = pieces.sort_by("doc_id")
     (words, counts), piece_ids, doc_ids = from_lists(pieces["words"]), pieces["piece_id"], pieces["doc_id"].to_numpy()
     holder, start = _window_starts(offsets_of(counts), min_words)
     windows = pa.array(window_hashes(words.view(np.uint64), min_words)[start].view(np.int64)).dictionary_encode()
     numbers = windows.indices.to_numpy()
     # Windows are numbered as they first appear.
-    first = holder[changes(np.maximum.accumulate(numbers))]
-    pairs, _ = tally((holder * len(pieces) + first[numbers])[doc_ids[holder] > doc_ids[first[numbers]]])
+    first = holder[changes(np.maximum.accumulate(numbers))][numbers]
+    routed = doc_ids[holder] > doc_ids[first]
+    pairs, _ = tally((holder * len(pieces) + first)[routed])
     later, earlier = np.divmod(pairs, len(pieces))
+    pairs, _ = tally((numbers.astype(np.int64) * len(pieces) + holder)[~routed])
+    window, waiting = np.divmod(pairs, len(pieces))
     for piece, key, source in (
-        (first, windows.dictionary, pa.nulls(len(first), pa.int64())),
+        (waiting, windows.dictionary.take(window), pa.nulls(len(waiting), pa.int64())),
         (later, piece_ids.take(later), piece_ids.take(earlier)),
     ):
         holders = {"piece_id": piece_ids.take(piece), "doc_id": doc_ids[piece]}
@@ -138,7 +144,7 @@ def _route_batch(pieces: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBa
 def _routes(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
     """For every window of a ``piece_id`` that an earlier document has, a ``source`` piece of such a document.
 
-    A window enters the shuffle once per batch of pieces, however many of them have it.
+    Of each batch, only one document's pieces bring a window into the shuffle, however many documents have it.
     """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,6 +61,16 @@ def test_boundaries_hot_passages_and_long_texts_without_any_broadcast_join(scatt
     assert_matches_search(remove_repeated_passages(documents(scattered, texts)), texts, 50)
 
 
+def test_every_occurrence_goes_when_the_source_is_routed_in_another_batch(spark):
+    quote, line = prose(60, 1), prose(5, 2)
+    texts = {
+        1: f"{quote} {prose(9, 3)} " + f"{line}\n" * 12,
+        # The repeated lines alone outgrow a routing batch, however the pieces are partitioned.
+        2: f"{quote} {prose(200, 4)} " + f"{line}\n" * 45_000 + f"{prose(200, 5)} {quote} {prose(200, 6)} {quote}",
+    }
+    assert_matches_search(remove_repeated_passages(documents(spark, texts)), texts, 50)
+
+
 def test_what_stays_keeps_its_layout_and_odd_rows_are_defined(spark):
     rows = [(1, "a b c"), (1, "a b c"), (2, " x\ta b\nc  y\n\nz a b c\n"), (2, "p q r"), (None, "a b c"), (3, None)]
     docs = with_clashes(documents(spark, rows), "span_list", "n_words", "start")
