@@ -2,8 +2,9 @@
 
 If a passage of ``m`` characters occurs with at most ``k`` edits, at least ``m + 1 - q * (k + 1)`` of
 its q-grams occur unchanged, all within ``k + 1`` neighbouring diagonals (the q-gram lemma; Rasmussen,
-Stoye and Myers, "Efficient q-gram filters", 2006). Shared q-grams are counted in every such band of
-diagonals, and only the bands that reach the bound are aligned. So the filter loses no occurrence.
+Stoye and Myers, "Efficient q-gram filters", 2006). Shared q-grams are counted in a window of ``m``
+characters that slides along every such band of diagonals, and only the windows that reach the bound are
+aligned. So the filter loses no occurrence, wherever in its item a passage begins.
 
 Texts are compared in lower case, with one space for every run of characters that are neither letters
 nor digits. The benchmark travels to the documents, which are never shuffled.
@@ -27,6 +28,7 @@ from taktline.llm.arrays import (
     map_code_points,
     offsets_of,
     owners,
+    portions,
     ranges,
     tally,
     to_lists,
@@ -37,14 +39,14 @@ from taktline.llm.frames import Columns, text_column, text_fields, unused_name
 
 _MATCHES = "matches array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1024
+_PASSAGES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a document counts as holding a benchmark item.
 
-    An item longer than ``passage_chars`` is cut into passages of that length that overlap by half,
+    Any ``passage_chars`` consecutive characters of an item are a passage, as is all of a shorter item,
     and one passage is enough. A passage may have ``error_rate`` edits per character, but never so
     many that no q-gram need survive. An item shorter than ``min_chars`` proves nothing and never matches.
     """
@@ -61,19 +63,24 @@ class MatchRule:
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         return np.minimum(np.floor(length * self.error_rate + 1e-9).astype(np.int64), length // self.q - 1)
 
+    def surviving_grams(self, length: np.ndarray) -> np.ndarray:
+        return length + 1 - self.q * (self.edit_budget(length) + 1)
+
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """The passages, one per row of ``characters``, and their q-grams by hash slot.
+    """The benchmark's rows, each ``sizes`` of the ``characters`` from ``starts`` on, and their q-grams by hash slot.
 
-    The q-grams of slot ``s`` are ``grams[slots[s]:slots[s + 1]]``, each written as ``passage << 32``
-    minus its place in the passage. Adding a place in a text gives the passage and the diagonal.
+    The q-grams of slot ``s`` are ``grams[slots[s]:slots[s + 1]]``, each written as ``row << 32`` minus its place
+    in the row. Adding a place in a text gives the row and the diagonal. ``lengths`` are those of each row's passages.
     """
 
     rule: MatchRule
     item_ids: pa.Array
     items: np.ndarray
     characters: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
     lengths: np.ndarray
     slots: np.ndarray
     grams: np.ndarray
@@ -102,17 +109,14 @@ def _slots_of(characters: np.ndarray, q: int, n_slots: int) -> np.ndarray:
 
 
 def index_passages(item_ids: pa.Array, texts: pa.Array, rule: MatchRule) -> PassageIndex:
-    """Cut benchmark items into passages and index their q-grams."""
+    """Index the q-grams of benchmark items, each once for all the passages that hold it."""
     characters, bounds, _ = normalize(texts)
     sizes = np.diff(bounds)
     sizes[sizes > 0] -= characters[bounds[1:][sizes > 0] - 1] == ord(" ")
-    stride, beyond = -(-rule.passage_chars // 2), np.maximum(sizes - rule.passage_chars, 0)
-    n_passages = np.where(sizes >= rule.min_chars, 1 - (-beyond // stride), 0)
-    row = owners(n_passages)
-    starts = bounds[row] + np.minimum(stride * ranges(0, n_passages), beyond[row])
-    lengths = np.minimum(sizes[row], rule.passage_chars)
+    row = np.flatnonzero(sizes >= rule.min_chars)
+    starts, sizes = bounds[row], sizes[row]
 
-    n_grams = lengths - rule.q + 1
+    n_grams = sizes - rule.q + 1
     n_slots = 1 << min(max(16 * int(n_grams.sum()), 1).bit_length(), 22)
     slots = _slots_of(characters, rule.q, n_slots)[ranges(starts, n_grams)]
     distinct = item_ids.dictionary_encode(null_encoding="encode")
@@ -120,18 +124,41 @@ def index_passages(item_ids: pa.Array, texts: pa.Array, rule: MatchRule) -> Pass
         rule,
         item_ids=distinct.dictionary,
         items=distinct.indices.to_numpy()[row],
-        characters=characters.take(starts[:, None] + np.arange(rule.passage_chars), mode="clip"),
-        lengths=lengths,
+        characters=characters,
+        starts=starts,
+        sizes=sizes,
+        lengths=np.minimum(sizes, rule.passage_chars),
         slots=offsets_of(np.bincount(slots, minlength=n_slots)).astype(np.int32),
         grams=((owners(n_grams) << 32) - ranges(0, n_grams))[np.argsort(slots)],
     )
 
 
-def candidate_bands(characters: np.ndarray, index: PassageIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Passages and diagonals, in steps of the widest band, at which a band begins that meets the lemma's bound."""
+def _slide(bands: np.ndarray, marks: np.ndarray, index: PassageIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bands, and the places in their rows at which a passage begins that meets the lemma's bound in that band.
+
+    ``marks`` are the bands' hits in rising order, each written as ``band << 32`` plus its place in the row.
+    """
+    band = marks >> 32
+    row = bands[band] >> 32
+    lengths = index.lengths[row]
+    # A hit answers for the passages in which it comes first. They hold n hits if they reach the one n - 1 further on.
+    closing = np.arange(len(marks)) + index.rule.surviving_grams(lengths) - 1
+    low = np.append(marks, len(bands) << 32).take(closing, mode="clip") + index.rule.q - lengths
+    low = np.maximum(low, np.maximum(np.append(0, marks + 1)[:-1], band << 32))
+    counts = np.minimum(marks, (band << 32) + index.sizes[row] - lengths) + 1 - low
+    low, counts = low[counts > 0], counts[counts > 0]
+    for part in portions(counts, _PASSAGES_AT_ONCE):
+        passages = ranges(low[part], counts[part])
+        yield bands[passages >> 32], passages & 0xFFFFFFFF
+
+
+def candidate_passages(characters: np.ndarray, index: PassageIndex) -> Iterator[tuple[np.ndarray, ...]]:
+    """The row, the place in it and the band of diagonals of every passage that meets the lemma's bound.
+
+    A band is given by the diagonal at which it begins, in steps of the widest band.
+    """
     rule = index.rule
-    budgets = rule.edit_budget(index.lengths)
-    needed = index.lengths + 1 - rule.q * (budgets + 1)
+    budgets, needed = rule.edit_budget(index.lengths), rule.surviving_grams(index.lengths)
     step = int(rule.edit_budget(rule.passage_chars)) + 1
     reach = rule.passage_chars + step
     slots = _slots_of(characters, rule.q, len(index.slots) - 1)
@@ -142,21 +169,24 @@ def candidate_bands(characters: np.ndarray, index: PassageIndex) -> Iterator[tup
     totals, begin = offsets_of(counts), 0
     while begin < len(places):
         # A block runs on into the next by one occurrence's length, so that every band is counted whole.
-        origin = places[begin] - reach
+        origin = places[begin] - index.sizes.max()
         end = max(np.searchsorted(totals, totals[begin] + _HITS_AT_ONCE), begin + reach)
         block = slice(begin, end + reach)
-        hits = index.grams[ranges(firsts[block], counts[block])] + np.repeat(places[block] - origin, counts[block])
-        hits.sort()
+        grams = index.grams[ranges(firsts[block], counts[block])]
+        hits = grams + np.repeat(places[block] - origin, counts[block])
+        order = np.argsort(hits)
+        hits = hits[order]
         # A band may begin at any hit. It holds n hits if the one n - 1 further on lies in it too.
         least = int(needed.min()) - 1
         low = np.flatnonzero(hits[least:] - hits[: max(len(hits) - least, 0)] < step)
         low = low[low + needed[hits[low] >> 32] <= len(hits)]
-        passage = hits[low] >> 32
-        full = hits[low[hits[low + needed[passage] - 1] - hits[low] <= budgets[passage]]]
+        row = hits[low] >> 32
+        full = hits[low[hits[low + needed[row] - 1] - hits[low] <= budgets[row]]]
         bands, _ = tally(full - (full & 0xFFFFFFFF) % step)
-        for first in range(0, len(bands), _BANDS_AT_ONCE):
-            some = bands[first : first + _BANDS_AT_ONCE]
-            yield some >> 32, (some & 0xFFFFFFFF) + origin
+        first, stop = np.searchsorted(hits, [bands, bands + 2 * step - 1])
+        marks = (owners(stop - first) << 32) + (-grams[order[ranges(first, stop - first)]] & 0xFFFFFFFF)
+        for band, place in _slide(bands, np.sort(marks), index):
+            yield band >> 32, place, (band & 0xFFFFFFFF) + origin
         begin = end
 
 
@@ -181,19 +211,21 @@ def _occurrences(characters: np.ndarray, bounds: np.ndarray, index: PassageIndex
     rule = index.rule
     slack = int(rule.edit_budget(rule.passage_chars))
     extent = rule.passage_chars + 3 * slack
-    for passage, diagonal in candidate_bands(characters, index):
+    for row, place, diagonal in candidate_passages(characters, index):
+        left = diagonal + place - slack
         # A region may reach into several texts. It is aligned with each of them, with the others blanked.
-        edges = np.clip([diagonal - slack, diagonal - slack + extent], 0, len(characters) - 1)
+        edges = np.clip([left, left + extent], 0, len(characters) - 1)
         first_text, last_text = np.searchsorted(bounds, edges, "right") - 1
         n_texts = last_text - first_text + 1
-        text, passage, left = ranges(first_text, n_texts), passage.repeat(n_texts), diagonal.repeat(n_texts) - slack
+        text, (row, place, left) = ranges(first_text, n_texts), np.repeat([row, place, left], n_texts, axis=1)
         places = left[:, None] + np.arange(extent)
         inside = (places >= bounds[text, None]) & (places < bounds[text + 1, None])
-        lengths = index.lengths[passage]
-        costs = align(index.characters[passage], lengths, characters.take(places, mode="clip") * inside)
+        lengths, begins = index.lengths[row], index.starts[row] + place
+        passages = index.characters.take(begins[:, None] + np.arange(rule.passage_chars), mode="clip")
+        costs = align(passages, lengths, characters.take(places, mode="clip") * inside)
         edits, start = costs.min(axis=1), left + costs.argmin(axis=1)
         span = np.clip([start, start + lengths - 1], bounds[text], bounds[text + 1] - 1)
-        yield np.stack([text, index.items[passage], edits, *span])[:, edits <= rule.edit_budget(lengths)]
+        yield np.stack([text, index.items[row], edits, *span])[:, edits <= rule.edit_budget(lengths)]
 
 
 def _per_item(found: np.ndarray) -> np.ndarray:
@@ -228,7 +260,7 @@ def with_benchmark_matches(
     """Add ``matches``: the items of ``benchmark`` (``item_id``, ``text``) that each text holds, by ``item_id``.
 
     A match has the ``item_id``, the fewest ``edits`` of any of its passages, and ``start`` and ``end``:
-    the code points from its first passage found to its last, give or take the edits. Benchmark rows with
+    the code points from its first passage found to its last, give or take their edits. Benchmark rows with
     one id, be it null, are one item. Null and empty texts, and an empty benchmark, give no matches.
 
     The benchmark is measured first and indexed in shards of about ``shard_chars`` characters, so that no

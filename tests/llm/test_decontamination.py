@@ -13,7 +13,7 @@ from taktline.llm.decontamination import (
     index_passages,
     with_benchmark_matches,
 )
-from tests.llm.brute_force import fewest_edits
+from tests.llm.brute_force import fewest_edits, windows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_column, with_clashes
 from tests.support import rows_of
 
@@ -53,6 +53,38 @@ def test_filter_and_band_find_what_full_alignment_finds(monkeypatch, q, error_ra
         assert {match["item_id"]: match["edits"] for match in matches} == expected
 
 
+@pytest.mark.parametrize("n_edits", [0, 10, 11])
+def test_a_quote_counts_at_every_offset_of_its_item(n_edits):
+    item = "".join(random.Random(1).choices("abcdefghijklmnop", k=330))
+    quotes = [
+        "".join("z" if place in range(7, 8 * n_edits, 8) else letter for place, letter in enumerate(window))
+        for window in windows_of(item, 100)
+    ]
+    index = index_passages(pa.array([1]), pa.array([item]), MatchRule())
+    found = find_matches(pa.array([f"{'y' * 30}{quote}{'y' * 30}" for quote in quotes]), index)["matches"]
+    edits = [[match["edits"] for match in matches] for matches in found.to_pylist()]
+    assert edits == [[n_edits] if n_edits <= 10 else []] * len(quotes)
+
+
+@pytest.mark.parametrize(("q", "error_rate", "at_once"), [(6, 0.1, 1 << 20), (3, 0.2, 50), (5, 0.5, 1), (4, 0, 9)])
+def test_partial_quotes_get_the_edits_of_their_best_passage(monkeypatch, q, error_rate, at_once):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", at_once)
+    draw, rule = random.Random(q), MatchRule(30, 12, error_rate, q)
+
+    def letters(count):
+        return "".join(draw.choices("abcd", k=count))
+
+    items = [letters(14), letters(31), letters(75), letters(7) * 7]
+    quotes = [item[start : start + draw.randrange(27, 36)] for item in items for start in range(0, len(item) - 13, 3)]
+    texts = [letters(draw.choice([0, 9])) + corrupted(quote, draw.randrange(6), draw) for quote in quotes]
+    found = find_matches(pa.array(texts), index_passages(pa.array(range(4)), pa.array(items), rule))["matches"]
+    passages = [windows_of(item, min(len(item), rule.passage_chars)) for item in items]
+    for text, matches in zip(texts, found.to_pylist(), strict=True):
+        edits = [min(fewest_edits(passage, text) for passage in set(own)) for own in passages]
+        expected = {number: n for number, n in enumerate(edits) if n <= rule.edit_budget(len(passages[number][0]))}
+        assert {match["item_id"]: match["edits"] for match in matches} == expected
+
+
 @pytest.mark.parametrize("shard_chars", [1_000_000, 300])
 def test_items_are_found_despite_case_layout_and_cuts(scattered, shard_chars):
     long_item = prose(100, 1)
