@@ -19,7 +19,7 @@ from taktline.llm.arrays import owners, tally, to_lists
 from taktline.llm.frames import Columns, flat_map_texts, text_column, text_fields, text_portions
 from taktline.llm.maxent import (
     FREQUENT_TOKENS,
-    RARE_CLASSES,
+    RARE_GROUPS,
     WIDTH,
     Lexicon,
     choices_of,
@@ -53,17 +53,17 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _lexicon(counts: DataFrame, census: np.ndarray, size: int) -> Lexicon:
-    """List the ``size`` commonest tokens. A row of ``census`` is a rare class and log2 count, with its two totals.
+    """List the ``size`` commonest tokens. A row of ``census`` is a rare group and log2 count, with its two totals.
 
     The census tells how common a listed token must be, so that not every partition offers ``size`` of its own.
     """
-    classes, magnitudes, n_tokens, n_distinct = census.T
-    least = max((magnitude for magnitude in magnitudes if n_distinct[magnitudes >= magnitude].sum() >= size), default=0)
+    groups, magnitudes, n_tokens, n_distinct = census.T
+    least = max((level for level in np.unique(magnitudes) if n_distinct[magnitudes >= level].sum() >= size), default=0)
     listed = counts.where(F.col("count") >= 2 ** int(least)).orderBy(F.desc("count"), "token").limit(size).toArrow()
     tokens, token_counts, frequent = listed["token"].to_numpy(), listed["count"].to_numpy(), slice(FREQUENT_TOKENS)
-    all_mass = np.bincount(classes, n_tokens + n_distinct, RARE_CLASSES)
-    frequent_mass = np.bincount(tokens[frequent] % RARE_CLASSES, token_counts[frequent] + 1, RARE_CLASSES)
-    # Each rare class keeps one share for the tokens that were never seen.
+    all_mass = np.bincount(groups, n_tokens + n_distinct, RARE_GROUPS)
+    frequent_mass = np.bincount(tokens[frequent] % RARE_GROUPS, token_counts[frequent] + 1, RARE_GROUPS)
+    # Each rare group keeps one share for the tokens that were never seen.
     return Lexicon(pd.Index(tokens), token_counts, all_mass - frequent_mass + 1)
 
 
@@ -112,7 +112,7 @@ def fit_language_model(
     """
     texts = docs.select(text_column())
     counts = _count_tokens(texts)
-    census = counts.groupBy(F.pmod("token", F.lit(RARE_CLASSES)), F.floor(F.log2("count")))
+    census = counts.groupBy(F.pmod("token", F.lit(RARE_GROUPS)), F.floor(F.log2("count")))
     census = np.array(census.agg(F.sum("count"), F.count("*")).collect(), np.int64).reshape(-1, 4)
     lexicon = _lexicon(counts, census, max(listed_tokens, FREQUENT_TOKENS))
     weights = np.zeros((weight_rows, WIDTH), np.float32)
@@ -129,7 +129,7 @@ def _partial_scores(texts: pa.Array, lexicon: Lexicon, weights: np.ndarray) -> C
     choices = choices_of(hashes, ranks, endings, counts, len(weights))
     log_counts = np.log10(np.append(lexicon.counts, 0)[ranks] + 1)
     rare, unlisted = (ranks < 0) | (ranks >= FREQUENT_TOKENS), ranks < 0
-    within_rare = (log_counts - np.log10(lexicon.rare_mass)[hashes & RARE_CLASSES - 1]) * rare
+    within_rare = (log_counts - np.log10(lexicon.rare_mass)[hashes & RARE_GROUPS - 1]) * rare
     of_choices = np.bincount(text[choices.tokens], log10_probabilities(weights, lexicon, choices))
     return {
         "n_tokens": counts,

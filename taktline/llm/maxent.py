@@ -5,8 +5,9 @@ for fast maximum entropy training", 2001). The most frequent tokens fill classes
 rank. Both choices are a softmax over ``WIDTH`` outcomes, whose logits are the log of the outcomes' corpus
 counts plus one row of weights per feature. The row is found by a hash (Mikolov and others, 2011).
 
-All other tokens fall into rare classes by their first two bytes. Within such a class only the token's
-count is a feature, so its probability there is its add-one share, and the vocabulary can be unlimited.
+All other tokens fall into rare classes by their first two bytes. There the second choice is among ``WIDTH``
+groups, into which the tokens are hashed. Within its group a token has its add-one share, so the vocabulary can
+be unlimited. As context, every token is known by its own hash, however rare it is.
 """
 
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from taktline.llm.words import split_words
 
 WIDTH = 64
 RARE_CLASSES = 32
+RARE_GROUPS = RARE_CLASSES * WIDTH
 FREQUENT_CLASSES = WIDTH - RARE_CLASSES
 FREQUENT_TOKENS = FREQUENT_CLASSES * WIDTH
 # How far back the tokens of each feature lie: a bigram, a trigram and two skip-bigrams.
@@ -34,7 +36,7 @@ _MAX_LOGIT = np.float32(30)
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lower-cased words of each text and then an end: their hashes, their last bytes, and how many per text.
 
-    The remainder of a hash by ``RARE_CLASSES`` is the class that the token has if it is rare.
+    The remainders of a hash by ``RARE_CLASSES`` and ``RARE_GROUPS`` are the token's class and group if it is rare.
     """
     words = split_words(texts).lower()
     first, second = words.data[words.starts], words.data[np.minimum(words.starts + 1, words.ends - 1)]
@@ -46,7 +48,7 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest training tokens by rank, with their counts. ``rare_mass`` sums count + 1 over each rare class."""
+    """The commonest training tokens by rank, with their counts. ``rare_mass`` sums count + 1 over each rare group."""
 
     tokens: pd.Index
     counts: np.ndarray
@@ -54,10 +56,11 @@ class Lexicon:
 
     @cached_property
     def log_priors(self) -> np.ndarray:
-        """Row 0 has the log shares of the classes, and row ``c + 1`` those of the tokens in frequent class ``c``."""
-        mass = np.zeros((FREQUENT_CLASSES + 1, WIDTH))
-        mass[1:].flat[: len(self.counts)] = self.counts[:FREQUENT_TOKENS] + 1
-        mass[0] = np.concatenate([mass[1:].sum(axis=1), self.rare_mass])
+        """Row 0 has the log shares of the classes, and row ``c + 1`` those of the tokens or groups in class ``c``."""
+        mass, frequent = np.zeros((WIDTH + 1, WIDTH)), self.counts[:FREQUENT_TOKENS]
+        mass[1:].flat[: len(frequent)] = frequent + 1
+        mass[1 + FREQUENT_CLASSES :] = self.rare_mass.reshape(WIDTH, RARE_CLASSES).T
+        mass[0] = mass[1:].sum(axis=1)
         with np.errstate(divide="ignore"):
             return np.log(mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
@@ -73,23 +76,24 @@ class Choices:
 
 
 def choices_of(hashes: np.ndarray, ranks: np.ndarray, endings: np.ndarray, counts: np.ndarray, n_rows: int) -> Choices:
-    """The choice of a class for every token, then the choice within its class for every frequent one."""
-    frequent, rare_class = (ranks >= 0) & (ranks < FREQUENT_TOKENS), hashes & RARE_CLASSES - 1
-    classes = np.where(frequent, ranks // WIDTH, FREQUENT_CLASSES + rare_class)
-    # As context, a rare token is known by its class and its last byte. Symbol 0 lies before the text.
-    symbols = (1 + np.where(frequent, ranks, FREQUENT_TOKENS + 256 * rare_class + endings)).view(np.uint64)
-    starts, inner = offsets_of(counts)[:-1], np.flatnonzero(frequent)
-    tokens = np.concatenate([np.arange(len(hashes)), inner])
-    priors = np.concatenate([np.zeros(len(hashes), np.int64), classes[inner] + 1])
-    rows = np.empty((len(FEATURES), len(tokens)), np.int64)
-    for number, distances in enumerate(FEATURES):
-        context = np.uint64(number + 1)
+    """The choice of a class for every token, then that of the token within it or, if it is rare, of its group."""
+    frequent, group = (ranks >= 0) & (ranks < FREQUENT_TOKENS), hashes & RARE_GROUPS - 1
+    classes = np.where(frequent, ranks // WIDTH, FREQUENT_CLASSES + (group & RARE_CLASSES - 1))
+    members = np.where(frequent, ranks & WIDTH - 1, group // RARE_CLASSES)
+    # One more feature, the class and last byte of the token before, also tells something after an unseen token.
+    shapes = (1 + 256 * classes + endings).view(np.uint64)
+    features = [(hashes.view(np.uint64), distances) for distances in FEATURES] + [(shapes, (1,))]
+    starts, priors = offsets_of(counts)[:-1], np.stack([np.zeros_like(classes), classes + 1])
+    rows, salts = np.empty((len(features), priors.size), np.int64), priors.view(np.uint64) * MULTIPLIER
+    for number, (symbols, distances) in enumerate(features):
+        context = np.array([number + 1], np.uint64)
         for distance in distances:
+            # Symbol 0 lies before the text.
             before = np.roll(symbols, distance)
             before[ranges(starts, np.minimum(counts, distance))] = 0
-            context = context << 16 | before
-        rows[number] = (mix(context)[tokens] + priors.view(np.uint64) * MULTIPLIER >> 32) * n_rows >> 32
-    return Choices(tokens, rows, priors, np.concatenate([classes, ranks[inner] % WIDTH]))
+            context = mix(context * MULTIPLIER + before)
+        rows[number] = ((context + salts >> 32) * n_rows >> 32).ravel()
+    return Choices(np.tile(np.arange(len(hashes)), 2), rows, priors.ravel(), np.concatenate([classes, members]))
 
 
 def _odds(feature_weights: np.ndarray, log_priors: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import pytest
 
 from taktline.llm import jobs
 from taktline.llm.lm_scoring import fit_language_model, score_documents
+from taktline.llm.maxent import FREQUENT_TOKENS
 from tests.llm.brute_force import unigram_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_words, prose, stored_column, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -43,6 +44,16 @@ def test_word_order_and_skipped_words_matter(spark):
     assert score[1] > score[2] and score[1] > score[3]
 
 
+def test_pairs_of_rare_words_are_learned(spark):
+    # The rare words share their first two bytes and their last, so only their identity tells them apart.
+    common = " ".join(f"w{number}" for number in range(FREQUENT_TOKENS))
+    texts = [f"{common} zzas zzbs {common} zzcs zzds {common}"] * 30
+    model = fit_language_model(documents(spark, enumerate(texts)))
+    probes = {1: "zzas zzbs", 2: "zzas zzds", 3: "zzcs zzds", 4: "zzcs zzbs"}
+    score = by_id(score_documents(documents(spark, probes), model), "score")
+    assert score[1] > score[2] + 0.05 and score[3] > score[4] + 0.05
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_language_model(documents(spark, {}), weight_rows=16)
     assert rows_of(score_documents(documents(spark, {1: "a b"}), model), *BASE) == [(3, 0, 0, 0)]

@@ -4,11 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from taktline.llm.maxent import FREQUENT_TOKENS, RARE_CLASSES, WIDTH, Lexicon, choices_of, descend, log10_probabilities
+from taktline.llm.maxent import FREQUENT_TOKENS, RARE_GROUPS, WIDTH, Lexicon, choices_of, descend, log10_probabilities
 
 
 def lexicon_of(n_tokens: int) -> Lexicon:
-    return Lexicon(pd.Index(np.arange(n_tokens) + 1000), np.arange(n_tokens, 0, -1), np.arange(RARE_CLASSES) + 1.0)
+    return Lexicon(pd.Index(np.arange(n_tokens) + 1000), np.arange(n_tokens, 0, -1), np.arange(RARE_GROUPS) + 1.0)
 
 
 def choices(lexicon: Lexicon, sequences: np.ndarray, n_rows: int):
@@ -17,9 +17,10 @@ def choices(lexicon: Lexicon, sequences: np.ndarray, n_rows: int):
 
 
 @pytest.mark.parametrize("n_tokens", [0, 70, FREQUENT_TOKENS])
-def test_frequent_tokens_and_rare_classes_share_all_probability(n_tokens):
+def test_frequent_tokens_and_rare_groups_share_all_probability(n_tokens):
     lexicon, weights = lexicon_of(n_tokens), np.random.default_rng(0).standard_normal((99, WIDTH), np.float32)
-    batch = choices(lexicon, np.array([[1001, 7, last] for last in (*lexicon.tokens, *range(RARE_CLASSES))]), 99)
+    one_of_each_group = range(2 * RARE_GROUPS, 3 * RARE_GROUPS)
+    batch = choices(lexicon, np.array([[1001, 7, last] for last in (*lexicon.tokens, *one_of_each_group)]), 99)
     per_token = np.bincount(batch.tokens, log10_probabilities(weights, lexicon, batch))
     assert (10 ** per_token[2::3]).sum() == pytest.approx(1, rel=1e-5)
 
