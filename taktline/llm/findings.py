@@ -15,6 +15,8 @@ from taktline.execution import materialize
 
 # No table is broadcast that has more entries than this, at some tens of bytes each.
 BROADCAST_ENTRIES = 500_000
+# What a row counts for in a job that has several broadcasts alive at once, so that together they keep to that bound.
+ONE_OF_SEVERAL = 8
 # A sieve has at most this many blocks, which is 32 MB.
 SIEVE_BLOCKS = 8192
 
@@ -38,6 +40,14 @@ def join_side(table: DataFrame, entries: Column | None = None) -> DataFrame:
     return F.broadcast(stored) if _measure(stored, entries)[1] <= BROADCAST_ENTRIES else stored
 
 
+def join_once(rows: DataFrame, table: DataFrame, on: str, entries: Column | None = None) -> DataFrame:
+    """Join stored ``rows`` with ``table`` for several readers. If that takes a shuffle, they do not each repeat it."""
+    stored = materialize(table)
+    if _measure(stored, entries)[1] <= BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(stored), on)
+    return materialize(rows.join(stored, on))
+
+
 def sieve(table: DataFrame, key: str, n_blocks: int) -> Column:
     """A test that is true for every ``doc_id`` in the column ``key`` of ``table``, for few others, and never null."""
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from taktline.algorithms.components import connected_components
 from taktline.execution import lookup, materialize
 from taktline.llm.arrays import changes, mix, offsets_of, owners, ranges, to_lists, window_hashes
-from taktline.llm.findings import Findings, join_side
+from taktline.llm.findings import ONE_OF_SEVERAL, Findings, join_once, join_side
 from taktline.llm.frames import Columns, flat_map_texts, identified_texts, unused_name
 from taktline.llm.metric_join import metric_join
 from taktline.llm.metric_space import JoinSettings
@@ -44,13 +44,17 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sets(texts: DataFrame, width: int, with_elements: bool = False) -> DataFrame:
+    """Replace ``text`` by a description of its set. The other columns stay."""
+    kept = dict(texts.drop("text").dtypes)
+
     def describe(batch: pa.RecordBatch) -> Columns:
         shingles, counts = shingle_sets(batch["text"], width)
         digests = [hashlib.blake2b(own, digest_size=16).digest() for own in np.split(shingles, np.cumsum(counts)[:-1])]
-        return {"doc_id": batch["doc_id"], "digest": digests, "size": counts, "elements": to_lists(shingles, counts)}
+        described = {"digest": digests, "size": counts, "elements": to_lists(shingles, counts)}
+        return {name: batch[name] for name in kept} | described
 
-    ddl = "doc_id bigint, digest binary, size bigint" + (", elements array<bigint>" if with_elements else "")
-    return flat_map_texts(texts, describe, ddl)
+    ddl = ", ".join(f"{name} {kind}" for name, kind in kept.items()) + ", digest binary, size bigint"
+    return flat_map_texts(texts, describe, ddl + (", elements array<bigint>" if with_elements else ""))
 
 
 def _spare(size: Column, settings: JoinSettings) -> Column:
@@ -109,26 +113,28 @@ def near_duplicate_groups(
     Rows without an id are left out. The ``n_rows`` rows with one id are one document; should their texts
     differ, the one whose set has the lowest digest counts.
     """
-    texts = identified_texts(docs)
+    texts, entries = identified_texts(docs), F.lit(ONE_OF_SEVERAL)
     documents = _sets(texts, shingle_words).groupBy("doc_id")
     documents = documents.agg(F.min(F.struct("digest", "size")).alias("set"), F.count("*").alias("n_rows"))
     documents = materialize(documents.select("doc_id", "set.*", "n_rows"))
     copies = documents.where("size > 0").groupBy("digest")
     copies = copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("weight"))
-    documents = documents.join(join_side(copies.where("weight > 1")), "digest", "left")
+    documents = documents.join(join_side(copies.where("weight > 1"), entries), "digest", "left")
     documents = documents.withColumns({"id": F.coalesce("id", "doc_id"), "weight": F.coalesce("weight", F.lit(1))})
 
-    distinct_texts = Findings(documents.where("id != doc_id").select("doc_id")).meet(texts, how="left_anti")
+    repeats = Findings(documents.where("id != doc_id").select("doc_id"), entries=entries)
+    distinct_texts = repeats.meet(texts, how="left_anti")
     suspects = documents.where("id = doc_id AND size > 0")
     suspects = suspects.join(_own_shingles(distinct_texts, shingle_words, settings), "doc_id", "left")
     # The own shingles of an id with several rows may be those of a text that does not count.
     suspects = suspects.where(F.expr("if(n_rows = 1, nvl(n_own, 0), 0)") <= _spare(F.col("size"), settings))
-    suspects = Findings(suspects.select("doc_id", "digest", "weight"))
-    points = _sets(suspects.meet(texts, how="left_semi"), shingle_words, with_elements=True)
-    points = points.join(suspects.table, ["doc_id", "digest"]).dropDuplicates(["doc_id"])
-    points = materialize(points.selectExpr("doc_id AS id", "weight", "size", "elements"))
+    suspects = Findings(suspects.selectExpr("doc_id", "digest AS chosen", "weight", "n_rows"), entries=entries)
+    points = _sets(suspects.meet(texts), shingle_words, with_elements=True).where("digest = chosen")
+    points = materialize(points.selectExpr("doc_id AS id", "weight", "size", "elements", "n_rows"))
+    if not suspects.table.where("n_rows > 1").isEmpty():
+        points = points.where("n_rows = 1").union(points.where("n_rows > 1").dropDuplicates(["id"]))
 
-    links = metric_join(points.join(join_side(_islands(points, settings)), "id"), settings, count_links)
+    links = metric_join(join_once(points, _islands(points, settings), "id", entries), settings, count_links)
     labels = connected_components(links.selectExpr("id AS source", "root AS target")).toDF("id", "label")
     labels = lookup(labels, labels.groupBy("label").agg(F.min("id").alias("smallest")), "label")
     columns = ["doc_id", "size AS n_shingles", "coalesce(smallest, id) AS component_id", "n_rows"]
@@ -145,11 +151,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, settings: Join
     """
     groups = near_duplicate_groups(docs, shingle_words, settings, count_links=False)
     key, stays = unused_name(docs, "listed_id"), unused_name(docs, "stays")
-    listed = groups.where("doc_id != component_id OR n_rows > 1")
-    listed = Findings(listed.selectExpr(f"doc_id AS {key}", f"doc_id = component_id AS {stays}"), key)
+    listed, entries = groups.where("doc_id != component_id OR n_rows > 1"), F.lit(ONE_OF_SEVERAL)
+    listed = Findings(listed.selectExpr(f"doc_id AS {key}", f"doc_id = component_id AS {stays}"), key, entries)
     single = listed.meet(docs, F.col("doc_id") == F.col(key), "left_anti")
     if listed.table.where(stays).isEmpty():
         return single
-    repeated = Findings(listed.table.where(stays), key).meet(docs, F.col("doc_id") == F.col(key), "left_semi")
+    repeated = Findings(listed.table.where(stays), key, entries).meet(docs, F.col("doc_id") == F.col(key), "left_semi")
     repeated = repeated.withColumn(key, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
     return single.union(repeated.where(F.col(key) == 1).drop(key))

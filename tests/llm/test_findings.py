@@ -43,6 +43,16 @@ def test_cleared_documents_take_part_in_no_join(scattered, nothing_broadcast):
     assert plan.startswith("Union") and plan.count("Join") == 1
 
 
+def test_the_broadcasts_of_document_deduplication_keep_to_the_bound_together(scattered, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(findings, "BROADCAST_ENTRIES", 40)
+    monkeypatch.setattr(F, "broadcast", lambda table: sizes.append(table.count()) or broadcast(table))
+    texts = [prose(60, seed) + ending for seed in range(20) for ending in ("", "", " end")]
+    kept = drop_near_duplicates(documents(scattered, dict(enumerate(texts))))
+    assert sorted(rows_of(kept, "doc_id")) == [(doc_id,) for doc_id in range(0, 60, 3)]
+    assert sum(sizes) <= 40
+
+
 def test_both_deduplicators_work_through_sieves(scattered, nothing_broadcast):
     first, second = prose(300, 1), prose(300, 2)
     rows = [(1, first), (1, first), (2, first), (3, f"{first} end"), (4, f"{second} {first}"), (5, None), (None, first)]
