@@ -128,6 +128,14 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert stored.getCheckpointFile().get().startswith(shared_folder(spark))
 
 
+def test_size_estimates_do_not_compound_over_stored_steps(spark):
+    rows = spark.range(3)
+    for _ in range(5):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    assert sorted(rows.collect()) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
