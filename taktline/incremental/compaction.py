@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from taktline import files
 from taktline.config import DEFAULT_CONFIG
-from taktline.execution import materialize, scratch
-from taktline.incremental.tables import MergedTable
+from taktline.execution import COMPRESSION, materialize, scratch, small_splits, stash
+from taktline.incremental.tables import Derived, MergedTable
+from taktline.operators.cleaning import with_lot_keys
+from taktline.operators.keys import join_production_key, with_injection_key
 from taktline.sinks.quarantine import TYPED_COLUMNS
 from taktline.sources.tabs import Tab
 
 _ONE_FOLDER_A_DAY = replace(DEFAULT_CONFIG, store_period_days=1, store_buckets=1)
+_IDENTITY = ["day", "row_seq"]
+_KEYS = {
+    "lots": Derived(["production_key", "standard_key"], with_lot_keys),
+    "stops": Derived(["production_key"], join_production_key),
+    "injection_log": Derived(["injection_key"], with_injection_key),
+}
 
 
 class CleanedRows:
@@ -22,7 +30,9 @@ class CleanedRows:
     def __init__(self, spark: SparkSession, folder: str, tab: Tab):
         self._columns = TYPED_COLUMNS[tab.name] | {"loaded_at": "timestamp_ntz"}
         self._schema = ", ".join(f"{name} {kind}" for name, kind in self._columns.items())
-        self._table = MergedTable(spark, f"{folder}/{tab.name}", self._schema, "day", config=_ONE_FOLDER_A_DAY)
+        self._table = MergedTable(
+            spark, f"{folder}/{tab.name}", self._schema, "day", config=_ONE_FOLDER_A_DAY, derived=_KEYS[tab.name]
+        )
         self._spark, self._waiting, self._own = spark, f"{folder}/deliveries/{tab.name}", []
 
     def is_empty(self) -> bool:
@@ -30,10 +40,14 @@ class CleanedRows:
         return self._table.journal.last_delivery() < 0
 
     def deliver(self, graded: DataFrame) -> None:
-        """Store the kept ones of some graded rows, as one delivery per date of arrival."""
+        """Store the kept ones of some graded rows, as one delivery per date of arrival.
+
+        Each task writes a file for each date that it has; gathering them is left to :meth:`compact`.
+        """
         path = f"{self._waiting}/{uuid.uuid4().hex}"
         kept = graded.where("status = 'kept'").select(*self._columns, F.to_date("loaded_at").alias("arrived"))
-        kept.hint("rebalance", "arrived").write.partitionBy("arrived").parquet(path)
+        with small_splits(self._spark):
+            kept.write.partitionBy("arrived").parquet(path, compression=COMPRESSION)
         self._own.append(path)
 
     def compact(self) -> None:
@@ -46,13 +60,34 @@ class CleanedRows:
             return
         waiting = self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self._waiting)
         with scratch():
-            new = materialize(self._table.unstored(waiting, ["day", "row_seq"]).dropDuplicates(["day", "row_seq"]))
+            delivered = materialize(_receipts(waiting))
+            new = self._new_rows(waiting, delivered)
             self._table.merge(new, new.unionByName)
-        if not self._table.unstored(waiting, ["day", "row_seq"]).isEmpty():
-            raise RuntimeError(f"{self._table.path} lacks delivered rows, so the deliveries were kept.")
+            if not self._beside_stored(delivered).where("stored IS NULL OR (bits & ~stored) != 0").isEmpty():
+                raise RuntimeError(f"{self._table.path} lacks delivered rows, so the deliveries were kept.")
         while self._own:
             files.discard(self._spark, self._own.pop())
 
     def read(self) -> DataFrame:
         """The compacted rows."""
         return self._table.read()
+
+    def _new_rows(self, waiting: DataFrame, delivered: DataFrame) -> DataFrame:
+        """Each waiting row that is not stored yet, once. Only days whose receipts show a repeat are shuffled for it."""
+        repeats = self._beside_stored(delivered).where("(bits & stored) != 0 OR n_rows > bit_count(bits)")
+        if not (days := [day for (day,) in repeats.select("day").distinct().collect()]):
+            return waiting
+        doubtful = F.col("day").isin(days)
+        checked = stash(self._table.unstored(waiting.where(doubtful), _IDENTITY).dropDuplicates(_IDENTITY))
+        return waiting.where(~doubtful).unionByName(checked)
+
+    def _beside_stored(self, receipts: DataFrame) -> DataFrame:
+        """Add ``stored``: the bits of the same block for the rows in the table, or null if it has none."""
+        rows = self._table.holding(receipts.limit(0) if self._table.journal.finish() < 0 else receipts)
+        return receipts.join(_receipts(rows).selectExpr("day", "block", "bits AS stored"), ["day", "block"], "left")
+
+
+def _receipts(rows: DataFrame) -> DataFrame:
+    """Per day and ``block`` of 64 row numbers, the ``bits`` of the numbers that occur, and how many rows have them."""
+    blocks = rows.groupBy("day", F.expr("shiftright(row_seq, 6) AS block"))
+    return blocks.agg(F.expr("bit_or(shiftleft(1L, int(row_seq & 63))) AS bits"), F.count("*").alias("n_rows"))

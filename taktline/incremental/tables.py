@@ -4,8 +4,8 @@ Rows may arrive any time late and must still count, so no watermark can bound a
 instead, as sums that a delivery is merged into. However many deliveries there were, a table is just its partitions.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,38 @@ from pyspark.sql.types import StructType
 
 from taktline import files
 from taktline.config import DEFAULT_CONFIG, PlantConfig
-from taktline.execution import scratch
+from taktline.execution import COMPRESSION, scratch
 from taktline.incremental.journal import Journal
 
 PARTITION = ("period", "bucket")
 
 
+@dataclass(frozen=True)
+class Derived:
+    """The ``columns`` that ``derive`` can usually rebuild from the others, and that therefore need not be shuffled.
+
+    A row whose values differ from the derived ones takes them along, so packing loses nothing.
+    """
+
+    columns: Sequence[str] = ()
+    derive: Callable[[DataFrame], DataFrame] | None = None
+
+    def pack(self, rows: DataFrame) -> DataFrame:
+        """Replace the columns by ``_given``, which is null if they can be rebuilt."""
+        if not self.columns:
+            return rows
+        values, others = f"struct({', '.join(self.columns)})", rows.drop(*self.columns).columns
+        both = self.derive(rows.selectExpr(*others, f"{values} AS _given"))
+        return both.selectExpr(*others, f"if(_given = {values}, NULL, _given) AS _given")
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """Undo :meth:`pack`. The columns come last."""
+        if "_given" not in rows.columns:
+            return rows
+        values = (f"if(_given IS NULL, {name}, _given.{name}) AS {name}" for name in self.columns)
+        return self.derive(rows).selectExpr(*rows.drop("_given").columns, *values)
+
+
 @dataclass
 class PartitionedTable:
     """A table in ``<path>/period=<first day>/bucket=<number>`` folders, which are replaced one by one.
@@ -34,6 +60,7 @@ class PartitionedTable:
     key: str
     day: str = "day"
     config: PlantConfig = DEFAULT_CONFIG
+    derived: Derived = field(default=Derived(), kw_only=True)
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -57,8 +84,10 @@ class PartitionedTable:
         """Replace the partitions that occur in ``rows``, which must hold them completely, or else ``everything``."""
         placed = self._placed(rows).select(*self._schema.names, *PARTITION)
         # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-        writer = placed.hint("rebalance", *PARTITION).write.partitionBy(*PARTITION).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static" if everything else "dynamic").parquet(self.path)
+        gathered = self.derived.unpack(self.derived.pack(placed).hint("rebalance", *PARTITION))
+        writer = gathered.select(*placed.columns).write.partitionBy(*PARTITION).mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static" if everything else "dynamic")
+        writer.parquet(self.path, compression=COMPRESSION)
         files.touch(self.spark, "{}/_layout.{}.{}".format(self.path, *self._layout))
 
     def backed_by(self, schema: str, derive: Callable[[DataFrame], DataFrame]) -> "MergedTable":
@@ -127,13 +156,14 @@ class MergedTable(PartitionedTable):
                 self.publish(self.read())
             self.journal.begin(delivery)
         elif delivery > last:
-            self.journal.commit(delivery, combine(self.holding(rows)).select(*self._schema.names))
+            self.journal.commit(delivery, self.derived.pack(combine(self.holding(rows)).select(*self._schema.names)))
 
     def unstored(self, rows: DataFrame, identity: list[str]) -> DataFrame:
         """Those of ``rows`` whose ``identity``, which must decide their partition, no stored row has."""
         return rows if self.journal.finish() < 0 else rows.join(self.holding(rows), identity, "anti")
 
     def _apply(self, rows: DataFrame) -> None:
+        rows = self.derived.unpack(rows)
         self.replace(rows)
         if self.publish:
             self.publish(rows)

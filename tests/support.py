@@ -1,7 +1,8 @@
 """Building small input folders, and comparing results with expected rows or with plain SQL."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -93,6 +94,21 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves in a local session."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, total = shuffle_files(), 0
+    action()
+    for file in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
 def _sort_key(row: Sequence) -> tuple:
     labels = [repr(value) for value in row if not isinstance(value, float | int)]
     numbers = [value for value in row if isinstance(value, float | int)]

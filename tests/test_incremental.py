@@ -18,7 +18,7 @@ from taktline.operators.cleaning import grade_lots
 from taktline.plans import history
 from taktline.sources.tables import read_table
 from taktline.sources.tabs import LOTS
-from tests.support import assert_matches_statement, frame, rows_of
+from tests.support import assert_matches_statement, assert_same_rows, frame, rows_of, shuffled_bytes
 
 FACT_TABS = ("lots", "stops", "standards")
 
@@ -27,6 +27,11 @@ def data_files(folder):
     return set(Path(folder).rglob("*.parquet"))
 
 
+def distinct_lots(spark):
+    """Made-up lots of one day, no two of them for the same machine and part."""
+    return frame(spark, "lots", [("2/1/2024", f"B {n * 7919 % 9973}", f"P-{n**3}", "5", "60") for n in range(20_000)])
+
+
 def stop(*_):
     """Fail as if the application had been killed."""
     raise InterruptedError
@@ -102,6 +107,34 @@ def test_compaction_spares_other_days_and_leaves_no_delivery(spark, tmp_path, in
         assert len(data_files(tmp_path)) == 3 and spared and spared < data_files(tmp_path)
 
 
+def test_delivering_and_compacting_cost_less_than_one_shuffle_of_the_rows(spark, tmp_path):
+    store, lots = CleanedRows(spark, str(tmp_path), LOTS), grade_lots(distinct_lots(spark))
+    moved = shuffled_bytes(spark, lambda: store.deliver(lots)) + shuffled_bytes(spark, store.compact)
+    once = store.read().repartition(8, "day")
+    assert moved < shuffled_bytes(spark, once.toArrow)
+
+
+def test_compaction_keeps_keys_that_were_made_under_other_settings(spark, tmp_path):
+    raw = frame(spark, "lots", [("2/1/2024", "B 1", "P1", "5", "60")] * 2)
+    store, lots = CleanedRows(spark, str(tmp_path), LOTS), grade_lots(raw, PlantConfig(standard_key_separator="X"))
+    for row_seq in (1, 2):
+        store.deliver(lots.where(f"row_seq = {row_seq}"))
+        store.compact()
+    assert_same_rows(rows_of(store.read()), rows_of(lots, *store.read().columns))
+
+
+def test_deliveries_stay_if_a_row_is_missing_from_the_table(spark, tmp_path, monkeypatch):
+    def lose_a_row(table, rows, everything):
+        PartitionedTable.replace(table, rows.where("row_seq != 2"), everything)
+
+    monkeypatch.setattr(MergedTable, "replace", lose_a_row)
+    store = CleanedRows(spark, str(tmp_path), LOTS)
+    store.deliver(grade_lots(frame(spark, "lots", [("2/1/2024", "B 1", "P1", "5", "60")] * 3)))
+    with pytest.raises(RuntimeError, match="lacks delivered rows"):
+        store.compact()
+    assert data_files(tmp_path / "deliveries")
+
+
 def test_merge_rewrites_only_the_weeks_that_change(spark, tmp_path):
     def merge(**rows):
         store.merge(*(frame(spark, name, rows.get(name, [])) for name in FACT_TABS))
