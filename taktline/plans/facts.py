@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
-from taktline.execution import materialize
+from taktline.execution import materialize, small_splits
 from taktline.operators import downtime, injection, oee
 from taktline.operators.cleaning import keep_entries
 from taktline.operators.facts import FACT_COLUMNS, conform_fact_columns
@@ -29,7 +29,8 @@ def aggregate_downtime(spark: SparkSession, folder: str, config: PlantConfig = D
 
 def pivot_downtime_reasons(spark: SparkSession, folder: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Downtime as a wide table: one row per production key, one column of seconds per reason."""
-    totals = materialize(Plant.open(spark, folder, config).reason_totals)
+    with small_splits(spark):
+        totals = materialize(Plant.open(spark, folder, config).reason_totals)
     return downtime.pivot_downtime_reasons(totals, downtime.list_reasons(totals))
 
 

@@ -5,8 +5,11 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from taktline import execution
 from taktline.execution import lookup, materialize, shared_folder
+from taktline.operators.downtime import pivot_downtime_reasons
 from taktline.plans.catalog import JOBS
 from tests.support import assert_matches_statement
 
@@ -105,6 +108,15 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert any("skew=true" in node for node in executed_nodes(lookup(rows, totals, "key")))
 
 
+def test_a_task_of_the_pivot_gets_no_more_keys_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(execution, "TASK_BYTES", 100_000, raising=False)
+    for n_keys in (2000, 6000):
+        totals = spark.range(n_keys).selectExpr("string(id) AS production_key", "'a' AS reason", "1D AS reason_s")
+        rows = pivot_downtime_reasons(totals, ["a", "b"]).withColumn("task", F.spark_partition_id()).collect()
+        assert Counter((row.parada_a, row.parada_b) for row in rows) == {(1, 0): n_keys}
+        assert max(Counter(row.task for row in rows).values()) < 300
+
+
 def lose_executor_data(spark):
     """Forget every shuffle output and cached block, as when the executors that held them are lost."""
     context = spark.sparkContext._jsc
