@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.config import DEFAULT_CONFIG, PlantConfig
-from taktline.execution import materialize, run_together, scratch
-from taktline.functions.text import quoted
-from taktline.incremental.tables import MergedTable
+from taktline.execution import fence, materialize, run_together, scratch
+from taktline.functions.text import quoted, squeezed
+from taktline.incremental.tables import Derived, MergedTable
 from taktline.operators.cleaning import keep_lots, keep_stops, with_lot_keys
 from taktline.operators.downtime import aggregate_downtime
 from taktline.operators.facts import FACT_COLUMNS, downtime_to_hours, production_facts
+from taktline.operators.keys import with_injection_key
 from taktline.operators.lots import FACT_GRAIN, aggregate_lots, merge_lot_totals
 from taktline.operators.standards import dedupe_standards, key_standards
 from taktline.sources.tabs import LOT_MEASURES
@@ -23,6 +24,7 @@ _STORED_SCHEMA = """
     gph string, mul string, divisor string, part_name string, injection_key string,
     n_lots bigint, uncapped_process_s double, stop_s double, change string, delivery bigint
 """
+_KEYS = ("part_code", "production_key", "standard_key", "injection_key")
 
 # The columns by which a fact is judged to have changed.
 _COMPARED_MEASURES = ("qty", "net_s", "process_s", "stop_h")
@@ -43,7 +45,8 @@ class FactStore:
         self._spark, self._folder, self._config = spark, folder, config
         names = f"translate(substr(production_key, 12), upper({quoted(config.standard_key_separator)}), '')"
         key = f"regexp_replace({names}, '[^A-Z0-9]', '')"
-        self._facts = MergedTable(spark, f"{folder}/facts", _STORED_SCHEMA, key, config=config)
+        derived = Derived(_KEYS, partial(_with_keys, config=config), known="machine IS NOT NULL")
+        self._facts = MergedTable(spark, f"{folder}/facts", _STORED_SCHEMA, key, config=config, derived=derived)
 
     def is_empty(self) -> bool:
         """Whether nothing has been merged yet."""
@@ -112,13 +115,31 @@ class FactStore:
 
     def _combine(self, sums: DataFrame, standards: DataFrame, delivery: int, stored: DataFrame) -> DataFrame:
         """The new rows of some partitions, from their ``stored`` rows and the new ``sums``."""
-        both = sums.unionByName(stored.withColumn("process_s", F.col("uncapped_process_s")).select(*sums.columns))
-        facts = production_facts(merge_lot_totals(both.where("machine IS NOT NULL")), None, standards, self._config)
-        # Every spelling of a key has stored the key's whole downtime.
-        waited = stored.groupBy("day", "production_key").agg(F.max("stop_s").alias("stop_s"))
-        downtime = aggregate_downtime(waited.union(sums.select(*waited.columns)).dropna(), by=["day"])
-        rows = downtime_to_hours(facts.join(downtime, ["day", "production_key"], "full"))
-        return _with_change(rows, stored).withColumn("delivery", F.lit(delivery).cast("long"))
+        totals = fence(_merged_sums(sums, stored))
+        facts = production_facts(totals.where("machine IS NOT NULL"), None, standards, self._config)
+        # Keys that are derived anew after the join with the standards need not pass through its shuffle.
+        rows = _with_keys(facts, self._config).unionByName(totals.where("n_facts = 0"), allowMissingColumns=True)
+        return _with_change(downtime_to_hours(rows)).withColumn("delivery", F.lit(delivery).cast("long"))
+
+
+def _with_keys(facts: DataFrame, config: PlantConfig) -> DataFrame:
+    return with_injection_key(with_lot_keys(facts, config)).withColumn("part_code", squeezed("part_spelling"))
+
+
+def _merged_sums(sums: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add new sums to stored ones in one shuffle. Rows get their ``old`` figures and their key's whole ``stop_s``."""
+    old = f"if(machine IS NULL, NULL, struct({', '.join(_COMPARED_MEASURES + _COMPARED_LABELS)}))"
+    before = stored.withColumns({"old": F.expr(old), "process_s": F.col("uncapped_process_s")})
+    before = before.select(*sums.columns, "old").withColumnRenamed("stop_s", "stored_s")
+    both = sums.unionByName(before, allowMissingColumns=True).repartition("production_key")
+    carried = [F.max("old").alias("old"), F.max("stored_s").alias("stored_s"), F.sum("stop_s").alias("new_s")]
+    # Every spelling of a key has stored the key's whole downtime.
+    stored_s, new_s, n_facts = (
+        f"{total} OVER (PARTITION BY production_key)" for total in ("max(stored_s)", "sum(new_s)", "count(machine)")
+    )
+    return merge_lot_totals(both, ["production_key"], carried).selectExpr(
+        "*", f"coalesce({stored_s} + {new_s}, {stored_s}, {new_s}) AS stop_s", f"{n_facts} AS n_facts"
+    )
 
 
 def _sums(lots: DataFrame, stops: DataFrame, config: PlantConfig) -> DataFrame:
@@ -136,11 +157,10 @@ def _unmerged(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     return rows.join(receipts, F.expr("block = shiftright(row_seq, 6) AND getbit(bits, int(row_seq & 63)) = 1"), "anti")
 
 
-def _with_change(after: DataFrame, before: DataFrame) -> DataFrame:
-    old = before.selectExpr(*FACT_GRAIN, f"struct({', '.join(_COMPARED_MEASURES + _COMPARED_LABELS)}) AS old")
+def _with_change(rows: DataFrame) -> DataFrame:
     moved = [f"abs({name} - old.{name}) > {_TOLERANCE}" for name in _COMPARED_MEASURES]
     relabelled = [f"{name} IS DISTINCT FROM old.{name}" for name in _COMPARED_LABELS]
-    return after.join(old, list(FACT_GRAIN), "left").selectExpr(
+    return rows.selectExpr(
         "*",
         f"""CASE WHEN old IS NULL THEN 'inserted'
                  WHEN {" OR ".join(moved + relabelled)} THEN 'updated'

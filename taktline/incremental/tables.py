@@ -24,17 +24,21 @@ PARTITION = ("period", "bucket")
 class Derived:
     """The ``columns`` that ``derive`` can usually rebuild from the others, and that therefore need not be shuffled.
 
-    A row whose values differ from the derived ones takes them along, so packing loses nothing.
+    A row whose values differ from the derived ones takes them along, so packing loses nothing. If an SQL condition
+    tells the rows that are ``known`` to have the derived values, nothing has to be compared.
     """
 
     columns: Sequence[str] = ()
     derive: Callable[[DataFrame], DataFrame] | None = None
+    known: str | None = None
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """Replace the columns by ``_given``, which is null if they can be rebuilt."""
         if not self.columns:
             return rows
         values, others = f"struct({', '.join(self.columns)})", rows.drop(*self.columns).columns
+        if self.known:
+            return rows.selectExpr(*others, f"if({self.known}, NULL, {values}) AS _given")
         both = self.derive(rows.selectExpr(*others, f"{values} AS _given"))
         return both.selectExpr(*others, f"if(_given = {values}, NULL, _given) AS _given")
 

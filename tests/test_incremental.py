@@ -158,6 +158,29 @@ def test_merge_rewrites_only_the_weeks_that_change(spark, tmp_path):
     assert untouched and data_files(tmp_path / "facts" / "period=2024-01-08") == untouched
 
 
+def test_a_merge_shuffles_little_more_than_the_facts_that_it_rewrites(scattered, tmp_path):
+    store, lots = FactStore(scattered, str(tmp_path)), distinct_lots(scattered)
+    stops = frame(scattered, "stops", [("2/1/2024 8:00", "B 0", "P-0", "1800")])
+    standards = frame(scattered, "standards", [("B 0", "P-0", "Eje", "20", "1", "1")])
+    store.merge(lots.where("row_seq > 200"), stops, standards)
+    moved = shuffled_bytes(scattered, lambda: store.merge(lots.where("row_seq <= 200"), stops, standards))
+    once = store.read().repartition(3, "machine")
+    assert moved < 3 * shuffled_bytes(scattered, once.toArrow)
+
+
+def test_a_merge_joins_its_facts_only_with_the_standards(spark, tmp_path, monkeypatch):
+    def inspect(table, rows, everything):
+        joins = rows._jdf.queryExecution().optimizedPlan().toString().count("Join")
+        written.append((rows_of(rows, "qty", "stop_h", "gph", "change"), joins))
+
+    written = []
+    monkeypatch.setattr(MergedTable, "replace", inspect)
+    lots = frame(spark, "lots", [("2/1/2024", "B 1", "P1", "5", "60")])
+    stops = frame(spark, "stops", [("2/1/2024 8:00", "b1", "P1", "1800")])
+    FactStore(spark, str(tmp_path)).merge(lots, stops, frame(spark, "standards", [("B 1", "P1", "Eje", "20")]))
+    assert written == [([(5, 0.5, "20", "inserted")], 1)]
+
+
 def test_repeated_upsert_changes_nothing(spark, messy_plant, tmp_path):
     first = history.upsert_production_facts(spark, messy_plant, str(tmp_path)).count()
     files = data_files(tmp_path / "facts")
