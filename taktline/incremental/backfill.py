@@ -1,7 +1,7 @@
 """The two-day reports of past runs, rebuilt as each run would have seen the tabs."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline import files
-from taktline.execution import materialize, run_together, scratch
+from taktline.execution import COMPRESSION, configured, materialize, run_together, scratch, spread
 from taktline.functions.dates import time_literal
 from taktline.operators.as_of import first_rows_over_time, machine_days_as_of
 from taktline.operators.calendar import expand_business_window, with_report_cutoff
@@ -24,6 +24,8 @@ from taktline.plant import Plant
 _REPORT_SCHEMA = "run_id bigint, machine string, day date, " + ", ".join(f"{name} double" for name in METRICS)
 _REPORT_COLUMNS = ("run_id", "machine", "day", *METRICS)
 _BROADCAST_RUNS = 1_000_000
+# The working memory for one run's view of one sum or machine-day.
+_VIEW_BYTES = 400
 
 
 class Run(NamedTuple):
@@ -76,7 +78,7 @@ def _first_seen(times: str) -> Column:
     return F.expr(f"get(filter({times}, time -> loaded_at <= time), 0)")
 
 
-def _machines_seen(sums: Arrivals, times: str) -> DataFrame:
+def _machines_seen(sums: Arrivals, times: str, gather: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Which machines each ``as_of`` had seen on any day.
 
     A name in the log can also vanish again: a late entry that stands higher in the sheet replaces
@@ -88,7 +90,7 @@ def _machines_seen(sums: Arrivals, times: str) -> DataFrame:
         sightings(spellings, "log", "valid_from", "valid_to").distinct()
     )
     within = f"filter({times}, time -> valid_from <= time AND (time < valid_to OR valid_to IS NULL))"
-    return periods.selectExpr("origin", "machine", f"explode({within}) AS as_of")
+    return gather(periods, "machine").selectExpr("origin", "machine", f"explode({within}) AS as_of")
 
 
 def _times_of_day(runs: Sequence[Run]) -> Column:
@@ -102,19 +104,28 @@ def _times_of_day(runs: Sequence[Run]) -> Column:
 
 
 def reports_as_of(plant: Plant, sums: Arrivals, runs: Sequence[Run]) -> DataFrame:
-    """The reports of a batch of runs, computed together. Runs at the same instant share their work."""
-    times = _time_array(run.plant_time for run in runs)
+    """The reports of a batch of runs, computed together. Runs at the same instant share their work.
+
+    Rows are shuffled by a key that leaves out the run, and where possible before they are repeated for each run.
+    """
+    times, times_of_day = _time_array(run.plant_time for run in runs), _times_of_day(runs)
+    days = sums.lots.select("day").union(sums.stops.select("day")).union(sums.entries.select("day"))
+    n_views = days.select(F.explode(times_of_day)).count() + plant.roster.count() * sum(len(run.days) for run in runs)
+
+    def gather(rows: DataFrame, key: str) -> DataFrame:
+        return spread(rows, n_views * _VIEW_BYTES, key)
+
     standards = first_rows_over_time(sums.standards, "standard_key", STANDARD_VALUES, _first_seen(times))
     machine_days = machine_days_as_of(
-        sums.lots, sums.stops, sums.entries, standards, plant.roster, _times_of_day(runs), plant.config
+        sums.lots, sums.stops, sums.entries, standards, plant.roster, times_of_day, plant.config, gather
     )
     cells = ", ".join(
         f"struct({run.run_id}L AS run_id, {time_literal(run.plant_time)} AS as_of, DATE '{day}' AS day)"
         for run in runs
         for day in run.days
     )
-    grid = plant.roster.selectExpr("*", f"inline(array({cells}))")
-    reports = densify_machine_days(machine_days, grid, _machines_seen(sums, times), plant.config, by=["as_of"])
+    grid = gather(plant.roster, "machine").selectExpr("*", f"inline(array({cells}))")
+    reports = densify_machine_days(machine_days, grid, _machines_seen(sums, times, gather), plant.config, by=["as_of"])
     return reports.selectExpr(*_REPORT_COLUMNS)
 
 
@@ -145,7 +156,8 @@ class ReportArchive:
         waiting = windows.groupBy("run_id", "plant_time").agg(F.collect_list("day").alias("days"))
         if not (batch := self._next_batch(waiting)):
             return
-        with scratch():
+        # Sides that are partitioned by one of a join's keys are then joined where they are.
+        with scratch(), configured(self._spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
             sums = sum_arrivals(plant, waiting)
             while batch:
                 self._store(reports_as_of(plant, sums, batch), batch)
@@ -158,7 +170,7 @@ class ReportArchive:
         return self._spark.read.schema(_REPORT_SCHEMA).parquet(self._reports).selectExpr(*_REPORT_COLUMNS)
 
     def _store(self, reports: DataFrame, runs: Sequence[Run]) -> None:
-        writer = reports.hint("rebalance", "run_id").write.partitionBy("run_id")
+        writer = reports.hint("rebalance", "run_id").write.partitionBy("run_id").option("compression", COMPRESSION)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._reports)
         run_ids = ", ".join(f"({run.run_id}L)" for run in runs)
         self._spark.sql(f"VALUES {run_ids} AS runs(run_id)").coalesce(1).write.mode("append").parquet(self._finished)

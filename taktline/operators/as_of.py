@@ -4,7 +4,7 @@ All times are computed in one pass. A row is repeated for each time ``as_of`` th
 and has seen it, and ``as_of`` then becomes part of every grouping and join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from taktline.execution import fence
 from taktline.operators.downtime import aggregate_downtime
 from taktline.operators.facts import attach_downtime, conform_fact_columns, downtime_to_hours
 from taktline.operators.injection import logged_output
-from taktline.operators.keys import with_injection_key
+from taktline.operators.keys import with_injection_key, with_production_key
 from taktline.operators.lots import OEE_MEASURES, aggregate_lots
 from taktline.operators.oee import rate_machine_days, union_fact_sources
 from taktline.operators.standards import type_rates
@@ -53,23 +53,30 @@ def machine_days_as_of(
     roster: DataFrame,
     times_of_day: Column,
     config: PlantConfig = DEFAULT_CONFIG,
+    gather: Callable[[DataFrame, str], DataFrame] = lambda rows, key: rows,
 ) -> DataFrame:
     """Machine-day metrics per ``as_of``.
 
     ``times_of_day`` is the array of times at which a row's ``day`` is to be looked at, and
     ``versions`` are those of the standards, from :func:`first_rows_over_time`.
+
+    If the tabs are already summed, so that no key has many rows, ``gather`` may repartition them by the key that it
+    is given. A row is then shuffled before it is repeated for each time, not after.
     """
     config.require_same_day_log_keys()
     by = ["as_of"]
 
-    def visible(rows: DataFrame, *columns: str) -> DataFrame:
-        parsed = fence(rows.select("day", "loaded_at", *columns))
-        return parsed.withColumn("as_of", F.explode(times_of_day)).where("loaded_at <= as_of")
+    def visible(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+        parsed = fence(rows.select("day", "loaded_at", key, *columns)).where(F.size(times_of_day) > 0)
+        return gather(parsed, key).withColumn("as_of", F.explode(times_of_day)).where("loaded_at <= as_of")
 
-    lot_totals = aggregate_lots(visible(lots, "machine", "part_spelling", *OEE_MEASURES), by)
-    downtime = aggregate_downtime(visible(stops, "production_key", "stop_s"), by)
-    log = logged_output(visible(entries, "row_seq", "injection_key", "machine", "log_qty"), by)
-    rated = attach_version(conform_fact_columns(lot_totals, config), type_rates(versions), "standard_key", "as_of")
-    facts = downtime_to_hours(attach_downtime(with_injection_key(rated), downtime, by))
-    sources = union_fact_sources(facts, log, by=by)
-    return rate_machine_days(sources, roster, config, by)
+    lots = with_production_key(lots, "part_spelling")
+    lots = visible(lots, "production_key", "machine", "part_spelling", *OEE_MEASURES)
+    # Summing fences the production key, so Spark follows the partitioning through a copy of it.
+    stops = visible(stops, "production_key", "stop_s").withColumn("key", F.col("production_key"))
+    downtime = aggregate_downtime(stops, [*by, "key"]).selectExpr(*by, "key AS production_key", "stop_s")
+    log = logged_output(visible(entries, "injection_key", "row_seq", "machine", "log_qty"), by)
+    timed = downtime_to_hours(attach_downtime(aggregate_lots(lots, [*by, "production_key"]), downtime, by))
+    rated = attach_version(conform_fact_columns(timed, config), type_rates(versions), "standard_key", "as_of")
+    sources = union_fact_sources(with_injection_key(rated), log, by=by)
+    return rate_machine_days(gather(sources, "machine"), roster, config, by)

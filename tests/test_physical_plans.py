@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taktline import execution
 from taktline.execution import lookup, materialize, shared_folder
+from taktline.incremental.backfill import ReportArchive
 from taktline.operators.downtime import pivot_downtime_reasons
 from taktline.plans.catalog import JOBS
 from tests.support import assert_matches_statement
@@ -98,6 +99,15 @@ def test_rankings_are_cut_before_the_shuffle(verbose, messy_plant, name):
     assert any(re.match("WindowGroupLimit.*Partial", node) for node in executed_nodes(JOBS[name](verbose, messy_plant)))
 
 
+def test_a_backfill_does_not_shuffle_its_rows_run_by_run(verbose, messy_plant, monkeypatch):
+    nodes = []
+    monkeypatch.setattr(ReportArchive, "_store", lambda _, reports, runs: nodes.extend(executed_nodes(reports)))
+    JOBS["backfill_reports"](verbose, messy_plant)
+    shuffles = [node for node in nodes if node.startswith("Exchange")]
+    assert shuffles and not [node for node in shuffles if "as_of" in node]
+    assert verbose.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
