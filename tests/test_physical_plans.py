@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taktline import execution
+from taktline.algorithms.ordering import sort_into_chunks, with_preceding
 from taktline.execution import lookup, materialize, shared_folder
 from taktline.incremental.backfill import ReportArchive
 from taktline.operators.downtime import pivot_downtime_reasons
@@ -127,6 +128,16 @@ def test_a_task_of_the_pivot_gets_no_more_keys_as_they_grow(spark, monkeypatch):
         assert max(Counter(row.task for row in rows).values()) < 300
 
 
+def test_a_task_of_running_sums_gets_no_more_rows_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(execution, "TASK_BYTES", 100_000, raising=False)
+    for n_keys in (1000, 3000):
+        chunked = sort_into_chunks(spark.range(3 * n_keys).selectExpr("id DIV 3 AS key", "id"), "key", "id")
+        twice = with_preceding(with_preceding(chunked, ["key"], sums={"place": "1"}), ["key"], sums={"total": "place"})
+        rows = twice.withColumn("task", F.spark_partition_id()).collect()
+        assert Counter((row.place, row.total) for row in rows) == dict.fromkeys([(0, 0), (1, 0), (2, 1)], n_keys)
+        assert max(Counter(row.task for row in rows).values()) < 500
+
+
 def lose_executor_data(spark):
     """Forget every shuffle output and cached block, as when the executors that held them are lost."""
     context = spark.sparkContext._jsc
