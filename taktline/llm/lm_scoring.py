@@ -28,6 +28,8 @@ from taktline.llm.maxent import (
     tokenize,
 )
 
+# A task sends a change of every weight, however few its texts. So it should have this many tokens per row of weights.
+_TOKENS_PER_ROW = 16
 _BLOCK_ROWS = 256
 _BLOCKS = "first_row bigint, n_tokens bigint, change binary"
 _PARTIAL = "n_tokens bigint, log_counts double, log_model double, unlisted array<bigint>"
@@ -109,17 +111,23 @@ def fit_language_model(
     side by side and their changes are averaged (McDonald, Hall and Mann, "Distributed training strategies", 2010).
     So the counts are exact, while the weights vary slightly with the partitioning. ``listed_tokens`` bounds the
     counts that are broadcast and changes no score. With no rows, the model knows no token.
+
+    Small partitions are trained on in turn by one task, as far as that leaves no core idle. The changes that are
+    shuffled therefore grow with the tokens, not with the number of files or partitions.
     """
     texts = docs.select(text_column())
     counts = _count_tokens(texts)
     census = counts.groupBy(F.pmod("token", F.lit(RARE_GROUPS)), F.floor(F.log2("count")))
     census = np.array(census.agg(F.sum("count"), F.count("*")).collect(), np.int64).reshape(-1, 4)
     lexicon = _lexicon(counts, census, max(listed_tokens, FREQUENT_TOKENS))
+    n_tokens, n_distinct = census[:, 2:].sum(axis=0).tolist()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_tokens / max(updates * weight_rows * _TOKENS_PER_ROW, 1)), cores)
     weights = np.zeros((weight_rows, WIDTH), np.float32)
     for share in range(updates):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == share)
-        weights += _mean_change(dealt, lexicon, weights, rate)
-    return LanguageModel(counts, *census[:, 2:].sum(axis=0).tolist(), lexicon, weights)
+        weights += _mean_change(dealt.coalesce(n_tasks), lexicon, weights, rate)
+    return LanguageModel(counts, n_tokens, n_distinct, lexicon, weights)
 
 
 def _partial_scores(texts: pa.Array, lexicon: Lexicon, weights: np.ndarray) -> Columns:

@@ -4,12 +4,13 @@ import zlib
 
 import pytest
 
+from taktline.execution import materialize
 from taktline.llm import jobs
 from taktline.llm.lm_scoring import fit_language_model, score_documents
 from taktline.llm.maxent import FREQUENT_TOKENS
 from tests.llm.brute_force import unigram_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_words, prose, stored_column, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_bytes
 
 BASE = ("n_tokens", "n_known", "train_tokens", "base_score")
 
@@ -54,6 +55,16 @@ def test_pairs_of_rare_words_are_learned(spark):
     assert score[1] > score[2] + 0.05 and score[3] > score[4] + 0.05
 
 
+def test_many_small_partitions_do_not_multiply_the_shuffle(spark):
+    docs, cores = documents(spark, {i: prose(100, i, 50) for i in range(1000)}), spark.sparkContext.defaultParallelism
+
+    def moved(n_partitions):
+        parted = materialize(docs.repartition(n_partitions))
+        return shuffled_bytes(spark, lambda: fit_language_model(parted, weight_rows=2048))
+
+    assert moved(8 * cores) < 2 * moved(cores)
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_language_model(documents(spark, {}), weight_rows=16)
     assert rows_of(score_documents(documents(spark, {1: "a b"}), model), *BASE) == [(3, 0, 0, 0)]
