@@ -133,10 +133,16 @@ def index_passages(item_ids: pa.Array, texts: pa.Array, rule: MatchRule) -> Pass
     )
 
 
-def _slide(bands: np.ndarray, marks: np.ndarray, index: PassageIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bands, and the places in their rows at which a passage begins that meets the lemma's bound in that band.
+def _marks(hits: np.ndarray, grams: np.ndarray, bands: np.ndarray, width: int) -> np.ndarray:
+    """The hits on ``width`` diagonals from each band on, each written as ``band << 32`` plus its place in the row."""
+    first, stop = np.searchsorted(hits, [bands, bands + width])
+    return (owners(stop - first) << 32) + (-grams[ranges(first, stop - first)] & 0xFFFFFFFF)
 
-    ``marks`` are the bands' hits in rising order, each written as ``band << 32`` plus its place in the row.
+
+def _slide(bands: np.ndarray, marks: np.ndarray, index: PassageIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of passages that meet the lemma's bound in a band: where each begins, and how many passages it has.
+
+    ``marks`` must be in rising order, and the beginnings are written like them.
     """
     band = marks >> 32
     row = bands[band] >> 32
@@ -146,10 +152,7 @@ def _slide(bands: np.ndarray, marks: np.ndarray, index: PassageIndex) -> Iterato
     low = np.append(marks, len(bands) << 32).take(closing, mode="clip") + index.rule.q - lengths
     low = np.maximum(low, np.maximum(np.append(0, marks + 1)[:-1], band << 32))
     counts = np.minimum(marks, (band << 32) + index.sizes[row] - lengths) + 1 - low
-    low, counts = low[counts > 0], counts[counts > 0]
-    for part in portions(counts, _PASSAGES_AT_ONCE):
-        passages = ranges(low[part], counts[part])
-        yield bands[passages >> 32], passages & 0xFFFFFFFF
+    return low[counts > 0], counts[counts > 0]
 
 
 def candidate_passages(characters: np.ndarray, index: PassageIndex) -> Iterator[tuple[np.ndarray, ...]]:
@@ -175,7 +178,7 @@ def candidate_passages(characters: np.ndarray, index: PassageIndex) -> Iterator[
         grams = index.grams[ranges(firsts[block], counts[block])]
         hits = grams + np.repeat(places[block] - origin, counts[block])
         order = np.argsort(hits)
-        hits = hits[order]
+        hits, grams = hits[order], grams[order]
         # A band may begin at any hit. It holds n hits if the one n - 1 further on lies in it too.
         least = int(needed.min()) - 1
         low = np.flatnonzero(hits[least:] - hits[: max(len(hits) - least, 0)] < step)
@@ -183,10 +186,15 @@ def candidate_passages(characters: np.ndarray, index: PassageIndex) -> Iterator[
         row = hits[low] >> 32
         full = hits[low[hits[low + needed[row] - 1] - hits[low] <= budgets[row]]]
         bands, _ = tally(full - (full & 0xFFFFFFFF) % step)
-        first, stop = np.searchsorted(hits, [bands, bands + 2 * step - 1])
-        marks = (owners(stop - first) << 32) + (-grams[order[ranges(first, stop - first)]] & 0xFFFFFFFF)
-        for band, place in _slide(bands, np.sort(marks), index):
-            yield band >> 32, place, (band & 0xFFFFFFFF) + origin
+        # A text that repeats itself hits one q-gram of an item on many diagonals. An alignment can only succeed if
+        # distinct q-grams meet the bound too, on the diagonals that it may use.
+        distinct, _ = tally(_marks(hits, grams, bands - step + 1, 3 * step - 2))
+        bands = bands[np.unique(_slide(bands, distinct, index)[0] >> 32)]
+        runs, n_passages = _slide(bands, np.sort(_marks(hits, grams, bands, 2 * step - 1)), index)
+        for part in portions(n_passages, _PASSAGES_AT_ONCE):
+            passages = ranges(runs[part], n_passages[part])
+            band = bands[passages >> 32]
+            yield band >> 32, passages & 0xFFFFFFFF, (band & 0xFFFFFFFF) + origin
         begin = end
 
 
@@ -197,13 +205,19 @@ def align(passages: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> np.
     region, which is ``width - 1`` longer than the rows of ``passages``.
     """
     width = regions.shape[1] - passages.shape[1] + 1
-    band, passages, regions = np.arange(width, dtype=np.int16)[:, None], passages.T.copy(), regions.T.copy()
-    costs = np.zeros((width, len(lengths)), np.int16)
-    for place in range(lengths.max(initial=0)):
-        row = costs + (regions[place : place + width] != passages[place])
-        np.minimum(row[:-1], costs[1:] + 1, out=row[:-1])
-        np.copyto(costs, np.minimum.accumulate(row - band) + band, where=place < lengths)
-    return costs.T
+    passages, regions = passages.T.copy(), regions.T.copy()
+    costs, final = np.zeros((2, width, len(lengths)), np.min_scalar_type(len(regions)))
+    # Any run of insertions is a sum of powers of two, and a pass for each is far quicker than a running minimum.
+    runs, ends = [1 << bit for bit in range((width - 1).bit_length())], set(lengths.tolist())
+    for place in range(max(ends, default=0)):
+        deleted = costs[1:] + 1
+        costs += (regions[place : place + width] != passages[place]).view(np.uint8)
+        np.minimum(costs[:-1], deleted, out=costs[:-1])
+        for run in runs:
+            np.minimum(costs[run:], costs[:-run] + run, out=costs[run:])
+        if place + 1 in ends:
+            np.copyto(final, costs, where=lengths == place + 1)
+    return final.T
 
 
 def _occurrences(characters: np.ndarray, bounds: np.ndarray, index: PassageIndex) -> Iterator[np.ndarray]:

@@ -8,9 +8,11 @@ import pytest
 from taktline.llm import decontamination, jobs
 from taktline.llm.decontamination import (
     MatchRule,
+    candidate_passages,
     drop_contaminated,
     find_matches,
     index_passages,
+    normalize,
     with_benchmark_matches,
 )
 from tests.llm.brute_force import fewest_edits, windows_of
@@ -85,6 +87,24 @@ def test_partial_quotes_get_the_edits_of_their_best_passage(monkeypatch, q, erro
         assert {match["item_id"]: match["edits"] for match in matches} == expected
 
 
+def test_a_text_that_repeats_a_few_grams_of_an_item_is_not_aligned():
+    item, stutter = f"{prose(20, 1)} the the the {prose(20, 2)}", "the " * 500
+    index = index_passages(pa.array([1]), pa.array([item]), MatchRule())
+    assert sum(len(rows) for rows, _, _ in candidate_passages(normalize(pa.array([stutter]))[0], index)) == 0
+    (matches,) = find_matches(pa.array([f"{stutter}{item} {stutter}"]), index)["matches"].to_pylist()
+    assert matches == [{"item_id": 1, "start": len(stutter), "end": len(stutter) + len(item), "edits": 0}]
+
+
+@pytest.mark.parametrize("length", [100, 198, 199, 400])
+def test_one_long_gap_costs_its_length_in_passages_of_any_size(length):
+    item, budget = "".join(random.Random(length).choices("abcdefghijklmnop", k=length)), length // 10
+    head, tail = item[: length // 2], item[length // 2 :]
+    texts = [head + rest for gap in (1, budget, budget + 1) for rest in ("z" * gap + tail, tail[gap:])] + [head]
+    found = find_matches(pa.array(texts), index_passages(pa.array([1]), pa.array([item]), MatchRule(length)))["matches"]
+    expected = [[edits] if (edits := fewest_edits(item, text)) <= budget else [] for text in texts]
+    assert [[match["edits"] for match in matches] for matches in found.to_pylist()] == expected
+
+
 @pytest.mark.parametrize("shard_chars", [1_000_000, 300])
 def test_items_are_found_despite_case_layout_and_cuts(scattered, shard_chars):
     long_item = prose(100, 1)
